@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 # Latin, Greek and Cyrillic letters lie below this code point.
 _END_OF_ALPHABETS = 0x2000
-_FIRST_ACCENT, _LAST_ACCENT = "̀", "ͯ"
+_FIRST_ACCENT, _LAST_ACCENT = "\u0300", "\u036f"
 
 
 @cache

@@ -1,11 +1,15 @@
 """Small reshaping steps that several operators share."""
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from functools import reduce
+from itertools import islice
 
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+_ROWS_PER_BATCH = 10_000
+
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of all frames, with columns matched by name."""
@@ -20,3 +24,23 @@ def record(values: Mapping[str, object]) -> Column:
 def aggregate_to_rows(rows: DataFrame, results: Iterable[Mapping[str, object]]) -> DataFrame:
     """Compute many aggregates in one pass and lay them out as one row per mapping, even for an empty input."""
     return rows.agg(F.array(*map(record, results)).alias("results")).select(F.inline("results"))
+
+
+def spread(rows: DataFrame) -> DataFrame:
+    """Give every core some of the rows. A scan that already has enough partitions is not shuffled."""
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows if rows.rdd.getNumPartitions() >= cores else rows.repartition(cores)
+
+
+def map_in_sequence(rows: DataFrame, walk: Callable[[Iterator[tuple]], Iterator[tuple]], schema: str) -> DataFrame:
+    """Stream each partition's rows, in order, through a generator that keeps state from row to row.
+
+    Rows cross to Python in Arrow batches, and a partition is never held whole. No column may be null.
+    """
+
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        results = walk(row for batch in batches for row in zip(*(batch[name].tolist() for name in batch)))
+        while chunk := list(islice(results, _ROWS_PER_BATCH)):
+            yield pd.DataFrame(chunk)
+
+    return rows.mapInPandas(run, schema)

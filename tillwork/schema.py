@@ -62,6 +62,9 @@ class Table:
     feed: str
     fields: tuple[Field, ...]
 
+    def field(self, name: str) -> Field:
+        return self.fields[self.columns.index(name)]
+
     @property
     def key(self) -> str:
         return self.fields[0].name

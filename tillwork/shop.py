@@ -77,9 +77,11 @@ ITEMS = Table(
     ),
 )
 
-# Parents come before their children.
 TABLES = (CUSTOMERS, PRODUCTS, ORDERS, ITEMS)
 
+# Parents load before their children; the tables of one generation do not depend on each other.
+LOAD_ORDER = ((CUSTOMERS, PRODUCTS), (ORDERS,), (ITEMS,))
+
 LISTING_SCHEMA = (
     StructType()
     .add("listing_id", LongType())
