@@ -5,10 +5,22 @@ from datetime import date
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from tillwork.shop import CANCELLED, DELIVERED
+
 # List prices from the first to the second, both included, are mid-range.
 MID_RANGE_FROM, MID_RANGE_TO = 1000, 3000
 
 
+def is_delivered() -> Column:
+    """Whether an order has been delivered."""
+    return F.col("status") == DELIVERED
+
+
+def is_uncancelled() -> Column:
+    """Whether an order still stands."""
+    return F.col("status") != CANCELLED
+
+
 def price_tier(price: Column, low: int = MID_RANGE_FROM, high: int = MID_RANGE_TO) -> Column:
     """Budget below ``low``, Mid-Range up to and including ``high``, otherwise Premium."""
     return F.when(price < low, "Budget").when(price <= high, "Mid-Range").otherwise("Premium")
@@ -30,6 +42,11 @@ def to_cents(amount: Column) -> Column:
     return amount.cast("decimal(30,2)")
 
 
+def to_revenue(amount: Column) -> Column:
+    """Give an amount the type of a sum of order totals; Spark widens it with every further sum."""
+    return amount.cast("decimal(22,2)")
+
+
 def exact_mean(amount: Column) -> Column:
     """The mean, rounded half up to six places. Spark's ``avg`` takes short decimals through a double."""
     return F.try_divide(F.sum(amount), F.count(amount)).cast("decimal(14,6)")

@@ -29,7 +29,7 @@ def aggregate_to_rows(rows: DataFrame, results: Iterable[Mapping[str, object]])
 def spread(rows: DataFrame) -> DataFrame:
     """Give every core some of the rows. A scan that already has enough partitions is not shuffled."""
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows if rows.rdd.getNumPartitions() >= cores else rows.repartition(cores)
+    return rows.repartition(cores) if rows.isStreaming or rows.rdd.getNumPartitions() < cores else rows
 
 
 def map_in_sequence(rows: DataFrame, walk: Callable[[Iterator[tuple]], Iterator[tuple]], schema: str) -> DataFrame:

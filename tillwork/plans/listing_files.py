@@ -14,7 +14,7 @@ from tillwork.sources.tables import output_folder, read_table, save
 def unpack_deliveries(spark: SparkSession, source: str) -> str:
     """Put the files archived in the ``listing_files`` table into a new folder, and return that folder."""
     folder = scratch_path(spark, "deliveries")
-    csv_files.unpack_files(read_table(spark, source, "listing_files"), folder)
+    csv_files.file_writer(read_table(spark, source, "listing_files")).save(folder)
     return folder
 
 

@@ -50,13 +50,18 @@ def publication(posting: Posting, published: Published, source: str) -> dict[str
     }
 
 
+def is_pending(published: Published) -> Column:
+    """The condition that a row's transaction comes after all published ones."""
+    done = published.read("transactions").agg(F.max("batch_id")).first()[0] if published.numbers else None
+    return F.lit(True) if done is None else F.col("batch_id") > done
+
+
 def _remaining_steps(published: Published, source: str, steps: int) -> list[Column]:
     """Conditions that cut the transactions not yet posted into consecutive ranges with about as many rows."""
     batch = F.col("batch_id")
     if not published.numbers and steps == 1:
         return [F.lit(True)]
-    done = published.read("transactions").agg(F.max(batch)).first()[0] if published.numbers else None
-    pending = F.lit(True) if done is None else batch > done
+    pending = is_pending(published)
     batches = union_all(read_table(published.spark, source, table.feed).select(batch) for table in (ORDERS, ITEMS))
     fractions = [step / steps for step in range(1, steps + 1)]
     ends = batches.where(pending).agg(F.percentile_approx(batch, fractions)).first()[0]

@@ -9,12 +9,19 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillwork.functions.retail import MID_RANGE_FROM, MID_RANGE_TO, exact_mean, in_year, price_tier
+from tillwork.functions.retail import (
+    MID_RANGE_FROM,
+    MID_RANGE_TO,
+    exact_mean,
+    in_year,
+    is_delivered,
+    is_uncancelled,
+    price_tier,
+)
 from tillwork.operators.frames import union_all
 from tillwork.operators.joins import lookup, outer_join
 from tillwork.registry import Job, job
 from tillwork.session import concurrently
-from tillwork.shop import CANCELLED, DELIVERED
 from tillwork.sources.tables import output_folder, read_table, save
 
 # What the standard reports ask about, unless they are told otherwise.
@@ -115,7 +122,7 @@ def category_extreme_products(spark: SparkSession, source: str) -> DataFrame:
 @job
 def delivered_orders(spark: SparkSession, source: str) -> DataFrame:
     """All delivered orders."""
-    return read_table(spark, source, "shop_orders").where(F.col("status") == DELIVERED)
+    return read_table(spark, source, "shop_orders").where(is_delivered())
 
 
 @job
@@ -132,7 +139,7 @@ def uncancelled_orders_in_range(
 ) -> DataFrame:
     """The orders placed from one day to another, both included, that are not cancelled."""
     orders = orders_in_date_range(spark, source, first_day=first_day, last_day=last_day)
-    return orders.where(F.col("status") != CANCELLED)
+    return orders.where(is_uncancelled())
 
 
 @job
@@ -150,10 +157,9 @@ def delivered_revenue(spark: SparkSession, source: str) -> DataFrame:
 @job
 def delivery_counts(spark: SparkSession, source: str) -> DataFrame:
     """The numbers of delivered and of all other orders, side by side; both null if there are no orders."""
-    delivered = F.col("status") == DELIVERED
     return read_table(spark, source, "shop_orders").agg(
-        F.sum(delivered.cast("int")).alias("delivered_orders"),
-        F.sum((~delivered).cast("int")).alias("not_delivered_orders"),
+        F.sum(is_delivered().cast("int")).alias("delivered_orders"),
+        F.sum((~is_delivered()).cast("int")).alias("not_delivered_orders"),
     )
 
 

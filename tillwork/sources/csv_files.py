@@ -2,9 +2,9 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamReader
+from pyspark.sql.streaming import DataStreamReader, DataStreamWriter
 from pyspark.sql.types import DoubleType, LongType, StringType, StructField, StructType
 
 from tillwork.functions.missing import known, named
@@ -26,8 +26,10 @@ _FIELD = r'(?:"[^"]*+(?:""[^"]*+)*+")?+[^,\n]*+'
 _RECORD = rf"{_FIELD}(?:,{_FIELD})*+(?:\n|\z)"
 
 
-def unpack_files(files: DataFrame, folder: str, *, large_bytes: int = 2**24, part_records: int = 20_000) -> None:
-    """Write each ``content`` as a file under ``folder/file_id=<id>``.
+def file_writer(
+    files: DataFrame, *, large_bytes: int = 2**24, part_records: int = 20_000
+) -> DataFrameWriter | DataStreamWriter:
+    """A writer that saves each ``content`` of a table or stream as a file in the subfolder ``file_id=<id>``.
 
     Spark gives a file with quoted line breaks to a single task, so a large one is cut between records into several
     files, each with the header.
@@ -40,12 +42,13 @@ def unpack_files(files: DataFrame, folder: str, *, large_bytes: int = 2**24, par
         F.when(F.octet_length("content") > large_bytes, cut).otherwise(F.array(content)).alias("parts"),
     ).select("file_id", "header", F.posexplode("parts").alias("number", "part"))
     text = F.when(F.col("number") == 0, F.col("part")).otherwise(F.concat("header", "part"))
-    writer = spread(parts.select("file_id", text.alias("text"))).write
-    writer.option("maxRecordsPerFile", 1).partitionBy("file_id").text(folder)
+    texts = spread(parts.select("file_id", text.alias("text")))
+    writer = texts.writeStream if texts.isStreaming else texts.write
+    return writer.format("text").option("maxRecordsPerFile", 1).partitionBy("file_id")
 
 
 def unpacked_file_id() -> Column:
-    """The ``file_id`` of a record read from a folder that ``unpack_files`` wrote."""
+    """The ``file_id`` of a record read from a folder that ``file_writer`` wrote."""
     return F.regexp_extract(FILE, r"file_id=(-?\d+)/[^/]*\z", 1).cast("long")
 
 

@@ -10,6 +10,11 @@ def locate(spark: SparkSession, path: str):
     return file_system, file_system.makeQualified(location)
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """One spelling for all ways to write the same path."""
+    return locate(spark, path)[1].toString()
+
+
 def matching(spark: SparkSession, pattern: str) -> list[str]:
     """The paths that match a glob pattern."""
     file_system, location = locate(spark, pattern)
@@ -24,6 +29,6 @@ def create_marker(spark: SparkSession, path: str) -> None:
 
 def require_apart(spark: SparkSession, source: str, output: str) -> None:
     """Refuse an output folder that is, holds or lies within the input, since writing it could destroy the input."""
-    first, second = (locate(spark, path)[1].toString().rstrip("/") + "/" for path in (source, output))
+    first, second = (qualified(spark, path).rstrip("/") + "/" for path in (source, output))
     if first.startswith(second) or second.startswith(first):
         raise ValueError(f"The output {output} overlaps the input {source}; choose a separate folder.")

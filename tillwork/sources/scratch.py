@@ -52,12 +52,13 @@ def scratch_step(spark: SparkSession) -> Iterator[None]:
         file_system.delete(location, True)
 
 
-def materialize(rows: DataFrame) -> DataFrame:
-    """Compute the rows once and cut their lineage.
+def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame:
+    """Compute the rows once and cut their lineage. The result belongs to their session, or to the given one.
 
     A Parquet table is used rather than ``checkpoint()`` because later reads can prune its columns and the planner
     learns its true size.
     """
-    path = scratch_path(rows.sparkSession, "table")
+    spark = spark or rows.sparkSession
+    path = scratch_path(spark, "table")
     rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
