@@ -5,6 +5,7 @@ from itertools import count
 
 import pytest
 
+from tests.odd_tables import odd_tables
 from tests.support import write_source
 from tillwork.session import get_session
 
@@ -42,6 +43,24 @@ def sample_source():
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
 
 
+@pytest.fixture(scope="session")
+def odd_source(tmp_path_factory):
+    return write_source(tmp_path_factory.mktemp("odd"), odd_tables(seed=1))
+
+
+@pytest.fixture(scope="session")
+def empty_source(tmp_path_factory):
+    return write_source(tmp_path_factory.mktemp("empty"), {})
+
+
+@pytest.fixture(params=["sample", "odd", "empty"])
+def any_source(request):
+    """The sample tables, the odd ones treated as if they were large, and empty ones."""
+    if request.param == "odd":
+        request.getfixturevalue("as_if_large")
+    return request.getfixturevalue(f"{request.param}_source")
+
+
 @pytest.fixture
 def make_source(tmp_path):
     """Build a source from lists of rows; the tables that are not given are empty."""

@@ -9,7 +9,9 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql.pandas.types import to_arrow_schema
 
+from tillwork.plans.posting import posted_tables
 from tillwork.shop import SCHEMAS
+from tillwork.sources.publishing import Published
 
 
 def append_rows(source, name, rows):
@@ -35,6 +37,16 @@ def rows_of(frame):
     return frame.toArrow().to_pylist()
 
 
+def values_of(rows, *names):
+    """The distinct combinations of some columns."""
+    return {tuple(row[name] for name in names) for row in rows}
+
+
+def files_in(folder):
+    """Every file below a folder, with its time of change."""
+    return {path: path.stat().st_mtime_ns for path in Path(folder).rglob("*") if path.is_file()}
+
+
 def run_sql(source, statement):
     with duckdb.connect() as connection:
         connection.execute("SET TimeZone = 'UTC'")
@@ -72,6 +84,12 @@ def assert_matches_sql(frame, source, statement):
     assert_same_rows(rows_of(frame), expected.to_pylist())
 
 
+def assert_posted(spark, folder, expected):
+    """Compare the published orders, items and products with those of the one-by-one model."""
+    for table, rows in posted_tables(Published.at(spark, folder)).items():
+        assert_same_rows(rows_of(rows), expected[table.name.removeprefix("shop_")])
+
+
 def plan_of(frame):
     """The physical plan as text."""
     return frame._sc._jvm.PythonSQLUtils.explainString(frame._jdf.queryExecution(), "formatted")

@@ -7,8 +7,7 @@ from tillwork.registry import all_jobs, equivalent_sql
 
 JOBS, STATEMENTS = all_jobs(), equivalent_sql()
 
-pytestmark = pytest.mark.parametrize("name", STATEMENTS)
 
-
-def test_on_sample_tables(spark, sample_source, name):
-    assert_matches_sql(JOBS[name](spark, sample_source), sample_source, STATEMENTS[name])
+@pytest.mark.parametrize("name", STATEMENTS)
+def test_job_matches_its_sql(spark, any_source, name):
+    assert_matches_sql(JOBS[name](spark, any_source), any_source, STATEMENTS[name])

@@ -70,14 +70,18 @@ def row_rules(table: Table, sent: StructType) -> Iterator[RowRule]:
     """The required values, checks and type bounds of a table, for rows that come in the types of ``sent``."""
     for field in table.fields:
         name, sent_type = field.name, sent[field.name].dataType
+        value = F.col(name)
+        converted = value if sent_type == field.stored_type else _stored_value(field, sent_type, date.max)
         if field.required:
-            yield RowRule(PRIMARY_KEY if name == table.key else NOT_NULL, name, F.isnull(name))
+            yield RowRule(PRIMARY_KEY if name == table.key else NOT_NULL, name, F.isnull(value))
         if field.check:
-            yield RowRule(CHECK, name, F.expr(f"({field.check}) IS FALSE"))
+            # A feed's value is checked even if it is too large to store; any other as it would be stored.
+            checked = value if sent_type == field.feed_type else converted
+            yield RowRule(CHECK, name, field.check(checked).eqNullSafe(False))
         if isinstance(field.type, VarcharType):
-            yield RowRule(TYPE, name, F.expr(f"(char_length({name}) > {field.type.length}) IS TRUE"))
-        elif sent_type != field.type:
-            yield RowRule(TYPE, name, F.isnotnull(name) & _stored_value(field, sent_type, date.max).isNull())
+            yield RowRule(TYPE, name, F.isnotnull(value) & (F.char_length(converted) > field.type.length))
+        elif converted is not value:
+            yield RowRule(TYPE, name, F.isnotnull(value) & F.isnull(converted))
 
 
 def breaks_any(rules: Iterator[RowRule] | Sequence[RowRule]) -> Column:

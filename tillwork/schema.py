@@ -5,8 +5,10 @@ Parquet enforces no keys, checks or references, so they are declared here and ch
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
+from pyspark.sql import Column
 from pyspark.sql.types import (
     ArrayType,
     DataType,
@@ -26,7 +28,7 @@ from pyspark.sql.types import (
 class Field:
     """One column and its rules.
 
-    ``check`` is a SQL condition; as in SQL, a row passes unless the condition is false. ``unique`` text is compared
+    ``check`` is a condition on the value; as in SQL, a row passes unless it is false. ``unique`` text is compared
     ignoring case and accents. A date that ``accepts_today`` may be sent as ``TODAY``, meaning the day of the run.
     """
 
@@ -34,7 +36,7 @@ class Field:
     type: DataType
     required: bool = True
     default: bool | int | str | None = None
-    check: str | None = None
+    check: Callable[[Column], Column] | None = None
     unique: bool = False
     references: Table | None = None
     accepts_today: bool = False

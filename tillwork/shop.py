@@ -47,8 +47,8 @@ PRODUCTS = Table(
         Field("product_name", VarcharType(100)),
         Field("category", VarcharType(50)),
         Field("brand", VarcharType(50)),
-        Field("unit_price", DecimalType(10, 2), check="unit_price > 0"),
-        Field("stock_qty", IntegerType(), default=0, check="stock_qty >= 0"),
+        Field("unit_price", DecimalType(10, 2), check=lambda price: price > 0),
+        Field("stock_qty", IntegerType(), default=0, check=lambda units: units >= 0),
     ),
 )
 
@@ -59,8 +59,8 @@ ORDERS = Table(
         Field("order_id", LongType()),
         Field("customer_id", LongType(), references=CUSTOMERS),
         Field("order_date", DateType(), accepts_today=True),
-        Field("status", VarcharType(20), default=PENDING, check=f"status IN {STATUSES}"),
-        Field("total_amount", DecimalType(12, 2), check="total_amount >= 0"),
+        Field("status", VarcharType(20), default=PENDING, check=lambda status: status.isin(*STATUSES)),
+        Field("total_amount", DecimalType(12, 2), check=lambda amount: amount >= 0),
     ),
 )
 
@@ -71,9 +71,9 @@ ITEMS = Table(
         Field("item_id", LongType()),
         Field("order_id", LongType(), references=ORDERS),
         Field("product_id", LongType(), references=PRODUCTS),
-        Field("quantity", IntegerType(), check="quantity > 0"),
-        Field("unit_price", DecimalType(10, 2), check="unit_price > 0"),
-        Field("discount_pct", DecimalType(5, 2), required=False, default=0, check="discount_pct BETWEEN 0 AND 100"),
+        Field("quantity", IntegerType(), check=lambda units: units > 0),
+        Field("unit_price", DecimalType(10, 2), check=lambda price: price > 0),
+        Field("discount_pct", DecimalType(5, 2), required=False, default=0, check=lambda pct: pct.between(0, 100)),
     ),
 )
 
