@@ -162,7 +162,7 @@ def _feeds(rng):
         return rng.choice(("n{}@mail.example", "N{}@mail.éxample")).format(rng.randint(1, 300))
 
     def nearby_order(batch_id):
-        return rng.choice((1000 + batch_id,) * 6 + (997 + batch_id, 1002 + batch_id))
+        return rng.choice((1000 + batch_id,) * 6 + (997 + batch_id, 1002 + batch_id, batch_id))
 
     def new_item(batch_id):
         order_id = rng.choice((nearby_order(batch_id), rng.randint(1, 120)))

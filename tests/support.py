@@ -1,5 +1,6 @@
 """Writing small tables and comparing results."""
 
+import csv
 import math
 from datetime import datetime, timezone
 from pathlib import Path
@@ -33,6 +34,15 @@ def load_rows(source, name):
     return pq.read_table(f"{source}/{name}.parquet").to_pylist()
 
 
+def read_export(folder):
+    """The records of a CSV folder as dicts of text, read without Spark."""
+    rows = []
+    for path in Path(folder).glob("*.csv"):
+        with path.open(newline="", encoding="utf-8") as file:
+            rows += csv.DictReader(file)
+    return rows
+
+
 def rows_of(frame):
     return frame.toArrow().to_pylist()
 

@@ -18,5 +18,6 @@ def parse(text: Column, data_type: DataType) -> Column:
         return text
     for kind, pattern in SPELLINGS.items():
         if isinstance(data_type, kind):
-            return F.when(text.rlike(pattern), text.try_cast(data_type))
+            # Digits, signs and the point sort below the colon, which spares most prose the pattern.
+            return F.when((text < ":") & text.rlike(pattern), text.try_cast(data_type))
     return text.try_cast(data_type)

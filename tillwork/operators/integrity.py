@@ -163,14 +163,12 @@ def violations_against(rows: DataFrame, table: Table, stored: Mapping[Table, Dat
     )
 
 
-def key_holders(stored: DataFrame, rows: DataFrame, field: Field) -> DataFrame:
-    """Per comparable ``key`` of a field, null included, its numbers of ``stored_rows`` and ``new_rows``."""
-    sides = union_all(
-        side.select(comparable(field).alias("key"), F.lit(is_new).alias("is_new"))
-        for side, is_new in ((stored, False), (rows, True))
+def key_holders(field: Field, **sides: DataFrame) -> DataFrame:
+    """Per comparable ``key`` of a field, null included, the number of rows that hold it in each named frame."""
+    tagged = union_all(
+        rows.select(comparable(field).alias("key"), F.lit(side).alias("side")) for side, rows in sides.items()
     )
-    is_new = F.col("is_new")
-    return sides.groupBy("key").agg(F.count_if(~is_new).alias("stored_rows"), F.count_if(is_new).alias("new_rows"))
+    return tagged.groupBy("key").agg(*(F.count_if(F.col("side") == side).alias(side) for side in sides))
 
 
 def violation_counts(parts: Mapping[Table, Sequence[DataFrame]]) -> DataFrame:
@@ -183,21 +181,21 @@ def violation_counts(parts: Mapping[Table, Sequence[DataFrame]]) -> DataFrame:
         rule = {"table_name": table.name, "kind": kind, "column_name": column}
         return rule | {"parent_table": F.lit(parent).cast("string"), "violations": or_zero(violations)}
 
-    def holders(table: Table, field: Field) -> DataFrame:
-        keys = union_all(part.select(comparable(field).alias("key")) for part in parts[table])
-        return keys.where(F.isnotnull("key")).groupBy("key").count()
+    def values(table: Table, name: str) -> DataFrame:
+        return union_all(part.select(name) for part in parts[table]).dropna()
 
     def counts(table: Table) -> Iterator[DataFrame]:
         for part in parts[table]:
             rules = row_rules(table, part.schema)
             yield aggregate_to_rows(part, (line(table, kind, name, F.count_if(broken)) for kind, name, broken in rules))
         for field in table.unique_fields:
-            repeated = holders(table, field).where(F.col("count") > 1)
-            yield aggregate_to_rows(repeated, [line(table, uniqueness_kind(table, field), field.name, F.sum("count"))])
+            repeated = key_holders(field, rows=values(table, field.name)).where(F.col("rows") > 1)
+            yield aggregate_to_rows(repeated, [line(table, uniqueness_kind(table, field), field.name, F.sum("rows"))])
         for field in table.foreign_keys:
             parent = field.references
-            unmatched = holders(table, field).join(holders(parent, parent.field(parent.key)), "key", "anti")
-            yield aggregate_to_rows(unmatched, [line(table, FOREIGN_KEY, field.name, F.sum("count"), parent.name)])
+            parent_keys = values(parent, parent.key).toDF(field.name)
+            unmatched = key_holders(field, rows=values(table, field.name), parents=parent_keys).where("parents = 0")
+            yield aggregate_to_rows(unmatched, [line(table, FOREIGN_KEY, field.name, F.sum("rows"), parent.name)])
 
     return (
         union_all(count for table in parts for count in counts(table))

@@ -9,7 +9,7 @@ from pyspark.sql.types import DoubleType, LongType, StringType, StructField, Str
 
 from tillwork.functions.missing import known, named
 from tillwork.functions.parsing import parse
-from tillwork.operators.frames import aggregate_to_rows, spread
+from tillwork.operators.frames import aggregate_to_rows
 
 # The spellings of a missing value in delivered files, besides the empty field.
 MISSING_TOKENS = ("NA", "N/A", "n/a", "NaN", "nan", "NULL", "null", "None")
@@ -22,6 +22,7 @@ _DIALECT = {"header": True, "escape": '"', "lineSep": "\n"}
 _KEEP_SPACES = {"ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
 _INFERRED_TYPES = (LongType(), DoubleType(), StringType())
 
+_SHARDS_PER_CORE = 5
 _FIELD = r'(?:"[^"]*+(?:""[^"]*+)*+")?+[^,\n]*+'
 _RECORD = rf"{_FIELD}(?:,{_FIELD})*+(?:\n|\z)"
 
@@ -29,10 +30,10 @@ _RECORD = rf"{_FIELD}(?:,{_FIELD})*+(?:\n|\z)"
 def file_writer(
     files: DataFrame, *, large_bytes: int = 2**24, part_records: int = 20_000
 ) -> DataFrameWriter | DataStreamWriter:
-    """A writer that saves each ``content`` of a table or stream as a file in the subfolder ``file_id=<id>``.
+    """A writer that saves each ``content`` of a table or stream as a file in ``shard=<n>/file_id=<id>``.
 
-    Spark gives a file with quoted line breaks to a single task, so a large one is cut between records into several
-    files, each with the header.
+    The shards share out the writing, and later the listing. Spark gives a file with quoted line breaks to a single
+    task, so a large one is cut between records into several files, each with the header.
     """
     content = F.ltrim("content", F.lit("\r\n"))
     cut = F.regexp_extract_all(content, F.lit(f"(?:{_RECORD}){{1,{part_records}}}+"), 0)
@@ -42,9 +43,11 @@ def file_writer(
         F.when(F.octet_length("content") > large_bytes, cut).otherwise(F.array(content)).alias("parts"),
     ).select("file_id", "header", F.posexplode("parts").alias("number", "part"))
     text = F.when(F.col("number") == 0, F.col("part")).otherwise(F.concat("header", "part"))
-    texts = spread(parts.select("file_id", text.alias("text")))
+    cores = files.sparkSession.sparkContext.defaultParallelism
+    shard = F.pmod(F.xxhash64("file_id", "number"), F.lit(cores * _SHARDS_PER_CORE)).cast("int").alias("shard")
+    texts = parts.select(shard, "file_id", text.alias("text")).repartitionById(cores, "shard")
     writer = texts.writeStream if texts.isStreaming else texts.write
-    return writer.format("text").option("maxRecordsPerFile", 1).partitionBy("file_id")
+    return writer.format("text").option("maxRecordsPerFile", 1).partitionBy("shard", "file_id")
 
 
 def unpacked_file_id() -> Column:
@@ -85,20 +88,21 @@ def read_records(
         .where(~raw.eqNullSafe(""))
         .withColumn("_width", F.coalesce(1 + _commas(raw) - _commas(F.concat_ws("", *slots)), F.lit(len(slots))))
     )
-    # The CR of a line end sticks to an unquoted last field. One within quotes is text.
-    last_unquoted = F.when(~raw.endswith('\r"'), F.col("_width"))
-    records = records.withColumns(
-        {
-            slot: F.when(last_unquoted == position, _without_final_cr(slot)).otherwise(F.col(slot))
-            for position, slot in enumerate(slots, 1)
-        }
-    )
     gaps = F.lit(["", *missing_tokens])
-    rebuilt = F.to_csv(F.struct(*slots), {"escape": '"', "emptyValue": "", **_KEEP_SPACES})
-    return records.select(
-        *(F.when(~F.array_contains(gaps, F.col(slot)), F.col(slot)).alias(name) for slot, name in zip(slots, names)),
-        FILE,
-        F.when(F.col("_width") > len(names), F.coalesce(raw, rebuilt)).alias(OVERLONG),
+
+    def without_line_end(text: Column, index: Column) -> Column:
+        """The CR of a line end sticks to an unquoted last field. One within quotes is text."""
+        sticks = (index + 1 == F.col("_width")) & text.endswith("\r") & ~raw.endswith('\r"')
+        return F.when(sticks, F.left(text, F.length(text) - 1)).otherwise(text)
+
+    # One expression over an array, since one per column would outgrow the methods that the JVM compiles.
+    fields = F.transform(F.array(*slots), without_line_end)
+    values = F.transform(fields, lambda text: F.when(~F.array_contains(gaps, text), text))
+    all_fields = F.struct(*slots[:-1], F.rtrim(slots[-1], F.lit("\r")))
+    rebuilt = F.to_csv(all_fields, {"escape": '"', "emptyValue": "", **_KEEP_SPACES})
+    overlong = F.when(F.col("_width") > len(names), F.coalesce(raw, rebuilt))
+    return records.select(values.alias("_values"), FILE, overlong.alias(OVERLONG)).select(
+        *(F.get("_values", index).alias(name) for index, name in enumerate(names)), FILE, OVERLONG
     )
 
 
@@ -106,10 +110,6 @@ def _commas(text: Column) -> Column:
     return F.octet_length(text) - F.octet_length(F.replace(text, F.lit(",")))
 
 
-def _without_final_cr(name: str) -> Column:
-    return F.expr(f"if(endswith({name}, chr(13)), left({name}, length({name}) - 1), {name})")
-
-
 def typed_rows(records: DataFrame, schema: StructType, *leading: Column) -> DataFrame:
     """The records that are not overlong, in the schema's types. A field that does not fit its type is null."""
     values = (parse(named(field.name), field.dataType).alias(field.name) for field in schema)

@@ -14,7 +14,8 @@ _application_folders: dict[str, str] = {}
 _step_folder: ContextVar[str | None] = ContextVar("step_folder", default=None)
 
 
-def _shared_folder(spark: SparkSession) -> str:
+def shared_folder(spark: SparkSession) -> str:
+    """The session's checkpoint folder. Only a local session may fall back on this machine's temporary folder."""
     folder = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if folder:
         return folder
@@ -27,7 +28,7 @@ def _application_folder(spark: SparkSession) -> str:
     """A new folder for this application alone, removed when the application ends."""
     application = spark.sparkContext.applicationId
     if application not in _application_folders:
-        file_system, folder = locate(spark, f"{_shared_folder(spark)}/tillwork-{uuid4().hex}")
+        file_system, folder = locate(spark, f"{shared_folder(spark)}/tillwork-{uuid4().hex}")
         file_system.mkdirs(folder)
         file_system.deleteOnExit(folder)
         _application_folders[application] = folder.toString()
