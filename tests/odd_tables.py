@@ -16,6 +16,7 @@ TEXTS = (
     *('"', 'say "hi"', "a,b", "back\\", '\\"', "two\nlines", "two\r\nlines", "gap\n\nhere", "ends\r", "ends\n"),
 )
 NUMBER_TEXTS = ("", "7", "-3", "+12", "007", "2.5", ".5", "5.", "1e2", "nan", "NULL", "₹5", "1,000", "1d", "9" * 20)
+SHOWN_PRICES = ("₹1,23,45,678.90", "450", " $ 0.5 ", "₹", "12 off", "-3")
 PLACES = ("Maharashtra", "Maharashtra", "maharashtra", "Maharashtra ", "Goa", "", "a/b=c")
 CATEGORIES = ("Electronics", "Electronics", "electronics", "Home", "Home ", "")
 PRICES = tuple(map(Decimal, ("0.01", "999.99", "1000.00", "2000.00", "2000.01", "3000.00", "3000.01", "99999999.99")))
@@ -62,7 +63,7 @@ def _listings(rng):
             discount=rng.choice((None, NAN, rng.randint(0, 100), rng.randint(0, 100))),
             rating=rng.choice((None, NAN, 0.0, 3.9, 4.0, 5.0)),
             ratings_count=rng.choice((None, 0, 3, 10**12)),
-            **{name: rng.choice(TEXTS) for name in texts},
+            **{name: rng.choice(TEXTS + SHOWN_PRICES * 4 * (name == "final_price")) for name in texts},
         )
         for _ in range(120)
     ]

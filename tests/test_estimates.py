@@ -1,5 +1,6 @@
 """The estimates stay within their promised error of the exact answers."""
 
+import math
 from collections import Counter
 
 from tests.support import load_rows, rows_of, run_sql
@@ -18,7 +19,8 @@ def test_quantiles_are_near_in_rank(spark, any_source):
     rows = rows_of(estimates.approx_listing_quantiles(spark, any_source))
     assert len(rows) == len(LISTING_MEASURES) * len(estimates.PERCENTS)
     for row in rows:
-        values = [value for listing in listings if (value := listing[row["column_name"]]) is not None and value == value]
+        column = (listing[row["column_name"]] for listing in listings)
+        values = [value for value in column if value is not None and not math.isnan(value)]
         estimate, share = row["estimate"], row["percent"] / 100
         assert row["known_count"] == len(values)
         assert estimate in (values or [None])
@@ -45,7 +47,7 @@ def test_buyers_are_close_and_count_once_over_all_years(spark, any_source):
         FROM {SOLD_ITEMS} WHERE status <> 'Cancelled' GROUP BY category, ROLLUP (year(order_date))
         """,
     ).to_pylist()
-    rows = {(row["category"], row["period"]): row for row in rows_of(estimates.approx_category_buyers(spark, any_source))}
+    rows = {(row.category, row.period): row for row in estimates.approx_category_buyers(spark, any_source).collect()}
     assert len(rows) == len(exact)
     for wanted in exact:
         row = rows[wanted["category"], wanted["period"]]

@@ -36,7 +36,8 @@ def test_a_lookup_of_few_rows_in_a_large_table_equals_a_plain_join(spark, childr
 
 @pytest.mark.parametrize(("keep_orphans", "how"), [(False, "left"), (True, "full")])
 def test_an_outer_join_equals_a_plain_one(as_if_large, children, parents, keep_orphans, how):
-    assert same_rows(outer_join(parents, children, "key", keep_orphans=keep_orphans), parents.join(children, "key", how))
+    joined = outer_join(parents, children, "key", keep_orphans=keep_orphans)
+    assert same_rows(joined, parents.join(children, "key", how))
 
 
 def test_hot_keys_are_spread_over_the_tasks(as_if_large, children, parents):

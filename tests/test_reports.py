@@ -5,7 +5,7 @@ from decimal import Decimal
 
 import pytest
 
-from tests.rows import order, product
+from tests.rows import customer, order, product
 from tests.support import load_rows, plan_of, values_of
 from tillwork import cli
 from tillwork.plans import listing_reports, sales, shop_reports
@@ -61,10 +61,24 @@ def test_a_mean_price_is_rounded_half_up_and_must_exceed_the_threshold(spark, ma
     assert shop_reports.costly_categories(spark, source).isEmpty()
 
 
+def test_a_collation_merges_spellings_that_differ_in_case_and_accents(spark, make_source):
+    spellings = {"Electronics": 1000, "électronics": 5000, "Electronics ": 9000}
+    products = [product(price, category=name, unit_price=Decimal(price)) for name, price in spellings.items()]
+    source = make_source(shop_products=products, shop_customers=[customer(1, state="MAHARASHTRA")])
+
+    def loosely(report):
+        return report(spark, source, collation="UNICODE_CI_AI").collect()
+
+    assert sorted(row.average_unit_price for row in loosely(shop_reports.costly_categories)) == [3000, 9000]
+    assert [row.unit_price for row in loosely(shop_reports.costly_electronics)] == [5000]
+    assert len(loosely(shop_reports.state_customers_joined_in_year)) == 1
+
+
 def test_saved_reports_replace_earlier_ones_even_when_empty(spark, odd_source, empty_source, output):
     shop_reports.run_shop_reports(spark, odd_source, output=output)
     counts = dict(shop_reports.run_shop_reports(spark, empty_source, output=output).collect())
-    assert counts == {report.__name__: len(load_rows(output, report.__name__)) for report in shop_reports.STANDARD_REPORTS}
+    names = [report.__name__ for report in shop_reports.STANDARD_REPORTS]
+    assert counts == {name: len(load_rows(output, name)) for name in names}
     assert counts["order_lines"] == 0
 
 

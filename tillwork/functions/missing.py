@@ -7,13 +7,17 @@ from pyspark.sql.types import DoubleType, FloatType, StructField
 
 def named(name: str) -> Column:
     """The column of exactly this name, even if the name holds dots or backticks, as CSV headers can."""
-    return F.col("`" + name.replace("`", "``") + "`")
+    return F.expr("`" + name.replace("`", "``") + "`")
+
+
+def can_be_nan(field: StructField) -> bool:
+    """Whether the column is of a floating-point type."""
+    return isinstance(field.dataType, (FloatType, DoubleType))
 
 
 def known(field: StructField) -> Column:
     """The column's value, with null in place of NaN."""
-    column = named(field.name)
-    return F.when(~F.isnan(column), column) if isinstance(field.dataType, (FloatType, DoubleType)) else column
+    return F.nanvl(named(field.name), F.lit(None)) if can_be_nan(field) else named(field.name)
 
 
 def finite(column: Column) -> Column:

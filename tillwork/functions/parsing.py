@@ -2,7 +2,7 @@
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, DateType, FractionalType, IntegralType, StringType
+from pyspark.sql.types import DataType, DateType, DoubleType, FractionalType, IntegralType, StringType
 
 # The accepted spellings of each kind of type. The calendar has no year 0.
 SPELLINGS = {
@@ -11,6 +11,8 @@ SPELLINGS = {
     DateType: r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}\z",
 }
 
+SHOWN_PRICE = r"\A *\p{Sc}? *([0-9][0-9,]*(?:\.[0-9]+)?) *\z"
+
 
 def parse(text: Column, data_type: DataType) -> Column:
     """The value that the text spells, or null if it spells none that fits the type."""
@@ -21,3 +23,9 @@ def parse(text: Column, data_type: DataType) -> Column:
             # Digits, signs and the point sort below the colon, which spares most prose the pattern.
             return F.when((text < ":") & text.rlike(pattern), text.try_cast(data_type))
     return text.try_cast(data_type)
+
+
+def shown_price(text: Column) -> Column:
+    """The amount in a price as a shop shows it, with an optional currency sign and thousands separators."""
+    amount = F.regexp_extract(text, SHOWN_PRICE, 1)
+    return parse(F.replace(amount, F.lit(",")), DoubleType())

@@ -10,8 +10,9 @@ from tillwork.operators.joins import lookup
 from tillwork.sources.scratch import materialize
 
 # The most lines of one order that are gathered into a single array.
-BLOCK_SIZE = 256
+BLOCK_SIZE = 512
 
+_ENTRY = ["order_id", "product_id"]
 _PAIR = ["product_a", "product_b"]
 
 
@@ -40,7 +41,7 @@ def baskets_of(items: DataFrame, block_size: int = BLOCK_SIZE) -> Baskets:
     large_orders = materialize(sizes.where(F.col("lines") > block_size))
     small = materialize(lookup(items, large_orders, "order_id", "anti").groupBy("order_id").agg(_product_array()))
     large = materialize(lookup(items, large_orders, "order_id").distinct())
-    return Baskets(small, large, small.count() + large_orders.count(), block_size)
+    return Baskets(spread(small), large, small.count() + large_orders.count(), block_size)
 
 
 def _product_array() -> Column:
@@ -58,14 +59,14 @@ def frequent_pairs(baskets: Baskets, min_shared: int) -> DataFrame:
     qualifies still meets in a basket that neither has set aside (the prefix filter of Chaudhuri, Ganti and Kaushik,
     ICDE 2006). The baskets set aside are then probed only for the pairs found elsewhere.
     """
-    pairs = _pairs_within(spread(baskets.small))
+    pairs = _pairs_within(baskets.small)
     if baskets.large.isEmpty():
         return _count(pairs).where(F.col("shared_orders") >= min_shared)
 
     largest_first = Window.partitionBy("product_id").orderBy(F.desc("lines"), "order_id")
     ranked = baskets.large.withColumn("place", F.row_number().over(largest_first))
     set_aside = materialize(ranked.where(F.col("place") < min_shared))
-    kept = materialize(baskets.large.join(set_aside, ["order_id", "product_id"], "anti").drop("lines"))
+    kept = materialize(baskets.large.join(set_aside, _ENTRY, "anti").drop("lines"))
     candidates = materialize(_count(pairs.unionByName(_pairs_by_blocks(kept, baskets.block_size))))
     missed = _count(_meetings_set_aside(candidates, set_aside, baskets.large))
     totals = candidates.unionByName(missed).groupBy(_PAIR).agg(F.sum("shared_orders").alias("shared_orders"))
@@ -93,7 +94,8 @@ def _pairs_by_blocks(entries: DataFrame, block_size: int) -> DataFrame:
     # A fixed partition count keeps Spark from merging tiles that are small only until they are expanded.
     tiles = lower.join(upper, tile).repartition(int(entries.sparkSession.conf.get("spark.sql.shuffle.partitions")))
     across = tiles.select(F.explode("these").alias("one"), "those").select("one", F.explode("those").alias("two"))
-    return _pairs_within(blocks).unionByName(across.select(F.least("one", "two"), F.greatest("one", "two")).toDF(*_PAIR))
+    ordered = across.select(F.least("one", "two"), F.greatest("one", "two")).toDF(*_PAIR)
+    return _pairs_within(blocks).unionByName(ordered)
 
 
 def _meetings_set_aside(pairs: DataFrame, set_aside: DataFrame, large: DataFrame) -> DataFrame:
@@ -103,7 +105,7 @@ def _meetings_set_aside(pairs: DataFrame, set_aside: DataFrame, large: DataFrame
     with_both = lookup(with_a, orders.toDF("product_b", "orders_b"), "product_b", keys_like=pairs)
     probes = with_both.withColumn("order_id", F.explode(F.array_union("orders_a", "orders_b")))
     in_doubt = F.when(F.array_contains("orders_a", F.col("order_id")), F.col("product_b")).otherwise(F.col("product_a"))
-    return lookup(probes.select(*_PAIR, "order_id", in_doubt.alias("product_id")), large, ["order_id", "product_id"], "semi")
+    return lookup(probes.select(*_PAIR, "order_id", in_doubt.alias("product_id")), large, _ENTRY, "semi")
 
 
 def frequent_sets(baskets: Baskets, min_baskets: int) -> DataFrame:

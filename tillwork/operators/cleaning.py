@@ -6,15 +6,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillwork.functions.missing import known
+from tillwork.operators.frames import without_nan
 from tillwork.operators.joins import lookup
 from tillwork.operators.medians import column_medians, group_medians
 
 
-def without_nan(rows: DataFrame) -> DataFrame:
-    """The rows with null in place of every NaN."""
-    return rows.select(*(known(field).alias(field.name) for field in rows.schema))
-
-
 def drop_duplicates(rows: DataFrame) -> DataFrame:
     """One copy of each row. Gaps equal each other, and text compares exactly."""
     return without_nan(rows).distinct()

@@ -1,6 +1,6 @@
 """Small reshaping steps that several operators share."""
 
-from collections.abc import Callable, Iterable, Iterator, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from functools import reduce
 from itertools import islice
 
@@ -8,6 +8,8 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillwork.functions.missing import can_be_nan, known
+
 _ROWS_PER_BATCH = 10_000
 
 
@@ -16,20 +18,32 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, frames)
 
 
-def record(values: Mapping[str, object]) -> Column:
-    """A struct of the named columns and constants."""
-    return F.struct(*(F.lit(value).alias(name) for name, value in values.items()))
+def count_by(key: Column, **sides: DataFrame) -> DataFrame:
+    """Per ``key``, null included, the number of rows in each named frame: one aggregate instead of outer joins."""
+    tagged = union_all(rows.select(key, F.lit(side)).toDF("key", "side") for side, rows in enumerate(sides.values()))
+    return tagged.groupBy("key").agg(*(F.expr(f"count_if(side = {side}) `{name}`") for side, name in enumerate(sides)))
+
+
+def without_nan(rows: DataFrame) -> DataFrame:
+    """The rows with null in place of every NaN."""
+    return rows.withColumns({field.name: known(field) for field in rows.schema if can_be_nan(field)})
+
+
+def as_rows(rows: Sequence[Sequence[object]], names: Iterable[str]) -> Column:
+    """A generator of the given rows of columns and constants."""
+    return F.stack(F.lit(len(rows)), *(F.lit(value) for row in rows for value in row)).alias(*names)
 
 
 def aggregate_to_rows(rows: DataFrame, results: Iterable[Mapping[str, object]]) -> DataFrame:
     """Compute many aggregates in one pass and lay them out as one row per mapping, even for an empty input."""
-    return rows.agg(F.array(*map(record, results)).alias("results")).select(F.inline("results"))
+    results = list(results)
+    return rows.agg(as_rows([list(result.values()) for result in results], results[0]))
 
 
 def spread(rows: DataFrame) -> DataFrame:
     """Give every core some of the rows. A scan that already has enough partitions is not shuffled."""
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(cores) if rows.isStreaming or rows.rdd.getNumPartitions() < cores else rows
+    return rows.repartition(cores) if rows.rdd.getNumPartitions() < cores else rows
 
 
 def map_in_sequence(rows: DataFrame, walk: Callable[[Iterator[tuple]], Iterator[tuple]], schema: str) -> DataFrame:

@@ -4,7 +4,7 @@ New rows carry a ``row_id`` and a ``batch_id``. A *violation* names one of them
 of rule, the ``column_name`` and the offending ``value`` as text. A null breaks only the rules that require a value.
 """
 
-from collections.abc import Collection, Iterator, Mapping, Sequence
+from collections.abc import Collection, Iterable, Iterator, Mapping, Sequence
 from datetime import date
 from functools import reduce
 from operator import or_
@@ -17,7 +17,7 @@ from pyspark.sql.types import DataType, StringType, StructType, VarcharType
 from tillwork.functions.missing import or_zero
 from tillwork.functions.parsing import parse
 from tillwork.functions.text import fold
-from tillwork.operators.frames import aggregate_to_rows, record, union_all
+from tillwork.operators.frames import aggregate_to_rows, as_rows, count_by, union_all
 from tillwork.operators.joins import lookup
 from tillwork.schema import Field, Table
 
@@ -61,8 +61,13 @@ def _stored_value(field: Field, sent_type: DataType, run_date: date) -> Column:
 
 def in_stored_types(rows: DataFrame, table: Table, run_date: date) -> DataFrame:
     """Convert checked rows to the table's declared types. Other columns stay."""
+    sent_types = {field: rows.schema[field.name].dataType for field in table.fields}
     return rows.withColumns(
-        {field.name: _stored_value(field, rows.schema[field.name].dataType, run_date) for field in table.fields}
+        {
+            field.name: _stored_value(field, sent_type, run_date)
+            for field, sent_type in sent_types.items()
+            if sent_type != field.stored_type
+        }
     )
 
 
@@ -84,7 +89,7 @@ def row_rules(table: Table, sent: StructType) -> Iterator[RowRule]:
             yield RowRule(TYPE, name, F.isnotnull(value) & F.isnull(converted))
 
 
-def breaks_any(rules: Iterator[RowRule] | Sequence[RowRule]) -> Column:
+def breaks_any(rules: Iterable[RowRule]) -> Column:
     """Whether a row breaks at least one of the rules."""
     return reduce(or_, (rule.broken for rule in rules))
 
@@ -102,18 +107,16 @@ def uniqueness_kind(table: Table, field: Field) -> str:
 
 def as_violations(offenders: DataFrame, table: Table, kind: str | Column, column: str | Column) -> DataFrame:
     """Rows with a ``value`` as violations of one rule. ``row_id`` and ``batch_id`` are null where they do not apply."""
-    ids = (F.col(name) if name in offenders.columns else F.lit(None) for name in ("row_id", "batch_id"))
-    violations = offenders.select(
-        *(id_.cast("long") for id_ in ids), F.lit(table.name), F.lit(kind), F.lit(column), F.col("value").cast("string")
-    )
+    ids = (f"bigint({name if name in offenders.columns else 'NULL'})" for name in ("row_id", "batch_id"))
+    violations = offenders.select(*map(F.expr, ids), *map(F.lit, (table.name, kind, column)), F.expr("string(value)"))
     return violations.toDF("row_id", "batch_id", "table_name", "kind", "column_name", "value")
 
 
 def row_violations(rows: DataFrame, table: Table, kinds: Collection[str] | None = None) -> DataFrame:
     """The violations of all row rules, or of those of some kinds, in one pass without a shuffle."""
     rules = [rule for rule in row_rules(table, rows.schema) if kinds is None or rule.kind in kinds]
-    results = (record({**rule._asdict(), "value": F.col(rule.column).cast("string")}) for rule in rules)
-    offenders = rows.where(breaks_any(rules)).select("row_id", "batch_id", F.inline(F.array(*results))).where("broken")
+    results = as_rows([(*rule, F.expr(f"string({rule.column})")) for rule in rules], (*RowRule._fields, "value"))
+    offenders = rows.where(breaks_any(rules)).select("row_id", "batch_id", results).where("broken")
     return as_violations(offenders, table, F.col("kind"), F.col("column"))
 
 
@@ -163,23 +166,14 @@ def violations_against(rows: DataFrame, table: Table, stored: Mapping[Table, Dat
     )
 
 
-def key_holders(field: Field, **sides: DataFrame) -> DataFrame:
-    """Per comparable ``key`` of a field, null included, the number of rows that hold it in each named frame."""
-    tagged = union_all(
-        rows.select(comparable(field).alias("key"), F.lit(side).alias("side")) for side, rows in sides.items()
-    )
-    return tagged.groupBy("key").agg(*(F.count_if(F.col("side") == side).alias(side) for side in sides))
-
-
 def violation_counts(parts: Mapping[Table, Sequence[DataFrame]]) -> DataFrame:
     """Per declared rule, the number of rows that break it, where each table consists of the rows of all its parts.
 
     Rules are judged independently: every holder of a repeated key counts, and any row can serve as a parent.
     """
 
-    def line(table: Table, kind: str, column: str, violations: Column, parent: str | None = None) -> dict:
-        rule = {"table_name": table.name, "kind": kind, "column_name": column}
-        return rule | {"parent_table": F.lit(parent).cast("string"), "violations": or_zero(violations)}
+    def line(kind: str, column: str, violations: Column) -> dict:
+        return {"kind": kind, "column_name": column, "violations": violations}
 
     def values(table: Table, name: str) -> DataFrame:
         return union_all(part.select(name) for part in parts[table]).dropna()
@@ -187,18 +181,23 @@ def violation_counts(parts: Mapping[Table, Sequence[DataFrame]]) -> DataFrame:
     def counts(table: Table) -> Iterator[DataFrame]:
         for part in parts[table]:
             rules = row_rules(table, part.schema)
-            yield aggregate_to_rows(part, (line(table, kind, name, F.count_if(broken)) for kind, name, broken in rules))
+            yield aggregate_to_rows(part, (line(kind, name, F.count_if(broken)) for kind, name, broken in rules))
         for field in table.unique_fields:
-            repeated = key_holders(field, rows=values(table, field.name)).where(F.col("rows") > 1)
-            yield aggregate_to_rows(repeated, [line(table, uniqueness_kind(table, field), field.name, F.sum("rows"))])
+            repeated = count_by(comparable(field), rows=values(table, field.name)).where("rows > 1")
+            yield aggregate_to_rows(repeated, [line(uniqueness_kind(table, field), field.name, F.sum("rows"))])
         for field in table.foreign_keys:
             parent = field.references
             parent_keys = values(parent, parent.key).toDF(field.name)
-            unmatched = key_holders(field, rows=values(table, field.name), parents=parent_keys).where("parents = 0")
-            yield aggregate_to_rows(unmatched, [line(table, FOREIGN_KEY, field.name, F.sum("rows"), parent.name)])
+            holders = count_by(comparable(field), rows=values(table, field.name), parents=parent_keys)
+            orphaned = line(FOREIGN_KEY, field.name, F.sum("rows")) | {"parent_table": parent.name}
+            yield aggregate_to_rows(holders.where("parents = 0"), [orphaned])
+
+    def labelled(count: DataFrame, table: Table) -> DataFrame:
+        no_parent = {} if "parent_table" in count.columns else {"parent_table": F.expr("string(NULL)")}
+        return count.withColumns({"table_name": F.lit(table.name), **no_parent})
 
     return (
-        union_all(count for table in parts for count in counts(table))
+        union_all(labelled(count, table) for table in parts for count in counts(table))
         .groupBy("table_name", "kind", "column_name", "parent_table")
-        .agg(F.sum("violations").alias("violations"))
+        .agg(or_zero(F.sum("violations")).alias("violations"))
     )

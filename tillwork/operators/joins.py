@@ -6,10 +6,11 @@ aggregate, not on the optional side of an outer join, and never in a full join.
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillwork.operators.sketches import heavy_hitters
+from tillwork.sources.scratch import materialize
 
 _SAMPLE_BYTES = 4 * 2**20
 _SMALLEST_SAMPLE = 0.01
@@ -48,6 +49,14 @@ def lookup(
     return salted.join(copied, [*keys, "_salt"], how).drop("_salt")
 
 
+def without_orphans(rows: DataFrame, parents: DataFrame, on: str) -> DataFrame:
+    """The rows whose key, which is never null, is a parent's. As long as nearly all are, only keys are shuffled."""
+    parent_keys = parents.select(on)
+    if _can_broadcast(parent_keys):
+        return rows.join(parent_keys, on, "semi")
+    return lookup(rows, materialize(rows.select(on).distinct().join(parent_keys, on, "anti")), on, "anti")
+
+
 def outer_join(parents: DataFrame, children: DataFrame, on: str, *, keep_orphans: bool = False) -> DataFrame:
     """Each parent with its children, or once with nulls if it has none: a left join, or a full one with orphans."""
     matched = lookup(children, parents, on, "left" if keep_orphans else "inner")
@@ -64,7 +73,7 @@ def _can_broadcast(rows: DataFrame) -> bool:
     return _estimated_bytes(rows) <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()
 
 
-def _key_hash(rows: DataFrame, keys: Sequence[str]):
+def _key_hash(rows: DataFrame, keys: Sequence[str]) -> Column:
     """A hash of the key in the types it has in ``rows``, so that an int and an equal bigint agree."""
     return F.xxhash64(*(F.col(key).try_cast(rows.schema[key].dataType) for key in keys))
 

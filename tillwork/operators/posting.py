@@ -15,7 +15,7 @@ from tillwork.functions.missing import or_zero
 from tillwork.operators import integrity
 from tillwork.operators.admission import claims_on, refused_claims
 from tillwork.operators.changes import accepted_rows, in_batches, key_claims, lost_keys
-from tillwork.operators.frames import union_all
+from tillwork.operators.frames import count_by, union_all
 from tillwork.operators.joins import lookup
 from tillwork.schema import Table
 from tillwork.session import concurrently
@@ -24,11 +24,15 @@ from tillwork.sources.scratch import materialize
 
 
 class Posting(NamedTuple):
-    """The orders and items to add, the products with their lowered stock, and what was rolled back and why."""
+    """The orders and items to add, the products with their lowered stock, and what was rolled back and why.
+
+    ``transactions`` tells for each ``batch_id`` whether it ``committed``, and its ``order_rows`` and ``item_rows``.
+    """
 
     added_orders: DataFrame
     added_items: DataFrame
     products: DataFrame
+    transactions: DataFrame
     rolled_back_orders: DataFrame
     rolled_back_items: DataFrame
     violations: DataFrame
@@ -58,15 +62,7 @@ def post_in_turn(orders: DataFrame, items: DataFrame, stored: Mapping[Table, Dat
         ]
     )
     violations = materialize(violations)
-    added_items = accepted_rows(items, ITEMS, violations, run_date)
-    return Posting(
-        accepted_rows(orders, ORDERS, violations, run_date),
-        added_items,
-        _lower_stock(stored[PRODUCTS], added_items),
-        in_batches(orders, violations, faulty=True),
-        in_batches(items, violations, faulty=True),
-        violations,
-    )
+    return _posting(orders, items, stored, run_date, violations, failed=violations)
 
 
 def post_as_one(orders: DataFrame, items: DataFrame, stored: Mapping[Table, DataFrame], run_date: date) -> Posting:
@@ -86,35 +82,33 @@ def post_as_one(orders: DataFrame, items: DataFrame, stored: Mapping[Table, Data
         ]
     )
     violations = materialize(violations)
-    commits = F.lit(violations.isEmpty())
-    added_items = accepted_rows(items.where(commits), ITEMS, violations, run_date)
+    all_batches = union_all(rows.select("batch_id") for rows in (orders, items))
+    return _posting(orders, items, stored, run_date, violations, violations if violations.isEmpty() else all_batches)
+
+
+def _posting(
+    orders: DataFrame,
+    items: DataFrame,
+    stored: Mapping[Table, DataFrame],
+    run_date: date,
+    violations: DataFrame,
+    failed: DataFrame,
+) -> Posting:
+    """The result of committing every transaction whose ``batch_id`` is not in ``failed``."""
+    added_items = accepted_rows(items, ITEMS, failed, run_date)
+    counts = count_by(F.col("batch_id"), order_rows=orders, item_rows=items, failures=failed)
+    transactions = counts.selectExpr("key AS batch_id", "failures = 0 AS committed", "order_rows", "item_rows")
     return Posting(
-        accepted_rows(orders.where(commits), ORDERS, violations, run_date),
+        accepted_rows(orders, ORDERS, failed, run_date),
         added_items,
         _lower_stock(stored[PRODUCTS], added_items),
-        orders.where(~commits),
-        items.where(~commits),
+        transactions,
+        in_batches(orders, failed, faulty=True),
+        in_batches(items, failed, faulty=True),
         violations,
     )
 
 
-def outcomes(posting: Posting) -> DataFrame:
-    """Per ``batch_id``, whether it ``committed`` and how many ``order_rows`` and ``item_rows`` it sent."""
-    parts = (
-        (posting.added_orders, True, True),
-        (posting.added_items, True, False),
-        (posting.rolled_back_orders, False, True),
-        (posting.rolled_back_items, False, False),
-    )
-    rows = union_all(
-        part.select("batch_id", F.lit(committed).alias("committed"), F.lit(is_order).alias("is_order"))
-        for part, committed, is_order in parts
-    )
-    return rows.groupBy("batch_id", "committed").agg(
-        F.count_if("is_order").alias("order_rows"), F.count_if(~F.col("is_order")).alias("item_rows")
-    )
-
-
 def _prepared(orders: DataFrame, items: DataFrame) -> list[DataFrame]:
     """Both sets of messages with their defaults, stored so that the rows checked are the rows posted."""
     filled = (integrity.with_defaults(orders, ORDERS), integrity.with_defaults(items, ITEMS))
@@ -125,7 +119,7 @@ def _claims(orders: DataFrame, items: DataFrame, stored: Mapping[Table, DataFram
     """What the transactions compete for or depend on: keys, stock, and the orders of other transactions."""
     own_order = ["batch_id", "order_id"]
     elsewhere = items.select(own_order).distinct().join(orders.select(own_order).distinct(), own_order, "anti")
-    awaited = lookup(materialize(elsewhere), stored[ORDERS].select("order_id"), "order_id", "anti")
+    awaited = lookup(elsewhere, stored[ORDERS].select("order_id"), "order_id", "anti", keys_like=items)
     sold = lookup(
         items.select("batch_id", "product_id", "quantity"),
         stored[PRODUCTS].select("product_id", "stock_qty"),

@@ -7,8 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
 from tillwork.functions.missing import known, named, or_zero
-from tillwork.operators.cleaning import without_nan
-from tillwork.operators.frames import aggregate_to_rows, record
+from tillwork.operators.frames import aggregate_to_rows, without_nan
 
 
 def _description(position: int, field: StructField) -> dict:
@@ -65,9 +64,13 @@ def duplicate_rows(rows: DataFrame) -> DataFrame:
 def _row_digest(stage: int, schema: StructType) -> Column:
     """A row's number of gaps and a 128-bit fingerprint. Spark's hashes skip nulls, so their places are hashed too."""
     values = [known(field) for field in schema]
-    gaps = [value.isNull().cast("int") for value in values]
-    hashes = {"high": F.xxhash64(*gaps, *values), "low": F.xxhash64(*reversed(values), *gaps)}
-    return record({"stage": stage, "gaps": sum(gaps), **hashes})
+    gaps = [F.isnull(value) for value in values]
+    return F.struct(
+        F.lit(stage).alias("stage"),
+        F.size(F.array_remove(F.array(*gaps), False)).alias("gaps"),
+        F.xxhash64(*gaps, *values).alias("high"),
+        F.xxhash64(*reversed(values), *gaps).alias("low"),
+    )
 
 
 def summarize_stages(rows: DataFrame, stages: Mapping[str, Callable[[DataFrame], DataFrame]]) -> DataFrame:

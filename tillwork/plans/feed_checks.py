@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, VarcharType
 
 from tillwork.operators import integrity
-from tillwork.operators.frames import union_all
+from tillwork.operators.frames import count_by, union_all
 from tillwork.operators.joins import lookup
 from tillwork.registry import job
 from tillwork.schema import Field, Table
@@ -63,7 +63,7 @@ def check_primary_keys(spark: SparkSession, source: str) -> DataFrame:
     def broken_keys(table: Table) -> DataFrame:
         messages = read_messages(spark, source, table.feed, table.key)
         stored = read_table(spark, source, table.name)
-        holders = integrity.key_holders(table.field(table.key), stored_rows=stored, new_rows=messages)
+        holders = count_by(F.col(table.key), stored_rows=stored, new_rows=messages)
         return holders.where(F.isnull("key") | (F.col("stored_rows") + F.col("new_rows") > 1)).select(
             F.lit(table.name).alias("table_name"), F.col("key").alias("key_value"), "stored_rows", "new_rows"
         )
@@ -74,11 +74,11 @@ def check_primary_keys(spark: SparkSession, source: str) -> DataFrame:
 @job
 def check_unique_emails(spark: SparkSession, source: str) -> DataFrame:
     """The incoming customers whose email, ignoring case and accents, is stored or comes more than once."""
-    email = CUSTOMERS.field("email")
+    email = integrity.comparable(CUSTOMERS.field("email"))
     messages = read_messages(spark, source, CUSTOMERS.feed, "customer_id", "email").dropna(subset="email")
-    holders = integrity.key_holders(email, stored_rows=read_table(spark, source, CUSTOMERS.name), new_rows=messages)
+    holders = count_by(email, stored_rows=read_table(spark, source, CUSTOMERS.name), new_rows=messages)
     shared = holders.where((F.col("new_rows") > 0) & (F.col("stored_rows") + F.col("new_rows") > 1))
-    return lookup(messages.withColumn("key", integrity.comparable(email)), shared, "key").select(
+    return lookup(messages.withColumn("key", email), shared, "key").select(
         *messages.columns, F.col("stored_rows").alias("stored_holders"), F.col("new_rows").alias("new_holders")
     )
 

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwork.operators import cleaning, profiling
+from tillwork.operators.frames import without_nan
 from tillwork.operators.medians import column_medians
 from tillwork.plans.listing_files import unpack_deliveries
 from tillwork.registry import job
@@ -26,7 +27,7 @@ def median_discount(listings: DataFrame) -> float | None:
 
 def fill_gaps(listings: DataFrame, discount: float | None) -> DataFrame:
     """Fill missing discounts with the given one, and the optional texts with their placeholder."""
-    filled = cleaning.fill_numbers(cleaning.without_nan(listings), {"discount": discount})
+    filled = cleaning.fill_numbers(without_nan(listings), {"discount": discount})
     return cleaning.fill_constant(filled, OPTIONAL_TEXTS, NOT_AVAILABLE)
 
 
@@ -38,7 +39,7 @@ def with_total_amount(listings: DataFrame) -> DataFrame:
 def cleaning_report(listings: DataFrame, discount: float | None) -> DataFrame:
     """Shape, missing cells and duplicate rows of the listings as loaded, once filled, and in their final form."""
     stages = {
-        "loaded": cleaning.without_nan,
+        "loaded": without_nan,
         "filled": partial(fill_gaps, discount=discount),
         "final": with_total_amount,
     }

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from tillwork.operators import cleaning, profiling
 from tillwork.operators.components import connected_components
+from tillwork.operators.frames import without_nan
 from tillwork.operators.joins import lookup
 from tillwork.plans.listing_cleaning import NOT_AVAILABLE, with_total_amount
 from tillwork.registry import job
@@ -15,7 +16,7 @@ TOP_RATING = 4.0
 
 def read_listings(spark: SparkSession, source: str, *columns: str) -> DataFrame:
     """The given columns of the listings, with null in place of NaN."""
-    return cleaning.without_nan(read_table(spark, source, "listings").select(*columns))
+    return without_nan(read_table(spark, source, "listings").select(*columns))
 
 
 @job

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tillwork.functions.missing import or_zero
 from tillwork.operators.frames import union_all
-from tillwork.operators.posting import Posting, outcomes, post_as_one, post_in_turn
+from tillwork.operators.posting import Posting, post_as_one, post_in_turn
 from tillwork.registry import job
 from tillwork.schema import Table
 from tillwork.shop import DEFAULT_RUN_DATE, ITEMS, ORDERS, PRODUCTS, TABLES
@@ -43,7 +43,7 @@ def publication(posting: Posting, published: Published, source: str) -> dict[str
         added = {table: stored[table].unionByName(rows, allowMissingColumns=True) for table, rows in added.items()}
     return {table.name: rows for table, rows in added.items()} | {
         PRODUCTS.name: posting.products,
-        "transactions": outcomes(posting),
+        "transactions": posting.transactions,
         "rolled_back_orders": posting.rolled_back_orders,
         "rolled_back_items": posting.rolled_back_items,
         "violations": posting.violations,

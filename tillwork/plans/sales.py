@@ -222,6 +222,21 @@ def idle_stock(spark: SparkSession, source: str, *, days: int = 90) -> DataFrame
     )
 
 
+@job
+def stock_cover(spark: SparkSession, source: str, *, days: int = 28) -> DataFrame:
+    """For each product sold in the last few weeks, how many days its stock will last at that pace."""
+    is_recent = F.col("order_date") > F.date_sub(latest_order_date(spark, source), days)
+    recent_sales = (
+        sold_items(spark, source, is_uncancelled() & is_recent, of_item=["quantity"])
+        .groupBy("product_id")
+        .agg(F.sum("quantity").alias("recent_units"))
+        .where(F.col("recent_units") > 0)
+    )
+    days_left = F.col("stock_qty") / F.col("recent_units") * days
+    products = read_table(spark, source, "shop_products").join(recent_sales, "product_id")
+    return products.select("product_id", "stock_qty", "recent_units", days_left.alias("days_left"))
+
+
 @job
 def join_cohort_activity(spark: SparkSession, source: str) -> DataFrame:
     """For the customers who joined in each month, how many placed an uncancelled order in each later month."""

@@ -73,6 +73,12 @@ FROM shop_products LEFT JOIN (
 WHERE stock_qty > 0 AND (last_sale_date IS NULL OR last_sale_date + 90 <= (SELECT max(order_date) FROM shop_orders))
 """
 
+STOCK_COVER = f"""
+SELECT product_id, stock_qty, sum(quantity)::BIGINT recent_units, stock_qty / (recent_units / 28) days_left
+FROM {SOLD_ITEMS} WHERE status <> 'Cancelled' AND order_date + 28 > (SELECT max(order_date) FROM shop_orders)
+GROUP BY product_id, stock_qty HAVING recent_units > 0
+"""
+
 JOIN_COHORT_ACTIVITY = """
 SELECT cohort_month, date_diff('month', cohort_month, order_date)::INT months_since, cohort_size,
        count(DISTINCT customer_id) active_customers, count(DISTINCT customer_id) / cohort_size active_share

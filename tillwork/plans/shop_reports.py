@@ -1,6 +1,7 @@
 """The everyday questions about customers, products and orders.
 
-Text compares exactly, and revenue is the total stored with an order, whatever its items add up to.
+Revenue is the total stored with an order, whatever its items add up to. Text compares exactly, unless a report is given
+a Spark ``collation``: ``UNICODE_CI_AI`` ignores case and accents as many databases do, but cannot skip data.
 """
 
 from datetime import date
@@ -19,7 +20,7 @@ from tillwork.functions.retail import (
     price_tier,
 )
 from tillwork.operators.frames import union_all
-from tillwork.operators.joins import lookup, outer_join
+from tillwork.operators.joins import lookup, outer_join, without_orphans
 from tillwork.registry import Job, job
 from tillwork.session import concurrently
 from tillwork.sources.tables import output_folder, read_table, save
@@ -32,6 +33,14 @@ FIRST_DAY, LAST_DAY = date(2024, 8, 10), date(2024, 8, 25)
 COSTLY_ABOVE = 2000
 
 
+def _collated(rows: DataFrame, column: str, collation: str | None) -> DataFrame:
+    return rows.withColumn(column, F.collate(column, collation)) if collation else rows
+
+
+def _products(spark: SparkSession, source: str, collation: str | None = None) -> DataFrame:
+    return _collated(read_table(spark, source, "shop_products"), "category", collation)
+
+
 @job
 def all_customers(spark: SparkSession, source: str) -> DataFrame:
     """The whole customers table."""
@@ -52,52 +61,64 @@ def customers_joined_in_year(spark: SparkSession, source: str, *, year: int = RE
 
 @job
 def state_customers_joined_in_year(
-    spark: SparkSession, source: str, *, state: str = REPORT_STATE, year: int = REPORT_YEAR
+    spark: SparkSession,
+    source: str,
+    *,
+    state: str = REPORT_STATE,
+    year: int = REPORT_YEAR,
+    collation: str | None = None,
 ) -> DataFrame:
     """The customers of one state who joined in one calendar year."""
-    return customers_joined_in_year(spark, source, year=year).where(F.col("state") == state)
+    customers = _collated(customers_joined_in_year(spark, source, year=year), "state", collation)
+    return customers.where(F.col("state") == state)
 
 
 @job
-def product_categories(spark: SparkSession, source: str) -> DataFrame:
-    """The distinct product categories, as they are spelled."""
-    return read_table(spark, source, "shop_products").select("category").distinct()
+def product_categories(spark: SparkSession, source: str, *, collation: str | None = None) -> DataFrame:
+    """The distinct product categories."""
+    return _products(spark, source, collation).select("category").distinct()
 
 
 @job
 def costly_electronics(
-    spark: SparkSession, source: str, *, category: str = REPORT_CATEGORY, above: int = COSTLY_ABOVE
+    spark: SparkSession,
+    source: str,
+    *,
+    category: str = REPORT_CATEGORY,
+    above: int = COSTLY_ABOVE,
+    collation: str | None = None,
 ) -> DataFrame:
     """The electronics, or another category's products, with a list price strictly above a threshold."""
-    products = read_table(spark, source, "shop_products")
-    return products.where((F.col("category") == category) & (F.col("unit_price") > above))
+    return _products(spark, source, collation).where((F.col("category") == category) & (F.col("unit_price") > above))
 
 
 @job
 def price_tiers(spark: SparkSession, source: str, *, low: int = MID_RANGE_FROM, high: int = MID_RANGE_TO) -> DataFrame:
     """Every product as Budget, Mid-Range or Premium by its list price."""
     tier = price_tier(F.col("unit_price"), low, high)
-    return read_table(spark, source, "shop_products").select("product_name", "unit_price", tier.alias("price_tier"))
+    return _products(spark, source).select("product_name", "unit_price", tier.alias("price_tier"))
 
 
 @job
-def category_average_price(spark: SparkSession, source: str) -> DataFrame:
+def category_average_price(spark: SparkSession, source: str, *, collation: str | None = None) -> DataFrame:
     """The mean list price of each category, to six places."""
-    products = read_table(spark, source, "shop_products")
-    return products.groupBy("category").agg(exact_mean(F.col("unit_price")).alias("average_unit_price"))
+    mean = exact_mean(F.col("unit_price"))
+    return _products(spark, source, collation).groupBy("category").agg(mean.alias("average_unit_price"))
 
 
 @job
-def costly_categories(spark: SparkSession, source: str, *, above: int = COSTLY_ABOVE) -> DataFrame:
+def costly_categories(
+    spark: SparkSession, source: str, *, above: int = COSTLY_ABOVE, collation: str | None = None
+) -> DataFrame:
     """The categories whose mean list price is strictly above a threshold."""
-    return category_average_price(spark, source).where(F.col("average_unit_price") > above)
+    return category_average_price(spark, source, collation=collation).where(F.col("average_unit_price") > above)
 
 
 @job
-def category_price_range(spark: SparkSession, source: str) -> DataFrame:
+def category_price_range(spark: SparkSession, source: str, *, collation: str | None = None) -> DataFrame:
     """The highest and lowest list price of each category."""
     return (
-        read_table(spark, source, "shop_products")
+        _products(spark, source, collation)
         .groupBy("category")
         .agg(F.max("unit_price").alias("highest_price"), F.min("unit_price").alias("lowest_price"))
     )
@@ -107,7 +128,7 @@ def category_price_range(spark: SparkSession, source: str) -> DataFrame:
 def category_extreme_products(spark: SparkSession, source: str) -> DataFrame:
     """The dearest and the cheapest products of each category, with all ties."""
     columns = ("product_id", "category", "product_name", "unit_price")
-    products = read_table(spark, source, "shop_products").select(*columns)
+    products = _products(spark, source).select(*columns)
     return (
         lookup(products, category_price_range(spark, source), "category")
         .select(
@@ -200,9 +221,9 @@ def customers_with_orders(spark: SparkSession, source: str) -> DataFrame:
 def order_lines(spark: SparkSession, source: str) -> DataFrame:
     """Every order's lines, by order, with the product's name and the price it was sold at."""
     items = read_table(spark, source, "shop_order_items")
-    orders = read_table(spark, source, "shop_orders").select("order_id")
-    products = read_table(spark, source, "shop_products").select("product_id", "product_name")
-    lines = lookup(lookup(items, orders, "order_id", "semi"), products, "product_id", keys_like=items)
+    ordered = without_orphans(items, read_table(spark, source, "shop_orders"), "order_id")
+    products = _products(spark, source).select("product_id", "product_name")
+    lines = lookup(ordered, products, "product_id", keys_like=items)
     # The second sort key lets the sort spread one very large order over many tasks.
     return lines.orderBy("order_id", "item_id").select(
         "order_id", "product_name", "quantity", "unit_price", "discount_pct"

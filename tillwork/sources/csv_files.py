@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader, DataStreamWriter
 from pyspark.sql.types import DoubleType, LongType, StringType, StructField, StructType
 
-from tillwork.functions.missing import known, named
+from tillwork.functions.missing import named
 from tillwork.functions.parsing import parse
-from tillwork.operators.frames import aggregate_to_rows
+from tillwork.operators.frames import without_nan
 
 # The spellings of a missing value in delivered files, besides the empty field.
 MISSING_TOKENS = ("NA", "N/A", "n/a", "NaN", "nan", "NULL", "null", "None")
@@ -124,24 +124,27 @@ def overlong_records(records: DataFrame, *leading: Column) -> DataFrame:
 
 def infer_types(records: DataFrame) -> DataFrame:
     """Per column, the narrowest of bigint, double and string that holds every value; double if it has no value."""
-
-    def describe(position: int, name: str) -> dict:
-        text = named(name)
-        narrowest = (
-            F.when(parse(text, LongType()).isNotNull(), 0)
-            .when(parse(text, DoubleType()).isNotNull(), 1)
-            .when(text.isNotNull(), 2)
-        )
-        type_names = F.lit([data_type.simpleString() for data_type in _INFERRED_TYPES])
-        return {
-            "position": position,
-            "column_name": name,
-            "data_type": F.coalesce(F.get(type_names, F.max(narrowest)), F.lit("double")),
-            "non_null_count": F.count(text),
-        }
-
     rows = records.where(F.col(OVERLONG).isNull()).drop(FILE, OVERLONG)
-    return aggregate_to_rows(rows, (describe(position, name) for position, name in enumerate(rows.columns, 1)))
+    cells = rows.select(F.posexplode(F.array(*map(named, rows.columns))).alias("index", "text"))
+    every_column = rows.sparkSession.range(len(rows.columns), numPartitions=1).selectExpr("int(id) index")
+    text = F.col("text")
+    narrowest = (
+        F.when(parse(text, LongType()).isNotNull(), 0)
+        .when(parse(text, DoubleType()).isNotNull(), 1)
+        .when(text.isNotNull(), 2)
+    )
+    type_names = F.lit([data_type.simpleString() for data_type in _INFERRED_TYPES])
+    return (
+        cells.unionByName(every_column, allowMissingColumns=True)
+        .groupBy("index")
+        .agg(F.max(narrowest).alias("widest"), F.count(text).alias("non_null_count"))
+        .select(
+            (F.col("index") + 1).alias("position"),
+            F.get(F.lit(rows.columns), "index").alias("column_name"),
+            F.coalesce(F.get(type_names, "widest"), F.lit("double")).alias("data_type"),
+            "non_null_count",
+        )
+    )
 
 
 def inferred_schema(records: DataFrame) -> StructType:
@@ -163,6 +166,5 @@ def export_csv(rows: DataFrame, folder: str, name: str) -> DataFrame:
     Null, NaN and empty text become an empty field, which reads back as null. Every other value survives.
     """
     path = f"{folder}/{name}"
-    values = rows.select(*(known(field).alias(field.name) for field in rows.schema))
-    values.write.options(**_DIALECT, **_KEEP_SPACES, emptyValue="").mode("overwrite").csv(path)
+    without_nan(rows).write.options(**_DIALECT, **_KEEP_SPACES, emptyValue="").mode("overwrite").csv(path)
     return rows.sparkSession.read.options(**_DIALECT, multiLine=True).schema(rows.schema).csv(path)

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillwork.sources.files import locate
 
-_application_folders: dict[str, str] = {}
+_application_folders: dict[tuple[str, str], str] = {}
 _step_folder: ContextVar[str | None] = ContextVar("step_folder", default=None)
 
 
@@ -26,13 +26,14 @@ def shared_folder(spark: SparkSession) -> str:
 
 def _application_folder(spark: SparkSession) -> str:
     """A new folder for this application alone, removed when the application ends."""
-    application = spark.sparkContext.applicationId
-    if application not in _application_folders:
-        file_system, folder = locate(spark, f"{shared_folder(spark)}/tillwork-{uuid4().hex}")
+    shared = shared_folder(spark)
+    owner = (spark.sparkContext.applicationId, shared)
+    if owner not in _application_folders:
+        file_system, folder = locate(spark, f"{shared}/tillwork-{uuid4().hex}")
         file_system.mkdirs(folder)
         file_system.deleteOnExit(folder)
-        _application_folders[application] = folder.toString()
-    return _application_folders[application]
+        _application_folders[owner] = folder.toString()
+    return _application_folders[owner]
 
 
 def scratch_path(spark: SparkSession, label: str) -> str:

@@ -73,7 +73,7 @@ def _state_settings(spark: SparkSession) -> Iterator[None]:
 
 
 def run(spark: SparkSession, writer: DataStreamWriter, checkpoint: str, every: float | None = None) -> None:
-    """Process all that has arrived and return; or, given ``every``, look for more every so many seconds until stopped."""
+    """Process all that has arrived and return, or look for more ``every`` so many seconds until stopped."""
     trigger = {"availableNow": True} if every is None else {"processingTime": f"{every} seconds"}
     with _state_settings(spark):
         query = writer.option("checkpointLocation", checkpoint).trigger(**trigger).start()
