@@ -45,6 +45,11 @@ def test_a_stream_resumes_after_a_failure_between_its_output_and_its_checkpoint(
     assert_matches_sql(job(spark, source, output=output), source, STATEMENTS[name])
 
 
+def test_a_missing_feed_is_an_error_and_not_an_empty_stream(spark, tmp_path):
+    with pytest.raises(FileNotFoundError, match="new_orders"):
+        running.stream_messages(spark, str(tmp_path), "new_orders")
+
+
 def test_orders_are_routed_to_separate_outputs(spark, odd_source, output):
     all_jobs()["stream_validate_orders"](spark, odd_source, output=output)
     published = Published.at(spark, output)

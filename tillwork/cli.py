@@ -4,15 +4,29 @@ import argparse
 import inspect
 from collections.abc import Sequence
 from datetime import date
+from decimal import Decimal, InvalidOperation
 from typing import get_args
 
 from tillwork.registry import all_jobs
 from tillwork.session import get_session
 
 
+def day(text: str) -> date:
+    """A date written as yyyy-mm-dd, or ``today``."""
+    return date.today() if text == "today" else date.fromisoformat(text)
+
+
+def number(text: str) -> Decimal:
+    """An exact decimal number."""
+    try:
+        return Decimal(text)
+    except InvalidOperation as error:
+        raise ValueError(text) from error
+
+
 def _add_parameter(command: argparse.ArgumentParser, parameter: inspect.Parameter) -> None:
     kind = next(iter(get_args(parameter.annotation)), parameter.annotation)
-    convert = date.fromisoformat if kind is date else kind
+    convert = {date: day, Decimal: number}.get(kind, kind)
     flag = "--" + parameter.name.replace("_", "-")
     if parameter.default is parameter.empty:
         command.add_argument(parameter.name, type=convert)

@@ -58,6 +58,8 @@ def is_pending(published: Published) -> Column:
 
 def _remaining_steps(published: Published, source: str, steps: int) -> list[Column]:
     """Conditions that cut the transactions not yet posted into consecutive ranges with about as many rows."""
+    if steps < 1:
+        raise ValueError(f"Posting needs at least one step, not {steps}.")
     batch = F.col("batch_id")
     if not published.numbers and steps == 1:
         return [F.lit(True)]

@@ -77,7 +77,8 @@ def read_records(
     are padded, and missing values become null. If no field holds a line break, ``multiline=False`` lets Spark split
     large files.
     """
-    # Spark keeps a record's text only if its width differs from the schema's, hence the spare column.
+    # Spark keeps a record's text only if its width differs from the schema's, hence the spare column. Its
+    # warning that each header is one column short is harmless.
     slots = [f"_{position}" for position in range(len(names) + 1)]
     raw = F.col("_raw")
     records = (

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from tillwork.shop import SCHEMAS
+from tillwork.sources.files import matching
 from tillwork.sources.publishing import Published
 from tillwork.sources.scratch import materialize, scratch_path, scratch_step
 from tillwork.sources.tables import CATALOG_PREFIX
@@ -42,6 +43,8 @@ def stream_table(spark: SparkSession, source: str, name: str) -> DataFrame:
     reader = spark.readStream.option("maxBytesPerTrigger", BYTES_PER_CORE * spark.sparkContext.defaultParallelism)
     if source.startswith(CATALOG_PREFIX):
         return reader.table(f"{source.removeprefix(CATALOG_PREFIX)}.{name}")
+    if not matching(spark, f"{source}/{name}.parquet"):
+        raise FileNotFoundError(f"There is no table {name} in {source}.")
     # Written as a pattern, the path may name a single file as well as a folder.
     return reader.schema(SCHEMAS[name]).parquet(f"{source}/{{{name}.parquet}}")
 
