@@ -6,15 +6,9 @@ from itertools import count
 import pytest
 
 from tests.odd_tables import odd_tables
-from tests.support import write_source
+from tests.support import AS_IF_LARGE, write_source
 from tillwork.session import get_session
 
-# With these settings tiny tables take the paths of large ones: nothing is broadcast and partitions stay apart.
-AS_IF_LARGE = {
-    "spark.sql.autoBroadcastJoinThreshold": "-1",
-    "spark.sql.adaptive.coalescePartitions.enabled": "false",
-}
-
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):

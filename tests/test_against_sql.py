@@ -1,13 +1,33 @@
-"""Every job whose result SQL can state returns what DuckDB returns."""
+"""Every job whose result SQL can state returns what DuckDB returns, on sample, odd and empty tables."""
+
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
-from tests.support import assert_matches_sql
+from tests.support import AS_IF_LARGE, assert_matches_sql
 from tillwork.registry import all_jobs, equivalent_sql
 
 JOBS, STATEMENTS = all_jobs(), equivalent_sql()
 
 
+@pytest.fixture(scope="module")
+def comparisons(request, spark, sample_source, odd_source, empty_source):
+    """The selected comparisons, started side by side, since small jobs in a row leave most cores idle."""
+    sources = {"sample": sample_source, "odd": odd_source, "empty": empty_source}
+
+    def compare(name, tables):
+        session = spark.newSession()
+        for setting, value in AS_IF_LARGE.items() if tables == "odd" else ():
+            session.conf.set(setting, value)
+        assert_matches_sql(JOBS[name](session, sources[tables]), sources[tables], STATEMENTS[name])
+
+    selected = [item.callspec.params for item in request.session.items if item.module is request.module]
+    with ThreadPoolExecutor(4) as pool:
+        yield {(case["name"], case["tables"]): pool.submit(compare, **case) for case in selected}
+        pool.shutdown(cancel_futures=True)
+
+
+@pytest.mark.parametrize("tables", ["sample", "odd", "empty"])
 @pytest.mark.parametrize("name", STATEMENTS)
-def test_job_matches_its_sql(spark, any_source, name):
-    assert_matches_sql(JOBS[name](spark, any_source), any_source, STATEMENTS[name])
+def test_job_matches_its_sql(comparisons, name, tables):
+    comparisons[name, tables].result()

@@ -74,12 +74,17 @@ def test_admission_equals_taking_the_batches_in_turn(spark, claims):
         (5, (-30, -10, 10, 20)),
         (MAX_STOCK - 900, range(-8, 13)),
         (-40, range(-50, 46)),
+        (5, range(-10, 11)),
     ],
-    ids=["drains", "grows", "sells-out", "hovers-in-tens", "overflows", "starts-negative"],
+    ids=["drains", "grows", "sells-out", "hovers-in-tens", "overflows", "starts-negative", "wanders"],
 )
-def test_one_product_with_all_updates_is_settled_in_a_few_passes(spark, make_source, monkeypatch, opening, quantities):
+@pytest.mark.parametrize(("updates", "most_passes"), [(600, 9), (120_000, 5)], ids=["short-slices", "long-slices"])
+def test_one_product_with_all_updates_is_exact(
+    spark, make_source, monkeypatch, opening, quantities, updates, most_passes
+):
+    """Short slices may need a pass each, plus the final one. Long ones forget their opening, so a few passes do."""
     rng = random.Random(opening)
-    changes = [stock_change(row_id, 1, rng.choice(quantities), rng.randint(0, 999)) for row_id in range(6000)]
+    changes = [stock_change(row_id, 1, rng.choice(quantities), rng.randint(0, 999)) for row_id in range(updates)]
     level, refused = opening, set()
     for change in sorted(changes, key=lambda change: (change["sent_at"], change["row_id"])):
         if 0 <= level + change["qty_change"] <= MAX_STOCK:
@@ -93,7 +98,7 @@ def test_one_product_with_all_updates_is_settled_in_a_few_passes(spark, make_sou
     update = stock.apply_in_order(*(read_table(spark, source, name) for name in ("shop_products", "stock_changes")))
     assert values_of(rows_of(update.refused), "row_id") == refused
     assert values_of(rows_of(update.products), "stock_after", "refused") == {(level, len(refused))}
-    assert len(passes) <= 5
+    assert len(passes) <= most_passes
 
 
 def test_a_hot_group_is_shared_out_over_slices_and_still_summed_in_order(spark):

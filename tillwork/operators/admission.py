@@ -16,7 +16,7 @@ from collections.abc import Iterator
 from itertools import groupby
 from operator import itemgetter
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillwork.functions.missing import or_zero
@@ -34,10 +34,12 @@ _THING = ["resource", "value"]
 _CLAIM = ["batch_id", *_THING, "amount", "capacity"]
 
 
-def claims_on(rows: DataFrame, resource: str, value, *, amount=1, capacity=1) -> DataFrame:
-    """One claim per row, by the row's batch. ``value``, ``amount`` and ``capacity`` are columns or constants."""
+def claims_on(
+    rows: DataFrame, resource: str, value: Column, *, amount: Column | int = 1, capacity: Column | int = 1
+) -> DataFrame:
+    """One claim per row, by the row's batch. Claims that are decided together need values of one type."""
     numbers = (F.lit(number).cast("long") for number in (amount, capacity))
-    return rows.select("batch_id", F.lit(resource), F.lit(value).cast("string"), *numbers).toDF(*_CLAIM)
+    return rows.select("batch_id", F.lit(resource), value, *numbers).toDF(*_CLAIM)
 
 
 def refused_claims(claims: DataFrame, *, claims_per_task: int = CLAIMS_PER_TASK) -> DataFrame:

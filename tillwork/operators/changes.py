@@ -34,7 +34,9 @@ def in_batches(rows: DataFrame, violations: DataFrame, *, faulty: bool) -> DataF
 
 def key_claims(rows: DataFrame, table: Table) -> list[DataFrame]:
     """Each row's claim to be the only holder of its key, and of each of its unique values."""
-    return [claims_on(rows, field.name, integrity.comparable(field)) for field in table.unique_fields]
+    fields = table.unique_fields
+    common_type = fields[0].stored_type if len(fields) == 1 else "string"
+    return [claims_on(rows, field.name, integrity.comparable(field).cast(common_type)) for field in fields]
 
 
 def lost_keys(refused: DataFrame, table: Table) -> list[DataFrame]:

@@ -8,7 +8,7 @@ settles at least one more slice of every product, and usually a few passes settl
 """
 
 from collections.abc import Callable, Iterator
-from itertools import groupby
+from itertools import accumulate, groupby
 from operator import itemgetter
 from typing import NamedTuple
 
@@ -23,13 +23,35 @@ from tillwork.shop import MAX_STOCK
 from tillwork.sources.scratch import materialize
 
 _PART = ["product_id", "slice"]
-_SUMMARY = (
-    "product_id long, slice int, opening long, closing long, room_down long, room_up long, "
-    "refuses boolean, settled boolean"
-)
 _UNLIMITED = 2**62
 
 
+class _Summary(NamedTuple):
+    """What playing one product's updates in one slice has shown.
+
+    The opening could move by ``room_down`` or ``room_up`` without changing a decision. ``total``, ``trough`` and
+    ``peak`` describe the running sum of all changes, refused or not. A ``settled`` closing is right for its opening.
+    """
+
+    product_id: int
+    slice: int
+    opening: int
+    closing: int
+    room_down: int
+    room_up: int
+    total: int
+    trough: int
+    peak: int
+    settled: bool
+
+    def nearest_safe(self, opening: int) -> int:
+        """The closest opening from which no update is refused."""
+        return min(max(opening, -self.trough), MAX_STOCK - self.peak)
+
+
+_SUMMARY = ", ".join(f"{name} {'boolean' if name == 'settled' else 'long'}" for name in _Summary._fields)
+
+
 class StockUpdate(NamedTuple):
     """The products with ``stock_after`` and the numbers ``applied`` and ``refused``, and the refused updates."""
 
@@ -106,31 +128,36 @@ def _refusals(rows: Iterator[tuple]) -> Iterator[tuple]:
                 yield (row_id,)
 
 
-def _summaries(rows: Iterator[tuple]) -> Iterator[tuple]:
-    """Per product and slice, the closing stock and how far the opening could move without changing a decision."""
+def _summaries(rows: Iterator[tuple]) -> Iterator[_Summary]:
     for (product, part, opening), updates in groupby(rows, key=itemgetter(0, 1, 2)):
-        stock, down, up, refuses = opening, _UNLIMITED, _UNLIMITED, False
+        stock, down, up = opening, _UNLIMITED, _UNLIMITED
+        total = trough = peak = 0
         for *_, change in updates:
+            total += change
+            trough, peak = min(trough, total), max(peak, total)
             after = stock + change
             if after < 0:
-                up, refuses = min(up, -after - 1), True
+                up = min(up, -after - 1)
             elif after > MAX_STOCK:
-                down, refuses = min(down, after - MAX_STOCK - 1), True
+                down = min(down, after - MAX_STOCK - 1)
             else:
                 stock, down, up = after, min(down, after), min(up, MAX_STOCK - after)
-        yield product, part, opening, stock, down, up, refuses, True
-
-
-def _chain(summaries: Iterator[tuple]) -> Iterator[tuple]:
-    """Open each slice with the closing stock of the one before, guessing that stock where it is not yet known."""
-    for product, parts in groupby(summaries, key=itemgetter(0)):
-        stock = None
-        for _, part, opening, closing, down, up, refuses, _ in parts:
-            shift = 0 if stock is None else stock - opening
-            settled = -down <= shift <= up
-            if settled:
-                stock = closing + shift
-            else:
-                # A stock that has run into a bound tends to forget where it started.
-                stock = closing if refuses else min(max(closing + shift, 0), MAX_STOCK)
-            yield product, part, opening + shift, stock, down + shift, up - shift, refuses, settled
+        yield _Summary(product, part, opening, stock, down, up, total, trough, peak, settled=True)
+
+
+def _chain(summaries: Iterator[tuple]) -> Iterator[_Summary]:
+    """Open each slice with the closing stock of the one before."""
+    for _, parts in groupby(map(_Summary._make, summaries), key=itemgetter(0)):
+        yield from accumulate(parts, lambda before, part: _reopened(part, before.closing))
+
+
+def _reopened(part: _Summary, opening: int) -> _Summary:
+    """The summary for another opening stock, with a guess of the closing stock if a decision would change."""
+    shift = opening - part.opening
+    if -part.room_down <= shift <= part.room_up:
+        rooms = {"room_down": part.room_down + shift, "room_up": part.room_up - shift}
+        return part._replace(opening=opening, closing=part.closing + shift, **rooms)
+    # Stocks that run into a bound tend to forget where they started.
+    both_refuse = all(part.nearest_safe(stock) != stock for stock in (opening, part.opening))
+    guess = part.closing if both_refuse else part.nearest_safe(opening) + part.total
+    return part._replace(opening=opening, closing=guess, settled=False)

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from tillwork.session import is_local
 from tillwork.shop import SCHEMAS
 from tillwork.sources.files import matching
 from tillwork.sources.publishing import Published
@@ -65,9 +66,13 @@ def _thin_out_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
 
 @contextmanager
 def _state_settings(spark: SparkSession) -> Iterator[None]:
-    unset = [name for name in STATE_SETTINGS if name not in spark.conf.getAll]
+    settings = dict(STATE_SETTINGS)
+    if is_local(spark):
+        # A stream's partitions are never merged, and each of the default 200 would open its own state stores.
+        settings["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
+    unset = settings.keys() - spark.conf.getAll.keys()
     for name in unset:
-        spark.conf.set(name, STATE_SETTINGS[name])
+        spark.conf.set(name, settings[name])
     try:
         yield
     finally:
