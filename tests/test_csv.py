@@ -41,6 +41,24 @@ def test_unpacked_files_read_as_pythons_parser_reads_them(spark, odd_source, out
     assert Counter(map(tuple, found.collect())) == expected
 
 
+def test_records_survive_wherever_the_parser_refills_its_buffer(spark, tmp_path):
+    tail = '1,"a,\r\n""",z\r\n\r\n2,b,"c\r"\r\n3,d\r\n4,e,f,\r\n\n5,g,h,,i\n6,,\r\n'
+    for shift in range(len(tail) + 1):
+        padding = "x" * (2**20 - shift - len("a,b,c\n0,,\n"))
+        (tmp_path / f"{shift}.csv").write_bytes(f"a,b,c\n0,,{padding}\n{tail}".encode())
+    records = csv_files.read_records(spark.read, str(tmp_path), ["a", "b", "c"]).drop(csv_files.FILE)
+    expected = [
+        ("1", 'a,\r\n"', "z", None),
+        ("2", "b", "c\r", None),
+        ("3", "d", None, None),
+        ("4", "e", "f", "4,e,f,"),
+        ("5", "g", "h", "5,g,h,,i"),
+        ("6", None, None, None),
+    ]
+    found = records.where("a IS DISTINCT FROM '0'").collect()
+    assert Counter(map(tuple, found)) == dict.fromkeys(expected, len(tail) + 1)
+
+
 def test_quarantine_keeps_each_overlong_record_whole_with_its_file(spark, make_source, output):
     overlong = ["1" + "," * 13, "2" + "," * 14 + "x", '3,"a,\n""b"""' + "," * 12 + " end"]
     content = "\r\n".join(["header", *overlong, '4,"' + "," * 20 + '"', ""])

@@ -27,12 +27,12 @@ def test_contraction_finds_long_chains_hubs_and_rings(spark):
     assert sorted(map(sorted, found.values())) == sorted(map(sorted, (chain, hub, ring, *couples)))
 
 
-@pytest.mark.parametrize("min_shared", [1, 3])
-def test_pairs_are_exact_whatever_the_basket_sizes(spark, min_shared):
+@pytest.mark.parametrize(("min_shared", "block_size"), [(1, 6), (3, 6), (5, 30)])
+def test_pairs_are_exact_whatever_the_basket_sizes(spark, min_shared, block_size):
     rng = random.Random(5)
     orders = [rng.choices(range(60), k=size) for size in (200, 90, 40, 40, 25, 12, 9, 7, *[1, 2, 3, 6] * 20)]
     counts = Counter(pair for products in orders for pair in combinations(sorted(set(products)), 2))
-    pairs = baskets.frequent_pairs(baskets.baskets_of(lines_of(spark, orders), block_size=6), min_shared).collect()
+    pairs = baskets.frequent_pairs(baskets.baskets_of(lines_of(spark, orders), block_size), min_shared).collect()
     assert sorted(map(tuple, pairs)) == sorted((*pair, count) for pair, count in counts.items() if count >= min_shared)
 
 

@@ -1,7 +1,6 @@
 """Inserts, upserts, updates and row-by-row loading."""
 
 from datetime import date
-from decimal import Decimal
 
 import pytest
 from pyspark.sql import functions as F

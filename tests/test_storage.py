@@ -7,8 +7,8 @@ from urllib.parse import urlparse
 
 import pytest
 
-from tests.support import assert_same_rows, load_rows, plan_of, rows_of, values_of
-from tillwork.plans import shop_reports, storage
+from tests.support import assert_matches_sql, assert_same_rows, load_rows, plan_of, rows_of, values_of
+from tillwork.plans import sales, sales_sql, shop_reports, storage
 from tillwork.shop import CUSTOMERS, ORDERS, PRODUCTS
 from tillwork.sources import scratch
 from tillwork.sources.clustering import read_clustered
@@ -33,6 +33,21 @@ def test_the_database_loads_once_reports_breaches_and_serves_sql_and_reports(spa
         storage.create_shop_database(spark, odd_source, database="outlet", location=f"{output}-elsewhere")
 
 
+def test_bucketed_orders_and_items_join_without_a_shuffle(spark, sample_source, output, as_if_large):
+    storage.create_shop_database(spark, sample_source, database="bucketed", location=output, buckets=4)
+    report = sales.top_products_per_category(spark, "catalog:bucketed")
+    assert "hashpartitioning(order_id" not in plan_of(report)
+    assert_matches_sql(report, sample_source, sales_sql.TOP_PRODUCTS_PER_CATEGORY)
+
+
+def test_a_managed_table_of_the_same_name_is_left_alone(spark, odd_source):
+    spark.sql("CREATE DATABASE taken")
+    spark.range(3).write.saveAsTable("taken.shop_products")
+    with pytest.raises(ValueError, match="not made by this job"):
+        storage.create_shop_database(spark, odd_source, database="taken")
+    assert spark.table("taken.shop_products").count() == 3
+
+
 @pytest.fixture(scope="module")
 def clustered(spark, odd_source, tmp_path_factory):
     folder = str(tmp_path_factory.mktemp("clustered"))

@@ -2,6 +2,7 @@
 
 import argparse
 import inspect
+import logging
 from collections.abc import Sequence
 from datetime import date
 from decimal import Decimal, InvalidOperation
@@ -54,6 +55,8 @@ def main(arguments: Sequence[str] | None = None) -> None:
     """Run one job and print the start of what it returns."""
     options = vars(build_parser().parse_args(arguments))
     function, path, shown = all_jobs()[options.pop("job")], options.pop("save"), options.pop("show")
+    logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
+    logging.getLogger("tillwork").setLevel(logging.INFO)
     spark = get_session()
     result = function(spark, **options)
     if path:

@@ -11,6 +11,7 @@ succeed. Long chains of batches that each hinge on the one before are sequential
 passes, a bounded stretch of the earliest claims is played through in one task.
 """
 
+import logging
 from collections import Counter
 from collections.abc import Iterator
 from itertools import groupby
@@ -25,6 +26,8 @@ from tillwork.operators.joins import lookup
 from tillwork.operators.slices import with_total_before
 from tillwork.sources.scratch import materialize
 
+log = logging.getLogger(__name__)
+
 # The most claims that one task plays through.
 CLAIMS_PER_TASK = 200_000
 # A parallel pass has stalled if it leaves more than this share of the claims open.
@@ -48,6 +51,7 @@ def refused_claims(claims: DataFrame, *, claims_per_task: int = CLAIMS_PER_TASK)
     remaining, stalled = undecided.count(), False
     refused = []
     while remaining > claims_per_task:
+        log.info("%d claims are undecided", remaining)
         verdicts = _play_through(_earliest(undecided, claims_per_task)) if stalled else _parallel_pass(undecided)
         refused.append(verdicts.where("refused").select(_CLAIM))
         undecided = materialize(_still_undecided(undecided, verdicts))

@@ -5,43 +5,48 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillwork.operators.frames import spread, union_all
+from tillwork.operators.frames import union_all
 from tillwork.operators.joins import lookup
 from tillwork.sources.scratch import materialize
 
 # The most lines of one order that are gathered into a single array.
 BLOCK_SIZE = 512
 
+# Up to this size, expanding a basket costs less than first removing its rare products.
+_TINY_BASKET = 8
+
 _ENTRY = ["order_id", "product_id"]
 _PAIR = ["product_a", "product_b"]
 
 
 class Baskets(NamedTuple):
-    """``small`` has a sorted array of ``products`` per order; ``large`` has a row per order and product."""
+    """All baskets: ``small`` has a sorted array of ``products`` per order, and ``large`` a row per order and product.
+
+    ``entries`` has a row per order and product for both kinds. ``per_product`` counts each product's ``baskets``.
+    """
 
     small: DataFrame
     large: DataFrame
+    entries: DataFrame
+    per_product: DataFrame
     total: int
     block_size: int
 
-    def entries(self) -> DataFrame:
-        """One row per order and product."""
-        small = self.small.select("order_id", F.explode("products").alias("product_id"))
-        return small.unionByName(self.large.select("order_id", "product_id"))
-
-    def per_product(self) -> DataFrame:
-        """The number of ``baskets`` that hold each product."""
-        return self.entries().groupBy("product_id").agg(F.count("*").alias("baskets"))
-
 
 def baskets_of(items: DataFrame, block_size: int = BLOCK_SIZE) -> Baskets:
     """Gather order lines into baskets, without ever gathering a large order into one task."""
-    items = items.select("order_id", "product_id")
+    items = items.select(_ENTRY)
     sizes = items.groupBy("order_id").agg(F.count("*").alias("lines"))
     large_orders = materialize(sizes.where(F.col("lines") > block_size))
     small = materialize(lookup(items, large_orders, "order_id", "anti").groupBy("order_id").agg(_product_array()))
     large = materialize(lookup(items, large_orders, "order_id").distinct())
-    return Baskets(spread(small), large, small.count() + large_orders.count(), block_size)
+    entries = _entries(small).unionByName(large.select(_ENTRY))
+    per_product = materialize(entries.groupBy("product_id").agg(F.count("*").alias("baskets")))
+    return Baskets(small, large, entries, per_product, small.count() + large_orders.count(), block_size)
+
+
+def _entries(small: DataFrame) -> DataFrame:
+    return small.select("order_id", F.explode("products").alias("product_id"))
 
 
 def _product_array() -> Column:
@@ -55,11 +60,15 @@ def _after(array: str, position: str) -> Column:
 def frequent_pairs(baskets: Baskets, min_shared: int) -> DataFrame:
     """Each pair of products in at least ``min_shared`` common baskets, with the exact number of ``shared_orders``.
 
-    Large baskets are not expanded whole. Each product sets aside its ``min_shared - 1`` largest ones: a pair that
-    qualifies still meets in a basket that neither has set aside (the prefix filter of Chaudhuri, Ganti and Kaushik,
-    ICDE 2006). The baskets set aside are then probed only for the pairs found elsewhere.
+    Small baskets lose the products that are too rare to qualify. Of the large baskets, each product sets aside its
+    ``min_shared - 1`` largest: a pair that qualifies still meets in a basket that neither has set aside (the prefix
+    filter of Chaudhuri, Ganti and Kaushik, ICDE 2006). Those set aside are probed only for the pairs found elsewhere.
     """
-    pairs = _pairs_within(baskets.small)
+    is_tiny = F.size("products") <= _TINY_BASKET
+    common = baskets.per_product.where(F.col("baskets") >= min_shared)
+    hopeful = lookup(_entries(baskets.small.where(~is_tiny)), common, "product_id", "semi")
+    pruned = baskets.small.where(is_tiny).unionByName(hopeful.groupBy("order_id").agg(_product_array()))
+    pairs = _pairs_within(pruned)
     if baskets.large.isEmpty():
         return _count(pairs).where(F.col("shared_orders") >= min_shared)
 
@@ -114,10 +123,10 @@ def frequent_sets(baskets: Baskets, min_baskets: int) -> DataFrame:
     Sets grow one product at a time, and only frequent ones grow further. Each carries the ``rest`` of its basket,
     ordered from rare products to common ones, which keeps the rests short; equal rests are merged and weighted.
     """
-    singles = materialize(baskets.per_product().where(F.col("baskets") >= min_baskets))
+    singles = materialize(baskets.per_product.where(F.col("baskets") >= min_baskets))
     # However large an order is, no more than (all entries / min_baskets) of its products are frequent.
     by_rarity = F.sort_array(F.collect_list(F.struct("baskets", "product_id"))).getField("product_id")
-    trimmed = lookup(baskets.entries(), singles, "product_id").groupBy("order_id").agg(by_rarity.alias("rest"))
+    trimmed = lookup(baskets.entries, singles, "product_id").groupBy("order_id").agg(by_rarity.alias("rest"))
     empty_sets = trimmed.select(F.array().cast("array<long>").alias("products"), "rest", F.lit(1).alias("baskets"))
 
     levels = [singles.select(F.array("product_id").alias("products"), "baskets")]

@@ -4,7 +4,7 @@
 feed, each once.
 """
 
-from collections.abc import Mapping
+from collections.abc import Collection, Mapping
 from datetime import date
 from typing import NamedTuple
 
@@ -91,7 +91,7 @@ def insert_positional(rows: DataFrame, table: Table, stored: Mapping[Table, Data
 def update_where(current: DataFrame, table: Table, condition: Column, values: Mapping[str, Column]) -> Change:
     """Set columns on the rows that meet a condition, or change nothing if any of them would break a rule."""
     _require_plain(table, values)
-    ids = {"row_id": F.col(table.key), "batch_id": F.lit(0)}
+    ids = {"row_id": F.col(table.key), "batch_id": F.lit(0).cast("long")}
     proposed = current.where(condition).withColumns({**values, **ids})
     violations = materialize(integrity.row_violations(proposed, table))
     if not violations.isEmpty():
@@ -139,7 +139,7 @@ def _left_out(table: Table) -> Column:
     return F.array(*names).cast("array<string>")
 
 
-def _require_plain(table: Table, columns) -> None:
+def _require_plain(table: Table, columns: Collection[str]) -> None:
     """Changing a row in place is checked row by row, which is not enough for keys and references."""
     linked = [field.name for field in (*table.unique_fields, *table.foreign_keys) if field.name in columns]
     if linked:

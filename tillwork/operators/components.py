@@ -4,15 +4,18 @@ In each pass every node joins the neighbour with the lowest hash, which shrinks
 its shape, so long chains need only logarithmically many passes. Hubs are handled by aggregates and salted joins.
 """
 
+import logging
 from collections.abc import Iterator
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillwork.operators.frames import map_in_sequence
 from tillwork.operators.joins import lookup
 from tillwork.sources.scratch import materialize
 
+log = logging.getLogger(__name__)
+
 # Once this few edges remain, one task finishes faster than further passes would.
 EDGES_PER_TASK = 200_000
 
@@ -21,7 +24,8 @@ def connected_components(edges: DataFrame, *, edges_per_task: int = EDGES_PER_TA
     """For edges ``a``-``b`` between bigint nodes, each ``node`` with a ``component``: one member that names it."""
     edges = materialize(edges.select("a", "b"))
     passes = []
-    while edges.count() > edges_per_task:
+    while (remaining := edges.count()) > edges_per_task:
+        log.info("Contracting %d edges", remaining)
         leaders = materialize(_leaders(edges, seed=len(passes)))
         passes.append(leaders)
         edges = materialize(_contract(edges, leaders))
@@ -36,7 +40,7 @@ def connected_components(edges: DataFrame, *, edges_per_task: int = EDGES_PER_TA
 def _leaders(edges: DataFrame, seed: int) -> DataFrame:
     """Each node's ``leader``: the one with the lowest hash among itself and its neighbours."""
 
-    def rank(node: str):
+    def rank(node: str) -> Column:
         return F.xxhash64(F.lit(seed), node)
 
     lower_end = F.when(rank("a") < rank("b"), F.col("a")).otherwise(F.col("b"))

@@ -40,12 +40,6 @@ def aggregate_to_rows(rows: DataFrame, results: Iterable[Mapping[str, object]])
     return rows.agg(as_rows([list(result.values()) for result in results], results[0]))
 
 
-def spread(rows: DataFrame) -> DataFrame:
-    """Give every core some of the rows. A scan that already has enough partitions is not shuffled."""
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(cores) if rows.rdd.getNumPartitions() < cores else rows
-
-
 def map_in_sequence(rows: DataFrame, walk: Callable[[Iterator[tuple]], Iterator[tuple]], schema: str) -> DataFrame:
     """Stream each partition's rows, in order, through a generator that keeps state from row to row.
 

@@ -107,9 +107,9 @@ def uniqueness_kind(table: Table, field: Field) -> str:
 
 def as_violations(offenders: DataFrame, table: Table, kind: str | Column, column: str | Column) -> DataFrame:
     """Rows with a ``value`` as violations of one rule. ``row_id`` and ``batch_id`` are null where they do not apply."""
-    ids = (f"bigint({name if name in offenders.columns else 'NULL'})" for name in ("row_id", "batch_id"))
-    violations = offenders.select(*map(F.expr, ids), *map(F.lit, (table.name, kind, column)), F.expr("string(value)"))
-    return violations.toDF("row_id", "batch_id", "table_name", "kind", "column_name", "value")
+    no_ids = {name: F.lit(None).cast("long") for name in ("row_id", "batch_id") if name not in offenders.columns}
+    rule = {"table_name": F.lit(table.name), "kind": F.lit(kind), "column_name": F.lit(column)}
+    return offenders.withColumns(no_ids | rule).selectExpr("row_id", "batch_id", *rule, "string(value) AS value")
 
 
 def row_violations(rows: DataFrame, table: Table, kinds: Collection[str] | None = None) -> DataFrame:
@@ -130,7 +130,8 @@ def orphans(rows: DataFrame, table: Table, parents: Mapping[Table, DataFrame]) -
     """For each foreign key to one of the given parent tables, the references to a row that it does not hold."""
 
     def check(field: Field) -> DataFrame:
-        parent_keys = parents[field.references].select(F.col(field.references.key).alias("key"))
+        parent = field.references
+        parent_keys = parents[parent].select(comparable(parent.field(parent.key)).alias("key"))
         return as_violations(lookup(_keyed(rows, field), parent_keys, "key", "anti"), table, FOREIGN_KEY, field.name)
 
     return [check(field) for field in table.foreign_keys if field.references in parents]
@@ -171,14 +172,15 @@ def violation_counts(parts: Mapping[Table, Sequence[DataFrame]]) -> DataFrame:
 
     Rules are judged independently: every holder of a repeated key counts, and any row can serve as a parent.
     """
-
-    def line(kind: str, column: str, violations: Column) -> dict:
-        return {"kind": kind, "column_name": column, "violations": violations}
+    no_parent = F.lit(None).cast("string")
 
     def values(table: Table, name: str) -> DataFrame:
         return union_all(part.select(name) for part in parts[table]).dropna()
 
     def counts(table: Table) -> Iterator[DataFrame]:
+        def line(kind: str, column: str, count: Column, parent: Column | str = no_parent) -> dict:
+            return {"table_name": table.name, "kind": kind, "column_name": column, "parent_table": parent, "n": count}
+
         for part in parts[table]:
             rules = row_rules(table, part.schema)
             yield aggregate_to_rows(part, (line(kind, name, F.count_if(broken)) for kind, name, broken in rules))
@@ -186,18 +188,13 @@ def violation_counts(parts: Mapping[Table, Sequence[DataFrame]]) -> DataFrame:
             repeated = count_by(comparable(field), rows=values(table, field.name)).where("rows > 1")
             yield aggregate_to_rows(repeated, [line(uniqueness_kind(table, field), field.name, F.sum("rows"))])
         for field in table.foreign_keys:
-            parent = field.references
-            parent_keys = values(parent, parent.key).toDF(field.name)
-            holders = count_by(comparable(field), rows=values(table, field.name), parents=parent_keys)
-            orphaned = line(FOREIGN_KEY, field.name, F.sum("rows")) | {"parent_table": parent.name}
-            yield aggregate_to_rows(holders.where("parents = 0"), [orphaned])
-
-    def labelled(count: DataFrame, table: Table) -> DataFrame:
-        no_parent = {} if "parent_table" in count.columns else {"parent_table": F.expr("string(NULL)")}
-        return count.withColumns({"table_name": F.lit(table.name), **no_parent})
+            parent, name = field.references, field.name
+            parent_keys = values(parent, parent.key).toDF(name)
+            holders = count_by(comparable(field), rows=values(table, name), parents=parent_keys)
+            yield aggregate_to_rows(holders.where("parents = 0"), [line(FOREIGN_KEY, name, F.sum("rows"), parent.name)])
 
     return (
-        union_all(labelled(count, table) for table in parts for count in counts(table))
+        union_all(count for table in parts for count in counts(table))
         .groupBy("table_name", "kind", "column_name", "parent_table")
-        .agg(or_zero(F.sum("violations")).alias("violations"))
+        .agg(or_zero(F.sum("n")).alias("violations"))
     )

@@ -8,7 +8,7 @@ from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import FeatureHasher, VectorAssembler
 from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillwork.functions.missing import or_zero
@@ -33,10 +33,10 @@ def fit_additive(training: DataFrame, target: str, numbers: Sequence[str], coars
     measures = [*numbers, target]
     means = dict(zip(measures, training.agg(*(or_zero(F.avg(name)) for name in measures)).first()))
 
-    def damped_mean(deviation):
+    def damped_mean(deviation: Column) -> Column:
         return F.sum(deviation) / (F.count(deviation) + _DAMPING_ROWS)
 
-    def centre(name: str):
+    def centre(name: str) -> Column:
         return means[name] + or_zero(f"_level_{name}")
 
     group_levels = (damped_mean(F.col(name) - means[name]).alias(f"_level_{name}") for name in measures)

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tillwork.functions.missing import or_zero
@@ -21,7 +21,7 @@ def in_slices(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Dat
 def with_total_before(rows: DataFrame, keys: Sequence[str], order: str, amount: str) -> DataFrame:
     """Add ``total_before``: the sum of ``amount`` over the group's earlier rows. ``order`` must not tie in a group."""
 
-    def sum_before(window):
+    def sum_before(window: WindowSpec) -> Column:
         return F.sum(amount).over(window.rowsBetween(Window.unboundedPreceding, -1))
 
     sliced = in_slices(rows, keys, [order])

@@ -18,7 +18,7 @@ def products_bought_together(spark: SparkSession, source: str, *, min_orders: in
     """The pairs of products that share several orders, with their lift: how much more often than by chance."""
     baskets = baskets_of(read_table(spark, source, "shop_order_items"))
     pairs = materialize(frequent_pairs(baskets, min_orders))
-    counts = baskets.per_product()
+    counts = baskets.per_product
     with_a = lookup(pairs, counts.toDF("product_a", "baskets_a"), "product_a")
     with_both = lookup(with_a, counts.toDF("product_b", "baskets_b"), "product_b", keys_like=pairs)
     lift = F.col("shared_orders") * float(baskets.total) / F.col("baskets_a") / F.col("baskets_b")

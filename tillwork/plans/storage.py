@@ -25,19 +25,26 @@ LAYOUTS = {
 
 @job
 def create_shop_database(
-    spark: SparkSession, source: str, *, database: str | None = None, location: str | None = None
+    spark: SparkSession,
+    source: str,
+    *,
+    database: str | None = None,
+    location: str | None = None,
+    buckets: int | None = None,
 ) -> DataFrame:
     """Create the shop database, make it current, load its four tables, and describe what was stored.
 
     Every row is loaded, even one that breaks a rule; ``rule_breaches`` in the database's folder counts those. Running
     the job again replaces the rows. Without a name, it sets up a trial database, by default in scratch space.
+    With ``buckets``, orders and items are bucketed by order, so that jobs on the database join them without a shuffle.
     """
     if database is None:
         database, location = f"shop_{uuid4().hex}", output_folder(spark, source, location)
     location = output_folder(spark, source, catalog.use_database(spark, database, location))
 
     def load(table: Table) -> DataFrame:
-        return catalog.load_table(read_table(spark, source, table.name), table, database, location)
+        by_order = catalog.Buckets(ORDERS.key, buckets) if buckets and ORDERS.key in table.columns else None
+        return catalog.load_table(read_table(spark, source, table.name), table, database, location, by_order)
 
     stored = {}
     for generation in LOAD_ORDER:

@@ -1,6 +1,7 @@
 """The declared tables in Spark's catalog, where SQL can reach them."""
 
 import re
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -36,18 +37,39 @@ def use_database(spark: SparkSession, name: str, location: str | None = None) ->
     return actual
 
 
-def load_table(rows: DataFrame, table: Table, database: str, location: str) -> DataFrame:
-    """Declare a table with its types and defaults, replace its rows, and return it.
+class Buckets(NamedTuple):
+    """How a table is hashed into files. Two tables with equal buckets join on that column without a shuffle."""
 
-    The files are written directly, because an ``INSERT`` would stop at the first text that is too long.
+    column: str
+    number: int
+
+
+def load_table(rows: DataFrame, table: Table, database: str, location: str, buckets: Buckets | None) -> DataFrame:
+    """Declare a table with its types and defaults, replace its rows, check that all arrived, and return it.
+
+    The files are written before the declaration, because an ``INSERT`` would stop at the first text that is too long.
     """
-    spark, name = rows.sparkSession, f"`{database}`.{table.name}"
+    spark, name, path = rows.sparkSession, f"`{database}`.{table.name}", f"{location}/{table.name}.parquet"
+    if spark.catalog.tableExists(name) and spark.catalog.getTable(name).tableType != "EXTERNAL":
+        raise ValueError(f"{name} was not made by this job, and replacing it could delete its data.")
+    rows = rows.select(table.columns)
+    if buckets:
+        # Rebalancing gives each bucket few files, yet shares a hot one between tasks.
+        bucket = F.pmod(F.hash(buckets.column), F.lit(buckets.number))
+        writer = rows.withColumn("_bucket", bucket).hint("rebalance", "_bucket").drop("_bucket").write
+        writer.bucketBy(buckets.number, buckets.column).saveAsTable(name, "parquet", "overwrite", path=path)
+    else:
+        save(rows, location, table.name)
+
     columns = ", ".join(map(_column_definition, table.fields))
-    path = f"{location}/{table.name}.parquet"
-    save(rows.select(table.columns), location, table.name)
-    spark.sql(f"CREATE TABLE IF NOT EXISTS {name} ({columns}) USING parquet LOCATION {_literal(path)}")
-    spark.catalog.refreshTable(name)
-    return spark.table(name)
+    clustering = f"CLUSTERED BY ({buckets.column}) INTO {buckets.number} BUCKETS" if buckets else ""
+    # Dropping an external table forgets its declaration and keeps its files.
+    spark.sql(f"DROP TABLE IF EXISTS {name}")
+    spark.sql(f"CREATE TABLE {name} ({columns}) USING parquet {clustering} LOCATION {_literal(path)}")
+    stored = spark.table(name)
+    if stored.count() != rows.count():
+        raise RuntimeError(f"{name} does not hold as many rows as were loaded.")
+    return stored
 
 
 def describe_table(stored: DataFrame, name: str) -> DataFrame:

@@ -3,6 +3,7 @@
 A *source* is a folder that holds each table as ``<name>.parquet``, or ``catalog:<database>``.
 """
 
+import logging
 from collections.abc import Mapping
 from functools import partial
 
@@ -14,6 +15,8 @@ from tillwork.shop import SCHEMAS
 from tillwork.sources.files import require_apart
 from tillwork.sources.scratch import scratch_path
 
+log = logging.getLogger(__name__)
+
 CATALOG_PREFIX = "catalog:"
 
 
@@ -53,6 +56,7 @@ def save(rows: DataFrame, folder: str, name: str) -> DataFrame:
     """Write a table into a folder, replacing the earlier result of that name, and return the saved rows."""
     path = f"{folder}/{name}.parquet"
     rows.write.mode("overwrite").parquet(path)
+    log.info("Saved %s", path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
