@@ -177,24 +177,31 @@ def violation_counts(parts: Mapping[Table, Sequence[DataFrame]]) -> DataFrame:
     def values(table: Table, name: str) -> DataFrame:
         return union_all(part.select(name) for part in parts[table]).dropna()
 
-    def counts(table: Table) -> Iterator[DataFrame]:
-        def line(kind: str, column: str, count: Column, parent: Column | str = no_parent) -> dict:
-            return {"table_name": table.name, "kind": kind, "column_name": column, "parent_table": parent, "n": count}
-
-        for part in parts[table]:
-            rules = row_rules(table, part.schema)
-            yield aggregate_to_rows(part, (line(kind, name, F.count_if(broken)) for kind, name, broken in rules))
-        for field in table.unique_fields:
-            repeated = count_by(comparable(field), rows=values(table, field.name)).where("rows > 1")
-            yield aggregate_to_rows(repeated, [line(uniqueness_kind(table, field), field.name, F.sum("rows"))])
-        for field in table.foreign_keys:
-            parent, name = field.references, field.name
-            parent_keys = values(parent, parent.key).toDF(name)
-            holders = count_by(comparable(field), rows=values(table, name), parents=parent_keys)
-            yield aggregate_to_rows(holders.where("parents = 0"), [line(FOREIGN_KEY, name, F.sum("rows"), parent.name)])
-
+    def line(table: Table, kind: str, column: str, count: Column, parent: Column | str = no_parent) -> dict:
+        return {"table_name": table.name, "kind": kind, "column_name": column, "parent_table": parent, "n": count}
+
+    def row_counts(table: Table, part: DataFrame) -> DataFrame:
+        rules = list(row_rules(table, part.schema))
+        lines = (line(table, kind, column, F.count_if(broken)) for kind, column, broken in rules)
+        return aggregate_to_rows(part.where(breaks_any(rules)), lines)
+
+    def key_counts(table: Table, field: Field) -> DataFrame:
+        """One shuffle of a key's values tells both its repeats and the references to values that it lacks."""
+        links = [(child, link.name) for child in parts for link in child.foreign_keys if link.references == table]
+        referrers = {f"link_{number}": link for number, link in enumerate(links) if field.name == table.key}
+        references = {side: values(*link).toDF(field.name) for side, link in referrers.items()}
+        holders = count_by(comparable(field), own=values(table, field.name), **references)
+        lines = [line(table, uniqueness_kind(table, field), field.name, F.expr("sum(own) FILTER (WHERE own > 1)"))]
+        lines += [
+            line(child, FOREIGN_KEY, column, F.expr(f"sum({side}) FILTER (WHERE own = 0)"), table.name)
+            for side, (child, column) in referrers.items()
+        ]
+        return aggregate_to_rows(holders, lines)
+
+    counts = [row_counts(table, part) for table in parts for part in parts[table]]
+    counts += [key_counts(table, field) for table in parts for field in table.unique_fields]
     return (
-        union_all(count for table in parts for count in counts(table))
+        union_all(counts)
         .groupBy("table_name", "kind", "column_name", "parent_table")
         .agg(or_zero(F.sum("n")).alias("violations"))
     )

@@ -59,6 +59,8 @@ def without_orphans(rows: DataFrame, parents: DataFrame, on: str) -> DataFrame:
 
 def outer_join(parents: DataFrame, children: DataFrame, on: str, *, keep_orphans: bool = False) -> DataFrame:
     """Each parent with its children, or once with nulls if it has none: a left join, or a full one with orphans."""
+    if _can_broadcast(children):
+        return parents.join(children, on, "full" if keep_orphans else "left")
     matched = lookup(children, parents, on, "left" if keep_orphans else "inner")
     childless = parents.join(children.select(on).distinct(), on, "anti")
     return childless.unionByName(matched, allowMissingColumns=True)
