@@ -1,11 +1,13 @@
 """The skew-proof joins return what plain joins return, and keep their tasks even."""
 
+import re
 from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
 
-from tillwork.operators.joins import lookup, outer_join
+from tests.support import plan_of
+from tillwork.operators.joins import already_in, lookup, outer_join, without_orphans
 
 
 @pytest.fixture
@@ -40,6 +42,18 @@ def test_an_outer_join_equals_a_plain_one(as_if_large, children, parents, keep_o
     assert same_rows(joined, parents.join(children, "key", how))
 
 
+def test_orphans_are_left_out(as_if_large, children, parents):
+    keyed = children.dropna()
+    assert same_rows(without_orphans(keyed, parents, "key"), keyed.join(parents, "key", "semi"))
+
+
+def test_many_new_ids_are_checked_without_shuffling_the_stored_ones(spark):
+    stored, sent = spark.range(3_000_000), spark.range(2_999_998, 6_000_000)
+    taken = already_in(sent, stored, "id")
+    assert sorted(row.id for row in taken.collect()) == [2_999_998, 2_999_999]
+    assert re.search(r"BroadcastHashJoin LeftSemi[^\n]*\n[^\n]*Range", plan_of(taken))
+
+
 def test_hot_keys_are_spread_over_the_tasks(as_if_large, children, parents):
     joined = lookup(children, parents, "key", "left").withColumn("task", F.spark_partition_id()).collect()
     for hot_key in (1, None):

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from tillwork.functions.missing import or_zero
 from tillwork.operators.frames import map_in_sequence, union_all
-from tillwork.operators.joins import lookup
+from tillwork.operators.joins import lookup, measured
 from tillwork.operators.slices import with_total_before
 from tillwork.sources.scratch import materialize
 
@@ -66,7 +66,7 @@ def _contested(claims: DataFrame) -> DataFrame:
     totals = claims.groupBy(_THING).agg(
         ((F.sum("amount") > F.min("capacity")) | (F.min("amount") == 0)).alias("contested")
     )
-    contested = lookup(claims, totals.where("contested").select(_THING), _THING, "semi")
+    contested = lookup(claims, measured(totals.where("contested").select(_THING)), _THING, "semi")
     return contested.groupBy("batch_id", *_THING, "capacity").agg(F.sum("amount").alias("amount")).select(_CLAIM)
 
 

@@ -18,7 +18,7 @@ from tillwork.functions.missing import or_zero
 from tillwork.functions.parsing import parse
 from tillwork.functions.text import fold
 from tillwork.operators.frames import aggregate_to_rows, as_rows, count_by, union_all
-from tillwork.operators.joins import lookup
+from tillwork.operators.joins import already_in, lookup, measured
 from tillwork.schema import Field, Table
 
 PRIMARY_KEY, UNIQUE, FOREIGN_KEY = "primary_key", "unique", "foreign_key"
@@ -141,7 +141,8 @@ def stored_clashes(rows: DataFrame, table: Table, stored: DataFrame) -> list[Dat
     """For the key and each unique column, the new values that the stored table already holds."""
 
     def check(field: Field) -> DataFrame:
-        taken = lookup(_keyed(rows, field), stored.select(comparable(field).alias("key")), "key", "semi")
+        keyed, held = _keyed(rows, field), stored.select(comparable(field).alias("key"))
+        taken = already_in(keyed, held, "key") if field.name == table.key else lookup(keyed, held, "key", "semi")
         return as_violations(taken, table, uniqueness_kind(table, field), field.name)
 
     return [check(field) for field in table.unique_fields]
@@ -153,7 +154,7 @@ def repeats(rows: DataFrame, table: Table, *, spare_first: bool = False) -> list
     def check(field: Field) -> DataFrame:
         keyed = _keyed(rows, field)
         shared = keyed.groupBy("key").agg(F.min("row_id").alias("first_row"), F.count("*").alias("holders"))
-        holders = lookup(keyed, shared.where(F.col("holders") > 1), "key")
+        holders = lookup(keyed, measured(shared.where(F.col("holders") > 1)), "key")
         offenders = holders.where(F.col("row_id") > F.col("first_row")) if spare_first else holders
         return as_violations(offenders, table, uniqueness_kind(table, field), field.name)
 

@@ -49,6 +49,23 @@ def lookup(
     return salted.join(copied, [*keys, "_salt"], how).drop("_salt")
 
 
+def measured(rows: DataFrame) -> DataFrame:
+    """Rows that may be far fewer than Spark estimates, stored if need be so that a join goes by their true size."""
+    return rows if _can_broadcast(rows) else materialize(rows)
+
+
+def already_in(rows: DataFrame, table: DataFrame, on: str) -> DataFrame:
+    """The new rows whose id the table holds.
+
+    Ids mostly grow over time, so few new ones lie at or below the table's highest. While those few can be broadcast,
+    the table is only scanned, never shuffled.
+    """
+    ids = table.select(on)
+    if not _can_broadcast(ids):
+        rows = measured(rows.where(F.col(on) <= F.lit(ids.agg(F.max(on)).first()[0])))
+    return lookup(rows, ids, on, "semi")
+
+
 def without_orphans(rows: DataFrame, parents: DataFrame, on: str) -> DataFrame:
     """The rows whose key, which is never null, is a parent's. As long as nearly all are, only keys are shuffled."""
     parent_keys = parents.select(on)

@@ -16,7 +16,7 @@ from tillwork.operators import integrity
 from tillwork.operators.admission import claims_on, refused_claims
 from tillwork.operators.changes import accepted_rows, in_batches, key_claims, lost_keys
 from tillwork.operators.frames import count_by, union_all
-from tillwork.operators.joins import lookup
+from tillwork.operators.joins import lookup, measured
 from tillwork.schema import Table
 from tillwork.session import concurrently
 from tillwork.shop import ITEMS, ORDERS, PRODUCTS
@@ -119,7 +119,7 @@ def _claims(orders: DataFrame, items: DataFrame, stored: Mapping[Table, DataFram
     """What the transactions compete for or depend on: keys, stock, and the orders of other transactions."""
     own_order = ["batch_id", "order_id"]
     elsewhere = items.select(own_order).distinct().join(orders.select(own_order).distinct(), own_order, "anti")
-    awaited = lookup(elsewhere, stored[ORDERS].select("order_id"), "order_id", "anti", keys_like=items)
+    awaited = lookup(measured(elsewhere), stored[ORDERS].select("order_id"), "order_id", "anti")
     sold = lookup(
         items.select("batch_id", "product_id", "quantity"),
         stored[PRODUCTS].select("product_id", "stock_qty"),

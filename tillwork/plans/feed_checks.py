@@ -11,7 +11,7 @@ from pyspark.sql.types import DateType, VarcharType
 
 from tillwork.operators import integrity
 from tillwork.operators.frames import count_by, union_all
-from tillwork.operators.joins import lookup
+from tillwork.operators.joins import already_in, lookup, measured
 from tillwork.registry import job
 from tillwork.schema import Field, Table
 from tillwork.shop import CUSTOMERS, ITEMS, ORDERS, PRODUCTS, TABLES
@@ -58,11 +58,15 @@ def check_type_bounds(spark: SparkSession, source: str) -> DataFrame:
 
 @job
 def check_primary_keys(spark: SparkSession, source: str) -> DataFrame:
-    """The primary keys that would be null or repeated if each feed were added to its table."""
+    """The primary keys that would be null or repeated if each feed were added to its table.
+
+    The stored keys are taken to be unique; ``constraint_report`` checks those too.
+    """
 
     def broken_keys(table: Table) -> DataFrame:
+        sent_keys = read_table(spark, source, table.feed).select(table.key)
+        stored = already_in(sent_keys, read_table(spark, source, table.name), table.key).distinct()
         messages = read_messages(spark, source, table.feed, table.key)
-        stored = read_table(spark, source, table.name)
         holders = count_by(F.col(table.key), stored_rows=stored, new_rows=messages)
         return holders.where(F.isnull("key") | (F.col("stored_rows") + F.col("new_rows") > 1)).select(
             F.lit(table.name).alias("table_name"), F.col("key").alias("key_value"), "stored_rows", "new_rows"
@@ -78,7 +82,7 @@ def check_unique_emails(spark: SparkSession, source: str) -> DataFrame:
     messages = read_messages(spark, source, CUSTOMERS.feed, "customer_id", "email").dropna(subset="email")
     holders = count_by(email, stored_rows=read_table(spark, source, CUSTOMERS.name), new_rows=messages)
     shared = holders.where((F.col("new_rows") > 0) & (F.col("stored_rows") + F.col("new_rows") > 1))
-    return lookup(messages.withColumn("key", email), shared, "key").select(
+    return lookup(messages.withColumn("key", email), measured(shared), "key").select(
         *messages.columns, F.col("stored_rows").alias("stored_holders"), F.col("new_rows").alias("new_holders")
     )
 

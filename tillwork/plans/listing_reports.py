@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tillwork.operators import cleaning, profiling
 from tillwork.operators.components import connected_components
 from tillwork.operators.frames import without_nan
-from tillwork.operators.joins import lookup
+from tillwork.operators.joins import lookup, measured
 from tillwork.plans.listing_cleaning import NOT_AVAILABLE, with_total_amount
 from tillwork.registry import job
 from tillwork.sources.tables import read_table
@@ -87,7 +87,7 @@ def listing_identity_groups(spark: SparkSession, source: str) -> DataFrame:
         .agg(F.min("listing_id").alias("a"), F.max("listing_id").alias("last_id"))
         .where(F.col("a") < F.col("last_id"))
     )
-    links = lookup(titled, relisted, article).select("a", F.col("listing_id").alias("b"))
+    links = lookup(titled, measured(relisted), article).select("a", F.col("listing_id").alias("b"))
     members = connected_components(links.where(F.col("a") != F.col("b")).distinct())
     groups = members.groupBy("component").agg(F.min("node").alias("group_id"), F.count("*").alias("group_size"))
     linked = lookup(members, groups, "component").withColumnRenamed("node", "listing_id")

@@ -52,8 +52,11 @@ def publication(posting: Posting, published: Published, source: str) -> dict[str
 
 def is_pending(published: Published) -> Column:
     """The condition that a row's transaction comes after all published ones."""
-    done = published.read("transactions").agg(F.max("batch_id")).first()[0] if published.numbers else None
-    return F.lit(True) if done is None else F.col("batch_id") > done
+    for number in reversed(published.numbers):
+        last = published.read("transactions", [number]).agg(F.max("batch_id")).first()[0]
+        if last is not None:
+            return F.col("batch_id") > last
+    return F.lit(True)
 
 
 def _remaining_steps(published: Published, source: str, steps: int) -> list[Column]:

@@ -20,7 +20,7 @@ from tillwork.functions.retail import (
     price_tier,
 )
 from tillwork.operators.frames import union_all
-from tillwork.operators.joins import lookup, outer_join, without_orphans
+from tillwork.operators.joins import lookup, measured, outer_join, without_orphans
 from tillwork.registry import Job, job
 from tillwork.session import concurrently
 from tillwork.sources.tables import output_folder, read_table, save
@@ -130,7 +130,7 @@ def category_extreme_products(spark: SparkSession, source: str) -> DataFrame:
     columns = ("product_id", "category", "product_name", "unit_price")
     products = _products(spark, source).select(*columns)
     return (
-        lookup(products, category_price_range(spark, source), "category")
+        lookup(products, measured(category_price_range(spark, source)), "category")
         .select(
             *columns,
             (F.col("unit_price") == F.col("highest_price")).alias("is_dearest"),

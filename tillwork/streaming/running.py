@@ -106,9 +106,10 @@ def publish_stream(
     is called after every micro-batch, replayed or not.
     """
     spark = stream.sparkSession
+    published = Published.at(spark, folder)
 
     def publish(batch: DataFrame, number: int) -> None:
-        published = Published.at(spark, folder)
+        nonlocal published
         with scratch_step(spark):
             # Even a replay must be computed, for Spark to rebuild its state.
             rows = materialize(batch, spark)
@@ -118,7 +119,6 @@ def publish_stream(
             then(published)
 
     run(spark, stream.writeStream.outputMode(mode).foreachBatch(publish), f"{folder}/checkpoint", every)
-    published = Published.at(spark, folder)
     if published.numbers:
         return published
     before_any_file = Published.at(spark, scratch_path(spark, "output"))
