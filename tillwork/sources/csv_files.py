@@ -93,7 +93,8 @@ def read_records(
 
     def without_line_end(text: Column, index: Column) -> Column:
         """The CR of a line end sticks to an unquoted last field. One within quotes is text."""
-        sticks = (index + 1 == F.col("_width")) & text.endswith("\r") & ~raw.endswith('\r"')
+        # The cheap test comes first, as Spark may inline the width and compute it for each field that gets that far.
+        sticks = text.endswith("\r") & (index + 1 == F.col("_width")) & ~raw.endswith('\r"')
         return F.when(sticks, F.left(text, F.length(text) - 1)).otherwise(text)
 
     # One expression over an array, since one per column would outgrow the methods that the JVM compiles.
