@@ -30,8 +30,6 @@ log = logging.getLogger(__name__)
 
 # The most claims that one task plays through.
 CLAIMS_PER_TASK = 200_000
-# A parallel pass has stalled if it leaves more than this share of the claims open.
-_STALLED_ABOVE = 0.9
 
 _THING = ["resource", "value"]
 _CLAIM = ["batch_id", *_THING, "amount", "capacity"]
@@ -56,8 +54,9 @@ def refused_claims(claims: DataFrame, *, claims_per_task: int = CLAIMS_PER_TASK)
         refused.append(verdicts.where("refused").select(_CLAIM))
         undecided = materialize(_still_undecided(undecided, verdicts))
         before, remaining = remaining, undecided.count()
-        # A parallel pass always decides the first batch, even one too large to play through, so the two alternate.
-        stalled = not stalled and remaining > _STALLED_ABOVE * before
+        # A parallel pass has stalled if it did less than one task could. It still gets every other turn, because it
+        # always decides the first batch, even one too large to play through.
+        stalled = not stalled and before - remaining < claims_per_task
     return union_all([*refused, _play_through(undecided).where("refused").select(_CLAIM)])
 
 
