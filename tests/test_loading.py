@@ -65,6 +65,8 @@ def test_today_is_the_run_date_and_only_an_omitted_status_is_pending(spark, make
         (PRODUCTS, (2, "Fan", "Home", "Breezy", -12.5, 4), ("check", "unit_price")),
         (PRODUCTS, (2, "Fan", "Home", "Breezy", 0.001, 4), ("check", "unit_price")),
         (PRODUCTS, (2, "Fan", "Home", "Breezy", "cheap", 4), ("type", "unit_price")),
+        (PRODUCTS, (2, "Fan", "Home", "Breezy", "12.5", "4"), None),
+        (PRODUCTS, (2, "Fan", "Home", "Breezy", "12.5", "many"), ("type", "stock_qty")),
         (ORDERS, (1, 1, date(2024, 3, 1), "Shipped", 0), None),
         (ORDERS, (1, 404, date(2024, 3, 1), "Shipped", 0), ("foreign_key", "customer_id")),
     ],
@@ -83,8 +85,9 @@ def test_named_insert_gives_absent_columns_their_default(spark, make_source):
     change = changes.insert_named(rows, ORDERS, stored, DEFAULT_RUN_DATE)
     assert rows_of(change.table) == [order(7, order_date=DEFAULT_RUN_DATE, status="Pending", total_amount=9)]
 
-    lacking = changes.insert_named(rows.drop("total_amount"), ORDERS, stored, DEFAULT_RUN_DATE)
-    assert values_of(rows_of(lacking.violations), "kind", "column_name") == {("not_null", "total_amount")}
+    lacking = rows.drop("total_amount").withColumn("status", F.lit(None))
+    violations = rows_of(changes.insert_named(lacking, ORDERS, stored, DEFAULT_RUN_DATE).violations)
+    assert values_of(violations, "kind", "column_name") == {("not_null", "total_amount"), ("not_null", "status")}
     with pytest.raises(ValueError, match="no column note"):
         changes.insert_named(rows.withColumn("note", F.lit("x")), ORDERS, stored, DEFAULT_RUN_DATE)
 

@@ -45,6 +45,13 @@ def test_a_stream_resumes_after_a_failure_between_its_output_and_its_checkpoint(
     assert_matches_sql(job(spark, source, output=output), source, STATEMENTS[name])
 
 
+def test_a_feed_can_be_a_catalog_table(spark, odd_source):
+    spark.sql("CREATE DATABASE feeds")
+    spark.catalog.createTable("feeds.new_orders", f"{odd_source}/new_orders.parquet")
+    name = "stream_hourly_order_intake"
+    assert_matches_sql(all_jobs()[name](spark, "catalog:feeds"), odd_source, STATEMENTS[name])
+
+
 def test_a_missing_feed_is_an_error_and_not_an_empty_stream(spark, tmp_path):
     with pytest.raises(FileNotFoundError, match="new_orders"):
         running.stream_messages(spark, str(tmp_path), "new_orders")

@@ -57,7 +57,8 @@ def refused_claims(claims: DataFrame, *, claims_per_task: int = CLAIMS_PER_TASK)
         # A parallel pass has stalled if it did less than one task could. It still gets every other turn, because it
         # always decides the first batch, even one too large to play through.
         stalled = not stalled and before - remaining < claims_per_task
-    return union_all([*refused, _play_through(undecided).where("refused").select(_CLAIM)])
+    refused.append(_play_through(undecided).where("refused").select(_CLAIM) if remaining else undecided)
+    return union_all(refused)
 
 
 def _contested(claims: DataFrame) -> DataFrame:

@@ -73,13 +73,18 @@ def insert_named(rows: DataFrame, table: Table, stored: Mapping[Table, DataFrame
     """Insert all rows of a DataFrame or none, matching columns by name. Absent columns take their default."""
     if unknown := set(rows.columns) - set(table.columns):
         raise ValueError(f"{table.name} has no column {', '.join(sorted(unknown))}.")
-    absent = {field.name: F.lit(None).cast(field.feed_type) for field in table.fields if field.name not in rows.columns}
+    sent_types = dict(rows.dtypes)
+    nulls = {
+        field.name: F.lit(None).cast(field.feed_type)
+        for field in table.fields
+        if sent_types.get(field.name, "void") == "void"
+    }
     envelope = {
         "row_id": F.monotonically_increasing_id(),
         "batch_id": F.lit(0).cast("long"),
-        "omitted": F.lit(list(absent)).cast("array<string>"),
+        "omitted": F.lit([name for name in nulls if name not in sent_types]).cast("array<string>"),
     }
-    change = insert_batches(rows.withColumns(absent | envelope), table, stored, run_date)
+    change = insert_batches(rows.withColumns(nulls | envelope), table, stored, run_date)
     return change._replace(table=change.table.select(table.columns))
 
 

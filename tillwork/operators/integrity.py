@@ -42,12 +42,12 @@ def takes_default(field: Field) -> Column:
 
 def with_defaults(rows: DataFrame, table: Table) -> DataFrame:
     """Give omitted values their column's default."""
-    return rows.withColumns(
-        {
-            field.name: F.when(takes_default(field), field.default).otherwise(F.col(field.name))
-            for field in table.defaulted_fields
-        }
-    )
+
+    def value(field: Field) -> Column:
+        default = F.lit(field.default).cast(rows.schema[field.name].dataType)
+        return F.when(takes_default(field), default).otherwise(F.col(field.name))
+
+    return rows.withColumns({field.name: value(field) for field in table.defaulted_fields})
 
 
 def _stored_value(field: Field, sent_type: DataType, run_date: date) -> Column:
