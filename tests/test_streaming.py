@@ -45,6 +45,13 @@ def test_a_stream_resumes_after_a_failure_between_its_output_and_its_checkpoint(
     assert_matches_sql(job(spark, source, output=output), source, STATEMENTS[name])
 
 
+def test_items_match_a_much_repeated_order_across_time_slots(spark, make_source):
+    orders = [message(number, 1, order(1), seconds=number * 300) for number in range(-30, 60)]
+    items = [message(number, 1, item(number), seconds=number * 150 + number % 2) for number in range(-60, 120)]
+    source, name = make_source(new_orders=orders, new_order_items=items), "stream_match_order_items"
+    assert_matches_sql(all_jobs()[name](spark, source), source, STATEMENTS[name])
+
+
 def test_a_feed_can_be_a_catalog_table(spark, odd_source):
     spark.sql("CREATE DATABASE feeds")
     spark.catalog.createTable("feeds.new_orders", f"{odd_source}/new_orders.parquet")

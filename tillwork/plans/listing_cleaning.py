@@ -48,17 +48,18 @@ def cleaning_report(listings: DataFrame, discount: float | None) -> DataFrame:
 
 @job
 def clean_listing_folder(
-    spark: SparkSession, csv_folder: str, output: str | None, *, deduplicate: bool = False
+    spark: SparkSession, csv_folder: str, output: str | None, *, deduplicate: bool = False, multiline: bool = True
 ) -> DataFrame:
     """Clean a folder of listing CSV files into CSV, and return the exported rows.
 
     The output holds the export in ``cleaned``, the records with too many fields in ``quarantine``, each column's gaps
     before and after filling in ``missing_values``, and shape and duplicate rows per stage in ``summary``. Repeated
-    rows are only counted, unless ``deduplicate`` is set.
+    rows are only counted, unless ``deduplicate`` is set. If no field holds a line break, turning off ``multiline``
+    lets many tasks share one large file.
     """
     folder = output_folder(spark, csv_folder, output)
     with scratch_step(spark):
-        records = materialize(csv_files.read_records(spark.read, csv_folder, LISTING_SCHEMA.names))
+        records = materialize(csv_files.read_records(spark.read, csv_folder, LISTING_SCHEMA.names, multiline=multiline))
         listings = csv_files.typed_rows(records, LISTING_SCHEMA)
         discount = median_discount(listings)
         filled = fill_gaps(listings, discount)

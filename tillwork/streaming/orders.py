@@ -1,6 +1,6 @@
 """Following the order feeds live. No result depends on the order or the delay in which messages arrive."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwork.functions.retail import to_revenue
@@ -13,6 +13,9 @@ from tillwork.sources.scratch import materialize
 from tillwork.sources.tables import output_folder, read_stored, read_table
 from tillwork.streaming.running import publish_stream, stream_messages, upserted, upserting
 
+# A time slot is this many times as long as the allowed gap, so that most orders reach into only one.
+_SLOT_REACHES = 12
+
 
 def _verdicts(violations: DataFrame) -> DataFrame:
     """For each order with violations, the first verdict that applies."""
@@ -95,24 +98,30 @@ def stream_match_order_items(
 ) -> DataFrame:
     """Append to ``pairs`` each incoming item with its order of the same batch, if they were sent close together.
 
-    The items of one order are spread over ``salts`` tasks, at the price of keeping each order that many times. The
-    number cannot change once the output has a checkpoint.
+    An item is compared only with orders that reach into its slot of time. The items of one order and slot are spread
+    over ``salts`` tasks, at the price of keeping each order that many times. Neither option can change once the output
+    has a checkpoint.
     """
-    shared = ("batch_id", "order_id")
+    shared, sent = ("batch_id", "order_id"), F.unix_micros("sent_at")
+    reach = within_seconds * 1_000_000
+
+    def slot(instant: Column) -> Column:
+        return F.floor(instant / (_SLOT_REACHES * max(reach, 1)))
+
     orders = (
         stream_messages(spark, source, ORDERS.feed, *shared, "sent_at", "customer_id")
-        .withColumnsRenamed({"row_id": "order_row_id", "sent_at": "order_sent_at"})
+        .withColumn("slot", F.explode(F.sequence(slot(sent - reach), slot(sent + reach))))
         .withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
+        .withColumnsRenamed({"row_id": "order_row_id", "sent_at": "order_sent_at"})
     )
     items = (
         stream_messages(spark, source, ITEMS.feed, *shared, "sent_at", "product_id", "quantity")
+        .withColumns({"slot": slot(sent), "salt": F.pmod(F.hash("row_id"), F.lit(salts))})
         .withColumnsRenamed({"row_id": "item_row_id", "sent_at": "item_sent_at"})
-        .withColumn("salt", F.pmod(F.hash("item_row_id"), F.lit(salts)))
     )
-    gap = F.abs(F.unix_micros("item_sent_at") - F.unix_micros("order_sent_at"))
     pairs = (
-        orders.join(items, [*shared, "salt"])
-        .where(gap <= within_seconds * 1_000_000)
+        orders.join(items, [*shared, "slot", "salt"])
+        .where(F.abs(F.unix_micros("item_sent_at") - F.unix_micros("order_sent_at")) <= reach)
         .select("order_row_id", "item_row_id", "order_id", "customer_id", "product_id", "quantity")
     )
     folder = output_folder(spark, source, output)
