@@ -58,3 +58,19 @@ def test_hot_keys_are_spread_over_the_tasks(as_if_large, children, parents):
     joined = lookup(children, parents, "key", "left").withColumn("task", F.spark_partition_id()).collect()
     for hot_key in (1, None):
         assert len({row.task for row in joined if row.key == hot_key}) >= 3
+
+
+def test_a_salted_join_gives_the_same_rows_after_losing_shuffle_output(spark, as_if_large, children, parents):
+    environment = spark.sparkContext._jsc.sc().env()
+    tracker = environment.mapOutputTracker()
+
+    def shuffles():
+        return set(map(int, tracker.shuffleStatuses().keySet().mkString(" ").split()))
+
+    joined = lookup(children.repartition(8, "id"), parents, "key", "left")
+    earlier = shuffles()
+    first = Counter(joined.collect())
+    for shuffle in shuffles() - earlier:
+        tracker.unregisterMapOutput(shuffle, 0, environment.blockManager().blockManagerId())
+        assert tracker.findMissingPartitions(shuffle).get().size() == 1
+    assert Counter(joined.collect()) == first

@@ -141,7 +141,7 @@ def upsert(messages: DataFrame, table: Table, current: DataFrame, run_date: date
 def _left_out(table: Table) -> Column:
     """The names of the columns that will take their default."""
     names = (F.when(integrity.takes_default(field), field.name) for field in table.defaulted_fields)
-    return F.array(*names).cast("array<string>")
+    return F.array_compact(F.array(*names).cast("array<string>"))
 
 
 def _require_plain(table: Table, columns: Collection[str]) -> None:
@@ -149,23 +149,3 @@ def _require_plain(table: Table, columns: Collection[str]) -> None:
     linked = [field.name for field in (*table.unique_fields, *table.foreign_keys) if field.name in columns]
     if linked:
         raise ValueError(f"{', '.join(linked)} of {table.name} cannot be changed in place.")
-
-
-def sort_out(messages: DataFrame, table: Table, stored: Mapping[Table, DataFrame]) -> DataFrame:
-    """Judge each message on its own, whatever its batch, and add the first ``outcome`` that applies.
-
-    ``invalid`` breaks a row rule, ``orphan`` lacks a parent, and ``duplicate`` has a key or unique value that is
-    stored or was sent in an earlier message that is neither of those. Any other message is ``loaded``.
-    """
-
-    def found(violations: list[DataFrame], outcome: str) -> list[DataFrame]:
-        return [violation.select("row_id", F.lit(outcome).alias("outcome")) for violation in violations]
-
-    rows = materialize(integrity.with_defaults(messages, table))
-    invalid = integrity.breaks_any(integrity.row_rules(table, rows.schema))
-    orphans = integrity.orphans(rows.where(~invalid), table, stored)
-    unfit = materialize(union_all(found([rows.where(invalid)], "invalid") + found(orphans, "orphan")))
-    fit = rows.join(unfit, "row_id", "anti")
-    duplicates = integrity.stored_clashes(fit, table, stored[table]) + integrity.repeats(fit, table, spare_first=True)
-    outcomes = materialize(union_all([unfit, *found(duplicates, "duplicate")]).distinct())
-    return rows.join(outcomes, "row_id", "left").fillna({"outcome": "loaded"})

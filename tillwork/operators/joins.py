@@ -12,8 +12,11 @@ from pyspark.sql import functions as F
 from tillwork.operators.sketches import heavy_hitters
 from tillwork.sources.scratch import materialize
 
+# Hot keys are sought in a sample of about this size, but of no less than this share of the rows.
 _SAMPLE_BYTES = 4 * 2**20
 _SMALLEST_SAMPLE = 0.01
+
+# No key below this share counts as hot, which bounds the list of hot keys however many partitions there are.
 _SMALLEST_HOT_SHARE = 0.001
 
 

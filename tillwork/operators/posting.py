@@ -45,13 +45,11 @@ def post_in_turn(orders: DataFrame, items: DataFrame, stored: Mapping[Table, Dat
     earlier committed one, and it sees the stock that those left. One that fails leaves its keys and stock to others.
     """
     orders, items = _prepared(orders, items)
-    apart_from_orders = {table: stored[table] for table in (ITEMS, PRODUCTS)}
-    faults = materialize(
-        integrity.violations_against(orders, ORDERS, stored).unionByName(
-            integrity.violations_against(items, ITEMS, apart_from_orders)
-        )
-    )
-    refused = refused_claims(_claims(*(in_batches(rows, faults, faulty=False) for rows in (orders, items)), stored))
+    # Whether an item's order exists can hinge on other transactions, so that rule is left to the claims.
+    item_faults = integrity.violations_against(items, ITEMS, {table: stored[table] for table in (ITEMS, PRODUCTS)})
+    faults = materialize(integrity.violations_against(orders, ORDERS, stored).unionByName(item_faults))
+    sound_orders, sound_items = (in_batches(rows, faults, faulty=False) for rows in (orders, items))
+    refused = refused_claims(_claims(sound_orders, sound_items, stored))
     violations = union_all(
         [
             faults,
@@ -83,7 +81,8 @@ def post_as_one(orders: DataFrame, items: DataFrame, stored: Mapping[Table, Data
     )
     violations = materialize(violations)
     all_batches = union_all(rows.select("batch_id") for rows in (orders, items))
-    return _posting(orders, items, stored, run_date, violations, violations if violations.isEmpty() else all_batches)
+    failed = all_batches.limit(0) if violations.isEmpty() else all_batches
+    return _posting(orders, items, stored, run_date, violations, failed)
 
 
 def _posting(

@@ -7,7 +7,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillwork.operators import changes, integrity
+from tillwork.operators import changes, integrity, quarantine
 from tillwork.operators.frames import union_all
 from tillwork.plans.shop_reports import REPORT_CATEGORY
 from tillwork.registry import job
@@ -95,8 +95,8 @@ def load_feeds_with_quarantine(
     tables = read_stored(spark, source, *TABLES)
 
     def load(table: Table) -> dict[str, DataFrame]:
-        rows = changes.sort_out(read_messages(spark, source, table.feed), table, tables)
-        is_loaded = F.col("outcome") == "loaded"
+        rows = quarantine.with_outcomes(read_messages(spark, source, table.feed), table, tables)
+        is_loaded = F.col("outcome") == quarantine.LOADED
         loaded = integrity.in_stored_types(rows.where(is_loaded), table, run_date).select(table.columns)
         results = {
             table.name: tables[table].unionByName(loaded),

@@ -22,7 +22,9 @@ _DIALECT = {"header": True, "escape": '"', "lineSep": "\n"}
 _KEEP_SPACES = {"ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
 _INFERRED_TYPES = (LongType(), DoubleType(), StringType())
 
-_SHARDS_PER_CORE = 5
+# Spark lists folders in parallel only if there are more than 32 side by side.
+_FEWEST_SHARDS = 40
+
 _FIELD = r'(?:"[^"]*+(?:""[^"]*+)*+")?+[^,\n]*+'
 _RECORD = rf"{_FIELD}(?:,{_FIELD})*+(?:\n|\z)"
 
@@ -44,7 +46,7 @@ def file_writer(
     ).select("file_id", "header", F.posexplode("parts").alias("number", "part"))
     text = F.when(F.col("number") == 0, F.col("part")).otherwise(F.concat("header", "part"))
     cores = files.sparkSession.sparkContext.defaultParallelism
-    shard = F.pmod(F.xxhash64("file_id", "number"), F.lit(cores * _SHARDS_PER_CORE)).cast("int").alias("shard")
+    shard = F.pmod(F.xxhash64("file_id", "number"), F.lit(max(cores, _FEWEST_SHARDS))).cast("int").alias("shard")
     texts = parts.select(shard, "file_id", text.alias("text")).repartitionById(cores, "shard")
     writer = texts.writeStream if texts.isStreaming else texts.write
     return writer.format("text").option("maxRecordsPerFile", 1).partitionBy("shard", "file_id")
