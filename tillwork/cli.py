@@ -3,12 +3,12 @@
 import argparse
 import inspect
 import logging
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from datetime import date
 from decimal import Decimal, InvalidOperation
 from typing import get_args
 
-from tillwork.registry import all_jobs
+from tillwork.registry import Job, all_jobs
 from tillwork.session import get_session
 
 
@@ -37,11 +37,11 @@ def _add_parameter(command: argparse.ArgumentParser, parameter: inspect.Paramete
         command.add_argument(flag, type=convert, default=parameter.default, help="default: %(default)s")
 
 
-def build_parser() -> argparse.ArgumentParser:
-    """One subcommand per job."""
-    parser = argparse.ArgumentParser(prog="tillwork", description="Run a retail data job on Spark.")
+def build_parser(jobs: Mapping[str, Job] | None = None) -> argparse.ArgumentParser:
+    """One subcommand for each of the given jobs, or of the registered ones."""
+    parser = argparse.ArgumentParser(prog="tillwork", description="Run a data job on Spark.")
     commands = parser.add_subparsers(dest="job", metavar="JOB", required=True)
-    for name, function in all_jobs().items():
+    for name, function in (jobs or all_jobs()).items():
         description = inspect.getdoc(function)
         command = commands.add_parser(name, help=description.splitlines()[0], description=description)
         for parameter in list(inspect.signature(function).parameters.values())[1:]:
@@ -51,10 +51,11 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
+def main(arguments: Sequence[str] | None = None, jobs: Mapping[str, Job] | None = None) -> None:
     """Run one job and print the start of what it returns."""
-    options = vars(build_parser().parse_args(arguments))
-    function, path, shown = all_jobs()[options.pop("job")], options.pop("save"), options.pop("show")
+    jobs = jobs or all_jobs()
+    options = vars(build_parser(jobs).parse_args(arguments))
+    function, path, shown = jobs[options.pop("job")], options.pop("save"), options.pop("show")
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger("tillwork").setLevel(logging.INFO)
     spark = get_session()

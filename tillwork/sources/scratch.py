@@ -5,6 +5,7 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 from uuid import uuid4
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -13,6 +14,9 @@ from tillwork.sources.files import locate
 
 _application_folders: dict[tuple[str, str], str] = {}
 _step_folder: ContextVar[str | None] = ContextVar("step_folder", default=None)
+_table_paths: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+
+_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -51,8 +55,18 @@ def scratch_step(spark: SparkSession) -> Iterator[None]:
         yield
     finally:
         _step_folder.reset(token)
-        file_system, location = locate(spark, folder)
-        file_system.delete(location, True)
+        _remove(spark, folder)
+
+
+@contextmanager
+def prompt_shuffle_cleanup(spark: SparkSession) -> Iterator[None]:
+    """Within the block, Spark drops an action's shuffle files when it ends, not at some later garbage collection."""
+    before = spark.conf.get(_SHUFFLE_CLEANUP)
+    spark.conf.set(_SHUFFLE_CLEANUP, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(_SHUFFLE_CLEANUP, before)
 
 
 def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame:
@@ -64,4 +78,18 @@ def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame
     spark = spark or rows.sparkSession
     path = scratch_path(spark, "table")
     rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    table = spark.read.schema(rows.schema).parquet(path)
+    _table_paths[table] = path
+    return table
+
+
+def release(*tables: DataFrame) -> None:
+    """Remove tables that ``materialize`` returned and that nothing will read again. Other frames are ignored."""
+    for table in tables:
+        if path := _table_paths.pop(table, None):
+            _remove(table.sparkSession, path)
+
+
+def _remove(spark: SparkSession, own_path: str) -> None:
+    file_system, location = locate(spark, own_path)
+    file_system.delete(location, True)
