@@ -60,7 +60,8 @@ def test_an_insult_is_found_at_any_place_in_a_long_text(spark, model):
 
 
 def test_odd_rows(spark, model):
-    rows = [(1, None), (2, ""), (3, " \n"), (4, "the"), (4, "the"), (None, "😀" * 300_000), (None, INSULT), (4, INSULT)]
+    rows = [(1, None), (2, ""), (3, " \n"), (4, "the"), (4, "the"), (None, "😀" * 300_000)]
+    rows += [(None, INSULT), (4, INSULT)]
     documents = with_clashing_columns(spark.createDataFrame(rows, DOCUMENTS))
     scores = [row["score"] for row in rows_of(toxicity.score_toxicity(documents, model))]
     assert scores[:3] == pytest.approx([scores[0]] * 3) and all(0 <= score <= 1 for score in scores)

@@ -8,7 +8,6 @@ then fits those windows to the labels.
 """
 
 import string
-from collections.abc import Iterable
 
 import numpy as np
 import pyarrow as pa
@@ -156,11 +155,18 @@ def _worst_windows(model: Model, sample: pa.Table) -> pa.Array:
     return pa.array(texts)
 
 
-def _feature_counts(texts: Iterable[pa.Scalar]) -> tuple[np.ndarray, np.ndarray]:
+def _feature_counts(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The features of the texts and how often each occurs. A word counts once per text."""
-    each = (_Windows(pa.array([text])) for text in texts)
-    features = (np.append(windows.word_hashes, windows.gram_hashes) for windows in each)
-    return np.unique(np.concatenate(list(features)), return_counts=True)
+    features, counts = np.empty(0, np.uint64), np.empty(0)
+    for portion in arrays.portions([pa.record_batch({"text": texts})]):
+        windows = _Windows(portion["text"])
+        words = len(windows.word_hashes)
+        holders = np.bincount(np.unique((windows.text * words + windows.codes)[windows.mask]) % words, minlength=words)
+        hashes = np.concatenate([features, windows.word_hashes, *windows.gram_hashes])
+        features, places = np.unique(hashes, return_inverse=True)
+        gram_holders = np.tile(holders[windows.gram_word], len(_GRAM_BYTES))
+        counts = np.bincount(places, np.concatenate([counts, holders, gram_holders]))
+    return features, counts
 
 
 def _start_embeddings(model: Model, clean: pa.Array, toxic: pa.Array) -> None:
