@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tillwork.operators.frames import union_all
 from tillwork.operators.joins import lookup
-from tillwork.sources.scratch import materialize
+from tillwork.sources.scratch import materialize, release
 
 # The most lines of one order that are gathered into a single array.
 BLOCK_SIZE = 512
@@ -68,18 +68,26 @@ def frequent_pairs(baskets: Baskets, min_shared: int) -> DataFrame:
     common = baskets.per_product.where(F.col("baskets") >= min_shared)
     hopeful = lookup(_entries(baskets.small.where(~is_tiny)), common, "product_id", "semi")
     pruned = baskets.small.where(is_tiny).unionByName(hopeful.groupBy("order_id").agg(_product_array()))
-    pairs = _pairs_within(pruned)
+    is_frequent = F.col("shared_orders") >= min_shared
+    from_small = _count(_pairs_within(pruned)).where(is_frequent)
     if baskets.large.isEmpty():
-        return _count(pairs).where(F.col("shared_orders") >= min_shared)
+        return from_small
 
     largest_first = Window.partitionBy("product_id").orderBy(F.desc("lines"), "order_id")
     ranked = baskets.large.withColumn("place", F.row_number().over(largest_first))
     set_aside = materialize(ranked.where(F.col("place") < min_shared))
     kept = materialize(baskets.large.join(set_aside, _ENTRY, "anti").drop("lines"))
-    candidates = materialize(_count(pairs.unionByName(_pairs_by_blocks(kept, baskets.block_size))))
+    tiled = _pairs_by_blocks(kept, baskets.block_size)
+
+    # Only pairs of products that are both in large baskets can gain from those, so only such pairs are stored.
+    in_large = materialize(baskets.large.select("product_id").distinct())
+    among_those = lookup(_entries(baskets.small), in_large, "product_id", "semi")
+    candidates = _pairs_within(among_those.groupBy("order_id").agg(_product_array())).unionByName(tiled)
+    candidates = materialize(_count(candidates))
     missed = _count(_meetings_set_aside(candidates, set_aside, baskets.large))
     totals = candidates.unionByName(missed).groupBy(_PAIR).agg(F.sum("shared_orders").alias("shared_orders"))
-    return totals.where(F.col("shared_orders") >= min_shared)
+    both = from_small.unionByName(totals.where(is_frequent))
+    return both.groupBy(_PAIR).agg(F.max("shared_orders").alias("shared_orders"))
 
 
 def _count(pairs: DataFrame) -> DataFrame:
@@ -130,9 +138,11 @@ def frequent_sets(baskets: Baskets, min_baskets: int) -> DataFrame:
     empty_sets = trimmed.select(F.array().cast("array<long>").alias("products"), "rest", F.lit(1).alias("baskets"))
 
     levels = [singles.select(F.array("product_id").alias("products"), "baskets")]
-    occurrences = _grown(empty_sets)
+    occurrences, growing = _grown(empty_sets), []
     while not levels[-1].isEmpty():
-        candidates = _grown(materialize(_with_rests(occurrences)))
+        growing.append(materialize(_with_rests(occurrences)))
+        release(*growing[:-1])
+        candidates = _grown(growing[-1])
         counts = candidates.groupBy("products").agg(F.sum("baskets").alias("baskets"))
         levels.append(materialize(counts.where(F.col("baskets") >= min_baskets)))
         occurrences = lookup(candidates, levels[-1].select("products"), "products", "semi")

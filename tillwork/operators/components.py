@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tillwork.operators.frames import map_in_sequence
 from tillwork.operators.joins import lookup
-from tillwork.sources.scratch import materialize
+from tillwork.sources.scratch import materialize, materialize_only, release
 
 log = logging.getLogger(__name__)
 
@@ -22,19 +22,24 @@ EDGES_PER_TASK = 200_000
 
 def connected_components(edges: DataFrame, *, edges_per_task: int = EDGES_PER_TASK) -> DataFrame:
     """For edges ``a``-``b`` between bigint nodes, each ``node`` with a ``component``: one member that names it."""
+    return materialize_only(edges.sparkSession, lambda: _components(edges, edges_per_task))
+
+
+def _components(edges: DataFrame, edges_per_task: int) -> DataFrame:
     edges = materialize(edges.select("a", "b"))
     passes = []
     while (remaining := edges.count()) > edges_per_task:
         log.info("Contracting %d edges", remaining)
         leaders = materialize(_leaders(edges, seed=len(passes)))
         passes.append(leaders)
-        edges = materialize(_contract(edges, leaders))
+        earlier, edges = edges, materialize(_contract(edges, leaders))
+        release(earlier)
 
     components = map_in_sequence(edges.coalesce(1), _union_find, "node long, component long")
     for leaders in reversed(passes):
         resolved = lookup(leaders, materialize(components).withColumnRenamed("node", "leader"), "leader", "left")
         components = resolved.select("node", F.coalesce("component", "leader").alias("component"))
-    return materialize(components)
+    return components
 
 
 def _leaders(edges: DataFrame, seed: int) -> DataFrame:

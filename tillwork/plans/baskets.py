@@ -9,11 +9,12 @@ from pyspark.sql import functions as F
 from tillwork.operators.baskets import baskets_of, frequent_pairs, frequent_sets
 from tillwork.operators.joins import lookup
 from tillwork.registry import job
-from tillwork.sources.scratch import materialize
+from tillwork.sources.scratch import leaves_only_result, materialize
 from tillwork.sources.tables import read_table
 
 
 @job
+@leaves_only_result
 def products_bought_together(spark: SparkSession, source: str, *, min_orders: int = 3) -> DataFrame:
     """The pairs of products that share several orders, with their lift: how much more often than by chance."""
     baskets = baskets_of(read_table(spark, source, "shop_order_items"))
@@ -26,6 +27,7 @@ def products_bought_together(spark: SparkSession, source: str, *, min_orders: in
 
 
 @job
+@leaves_only_result
 def frequent_product_sets(
     spark: SparkSession, source: str, *, min_orders: int = 10, min_share: Decimal = Decimal("0.001")
 ) -> DataFrame:

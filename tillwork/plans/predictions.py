@@ -17,7 +17,7 @@ from tillwork.plans.listing_reports import read_listings
 from tillwork.plans.sales import latest_order_date, sold_items
 from tillwork.registry import job
 from tillwork.shop import LISTING_MEASURES
-from tillwork.sources.scratch import materialize
+from tillwork.sources.scratch import leaves_only_result, materialize
 from tillwork.sources.tables import output_folder, read_table, save
 
 # One listing id in this many is held out to measure the discount model.
@@ -151,6 +151,7 @@ def forecast_category_demand(spark: SparkSession, source: str, *, horizon: int =
 
 
 @job
+@leaves_only_result
 def recommend_products(spark: SparkSession, source: str, *, count: int = 10, before: date | None = None) -> DataFrame:
     """For each customer with orders, the products in stock that they never ordered and most likely want.
 

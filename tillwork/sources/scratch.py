@@ -1,9 +1,10 @@
 """Intermediate tables, kept in the cluster's shared checkpoint folder so that they survive lost executors."""
 
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
+from functools import partial, wraps
 from uuid import uuid4
 from weakref import WeakKeyDictionary
 
@@ -76,8 +77,28 @@ def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame
     learns its true size.
     """
     spark = spark or rows.sparkSession
+    return _store(rows, spark, scratch_path(spark, "table"))
+
+
+def materialize_only(spark: SparkSession, compute: Callable[[], DataFrame]) -> DataFrame:
+    """``materialize`` what a function returns, and remove the intermediate tables that it made on the way."""
     path = scratch_path(spark, "table")
-    rows.write.parquet(path)
+    with scratch_step(spark):
+        return _store(compute(), spark, path)
+
+
+def leaves_only_result(function: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """Make a function whose first argument is the session return its rows by ``materialize_only``."""
+
+    @wraps(function)
+    def stored(spark: SparkSession, *arguments, **options) -> DataFrame:
+        return materialize_only(spark, partial(function, spark, *arguments, **options))
+
+    return stored
+
+
+def _store(rows: DataFrame, spark: SparkSession, path: str) -> DataFrame:
+    rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False).parquet(path)
     table = spark.read.schema(rows.schema).parquet(path)
     _table_paths[table] = path
     return table
