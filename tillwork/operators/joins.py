@@ -4,20 +4,23 @@ Adaptive execution splits a hot partition only in some plans: not when the other
 aggregate, not on the optional side of an outer join, and never in a full join. These joins cover all of them.
 """
 
+import math
+from collections import defaultdict
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillwork.operators.sketches import heavy_hitters
 from tillwork.sources.scratch import materialize
 
 # Hot keys are sought in a sample of about this size, but of no less than this share of the rows.
 _SAMPLE_BYTES = 4 * 2**20
 _SMALLEST_SAMPLE = 0.01
 
-# No key below this share counts as hot, which bounds the list of hot keys however many partitions there are.
-_SMALLEST_HOT_SHARE = 0.001
+# A key that the sample holds fewer times may be there by chance.
+_FEWEST_SIGHTINGS = 8
+# A hot key is spread so that each of its parts fills this share of a partition at most.
+_PART_SHARE = 1 / 8
 
 
 def lookup(
@@ -30,7 +33,7 @@ def lookup(
 ) -> DataFrame:
     """Join ``rows`` to a ``table`` that has one row, or a few, per key. ``how`` is inner, left, semi or anti.
 
-    If Spark can broadcast a side, the other is not shuffled. Otherwise the rows of each hot key are spread over all
+    If Spark can broadcast a side, the other is not shuffled. Otherwise the rows of each hot key are spread over many
     partitions and that key's table rows are copied to each. Hot keys are found in a pass over ``rows``, or over
     ``keys_like``, a frame with a like spread of keys that is cheaper to read. They affect speed, never the result.
     """
@@ -42,13 +45,14 @@ def lookup(
         return rows.join(matched, keys, how)
 
     partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    hot_hashes = _hot_key_hashes(rows if keys_like is None else keys_like, keys, partitions)
-    if not hot_hashes:
+    hot = _hot_key_hashes(rows if keys_like is None else keys_like, keys, partitions)
+    if not hot:
         return rows.join(table, keys, how)
-    is_hot = _key_hash(rows, keys).isin(hot_hashes)
+    key_hash = _key_hash(rows, keys)
+    parts = F.coalesce(*(F.when(key_hash.isin(hashes), count) for count, hashes in hot.items()), F.lit(1))
     # A row's input partition is the same when its task is retried, which a random salt would not be.
-    salted = rows.withColumn("_salt", F.when(is_hot, F.spark_partition_id() % partitions).otherwise(0))
-    copied = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.when(is_hot, partitions - 1).otherwise(0))))
+    salted = rows.withColumn("_salt", F.spark_partition_id() % parts)
+    copied = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), parts - 1)))
     return salted.join(copied, [*keys, "_salt"], how).drop("_salt")
 
 
@@ -86,13 +90,14 @@ def outer_join(parents: DataFrame, children: DataFrame, on: str, *, keep_orphans
     return childless.unionByName(matched, allowMissingColumns=True)
 
 
-def _estimated_bytes(rows: DataFrame) -> int:
+def estimated_bytes(rows: DataFrame) -> int:
+    """The size that Spark plans with. It is close for a scan of files, and can be far too high for anything else."""
     return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
 
 
 def _can_broadcast(rows: DataFrame) -> bool:
     """Spark's own test for broadcasting a side of a join."""
-    return _estimated_bytes(rows) <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()
+    return estimated_bytes(rows) <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()
 
 
 def _key_hash(rows: DataFrame, keys: Sequence[str]) -> Column:
@@ -100,9 +105,17 @@ def _key_hash(rows: DataFrame, keys: Sequence[str]) -> Column:
     return F.xxhash64(*(F.col(key).try_cast(rows.schema[key].dataType) for key in keys))
 
 
-def _hot_key_hashes(rows: DataFrame, keys: Sequence[str], partitions: int) -> list[int]:
-    """The hashes of the keys that would fill half a partition or more. There are 2,000 at most."""
-    fraction = min(1.0, max(_SMALLEST_SAMPLE, _SAMPLE_BYTES / max(1, _estimated_bytes(rows))))
-    sample = rows.select(*keys).sample(fraction=fraction, seed=0)
-    hot = heavy_hitters(sample, _key_hash(rows, keys), max(_SMALLEST_HOT_SHARE, 0.5 / partitions))
-    return [row.value for row in hot.collect()]
+def _hot_key_hashes(rows: DataFrame, keys: Sequence[str], partitions: int) -> dict[int, list[int]]:
+    """The hashes of the keys that would fill half a partition or more, by the number of parts to spread them over.
+
+    There can be no more than twice as many as partitions.
+    """
+    fraction = min(1.0, max(_SMALLEST_SAMPLE, _SAMPLE_BYTES / max(1, estimated_bytes(rows))))
+    sample = rows.select(_key_hash(rows, keys).alias("hash")).sample(fraction=fraction, seed=0)
+    counts = sample.rollup("hash").count().where(F.col("count") >= _FEWEST_SIGHTINGS)
+    counts = dict(counts.orderBy(F.desc("count")).take(2 * partitions + 1))
+    partition_size, hot = counts.pop(None, 0) / partitions, defaultdict(list)
+    for key_hash, count in counts.items():
+        if count >= partition_size / 2:
+            hot[min(partitions, 4 ** math.ceil(math.log(count / partition_size / _PART_SHARE, 4)))].append(key_hash)
+    return hot
