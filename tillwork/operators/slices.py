@@ -20,11 +20,15 @@ def in_slices(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Dat
 
 def with_total_before(rows: DataFrame, keys: Sequence[str], order: str, amount: str) -> DataFrame:
     """Add ``total_before``: the sum of ``amount`` over the group's earlier rows. ``order`` must not tie in a group."""
+    return total_before_in_slices(in_slices(rows, keys, [order]), keys, [order], amount).drop("slice")
+
+
+def total_before_in_slices(sliced: DataFrame, keys: Sequence[str], order: Sequence[str], amount: str) -> DataFrame:
+    """``with_total_before`` for rows that are already ``in_slices``."""
 
     def sum_before(window: WindowSpec) -> Column:
         return F.sum(amount).over(window.rowsBetween(Window.unboundedPreceding, -1))
 
-    sliced = in_slices(rows, keys, [order])
     part = F.struct(*keys, "slice")
     # Only one group can cross each cut, so there are fewer of these rows than slices.
     carried = (
@@ -33,9 +37,9 @@ def with_total_before(rows: DataFrame, keys: Sequence[str], order: str, amount:
         .select(part.alias("_part"), sum_before(Window.partitionBy(*keys).orderBy("slice")).alias("_carried"))
         .where(F.col("_carried").isNotNull())
     )
-    within_slice = sum_before(Window.partitionBy(*keys, "slice").orderBy(order))
+    within_slice = sum_before(Window.partitionBy(*keys, "slice").orderBy(*order))
     return (
         sliced.withColumn("_part", part)
         .join(F.broadcast(carried), "_part", "left")
-        .select(*rows.columns, (or_zero("_carried") + or_zero(within_slice)).alias("total_before"))
+        .select(*sliced.columns, (or_zero("_carried") + or_zero(within_slice)).alias("total_before"))
     )

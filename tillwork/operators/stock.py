@@ -1,10 +1,10 @@
 """Stock updates applied in order, where an update that would leave the allowed range is refused.
 
-Each refusal changes what follows, so no running sum gives the answer. Products that stay in range whatever the order
-need only an aggregate. The updates of the others are cut into slices and played through in parallel. For a product
-that spans slices, each slice starts from a guess and reports the range of opening stocks for which it would decide
-alike; the slices are then chained, and those whose true opening lies outside that range are played again. Each pass
-settles at least one more slice of every product, and usually a few passes settle all.
+Products that stay in range whatever the order need only an aggregate. For the others, a running sum finds the first
+refusal. Each refusal changes what follows, so from there on the updates are cut into slices and played through in
+parallel. For a product that spans slices, each slice starts from a guess and reports the range of opening stocks for
+which it would decide alike; the slices are then chained, and those whose true opening lies outside that range are
+played again. Each pass settles at least one more slice of every product, and usually a few passes settle all.
 """
 
 from collections.abc import Callable, Iterator
@@ -18,11 +18,12 @@ from pyspark.sql import functions as F
 from tillwork.functions.missing import or_zero
 from tillwork.operators.frames import map_in_sequence
 from tillwork.operators.joins import lookup
-from tillwork.operators.slices import in_slices
+from tillwork.operators.slices import in_slices, total_before_in_slices
 from tillwork.shop import MAX_STOCK
-from tillwork.sources.scratch import materialize
+from tillwork.sources.scratch import materialize, release
 
 _PART = ["product_id", "slice"]
+_TURN = ["sent_at", "row_id"]
 _UNLIMITED = 2**62
 
 
@@ -90,11 +91,24 @@ def apply_in_order(products: DataFrame, updates: DataFrame) -> StockUpdate:
 
 def _out_of_range(updates: DataFrame) -> DataFrame:
     """The ``row_id`` of each update that is refused."""
-    sliced = in_slices(updates, ["product_id"], ["sent_at", "row_id"])
+    sliced = materialize(_from_first_refusal(in_slices(updates, ["product_id"], _TURN)))
     opened = sliced.join(F.broadcast(_true_openings(sliced)), _PART, "left")
     return _play(opened.withColumn("opening", F.coalesce("opening", "stock_qty")), _refusals, "row_id long")
 
 
+def _from_first_refusal(sliced: DataFrame) -> DataFrame:
+    """Each product's updates from its first refused one on, with the stock at that point as ``stock_qty``."""
+    turn, stock = F.struct(*_TURN), F.col("stock_qty") + F.col("total_before")
+    firsts = (
+        total_before_in_slices(sliced, ["product_id"], _TURN, "qty_change")
+        .where(~(stock + F.col("qty_change")).between(0, MAX_STOCK))
+        .groupBy("product_id")
+        .agg(F.min(turn).alias("first_turn"), F.min_by(stock, turn).alias("stock_qty"))
+    )
+    joined = lookup(sliced.drop("stock_qty"), materialize(firsts), "product_id")
+    return joined.where(turn >= F.col("first_turn")).drop("first_turn")
+
+
 def _true_openings(sliced: DataFrame) -> DataFrame:
     """The stock with which each product that spans slices enters each of them: at most two rows per slice."""
     spans = sliced.groupBy("product_id", "stock_qty").agg(F.min("slice").alias("first"), F.max("slice").alias("last"))
@@ -106,16 +120,18 @@ def _true_openings(sliced: DataFrame) -> DataFrame:
             F.lit(False).alias("settled"),
         )
     )
-    while not (unsettled := parts.where(~F.col("settled"))).isEmpty():
-        played = _play(sliced.join(F.broadcast(unsettled), _PART), _summaries, _SUMMARY)
-        summaries = played.unionByName(parts.where("settled"), allowMissingColumns=True)
+    while slices := [row.slice for row in parts.where("NOT settled").select("slice").collect()]:
+        # The list lets the scan skip the files of settled slices.
+        unsettled = sliced.where(F.col("slice").isin(slices)).join(F.broadcast(parts.where("NOT settled")), _PART)
+        summaries = _play(unsettled, _summaries, _SUMMARY).unionByName(parts.where("settled"), allowMissingColumns=True)
         in_order = summaries.repartition("product_id").sortWithinPartitions(_PART)
-        parts = materialize(map_in_sequence(in_order, _chain, _SUMMARY))
+        earlier, parts = parts, materialize(map_in_sequence(in_order, _chain, _SUMMARY))
+        release(earlier)
     return parts.select(*_PART, "opening")
 
 
 def _play(updates: DataFrame, walk: Callable, schema: str) -> DataFrame:
-    in_order = updates.repartition(*_PART).sortWithinPartitions(*_PART, "sent_at", "row_id")
+    in_order = updates.repartition(*_PART).sortWithinPartitions(*_PART, *_TURN)
     return map_in_sequence(in_order.select(*_PART, "opening", "row_id", "qty_change"), walk, schema)
 
 
