@@ -24,6 +24,8 @@ from tillwork.schema import Field, Table
 PRIMARY_KEY, UNIQUE, FOREIGN_KEY = "primary_key", "unique", "foreign_key"
 NOT_NULL, CHECK, TYPE = "not_null", "check", "type"
 
+RULE_COLUMNS = ("table_name", "kind", "column_name")
+
 TODAY = "TODAY"
 
 
@@ -105,6 +107,14 @@ def uniqueness_kind(table: Table, field: Field) -> str:
     return PRIMARY_KEY if field.name == table.key else UNIQUE
 
 
+def declared_rules(table: Table) -> list[tuple[str, str, str]]:
+    """Every rule that a message of the table's feed must keep, by the ``RULE_COLUMNS``."""
+    rules = [(rule.kind, rule.column) for rule in row_rules(table, table.feed_schema)]
+    rules += [(UNIQUE, field.name) for field in table.unique_fields[1:]]
+    rules += [(FOREIGN_KEY, field.name) for field in table.foreign_keys]
+    return [(table.name, *rule) for rule in rules]
+
+
 def as_violations(offenders: DataFrame, table: Table, kind: str | Column, column: str | Column) -> DataFrame:
     """Rows with a ``value`` as violations of one rule. ``row_id`` and ``batch_id`` are null where they do not apply."""
     no_ids = {name: F.lit(None).cast("long") for name in ("row_id", "batch_id") if name not in offenders.columns}
@@ -168,8 +178,19 @@ def violations_against(rows: DataFrame, table: Table, stored: Mapping[Table, Dat
     )
 
 
+def rule_digest(rows: DataFrame, table: Table, *more: str) -> DataFrame:
+    """All that counting violations needs of each row: its keys, and the row rules it breaks as bits of ``broken``."""
+    rules = declared_rules(table)
+    bits = (
+        F.when(broken, 1 << rules.index((table.name, kind, column))).otherwise(0)
+        for kind, column, broken in row_rules(table, rows.schema)
+    )
+    keys = (field.name for field in (*table.unique_fields, *table.foreign_keys))
+    return rows.select(*more, *keys, sum(bits, F.lit(0).cast("long")).alias("broken"))
+
+
 def violation_counts(parts: Mapping[Table, Sequence[DataFrame]]) -> DataFrame:
-    """Per declared rule, the number of rows that break it, where each table consists of the rows of all its parts.
+    """Per declared rule, the number of rows that break it, where each table is given as ``rule_digest`` parts.
 
     Rules are judged independently: every holder of a repeated key counts, and any row can serve as a parent.
     """
@@ -181,10 +202,13 @@ def violation_counts(parts: Mapping[Table, Sequence[DataFrame]]) -> DataFrame:
     def line(table: Table, kind: str, column: str, count: Column, parent: Column | str = no_parent) -> dict:
         return {"table_name": table.name, "kind": kind, "column_name": column, "parent_table": parent, "n": count}
 
-    def row_counts(table: Table, part: DataFrame) -> DataFrame:
-        rules = list(row_rules(table, part.schema))
-        lines = (line(table, kind, column, F.count_if(broken)) for kind, column, broken in rules)
-        return aggregate_to_rows(part.where(breaks_any(rules)), lines)
+    def row_counts(table: Table) -> DataFrame:
+        lines = (
+            line(table, kind, column, F.expr(f"sum(getbit(broken, {bit}))"))
+            for bit, (_, kind, column) in enumerate(declared_rules(table))
+            if kind not in (UNIQUE, FOREIGN_KEY)
+        )
+        return aggregate_to_rows(values(table, "broken").where("broken != 0"), lines)
 
     def key_counts(table: Table, field: Field) -> DataFrame:
         """One shuffle of a key's values tells both its repeats and the references to values that it lacks."""
@@ -199,7 +223,7 @@ def violation_counts(parts: Mapping[Table, Sequence[DataFrame]]) -> DataFrame:
         ]
         return aggregate_to_rows(holders, lines)
 
-    counts = [row_counts(table, part) for table in parts for part in parts[table]]
+    counts = [row_counts(table) for table in parts]
     counts += [key_counts(table, field) for table in parts for field in table.unique_fields]
     return (
         union_all(counts)

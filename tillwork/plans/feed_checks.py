@@ -4,6 +4,7 @@ A message counts once however often it was delivered, and batches play no part.
 """
 
 from collections.abc import Iterable
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,7 +15,9 @@ from tillwork.operators.frames import count_by, union_all
 from tillwork.operators.joins import already_in, lookup, measured
 from tillwork.registry import job
 from tillwork.schema import Field, Table
+from tillwork.session import concurrently
 from tillwork.shop import CUSTOMERS, ITEMS, ORDERS, PRODUCTS, TABLES
+from tillwork.sources.scratch import materialize
 from tillwork.sources.tables import read_messages, read_table
 
 
@@ -80,7 +83,8 @@ def check_unique_emails(spark: SparkSession, source: str) -> DataFrame:
     """The incoming customers whose email, ignoring case and accents, is stored or comes more than once."""
     email = integrity.comparable(CUSTOMERS.field("email"))
     messages = read_messages(spark, source, CUSTOMERS.feed, "customer_id", "email").dropna(subset="email")
-    holders = count_by(email, stored_rows=read_table(spark, source, CUSTOMERS.name), new_rows=messages)
+    sent, stored = (rows.select(email.alias("key")) for rows in (messages, read_table(spark, source, CUSTOMERS.name)))
+    holders = count_by(F.col("key"), stored_rows=stored.join(sent.distinct(), "key", "semi"), new_rows=sent)
     shared = holders.where((F.col("new_rows") > 0) & (F.col("stored_rows") + F.col("new_rows") > 1))
     return lookup(messages.withColumn("key", email), measured(shared), "key").select(
         *messages.columns, F.col("stored_rows").alias("stored_holders"), F.col("new_rows").alias("new_holders")
@@ -125,7 +129,10 @@ def constraint_report(spark: SparkSession, source: str) -> DataFrame:
     """Every declared rule, with the number of stored and new rows that would break it if the feeds were added."""
 
     def parts(table: Table) -> list[DataFrame]:
-        messages = integrity.with_defaults(read_messages(spark, source, table.feed, *table.columns, "omitted"), table)
-        return [read_table(spark, source, table.name), messages]
+        """Each feed is deduplicated once, after it has been cut down to keys and faults."""
+        deliveries = integrity.with_defaults(read_table(spark, source, table.feed), table)
+        messages = materialize(integrity.rule_digest(deliveries, table, "row_id").distinct().drop("row_id"))
+        return [integrity.rule_digest(read_table(spark, source, table.name), table), messages]
 
-    return integrity.violation_counts({table: parts(table) for table in TABLES})
+    digests = concurrently(spark, (partial(parts, table) for table in TABLES))
+    return integrity.violation_counts(dict(zip(TABLES, digests)))

@@ -49,7 +49,8 @@ def create_shop_database(
     stored = {}
     for generation in LOAD_ORDER:
         stored.update(zip(generation, concurrently(spark, (partial(load, table) for table in generation))))
-    breaches = integrity.violation_counts({table: [rows] for table, rows in stored.items()})
+    digests = {table: [integrity.rule_digest(rows, table)] for table, rows in stored.items()}
+    breaches = integrity.violation_counts(digests)
     save(breaches.where(F.col("violations") > 0), location, "rule_breaches")
     return union_all(catalog.describe_table(rows, table.name) for table, rows in stored.items())
 
