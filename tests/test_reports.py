@@ -74,6 +74,21 @@ def test_a_collation_merges_spellings_that_differ_in_case_and_accents(spark, mak
     assert len(loosely(shop_reports.state_customers_joined_in_year)) == 1
 
 
+def test_collated_reports_do_not_change_with_case_and_accents(spark, make_source, as_if_large):
+    def measured(state, kinds, statuses):
+        products = [product(key, category=name, unit_price=Decimal(key * 999)) for key, name in enumerate(kinds, 1)]
+        orders = [order(key, status=status) for key, status in enumerate(statuses)]
+        source = make_source(shop_customers=[customer(1, state=state)], shop_products=products, shop_orders=orders)
+        return {row.report: row[1:] for row in shop_reports.collated_shop_reports(spark, source).collect()}
+
+    statuses = ["DELIVERED", "cancelléd", "Delivered", "Cancelled"]
+    plain = measured("Maharashtra", ["Glass", "Glass", "Electronics", "Glass", "Glass "], statuses[2:] * 2)
+    assert measured("MAHĀRASHTRA", ["Glaß", "GLASS", "électronics", "Glass", "glass "], statuses) == plain
+    assert len(plain) == 21
+    assert (plain["product_categories"], plain["delivery_counts"]) == ((3, 0), (1, 4))
+    assert plain["category_extreme_products"] == (4, (1 + 3 + 4 + 5) * 1000)
+
+
 def test_saved_reports_replace_earlier_ones_even_when_empty(spark, odd_source, empty_source, output):
     shop_reports.run_shop_reports(spark, odd_source, output=output)
     counts = dict(shop_reports.run_shop_reports(spark, empty_source, output=output).collect())

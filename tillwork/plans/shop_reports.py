@@ -4,12 +4,16 @@ Revenue is the total stored with an order, whatever its items add up to. Text co
 a Spark ``collation``: ``UNICODE_CI_AI`` ignores case and accents as many databases do, but cannot skip data.
 """
 
+import inspect
+from collections.abc import Iterable
 from datetime import date
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import DecimalType, IntegralType
 
+from tillwork.functions.missing import or_zero
 from tillwork.functions.retail import (
     MID_RANGE_FROM,
     MID_RANGE_TO,
@@ -32,6 +36,8 @@ REPORT_CATEGORY = "Electronics"
 FIRST_DAY, LAST_DAY = date(2024, 8, 10), date(2024, 8, 25)
 COSTLY_ABOVE = 2000
 
+IGNORING_CASE_AND_ACCENTS = "UNICODE_CI_AI"
+
 
 def _collated(rows: DataFrame, column: str, collation: str | None) -> DataFrame:
     return rows.withColumn(column, F.collate(column, collation)) if collation else rows
@@ -41,6 +47,10 @@ def _products(spark: SparkSession, source: str, collation: str | None = None) ->
     return _collated(read_table(spark, source, "shop_products"), "category", collation)
 
 
+def _orders(spark: SparkSession, source: str, collation: str | None = None) -> DataFrame:
+    return _collated(read_table(spark, source, "shop_orders"), "status", collation)
+
+
 @job
 def all_customers(spark: SparkSession, source: str) -> DataFrame:
     """The whole customers table."""
@@ -125,12 +135,18 @@ def category_price_range(spark: SparkSession, source: str, *, collation: str | N
 
 
 @job
-def category_extreme_products(spark: SparkSession, source: str) -> DataFrame:
+def category_extreme_products(spark: SparkSession, source: str, *, collation: str | None = None) -> DataFrame:
     """The dearest and the cheapest products of each category, with all ties."""
     columns = ("product_id", "category", "product_name", "unit_price")
     products = _products(spark, source).select(*columns)
+    ranges = category_price_range(spark, source)
+    if collation:
+        # Each spelling gets the range of all equal ones, so that the products are still joined by plain text.
+        equal = Window.partitionBy(F.collate("category", collation))
+        highest, lowest = F.max("highest_price").over(equal), F.min("lowest_price").over(equal)
+        ranges = ranges.withColumns({"highest_price": highest, "lowest_price": lowest})
     return (
-        lookup(products, measured(category_price_range(spark, source)), "category")
+        lookup(products, measured(ranges), "category")
         .select(
             *columns,
             (F.col("unit_price") == F.col("highest_price")).alias("is_dearest"),
@@ -141,9 +157,9 @@ def category_extreme_products(spark: SparkSession, source: str) -> DataFrame:
 
 
 @job
-def delivered_orders(spark: SparkSession, source: str) -> DataFrame:
+def delivered_orders(spark: SparkSession, source: str, *, collation: str | None = None) -> DataFrame:
     """All delivered orders."""
-    return read_table(spark, source, "shop_orders").where(is_delivered())
+    return _orders(spark, source, collation).where(is_delivered())
 
 
 @job
@@ -156,11 +172,16 @@ def orders_in_date_range(
 
 @job
 def uncancelled_orders_in_range(
-    spark: SparkSession, source: str, *, first_day: date = FIRST_DAY, last_day: date = LAST_DAY
+    spark: SparkSession,
+    source: str,
+    *,
+    first_day: date = FIRST_DAY,
+    last_day: date = LAST_DAY,
+    collation: str | None = None,
 ) -> DataFrame:
     """The orders placed from one day to another, both included, that are not cancelled."""
     orders = orders_in_date_range(spark, source, first_day=first_day, last_day=last_day)
-    return orders.where(is_uncancelled())
+    return _collated(orders, "status", collation).where(is_uncancelled())
 
 
 @job
@@ -170,15 +191,15 @@ def order_count(spark: SparkSession, source: str) -> DataFrame:
 
 
 @job
-def delivered_revenue(spark: SparkSession, source: str) -> DataFrame:
+def delivered_revenue(spark: SparkSession, source: str, *, collation: str | None = None) -> DataFrame:
     """The revenue of all delivered orders; null if there are none."""
-    return delivered_orders(spark, source).agg(F.sum("total_amount").alias("total_revenue"))
+    return delivered_orders(spark, source, collation=collation).agg(F.sum("total_amount").alias("total_revenue"))
 
 
 @job
-def delivery_counts(spark: SparkSession, source: str) -> DataFrame:
+def delivery_counts(spark: SparkSession, source: str, *, collation: str | None = None) -> DataFrame:
     """The numbers of delivered and of all other orders, side by side; both null if there are no orders."""
-    return read_table(spark, source, "shop_orders").agg(
+    return _orders(spark, source, collation).agg(
         F.sum(is_delivered().cast("int")).alias("delivered_orders"),
         F.sum((~is_delivered()).cast("int")).alias("not_delivered_orders"),
     )
@@ -192,9 +213,9 @@ def status_totals(orders: DataFrame) -> DataFrame:
 
 
 @job
-def revenue_by_status(spark: SparkSession, source: str) -> DataFrame:
+def revenue_by_status(spark: SparkSession, source: str, *, collation: str | None = None) -> DataFrame:
     """The number of orders and their revenue per status, highest revenue first."""
-    return status_totals(read_table(spark, source, "shop_orders")).orderBy(F.desc("total_revenue"))
+    return status_totals(_orders(spark, source, collation)).orderBy(F.desc("total_revenue"))
 
 
 def customer_names(spark: SparkSession, source: str) -> DataFrame:
@@ -254,13 +275,37 @@ STANDARD_REPORTS = (
 )
 
 
+def _save_reports(
+    spark: SparkSession, source: str, output: str | None, reports: Iterable[Job], collation: str | None = None
+) -> DataFrame:
+    """Save each report in a folder of its own, and measure what was saved."""
+    folder = output_folder(spark, source, output)
+
+    def run(report: Job) -> DataFrame:
+        options = {"collation": collation} if "collation" in inspect.signature(report).parameters else {}
+        saved = save(report(spark, source, **options), folder, report.__name__)
+        numbers = [field.name for field in saved.schema if isinstance(field.dataType, (IntegralType, DecimalType))]
+        # Twenty digits hold any one number, and leave Spark room to add without giving up decimal places.
+        row_total = sum((or_zero(F.col(name).cast("decimal(26,6)")) for name in numbers), F.lit(0))
+        control_total = or_zero(F.sum(row_total)).cast("decimal(38,6)").alias("control_total")
+        return saved.agg(F.lit(report.__name__).alias("report"), F.count("*").alias("row_count"), control_total)
+
+    return union_all(concurrently(spark, (partial(run, report) for report in reports)))
+
+
 @job
 def run_shop_reports(spark: SparkSession, source: str, *, output: str | None = None) -> DataFrame:
     """Save each standard report in a folder of its own, and count the rows that were saved."""
-    folder = output_folder(spark, source, output)
+    return _save_reports(spark, source, output, STANDARD_REPORTS).drop("control_total")
 
-    def run(report: Job) -> DataFrame:
-        saved = save(report(spark, source), folder, report.__name__)
-        return saved.agg(F.lit(report.__name__).alias("report"), F.count("*").alias("row_count"))
 
-    return union_all(concurrently(spark, (partial(run, report) for report in STANDARD_REPORTS)))
+@job
+def collated_shop_reports(
+    spark: SparkSession, source: str, *, output: str | None = None, collation: str = IGNORING_CASE_AND_ACCENTS
+) -> DataFrame:
+    """Save the standard reports and the extreme products, comparing category, state and status under a collation.
+
+    A group is labelled with one of its spellings. Returns each saved report's rows and its ``control_total``, the sum
+    of all its numbers, by which it can be reconciled with the same report from a database.
+    """
+    return _save_reports(spark, source, output, (*STANDARD_REPORTS, category_extreme_products), collation)

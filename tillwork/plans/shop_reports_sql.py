@@ -100,3 +100,29 @@ _STANDARD_REPORTS = {
 RUN_SHOP_REPORTS = " UNION ALL ".join(
     f"SELECT '{name}' report, count(*) row_count FROM ({query})" for name, query in _STANDARD_REPORTS.items()
 )
+
+
+def _respelled(table: str, column: str, *spellings: str) -> str:
+    """A table in which texts that differ only in case and accents are spelt alike, as the reports spell them."""
+    plain = f"strip_accents(lower({column}))"
+    cases = " ".join(f"WHEN '{spelling.lower()}' THEN '{spelling}'" for spelling in spellings)
+    return f"{table} AS (SELECT * REPLACE (CASE {plain} {cases} ELSE {plain} END AS {column}) FROM main.{table})"
+
+
+_MEASURED_REPORTS = " UNION ALL ".join(
+    f"""
+SELECT '{name}' report, (SELECT count(*) FROM ({query})) row_count, coalesce(sum(number), 0) control_total
+FROM (
+    UNPIVOT (SELECT COLUMNS('_(id|price|qty|amount|orders|revenue|pct)$|quantity')::DECIMAL(38, 6)
+             FROM (SELECT *, 0 no_id FROM ({query})))
+    ON COLUMNS(*) INTO NAME column_name VALUE number
+)"""
+    for name, query in (_STANDARD_REPORTS | {"category_extreme_products": CATEGORY_EXTREME_PRODUCTS}).items()
+)
+
+COLLATED_SHOP_REPORTS = f"""
+WITH {_respelled("shop_customers", "state", "Maharashtra")},
+     {_respelled("shop_products", "category", "Electronics")},
+     {_respelled("shop_orders", "status", "Delivered", "Cancelled")}
+{_MEASURED_REPORTS}
+"""
