@@ -6,10 +6,12 @@ from statistics import median
 import pytest
 
 from tests.rows import listing
-from tests.support import assert_same_rows, load_rows, read_export, rows_of, values_of
+from tests.support import assert_matches_sql, assert_same_rows, load_rows, plan_of, read_export, rows_of, values_of
 from tillwork.operators import cleaning, profiling
 from tillwork.operators.medians import VALUES_PER_TASK, group_medians
 from tillwork.plans import listing_cleaning
+from tillwork.plans.listing_cleaning import OPTIONAL_TEXTS
+from tillwork.plans.listing_cleaning_sql import CLEAN_CSV_BY_HEADER
 from tillwork.shop import LISTING_MEASURES, LISTING_SCHEMA
 
 NAN = float("nan")
@@ -86,3 +88,57 @@ def test_deduplicating_reports_the_rows_removed(spark, make_source, output):
     listing_cleaning.clean_listings_deduplicated(spark, source, output=output)
     assert load_rows(output, "summary") == [{"rows_before": 4, "rows_after": 2, "rows_removed": 2}]
     assert len(read_export(f"{output}/cleaned")) == 2
+
+
+def delivered_with_own_headers():
+    """Made-up files: reordered with further columns, very wide, lacking needed columns, and only a header."""
+    texts = "what_customers_said,seller_name,videos,seller_information,variations"
+    reordered = f'rating,discount,"a,b",ratings_count,initial_price,total_amount,Title,title,rating,,{texts}'
+    wide = ",".join(f"x{number}" for number in range(40))
+    contents = [
+        f'{reordered}\r\n4.5,60,"p\nq",3,10,99, up ,low,again,NA\r\n\r\n3,NA\r\n{"," * 15}\r\n',
+        f"{wide},{texts},initial_price,ratings_count,discount\n{',' * 39}last,,Loom,,,,2,2,20",
+        "title,Discount,initial_price\nCap,5,5\n",
+        f"initial_price,discount,ratings_count,{texts},unused",
+    ]
+    return [{"file_id": number, "file_name": "a.csv", "content": text} for number, text in enumerate(contents, 1)]
+
+
+def test_delivered_files_are_cleaned_by_their_own_headers(spark, make_source, output, as_if_large):
+    source = make_source(listing_files=delivered_with_own_headers())
+    cleaned = listing_cleaning.clean_csv_by_header(spark, source, output=output)
+    columns = ("file_id", "title", "rating", "discount", "seller_name", "total_amount", "further_values")
+    assert values_of(rows_of(cleaned), *columns) == {
+        (1, "low", 4.5, 60.0, "Not Available", 30.0, "Title= up ;a,b=p\nq;rating=again"),
+        (1, None, 3.0, 40.0, "Not Available", None, None),
+        (2, None, None, 20.0, "Loom", 4.0, "x39=last"),
+    }
+    assert_matches_sql(cleaned, source, CLEAN_CSV_BY_HEADER)
+    assert values_of(load_rows(output, "quarantine"), "file_id", "record") == {(1, "," * 15)}
+    [set_aside] = load_rows(output, "set_aside_files")
+    assert set_aside["file_id"] == 3 and set_aside["lacks"] == ["discount", "ratings_count", *OPTIONAL_TEXTS]
+
+
+def test_a_cleaned_folder_keeps_every_further_column(spark, tmp_path, output, caplog):
+    (tmp_path / "in").mkdir()
+    for file in delivered_with_own_headers():
+        (tmp_path / "in" / f"{file['file_id']}.csv").write_bytes(file["content"].encode("utf-8-sig"))
+    assert listing_cleaning.clean_listing_folder(spark, str(tmp_path / "in"), output).count() == 3
+    exported = read_export(f"{output}/cleaned")
+    further = [".1", "Title.1", "a,b", "rating.1", "unused", *sorted(f"x{number}" for number in range(40))]
+    assert list(exported[0]) == [*LISTING_SCHEMA.names, *further, "total_amount"]
+    assert values_of(exported, "discount", "rating", "Title.1", "a,b", "rating.1", "x39") == {
+        ("60.0", "4.5", " up ", "p\nq", "again", ""),
+        ("40.0", "3.0", "", "", "", ""),
+        ("20.0", "", "", "", "", "last"),
+    }
+    assert "1 files lack the column discount" in caplog.text
+
+
+def test_only_rows_with_a_repeated_hash_are_grouped_whole(spark, odd_source):
+    plan = plan_of(profiling.duplicate_rows(spark.read.parquet(f"{odd_source}/listings.parquet")))
+    assert plan.index("Exchange") < plan.index("BroadcastHashJoin LeftSemi")
+
+
+def test_gaps_before_and_after_are_counted_in_one_scan(spark, odd_source):
+    assert plan_of(listing_cleaning.null_counts(spark, odd_source)).count("ReadSchema") == 1

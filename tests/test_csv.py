@@ -106,3 +106,17 @@ def test_an_export_replaces_the_last_and_is_readable_by_other_tools(spark, sampl
         [{name: row[name] for name in texts} for row in exported],
         [{name: row[name] or "" for name in texts} for row in load_rows(odd_source, "listings")],
     )
+
+
+@pytest.mark.parametrize("header", ["LISTING_ID,TITLE", ",".join(LISTING_SCHEMA.names) + ","], ids=["short", "long"])
+def test_delivered_types_go_by_position_whatever_the_header(spark, make_source, header):
+    source = make_source(listing_files=[{"file_id": 1, "file_name": "a.csv", "content": f"{header}\n{'7,' * 12}7\n"}])
+    expected = [(position, name, "bigint", 1) for position, name in enumerate(LISTING_SCHEMA.names, 1)]
+    assert sorted(listing_files.csv_infer_types(spark, source).collect()) == expected
+
+
+def test_unpacking_takes_more_tasks_for_more_data(spark, sample_source, monkeypatch):
+    files = read_table(spark, sample_source, "listing_files")
+    monkeypatch.setattr(csv_files, "UNPACKED_BYTES_PER_TASK", 100)
+    once, twice = (csv_files._unpacking_tasks(rows) for rows in (files, files.union(files)))
+    assert once > 500 and twice == pytest.approx(2 * once, abs=1)

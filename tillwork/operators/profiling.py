@@ -8,6 +8,7 @@ from pyspark.sql.types import StructField, StructType
 
 from tillwork.functions.missing import known, named, or_zero
 from tillwork.operators.frames import aggregate_to_rows, without_nan
+from tillwork.operators.joins import lookup, measured
 
 
 def _description(position: int, field: StructField) -> dict:
@@ -41,13 +42,22 @@ def shape(rows: DataFrame) -> DataFrame:
     )
 
 
-def compare_missing(before: DataFrame, after: DataFrame) -> DataFrame:
-    """Per column, the number of missing values before and after a cleaning step."""
+def compare_missing(rows: DataFrame, step: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Per column, the number of missing values before and after a cleaning step, in one pass.
 
-    def missing(rows: DataFrame, name: str) -> DataFrame:
-        return profile(rows).select("position", "column_name", F.col("missing_count").alias(name))
+    The step must keep every row and pass unknown columns on.
+    """
+    after = step(rows.withColumn("_gaps", F.array(*(F.isnull(known(field)) for field in rows.schema))))
+
+    def line(index: int, name: str) -> dict:
+        return {
+            "position": index + 1,
+            "column_name": name,
+            "missing_before": F.count_if(F.col("_gaps")[index]),
+            "missing_after": F.count_if(F.isnull(known(after.schema[name]))),
+        }
 
-    return missing(before, "missing_before").join(missing(after, "missing_after"), ["position", "column_name"])
+    return aggregate_to_rows(after, (line(index, name) for index, name in enumerate(rows.columns)))
 
 
 def preview(rows: DataFrame, count: int = 5) -> DataFrame:
@@ -56,8 +66,14 @@ def preview(rows: DataFrame, count: int = 5) -> DataFrame:
 
 
 def duplicate_rows(rows: DataFrame) -> DataFrame:
-    """Each row that occurs more than once, with its number of ``extra_copies``."""
-    copies = without_nan(rows).groupBy(*map(named, rows.columns)).agg((F.count("*") - 1).alias("extra_copies"))
+    """Each row that occurs more than once, with its number of ``extra_copies``.
+
+    Hashes are counted first, so only the rows whose hash repeats are shuffled and compared whole.
+    """
+    columns = list(map(named, rows.columns))
+    hashed = without_nan(rows).withColumn("_hash", F.xxhash64(*columns))
+    repeated = measured(hashed.groupBy("_hash").count().where("count > 1").select("_hash"))
+    copies = lookup(hashed, repeated, "_hash", "semi").groupBy(columns).agg((F.count("*") - 1).alias("extra_copies"))
     return copies.where(F.col("extra_copies") > 0)
 
 

@@ -1,24 +1,32 @@
 """Cleaning of the fashion listings: fill the gaps, derive ``total_amount``, report, and export."""
 
+import logging
 from functools import partial
+from itertools import chain, count
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwork.operators import cleaning, profiling
 from tillwork.operators.frames import without_nan
 from tillwork.operators.medians import column_medians
-from tillwork.plans.listing_files import unpack_deliveries
+from tillwork.plans.listing_files import read_deliveries, unpack_deliveries
 from tillwork.registry import job
 from tillwork.shop import LISTING_MEASURES, LISTING_SCHEMA
 from tillwork.sources import csv_files
-from tillwork.sources.scratch import materialize, scratch_step
+from tillwork.sources.scratch import materialize, materialize_only, scratch_step
 from tillwork.sources.tables import output_folder, read_table, save, save_all
 
+log = logging.getLogger(__name__)
+
 # The text columns whose gaps are filled, and what fills them. Gaps in titles, categories and prices stay.
 OPTIONAL_TEXTS = ("what_customers_said", "seller_name", "videos", "seller_information", "variations")
 NOT_AVAILABLE = "Not Available"
 
+NEEDED_COLUMNS = ("initial_price", "discount", "ratings_count", *OPTIONAL_TEXTS)
+# Spark cannot read a CSV file with more than 20,480 columns.
+MOST_FURTHER_COLUMNS = 20_000
+
 
 def median_discount(listings: DataFrame) -> float | None:
     """The exact median of the known discounts, repeated rows included."""
@@ -46,37 +54,104 @@ def cleaning_report(listings: DataFrame, discount: float | None) -> DataFrame:
     return profiling.summarize_stages(listings, stages)
 
 
+def _clean_and_report(listings: DataFrame, discount: float | None, folder: str, **reports: DataFrame) -> DataFrame:
+    """Save the standard reports and the given ones, and return the listings filled and with their total."""
+    reports["missing_values"] = profiling.compare_missing(listings, partial(fill_gaps, discount=discount))
+    reports["summary"] = cleaning_report(listings, discount)
+    save_all(listings.sparkSession, folder, reports)
+    return with_total_amount(fill_gaps(listings, discount))
+
+
+@job
+def clean_listings(spark: SparkSession, source: str, *, output: str | None = None) -> DataFrame:
+    """Clean the delivered listing files from CSV to CSV, taking their columns by position and keeping repeats.
+
+    The output holds the export in ``cleaned``, the records with too many fields in ``quarantine``, each column's gaps
+    before and after filling in ``missing_values``, and shape and duplicate rows per stage in ``summary``.
+    """
+    folder = output_folder(spark, source, output)
+    with scratch_step(spark):
+        records = materialize(csv_files.in_types(read_deliveries(spark, source), LISTING_SCHEMA))
+        listings = records.where(F.isnull(csv_files.OVERLONG)).select(LISTING_SCHEMA.names)
+        quarantine = csv_files.overlong_records(records)
+        cleaned = _clean_and_report(listings, median_discount(listings), folder, quarantine=quarantine)
+        return csv_files.export_csv(cleaned, folder, "cleaned")
+
+
 @job
 def clean_listing_folder(
     spark: SparkSession, csv_folder: str, output: str | None, *, deduplicate: bool = False, multiline: bool = True
 ) -> DataFrame:
-    """Clean a folder of listing CSV files into CSV, and return the exported rows.
+    """Clean a folder of listing CSV files into CSV, reading each by its own header, and return the exported rows.
 
-    The output holds the export in ``cleaned``, the records with too many fields in ``quarantine``, each column's gaps
-    before and after filling in ``missing_values``, and shape and duplicate rows per stage in ``summary``. Repeated
-    rows are only counted, unless ``deduplicate`` is set. If no field holds a line break, turning off ``multiline``
-    lets many tasks share one large file.
+    Names compare exactly and may come in any order. The export has the listings' columns, then every further one
+    unfilled, then a new ``total_amount``. A further name that is empty or repeats another, ignoring case, gets a suffix
+    such as ``.1``. A file that lacks a column which the cleaning needs is listed with those columns in
+    ``set_aside_files``. The other reports are those of ``clean_listings``.
+
+    Repeated rows are only counted, unless ``deduplicate`` is set. If no field holds a line break, turning off
+    ``multiline`` lets many tasks share one large file.
     """
     folder = output_folder(spark, csv_folder, output)
     with scratch_step(spark):
-        records = materialize(csv_files.read_records(spark.read, csv_folder, LISTING_SCHEMA.names, multiline=multiline))
-        listings = csv_files.typed_rows(records, LISTING_SCHEMA)
-        discount = median_discount(listings)
-        filled = fill_gaps(listings, discount)
-        reports = {
-            "quarantine": csv_files.overlong_records(records),
-            "missing_values": profiling.compare_missing(listings, filled),
-            "summary": cleaning_report(listings, discount),
-        }
-        save_all(spark, folder, reports)
-        cleaned = with_total_amount(cleaning.drop_duplicates(filled) if deduplicate else filled)
-        return csv_files.export_csv(cleaned, folder, "cleaned")
+        cleaned, _ = _clean_by_header(csv_files.read_by_header(spark, csv_folder, multiline=multiline), folder)
+        return csv_files.export_csv(cleaning.drop_duplicates(cleaned) if deduplicate else cleaned, folder, "cleaned")
 
 
 @job
-def clean_listings(spark: SparkSession, source: str, *, output: str | None = None) -> DataFrame:
-    """Clean the delivered listing files from CSV to CSV, as ``clean_listing_folder`` does, keeping repeats."""
-    return clean_listing_folder(spark, unpack_deliveries(spark, source), output_folder(spark, source, output))
+def clean_csv_by_header(spark: SparkSession, source: str, *, output: str | None = None) -> DataFrame:
+    """Clean the delivered listing files by column name, as ``clean_listing_folder`` does.
+
+    Returns each cleaned record with its ``file_id``, and its non-null further fields as sorted ``name=text`` pairs.
+    """
+    folder = output_folder(spark, source, output)
+    file_id = csv_files.unpacked_file_id().alias("file_id")
+
+    def clean() -> DataFrame:
+        deliveries = csv_files.read_by_header(spark, unpack_deliveries(spark, source))
+        cleaned, records = _clean_by_header(deliveries, folder, file_id)
+        csv_files.export_csv(cleaned, folder, "cleaned")
+        carried = F.filter(csv_files.FURTHER, lambda field: field["name"] != "total_amount")
+        pairs = F.array_compact(F.transform(carried, lambda field: F.concat(field["name"], F.lit("="), field["text"])))
+        further = F.nullif(F.array_join(F.sort_array(pairs), ";"), F.lit("")).alias("further_values")
+        return records.select(file_id, *LISTING_SCHEMA.names, "total_amount", further)
+
+    return materialize_only(spark, clean)
+
+
+def _clean_by_header(deliveries: csv_files.Deliveries, folder: str, *leading: Column) -> tuple[DataFrame, DataFrame]:
+    """Save the reports, and return the cleaned records both in the export's columns and as ``by_name`` has them."""
+    lacking = F.array_except(F.lit(list(NEEDED_COLUMNS)), "names")
+    headers, records = (rows.where(F.size(lacking) == 0) for rows in deliveries)
+    records = materialize(csv_files.in_types(csv_files.by_name(records, LISTING_SCHEMA.names), LISTING_SCHEMA))
+    kept = records.where(F.isnull(csv_files.OVERLONG))
+    discount = median_discount(kept)
+    set_aside = deliveries.headers.select(*leading, F.col(csv_files.FILE).alias("file"), lacking.alias("lacks"))
+    set_aside = set_aside.where(F.size("lacks") > 0)
+    for name, files in set_aside.select(F.explode("lacks").alias("name")).groupBy("name").count().collect():
+        log.warning("%d files lack the column %s and are set aside", files, name)
+    listings = kept.select(*LISTING_SCHEMA.names, *_further_columns(headers))
+    quarantine = csv_files.overlong_records(records, *leading)
+    cleaned = _clean_and_report(listings, discount, folder, quarantine=quarantine, set_aside_files=set_aside)
+    return cleaned, with_total_amount(fill_gaps(kept, discount))
+
+
+def _further_columns(headers: DataFrame) -> list[Column]:
+    """A column for each further field that any of the headers has."""
+    fields = headers.select(F.inline(csv_files.further_fields(LISTING_SCHEMA.names))).where("name != 'total_amount'")
+    fields = fields.select("name", "occurrence").distinct().take(MOST_FURTHER_COLUMNS + 1)
+    if len(fields) > MOST_FURTHER_COLUMNS:
+        raise ValueError(f"The headers name over {MOST_FURTHER_COLUMNS} further columns; no one export can hold them.")
+    used = {"", "total_amount", *LISTING_SCHEMA.names}
+
+    def column(name: str, occurrence: int) -> Column:
+        spellings = chain([name], (f"{name}.{number}" for number in count(1)))
+        exported = next(spelling for spelling in spellings if spelling.lower() not in used)
+        used.add(exported.lower())
+        own = F.filter(csv_files.FURTHER, lambda field: (field["name"] == name) & (field["occurrence"] == occurrence))
+        return F.get(own, 0)["text"].alias(exported)
+
+    return [column(*field) for field in sorted(fields)]
 
 
 @job
@@ -105,7 +180,7 @@ def listing_cleaning_report(spark: SparkSession, source: str) -> DataFrame:
 def null_counts(spark: SparkSession, source: str) -> DataFrame:
     """Each listings column's number of missing values before and after filling, to show which gaps remain."""
     listings = read_table(spark, source, "listings")
-    return profiling.compare_missing(listings, fill_gaps(listings, median_discount(listings)))
+    return profiling.compare_missing(listings, partial(fill_gaps, discount=median_discount(listings)))
 
 
 @job

@@ -1,6 +1,6 @@
 """The cleaning jobs in DuckDB's SQL."""
 
-from tillwork.plans.listing_files_sql import CSV_SCAN
+from tillwork.plans.listing_files_sql import CSV_SCAN, RECORDS_BY_NAME
 from tillwork.shop import LISTING_SCHEMA
 
 KNOWN_LISTINGS = """(
@@ -35,6 +35,19 @@ FILLED_LISTINGS = filled(KNOWN_LISTINGS, KNOWN_LISTINGS)
 
 CLEAN_LISTINGS = with_total(filled(DELIVERED_LISTINGS, DELIVERED_LISTINGS))
 
+CLEAN_CSV_BY_HEADER = f"""
+WITH kept AS (
+    FROM ({RECORDS_BY_NAME})
+    WHERE list_has_all(names, ['initial_price', 'discount', 'ratings_count', 'what_customers_said', 'seller_name',
+                               'videos', 'seller_information', 'variations'])
+)
+SELECT * EXCLUDE (names, fields), list_aggregate(list_sort([
+    names[i] || '=' || fields[i] FOR i IN generate_series(1, len(names))
+    IF names[i] <> 'total_amount' AND (names[i] NOT IN {tuple(LISTING_SCHEMA.names)} OR names[i] IN names[:i - 1])
+]), 'string_agg', ';') further_values
+FROM ({with_total(filled("kept", "kept"))})
+"""
+
 CLEAN_LISTINGS_DEDUPLICATED = with_total(f"(SELECT DISTINCT * FROM {FILLED_LISTINGS})")
 
 _STAGES = (

@@ -2,12 +2,12 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillwork.operators import profiling
+from tillwork.operators import drift, profiling
 from tillwork.operators.joins import lookup
 from tillwork.registry import job
-from tillwork.shop import LISTING_SCHEMA
+from tillwork.shop import LISTING_MEASURES, LISTING_SCHEMA
 from tillwork.sources import csv_files
-from tillwork.sources.scratch import materialize, scratch_path
+from tillwork.sources.scratch import leaves_only_result, materialize, scratch_path
 from tillwork.sources.tables import output_folder, read_table, save
 
 
@@ -18,13 +18,18 @@ def unpack_deliveries(spark: SparkSession, source: str) -> str:
     return folder
 
 
+def read_deliveries(spark: SparkSession, source: str) -> DataFrame:
+    """The records of the delivered files, as text, with the listings' columns by position."""
+    return csv_files.read_records(spark.read, unpack_deliveries(spark, source), LISTING_SCHEMA.names)
+
+
 @job
 def csv_scan(spark: SparkSession, source: str, *, output: str | None = None) -> DataFrame:
     """Load the delivered files into typed rows that remember their file.
 
     Records with too many fields are saved in ``quarantine`` with the id and name of their file.
     """
-    records = materialize(csv_files.read_records(spark.read, unpack_deliveries(spark, source), LISTING_SCHEMA.names))
+    records = materialize(read_deliveries(spark, source))
     file_id = csv_files.unpacked_file_id().alias("file_id")
     file_names = read_table(spark, source, "listing_files").select("file_id", "file_name")
     quarantine = lookup(csv_files.overlong_records(records, file_id), file_names, "file_id")
@@ -34,10 +39,25 @@ def csv_scan(spark: SparkSession, source: str, *, output: str | None = None) ->
 
 @job
 def csv_infer_types(spark: SparkSession, source: str) -> DataFrame:
-    """Find the delivered files' column names from their header, and their types from every value."""
-    folder = unpack_deliveries(spark, source)
-    names = csv_files.read_header(spark, folder) or LISTING_SCHEMA.names
-    return csv_files.infer_types(csv_files.read_records(spark.read, folder, names))
+    """Find each listings column's type from every delivered value. Columns go by position, whatever a header says.
+
+    ``profile_csv`` does the same for files whose columns are not known beforehand.
+    """
+    return csv_files.infer_types(read_deliveries(spark, source))
+
+
+@job
+@leaves_only_result
+def listing_delivery_drift(spark: SparkSession, source: str) -> DataFrame:
+    """Compare the delivered listings with the loaded ones, to see whether one median may fill the gaps of both.
+
+    Gives each column's share of missing values on either side and, for the numeric measures, category and seller, the
+    ``distance`` between the two spreads of values, from 0 for equal to 1 for disjoint.
+    """
+    loaded = read_table(spark, source, "listings")
+    delivered = materialize(csv_files.typed_rows(read_deliveries(spark, source), LISTING_SCHEMA))
+    compared = drift.compare_columns(loaded, delivered, LISTING_MEASURES, ["category", "seller_name"])
+    return compared.toDF("column_name", "loaded_missing", "delivered_missing", "distance")
 
 
 @job

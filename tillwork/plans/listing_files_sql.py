@@ -1,6 +1,6 @@
 """The CSV jobs in DuckDB's SQL. DuckDB cannot read CSV from a column, so patterns split the files."""
 
-from tillwork.shop import LISTING_SCHEMA
+from tillwork.shop import LISTING_MEASURES, LISTING_SCHEMA
 
 _FIELD = '(?:"(?:[^"]|"")*"|[^,\\n]*)'
 _SPELLINGS = {"bigint": r"[+-]?\d+", "double": r"[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?"}
@@ -13,23 +13,26 @@ def _parsed(text: str, data_type: str) -> str:
     return f"CASE WHEN regexp_full_match({text}, '{_SPELLINGS[data_type]}') THEN TRY_CAST({text} AS {data_type}) END"
 
 
-_DELIVERED_FIELDS = rf"""
-WITH records AS (
-    SELECT file_id, unnest(regexp_extract_all(content || chr(10), '{_FIELD}(?:,{_FIELD})*\r?\n')[2:]) line
-    FROM listing_files
+_RECORDS = rf"""
+WITH files AS (
+    SELECT file_id, regexp_extract_all(content || chr(10), '{_FIELD}(?:,{_FIELD})*\r?\n') lines FROM listing_files
+), records AS (
+    SELECT file_id, unnest(lines) line, generate_subscripts(lines, 1) number FROM files
 ), split AS (
-    SELECT file_id, regexp_extract_all(regexp_replace(line, '\r?\n$', ','), '({_FIELD}),', 1) fields
+    SELECT file_id, number, regexp_extract_all(regexp_replace(line, '\r?\n$', ','), '({_FIELD}),', 1) fields
     FROM records WHERE NOT regexp_full_match(line, '\r?\n')
 ), unquoted AS (
-    SELECT file_id, [if(field[1] = '"', replace(field[2:-2], '""', '"'), field) FOR field IN fields] fields
-    FROM split WHERE len(fields) <= 13
+    SELECT file_id, number, [if(field[1] = '"', replace(field[2:-2], '""', '"'), field) FOR field IN fields] texts
+    FROM split
 )
-SELECT file_id,
-       [if(field IN ('', 'NA', 'N/A', 'n/a', 'NaN', 'nan', 'NULL', 'null', 'None'), NULL, field) FOR field IN fields]
+SELECT file_id, first(texts) OVER in_file AS names,
+       [if(field IN ('', 'NA', 'N/A', 'n/a', 'NaN', 'nan', 'NULL', 'null', 'None'), NULL, field) FOR field IN texts]
            AS fields
-FROM unquoted
+FROM unquoted WINDOW in_file AS (PARTITION BY file_id ORDER BY number) QUALIFY row_number() OVER in_file > 1
 """
 
+_DELIVERED_FIELDS = f"FROM ({_RECORDS}) WHERE len(fields) <= 13"
+
 _TYPED_FIELDS = ", ".join(
     f"{_parsed(f'fields[{position}]', data_type)} AS {name}"
     for position, (name, data_type) in enumerate(_TYPES.items(), 1)
@@ -37,6 +40,36 @@ _TYPED_FIELDS = ", ".join(
 
 CSV_SCAN = f"SELECT file_id, {_TYPED_FIELDS} FROM ({_DELIVERED_FIELDS})"
 
+_NAMED_FIELDS = ", ".join(
+    f"{_parsed(f'fields[list_position(names, {name!r})]', data_type)} AS {name}" for name, data_type in _TYPES.items()
+)
+
+RECORDS_BY_NAME = f"SELECT file_id, {_NAMED_FIELDS}, names, fields FROM ({_RECORDS}) WHERE len(fields) <= len(names)"
+
+
+def _drift(name: str) -> str:
+    value = f"nullif({name}, 'NaN'::DOUBLE)" if _TYPES[name] == "double" else name
+    shares = f"""
+SELECT {value} AS value, count_if(loaded) / nullif(sum(count_if(loaded)) OVER (), 0)
+                         - count_if(NOT loaded) / nullif(sum(count_if(NOT loaded)) OVER (), 0) AS gap
+FROM sides WHERE {value} IS NOT NULL GROUP BY 1"""
+    distance = "NULL"
+    if name in LISTING_MEASURES:
+        distance = f"(SELECT max(abs(running)) FROM (SELECT sum(gap) OVER (ORDER BY value) running FROM ({shares})))"
+    elif name in ("category", "seller_name"):
+        distance = f"(SELECT sum(abs(gap)) / 2 FROM ({shares}))"
+    return f"""
+SELECT '{name}' column_name, avg(({value} IS NULL)::INT) FILTER (loaded) loaded_missing,
+       avg(({value} IS NULL)::INT) FILTER (NOT loaded) delivered_missing, {distance}::DOUBLE distance
+FROM sides"""
+
+
+LISTING_DELIVERY_DRIFT = f"""
+WITH sides AS MATERIALIZED (
+    SELECT true loaded, * FROM listings UNION ALL SELECT false, * EXCLUDE (file_id) FROM ({CSV_SCAN})
+) {" UNION ALL ".join(map(_drift, _TYPES))}
+"""
+
 CSV_INFER_TYPES = f"""
 WITH cells AS (SELECT generate_subscripts(fields, 1) AS position, unnest(fields) cell FROM ({_DELIVERED_FIELDS}))
 SELECT position::INT AS position, column_name,

@@ -1,6 +1,7 @@
 """CSV folders in the dialect of RFC 4180: quotes are doubled, backslashes are ordinary, and nothing is trimmed."""
 
 from collections.abc import Sequence
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, DataFrameReader, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
@@ -10,12 +11,17 @@ from pyspark.sql.types import DoubleType, LongType, StringType, StructField, Str
 from tillwork.functions.missing import named
 from tillwork.functions.parsing import parse
 from tillwork.operators.frames import without_nan
+from tillwork.operators.joins import estimated_bytes, lookup
+from tillwork.sources.scratch import materialize, release
 
 # The spellings of a missing value in delivered files, besides the empty field.
 MISSING_TOKENS = ("NA", "N/A", "n/a", "NaN", "nan", "NULL", "null", "None")
 
 # The columns that ``read_records`` adds: a record's file, and its whole text if it has too many fields.
 FILE, OVERLONG = "_file", "_overlong"
+# The column in which ``by_name`` keeps the fields that were not asked for.
+FURTHER = "_further"
+_FURTHER_TYPE = "array<struct<name: string, occurrence: int, text: string>>"
 
 # Left to guess the line end, Spark would rewrite the line breaks inside quoted text.
 _DIALECT = {"header": True, "escape": '"', "lineSep": "\n"}
@@ -24,6 +30,10 @@ _INFERRED_TYPES = (LongType(), DoubleType(), StringType())
 
 # Spark lists folders in parallel only if there are more than 32 side by side.
 _FEWEST_SHARDS = 40
+# A task unpacks about this much of a table's files.
+UNPACKED_BYTES_PER_TASK = 2**26
+# Files are first read with room for this many fields, and again if a header has more.
+_USUAL_WIDTH = 20
 
 _FIELD = r'(?:"[^"]*+(?:""[^"]*+)*+")?+[^,\n]*+'
 _RECORD = rf"{_FIELD}(?:,{_FIELD})*+(?:\n|\z)"
@@ -45,21 +55,29 @@ def file_writer(
         F.when(F.octet_length("content") > large_bytes, cut).otherwise(F.array(content)).alias("parts"),
     ).select("file_id", "header", F.posexplode("parts").alias("number", "part"))
     text = F.when(F.col("number") == 0, F.col("part")).otherwise(F.concat("header", "part"))
-    cores = files.sparkSession.sparkContext.defaultParallelism
-    shard = F.pmod(F.xxhash64("file_id", "number"), F.lit(max(cores, _FEWEST_SHARDS))).cast("int").alias("shard")
-    texts = parts.select(shard, "file_id", text.alias("text")).repartitionById(cores, "shard")
+    tasks = _unpacking_tasks(files)
+    shard = F.pmod(F.xxhash64("file_id", "number"), F.lit(max(tasks, _FEWEST_SHARDS))).cast("int").alias("shard")
+    texts = parts.select(shard, "file_id", text.alias("text")).repartitionById(tasks, "shard")
     writer = texts.writeStream if texts.isStreaming else texts.write
     return writer.format("text").option("maxRecordsPerFile", 1).partitionBy("shard", "file_id")
 
 
-def unpacked_file_id() -> Column:
+def _unpacking_tasks(files: DataFrame) -> int:
+    """As many as the table's size calls for. A stream's size is not known, so it gets the session's partitions."""
+    spark = files.sparkSession
+    if files.isStreaming:
+        return int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return max(spark.sparkContext.defaultParallelism, min(estimated_bytes(files) // UNPACKED_BYTES_PER_TASK, 2**22))
+
+
+def unpacked_file_id(file: str = FILE) -> Column:
     """The ``file_id`` of a record read from a folder that ``file_writer`` wrote."""
-    return F.regexp_extract(FILE, r"file_id=(-?\d+)/[^/]*\z", 1).cast("long")
+    return F.regexp_extract(file, r"file_id=(-?\d+)/[^/]*\z", 1).cast("long")
 
 
 def read_header(spark: SparkSession, path: str) -> list[str]:
     """The column names in the header of one of the files; none if there is no file."""
-    if not spark.read.option("recursiveFileLookup", True).text(path).inputFiles():
+    if spark.read.text(path, recursiveFileLookup=True).isEmpty():
         return []
     names = spark.read.csv(path, header=True, escape='"', multiLine=True, recursiveFileLookup=True).columns
     return [name.removeprefix("\ufeff") for name in names]
@@ -79,45 +97,122 @@ def read_records(
     are padded, and missing values become null. If no field holds a line break, ``multiline=False`` lets Spark split
     large files.
     """
+    records = _read_fields(reader.options(**_DIALECT, multiLine=multiline), path, len(names))
+    overlong = F.when(F.col("width") > len(names), F.col("text"))
+    return records.select(_without_gaps(missing_tokens).alias("values"), FILE, overlong.alias(OVERLONG)).select(
+        *(F.get("values", index).alias(name) for index, name in enumerate(names)), FILE, OVERLONG
+    )
+
+
+class Deliveries(NamedTuple):
+    """Each ``FILE`` with the ``names`` in its header, and its records with those names, ``values`` and ``OVERLONG``."""
+
+    headers: DataFrame
+    records: DataFrame
+
+
+def read_by_header(
+    spark: SparkSession, path: str, *, missing_tokens: Sequence[str] = MISSING_TOKENS, multiline: bool = True
+) -> Deliveries:
+    """Read each file below a path by its own header, however many different ones there are.
+
+    Records are treated as by ``read_records``; one is overlong if it has more fields than its header.
+    """
+    reader, width = spark.read.options(**_DIALECT | {"header": False, "multiLine": multiline}), _USUAL_WIDTH
+    place = F.struct("block", F.monotonically_increasing_id().alias("number")).alias("place")
+    while True:
+        records = materialize(_read_fields(reader, path, width).select("*", place))
+        first = records.groupBy(FILE).agg(F.min_by(F.struct("place", "fields", "width"), "place").alias("header"))
+        first = materialize(first)
+        widest = first.agg(F.max("header.width")).first()[0] or 0
+        if widest <= width:
+            break
+        release(records, first)
+        width = widest
+
+    def name(text: Column, index: Column) -> Column:
+        return F.coalesce(F.when(index == 0, F.ltrim(text, F.lit("\ufeff"))).otherwise(text), F.lit(""))
+
+    names = F.transform(F.slice("header.fields", 1, F.col("header.width")), name).alias("names")
+    headers = first.select(FILE, names, F.col("header.place").alias("header_place"))
+    overlong = F.when(F.col("width") > F.size("names"), F.col("text")).alias(OVERLONG)
+    below_header = lookup(records, headers, FILE).where("place != header_place")
+    values = _without_gaps(missing_tokens).alias("values")
+    return Deliveries(headers.select(FILE, "names"), below_header.select(FILE, "names", values, overlong))
+
+
+def _read_fields(reader: DataFrameReader | DataStreamReader, path: str, count: int) -> DataFrame:
+    """Each record's ``FILE`` and ``block``, its first ``count`` or more ``fields``, its ``width`` and ``text``."""
     # Spark keeps a record's text only if its width differs from the schema's, hence the spare column. Its
     # warning that each header is one column short is harmless.
-    slots = [f"_{position}" for position in range(len(names) + 1)]
+    slots = [f"_{position}" for position in range(count + 1)]
     raw = F.col("_raw")
     records = (
-        reader.options(**_DIALECT, multiLine=multiline, recursiveFileLookup=True, columnNameOfCorruptRecord="_raw")
+        reader.options(recursiveFileLookup=True, columnNameOfCorruptRecord="_raw")
         .schema(StructType([StructField(name, StringType()) for name in (*slots, "_raw")]))
         .csv(path)
-        .withColumn(FILE, F.col("_metadata.file_path"))
+        .withColumns({FILE: F.col("_metadata.file_path"), "block": F.col("_metadata.file_block_start")})
         .where(~raw.eqNullSafe(""))
-        .withColumn("_width", F.coalesce(1 + _commas(raw) - _commas(F.concat_ws("", *slots)), F.lit(len(slots))))
+        .withColumn("width", F.coalesce(1 + _commas(raw) - _commas(F.concat_ws("", *slots)), F.lit(len(slots))))
     )
-    gaps = F.lit(["", *missing_tokens])
 
     def without_line_end(text: Column, index: Column) -> Column:
         """The CR of a line end sticks to an unquoted last field. One within quotes is text."""
         # The cheap test comes first, as Spark may inline the width and compute it for each field that gets that far.
-        sticks = text.endswith("\r") & (index + 1 == F.col("_width")) & ~raw.endswith('\r"')
+        sticks = text.endswith("\r") & (index + 1 == F.col("width")) & ~raw.endswith('\r"')
         return F.when(sticks, F.left(text, F.length(text) - 1)).otherwise(text)
 
     # One expression over an array, since one per column would outgrow the methods that the JVM compiles.
     fields = F.transform(F.array(*slots), without_line_end)
-    values = F.transform(fields, lambda text: F.when(~F.array_contains(gaps, text), text))
     all_fields = F.struct(*slots[:-1], F.rtrim(slots[-1], F.lit("\r")))
     rebuilt = F.to_csv(all_fields, {"escape": '"', "emptyValue": "", **_KEEP_SPACES})
-    overlong = F.when(F.col("_width") > len(names), F.coalesce(raw, rebuilt))
-    return records.select(values.alias("_values"), FILE, overlong.alias(OVERLONG)).select(
-        *(F.get("_values", index).alias(name) for index, name in enumerate(names)), FILE, OVERLONG
-    )
+    return records.select(FILE, "block", fields.alias("fields"), "width", F.coalesce(raw, rebuilt).alias("text"))
+
+
+def _without_gaps(missing_tokens: Sequence[str]) -> Column:
+    gaps = F.lit(["", *missing_tokens])
+    return F.transform("fields", lambda text: F.when(~F.array_contains(gaps, text), text))
 
 
 def _commas(text: Column) -> Column:
     return F.octet_length(text) - F.octet_length(F.replace(text, F.lit(",")))
 
 
+def in_types(records: DataFrame, schema: StructType) -> DataFrame:
+    """The records with the schema's columns in their types. A field that does not fit its type is null."""
+    return records.withColumns({field.name: parse(named(field.name), field.dataType) for field in schema})
+
+
 def typed_rows(records: DataFrame, schema: StructType, *leading: Column) -> DataFrame:
-    """The records that are not overlong, in the schema's types. A field that does not fit its type is null."""
-    values = (parse(named(field.name), field.dataType).alias(field.name) for field in schema)
-    return records.where(F.col(OVERLONG).isNull()).select(*leading, *values)
+    """The records that are not overlong, with just the schema's columns, ``in_types``."""
+    return in_types(records, schema).where(F.isnull(OVERLONG)).select(*leading, *map(named, schema.names))
+
+
+def by_name(records: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Records from ``read_by_header`` as ``read_records`` gives them, each column from the first field of its name.
+
+    All other fields are in ``FURTHER``, each with its ``name``, that name's ``occurrence`` from 0, and its ``text``.
+    """
+
+    def position(name: Column | str) -> Column:
+        return F.array_position("names", name).cast("int") - 1
+
+    def with_text(field: Column) -> Column:
+        return F.struct(field["name"], field["occurrence"], F.get("values", field["index"]).alias("text"))
+
+    further = F.transform(further_fields(columns), with_text).cast(_FURTHER_TYPE).alias(FURTHER)
+    return records.select(*(F.get("values", position(name)).alias(name) for name in columns), further, FILE, OVERLONG)
+
+
+def further_fields(columns: Sequence[str]) -> Column:
+    """Of a header's ``names``, those that ``by_name`` does not take, with ``index``, ``name`` and ``occurrence``."""
+
+    def described(name: Column, index: Column) -> Column:
+        occurrence = index - F.size(F.array_remove(F.slice("names", 1, index), name))
+        return F.struct(index.alias("index"), name.alias("name"), occurrence.alias("occurrence"))
+
+    fields = F.transform("names", described)
+    return F.filter(fields, lambda field: (field["occurrence"] > 0) | ~field["name"].isin(*columns))
 
 
 def overlong_records(records: DataFrame, *leading: Column) -> DataFrame:
