@@ -2,95 +2,124 @@
 
 import re
 import unicodedata
-from collections import defaultdict
+from collections import Counter, defaultdict
 from datetime import date
 from decimal import Decimal
+from typing import NamedTuple
 
 from tests.support import load_rows
 from tillwork.shop import DEFAULT_RUN_DATE
 
+
+def _is_date(text):
+    try:
+        return re.fullmatch(r"\d{4}-\d\d-\d\d", text) and date.fromisoformat(text)
+    except ValueError:
+        return False
+
+
 KEYS = {"customers": "customer_id", "products": "product_id", "orders": "order_id", "order_items": "item_id"}
 PARENTS = {"orders": ["customers"], "order_items": ["orders", "products"]}
 DEFAULTS = {"is_premium": False, "stock_qty": 0, "status": "Pending", "discount_pct": Decimal("0.00")}
 OPTIONAL = ("is_premium", "discount_pct")
-FITS = {
+TYPES = {
     **dict.fromkeys(("first_name", "last_name", "city", "state", "category", "brand"), lambda text: len(text) <= 50),
     **dict.fromkeys(("email", "product_name"), lambda text: len(text) <= 100),
-    **dict.fromkeys(("join_date", "order_date"), lambda text: re.fullmatch(r"\d{4}-\d\d-\d\d", text)),
+    **dict.fromkeys(("join_date", "order_date"), _is_date),
+    **dict.fromkeys(("stock_qty", "quantity"), lambda units: -(2**31) <= units < 2**31),
+    "status": lambda text: len(text) <= 20,
+    "unit_price": lambda price: abs(price) < 10**8,
+    "total_amount": lambda amount: abs(amount) < 10**10,
+    "discount_pct": lambda percent: abs(percent) < 1000,
+}
+CHECKS = {
+    **dict.fromkeys(("unit_price", "quantity"), lambda number: number > 0),
+    **dict.fromkeys(("total_amount", "stock_qty"), lambda number: number >= 0),
     "status": lambda text: text in ("Pending", "Shipped", "Delivered", "Cancelled"),
-    "unit_price": lambda price: 0 < price < 10**8,
-    "total_amount": lambda amount: 0 <= amount < 10**10,
     "discount_pct": lambda percent: 0 <= percent <= 100,
-    "stock_qty": lambda units: 0 <= units < 2**31,
-    "quantity": lambda units: 0 < units < 2**31,
 }
 
 
+class Run(NamedTuple):
+    """The resulting tables, each batch's outcome, its violations, and those it would have as the very first batch."""
+
+    tables: dict
+    outcomes: list
+    violations: list
+    violations_if_first: list
+
+
 def _unique_values(table, row):
-    yield table, row[KEYS[table]]
-    if table == "customers":
+    """Each value that may not repeat, with its kind of rule and its column."""
+    if row[KEYS[table]] is not None:
+        yield (table, row[KEYS[table]]), "primary_key", KEYS[table]
+    if table == "customers" and row["email"] is not None:
         letters = unicodedata.normalize("NFD", row["email"].lower())
-        yield "email", "".join(letter for letter in letters if not unicodedata.combining(letter))
-
-
-def _checked(message):
-    """The message as a table row; ValueError if it breaks a rule."""
-    row = {}
-    for name in message.keys() - {"row_id", "sent_at", "omitted"}:
-        value = message[name]
-        if value is None and name in message["omitted"]:
-            value = DEFAULTS.get(name)
-        if (name, value) == ("order_date", "TODAY"):
-            value = DEFAULT_RUN_DATE.isoformat()
-        if not (name in OPTIONAL if value is None else name not in FITS or FITS[name](value)):
-            raise ValueError(name)
-        row[name] = date.fromisoformat(value) if name.endswith("_date") else value
-    return row
-
-
-def run_batches(source, fed, *, lower_stock=False):
-    """Run the feeds of the named tables; return the resulting tables and each batch's outcome."""
-    tables = {table: [row | {"batch_id": None} for row in load_rows(source, f"shop_{table}")] for table in KEYS}
-    held = {value for table, rows in tables.items() for row in rows for value in _unique_values(table, row)}
-    stock = {row["product_id"]: row["stock_qty"] for row in tables["products"]}
-    batches = defaultdict(lambda: {table: {} for table in fed})
+        yield "".join(letter for letter in letters if not unicodedata.combining(letter)), "unique", "email"
+
+
+def _filled(message):
+    row = {name: value for name, value in message.items() if name not in ("sent_at", "omitted")}
+    row |= {name: DEFAULTS.get(name) for name in message["omitted"] if row[name] is None}
+    return row | {"order_date": DEFAULT_RUN_DATE.isoformat()} if row.get("order_date") == "TODAY" else row
+
+
+def _broken_rules(rows, held, stock):
+    """Every rule that a batch's rows break, given the values held and, if it matters, the stock left."""
+    own = Counter(value for table, row in rows for value, *_ in _unique_values(table, row))
+    wanted = Counter()
+    for _, row in rows:
+        wanted[row.get("product_id")] += row.get("quantity") or 0
+    for table, row in rows:
+        broken = [rule for value, *rule in _unique_values(table, row) if value in held or own[value] > 1]
+        for name, value in row.items():
+            if value is None:
+                broken += [("primary_key" if name == KEYS[table] else "not_null", name)] * (name not in OPTIONAL)
+            else:
+                tests = {"type": TYPES.get(name), "check": CHECKS.get(name)}
+                broken += [(kind, name) for kind, test in tests.items() if test and not test(value)]
+        for parent in PARENTS.get(table, []):
+            key = parent, row[KEYS[parent]]
+            broken += [("foreign_key", KEYS[parent])] * (None not in key and key not in held and key not in own)
+        found = [(f"shop_{table}", kind, name, row[name]) for kind, name in broken]
+        product = row.get("product_id")
+        if row.get("quantity") is not None and product in stock and stock[product] < wanted[product]:
+            found.append(("shop_products", "check", "stock_qty", product))
+        for *rule, value in found:
+            values = row["row_id"], row["batch_id"], *rule, None if value is None else str(value)
+            yield dict(zip(("row_id", "batch_id", "table_name", "kind", "column_name", "value"), values))
+
+
+def run_batches(source, fed, *, lower_stock=False, stored=None):
+    """Run the feeds of the named tables against the source's tables, or the given ones."""
+    stored = stored or {table: load_rows(source, f"shop_{table}") for table in KEYS}
+    tables = {table: [row | {"batch_id": None} for row in rows] for table, rows in stored.items()}
+    held = {value for table, rows in tables.items() for row in rows for value, *_ in _unique_values(table, row)}
+    stock = {row["product_id"]: row["stock_qty"] for row in tables["products"] if lower_stock}
+    at_first = set(held), dict(stock)
+    batches = defaultdict(dict)
     for table in fed:
         for message in load_rows(source, f"new_{table}"):
-            batches[message["batch_id"]][table][message["row_id"]] = message
-
-    def attempt(batch):
-        rows = [(table, _checked(message)) for table in fed for message in batch[table].values()]
-        claimed, left = set(), {}
-        for table, row in rows:
-            for value in _unique_values(table, row):
-                if value in held or value in claimed:
-                    raise ValueError(value)
-                claimed.add(value)
-            for parent in PARENTS.get(table, []):
-                if (parent, row[KEYS[parent]]) not in held and (parent, row[KEYS[parent]]) not in claimed:
-                    raise ValueError(parent)
-            if lower_stock and table == "order_items":
-                left[row["product_id"]] = left.get(row["product_id"], stock[row["product_id"]]) - row["quantity"]
-        if min(left.values(), default=0) < 0:
-            raise ValueError("stock")
-        held.update(claimed)
-        stock.update(left)
-        for table, row in rows:
-            tables[table].append(row)
-
-    outcomes = []
+            batches[message["batch_id"]][table, message["row_id"]] = _filled(message)
+
+    run = Run(tables, [], [], [])
     for batch_id, batch in sorted(batches.items()):
-        sizes = {"order_rows": len(batch.get("orders", ())), "item_rows": len(batch.get("order_items", ()))}
-        try:
-            attempt(batch)
-            outcomes.append({"batch_id": batch_id, "committed": True, **sizes})
-        except ValueError:
-            outcomes.append({"batch_id": batch_id, "committed": False, **sizes})
+        rows = [(table, row) for (table, _), row in batch.items()]
+        violations, sizes = list(_broken_rules(rows, held, stock)), Counter(table for table, _ in rows)
+        sent = {"order_rows": sizes["orders"], "item_rows": sizes["order_items"]}
+        run.outcomes.append({"batch_id": batch_id, "committed": not violations, **sent})
+        run.violations.extend(violations)
+        run.violations_if_first.extend(_broken_rules(rows, *at_first))
+        for table, row in [] if violations else rows:
+            held.update(value for value, *_ in _unique_values(table, row))
+            if lower_stock and table == "order_items":
+                stock[row["product_id"]] -= row["quantity"]
+            del row["row_id"]
+            tables[table].append(row | {name: date.fromisoformat(row[name]) for name in row if name.endswith("_date")})
     if lower_stock:
-        products = load_rows(source, "shop_products")
-        tables["products"] = [row | {"stock_qty": stock[row["product_id"]]} for row in products]
-    return tables, outcomes
+        tables["products"] = [row | {"stock_qty": stock[row["product_id"]]} for row in stored["products"]]
+    return run
 
 
-def post_transactions(source):
-    return run_batches(source, ["orders", "order_items"], lower_stock=True)
+def post_transactions(source, stored=None):
+    return run_batches(source, ["orders", "order_items"], lower_stock=True, stored=stored)

@@ -2,12 +2,16 @@
 
 import csv
 import math
+import time
+from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from datetime import datetime, timezone
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+from pyspark.sql import DataFrameWriter
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from tillwork.plans.posting import posted_tables
@@ -26,7 +30,10 @@ def append_rows(source, name, rows):
     folder = Path(source) / f"{name}.parquet"
     folder.mkdir(parents=True, exist_ok=True)
     table = pa.Table.from_pylist(list(rows), to_arrow_schema(SCHEMAS[name]))
-    pq.write_table(table, folder / f"part-{len(list(folder.iterdir()))}.parquet")
+    name = f"part-{len(list(folder.iterdir()))}.parquet"
+    # A running stream must not see the file before it is complete.
+    pq.write_table(table, folder / f"_{name}")
+    (folder / f"_{name}").rename(folder / name)
 
 
 def write_source(folder, tables):
@@ -100,10 +107,56 @@ def assert_matches_sql(frame, source, statement):
     assert_same_rows(rows_of(frame), expected.to_pylist())
 
 
-def assert_posted(spark, folder, expected):
-    """Compare the published orders, items and products with those of the one-by-one model."""
-    for table, rows in posted_tables(Published.at(spark, folder)).items():
-        assert_same_rows(rows_of(rows), expected[table.name.removeprefix("shop_")])
+def assert_posted(spark, folder, run):
+    """Compare the published orders, items, products and violations with a run of the one-by-one model."""
+    published = Published.at(spark, folder)
+    for table, rows in posted_tables(published).items():
+        assert_same_rows(rows_of(rows), run.tables[table.name.removeprefix("shop_")])
+    assert_same_rows(rows_of(published.read("violations")), run.violations)
+
+
+@contextmanager
+def keep_running(spark, job, source, **options):
+    """Run a streaming job in a thread during the block, which gets a function that waits for a condition."""
+
+    def wait_until(condition):
+        deadline = time.monotonic() + 300
+        while not condition():
+            assert not stream.done(), stream.result()
+            assert time.monotonic() < deadline
+            time.sleep(0.5)
+
+    with ThreadPoolExecutor(1) as pool:
+        stream = pool.submit(job, spark, source, every=0.2, **options)
+        try:
+            yield wait_until
+            wait_until(lambda: any(query.status["message"].startswith("Waiting") for query in spark.streams.active))
+        finally:
+            while not stream.done():
+                for query in spark.streams.active:
+                    query.stop()
+                time.sleep(0.2)
+        stream.result()
+
+
+def rows_scanned(frame):
+    """Run a query without shuffles, and count the rows that its scan could not skip."""
+    frame.collect()
+    return frame._jdf.queryExecution().executedPlan().collectLeaves().head().metrics().apply("numOutputRows").value()
+
+
+def rows_written(monkeypatch):
+    """A list that gets the number of rows of every Parquet table written from now on."""
+    counts, write = [], DataFrameWriter.parquet
+
+    def counting(writer, path, **options):
+        folder = Path(path.removeprefix("file:"))
+        before = set(folder.rglob("part-*.parquet"))
+        write(writer, path, **options)
+        counts.append(sum(pq.read_metadata(file).num_rows for file in set(folder.rglob("part-*.parquet")) - before))
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", counting)
+    return counts
 
 
 def plan_of(frame):

@@ -1,27 +1,57 @@
 """Inserts, upserts, updates and row-by-row loading."""
 
+from collections import Counter
 from datetime import date
 
 import pytest
 from pyspark.sql import functions as F
 
-from tests.one_by_one import run_batches
+from tests.one_by_one import post_transactions, run_batches
 from tests.rows import customer, feed, item, message, order, product
 from tests.support import assert_same_rows, load_rows, rows_of, values_of
-from tillwork.operators import changes
+from tillwork.operators import admission, changes
 from tillwork.plans import loading
 from tillwork.shop import CUSTOMERS, DEFAULT_RUN_DATE, ORDERS, PRODUCTS, TABLES
+from tillwork.sources.publishing import Published
 from tillwork.sources.tables import read_stored, read_table
 
 
 @pytest.mark.parametrize("table", ["customers", "products", "orders", "order_items"])
 def test_inserts_equal_running_the_batches_one_by_one(spark, any_source, output, table):
-    tables, outcomes = run_batches(any_source, [table])
+    run = run_batches(any_source, [table])
     result = getattr(loading, f"insert_{table}")(spark, any_source, output=output)
-    assert_same_rows(rows_of(result), tables[table])
-    failed = {outcome["batch_id"] for outcome in outcomes if not outcome["committed"]}
-    assert {row["batch_id"] for row in load_rows(output, "rejected")} == failed
-    assert {row["batch_id"] for row in load_rows(output, "violations")} == failed
+    assert_same_rows(rows_of(result), run.tables[table])
+    assert_same_rows(load_rows(output, "violations"), run.violations)
+    assert values_of(load_rows(output, "rejected"), "batch_id") == values_of(run.violations, "batch_id")
+
+
+def test_violations_are_the_same_when_many_tasks_decide_the_batches(spark, odd_source, output, monkeypatch):
+    monkeypatch.setattr(admission, "CLAIMS_PER_TASK", 20)
+    loading.insert_customers(spark, odd_source, output=output)
+    assert_same_rows(load_rows(output, "violations"), run_batches(odd_source, ["customers"]).violations)
+
+
+def test_applying_all_feeds_equals_running_the_stages_one_by_one(spark, any_source, output):
+    customers = run_batches(any_source, ["customers"])
+    products = run_batches(any_source, ["products"], stored=customers.tables)
+    runs = {"customers": customers, "products": products, "orders": post_transactions(any_source, products.tables)}
+    sent = Counter(
+        (table.feed.removeprefix("new_").replace("_item", ""), batch_id)
+        for table in TABLES
+        for _, batch_id in values_of(load_rows(any_source, table.feed), "row_id", "batch_id")
+    )
+    assert sorted(loading.apply_shop_feeds(spark, any_source, output=output).collect()) == sorted(
+        (stage, outcome["batch_id"], outcome["committed"], sent[stage, outcome["batch_id"]])
+        for stage, run in runs.items()
+        for outcome in run.outcomes
+    )
+    published = Published.at(spark, output)
+    violations = [violation | {"stage": stage} for stage, run in runs.items() for violation in run.violations]
+    assert_same_rows(rows_of(published.latest("violations")), violations)
+    for table in TABLES:
+        saved, expected = published.latest(table.name), runs["orders"].tables[table.name.removeprefix("shop_")]
+        assert saved.schema == table.schema
+        assert_same_rows(rows_of(saved), [{name: row[name] for name in table.columns} for row in expected])
 
 
 def test_a_rejected_batch_frees_its_keys_and_names_its_faults(spark, make_source, output):
@@ -32,17 +62,20 @@ def test_a_rejected_batch_frees_its_keys_and_names_its_faults(spark, make_source
             [customer(2), customer(3, email="zoe@mail.example ")],
             [customer(2, email="other@mail.example")],
             [customer(4), customer(5, email="C4@mail.example")],
-            [customer(6, join_date="2025-02-30", city=None)],
+            [customer(6, join_date="2025-02-30"), customer(6, email="", city=None)],
         ),
     )
     result = loading.insert_customers(spark, source, output=output)
     assert values_of(rows_of(result), "customer_id", "batch_id") == {(1, None), (2, 2), (3, 2)}
-    assert values_of(load_rows(output, "violations"), "batch_id", "kind", "column_name", "value") == {
-        (1, "unique", "email", "ZOË@mail.example"),
-        (3, "primary_key", "customer_id", "2"),
-        (4, "unique", "email", "c4@mail.example"),
-        (5, "type", "join_date", "2025-02-30"),
-        (5, "not_null", "city", None),
+    assert values_of(load_rows(output, "violations"), "batch_id", "row_id", "kind", "column_name", "value") == {
+        (1, 2, "unique", "email", "ZOË@mail.example"),
+        (3, 5, "primary_key", "customer_id", "2"),
+        (4, 6, "unique", "email", "c4@mail.example"),
+        (4, 7, "unique", "email", "C4@mail.example"),
+        (5, 8, "type", "join_date", "2025-02-30"),
+        (5, 8, "primary_key", "customer_id", "6"),
+        (5, 9, "primary_key", "customer_id", "6"),
+        (5, 9, "not_null", "city", None),
     }
 
 

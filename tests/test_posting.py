@@ -1,10 +1,13 @@
 """Order transactions: their outcomes, stopping and resuming, and what readers see."""
 
+from collections import Counter
+
 import pytest
 
 from tests.one_by_one import post_transactions
-from tests.rows import customer, feed, item, order, product
-from tests.support import assert_posted, assert_same_rows, files_in, load_rows, rows_of, values_of
+from tests.rows import customer, feed, item, message, order, product
+from tests.support import append_rows, assert_posted, assert_same_rows, files_in, load_rows, rows_of, values_of
+from tillwork.operators import admission
 from tillwork.plans import posting
 from tillwork.shop import PRODUCTS
 from tillwork.sources import publishing
@@ -14,11 +17,26 @@ SHOP = {"shop_customers": [customer(1)], "shop_products": [product(1, stock_qty=
 
 
 def test_posting_equals_running_the_transactions_one_by_one(spark, any_source, output):
-    tables, outcomes = post_transactions(any_source)
-    assert_same_rows(rows_of(posting.post_orders(spark, any_source, output=output)), outcomes)
-    assert_posted(spark, output, tables)
-    explained = values_of(rows_of(Published.at(spark, output).read("violations")), "batch_id")
-    assert explained == {(outcome["batch_id"],) for outcome in outcomes if not outcome["committed"]}
+    run = post_transactions(any_source)
+    assert_same_rows(rows_of(posting.post_orders(spark, any_source, output=output)), run.outcomes)
+    assert_posted(spark, output, run)
+
+
+def test_posting_is_the_same_when_many_tasks_decide_the_transactions(spark, odd_source, output, monkeypatch):
+    monkeypatch.setattr(admission, "CLAIMS_PER_TASK", 20)
+    posting.post_orders(spark, odd_source, output=output)
+    assert_posted(spark, output, post_transactions(odd_source))
+
+
+def test_rollback_reasons_count_the_models_violations(spark, any_source):
+    run, result = post_transactions(any_source), posting.rollback_reasons(spark, any_source).collect()
+    columns = ("table_name", "kind", "column_name", "batch_id")
+    broken, if_first = values_of(run.violations, *columns), values_of(run.violations_if_first, *columns)
+    reasons = Counter(batch_id for *_, batch_id in broken)
+    assert len({row[:3] for row in result}) == 25 and sum(row.rolled_back for row in result) == len(broken)
+    for row in result:
+        own = {case for case in broken if case[:3] == row[:3]}
+        assert row[3:] == (len(own), sum(reasons[batch_id] == 1 for *_, batch_id in own), len(own - if_first))
 
 
 def test_a_rollback_leaves_its_keys_and_stock_to_later_transactions(spark, make_source, output):
@@ -49,10 +67,11 @@ def test_a_rollback_leaves_its_keys_and_stock_to_later_transactions(spark, make_
 
 
 def test_resuming_ends_like_an_unbroken_run_and_then_changes_nothing(spark, any_source, output):
-    tables, _ = post_transactions(any_source)
+    run = post_transactions(any_source)
     stock = rows_of(posting.post_orders_resume(spark, any_source, output=output))
-    assert_posted(spark, output, tables)
-    assert values_of(stock, "product_id", "stock_after") == values_of(tables["products"], "product_id", "stock_qty")
+    assert_posted(spark, output, run)
+    left = values_of(run.tables["products"], "product_id", "stock_qty")
+    assert values_of(stock, "product_id", "stock_after") == left
     assert all(row["stock_before"] - row["units_posted"] == row["stock_after"] for row in stock)
 
     finished = files_in(output)
@@ -68,11 +87,40 @@ def test_a_run_that_dies_while_publishing_leaves_the_earlier_state(spark, odd_so
     with monkeypatch.context() as patch, pytest.raises(OSError):
         patch.setattr(publishing, "create_marker", die)
         posting.post_orders(spark, odd_source, output=output)
-    assert Published.at(spark, output).numbers == (0,)
+    assert Published.at(spark, output).numbers == range(1)
+
+    run = post_transactions(odd_source)
+    assert_same_rows(rows_of(posting.post_orders(spark, odd_source, output=output, steps=2)), run.outcomes)
+    assert_posted(spark, output, run)
+
+
+def test_a_rerun_posts_later_transactions_and_refuses_to_skip_earlier_ones(spark, make_source, output):
+    posted = feed([order(1)], [], [order(3)])
+    source = make_source(**SHOP, new_orders=posted)
+    posting.post_orders(spark, source, output=output)
+    published = files_in(output)
+    for batch_id in (2, 3):
+        grown = make_source(**SHOP, new_orders=posted, new_order_items=[message(1, batch_id, item(1))])
+        with pytest.raises(ValueError, match=f"1 transactions, from batch {batch_id} on"):
+            posting.post_orders(spark, grown, output=output)
+    assert files_in(output) == published
+
+    append_rows(source, "new_order_items", [message(1, 4, item(1))])
+    transactions = posting.post_orders(spark, source, output=output)
+    assert sorted(transactions.collect()) == [(1, True, 1, 0), (3, True, 1, 0), (4, True, 0, 1)]
+
+
+def test_a_retried_delivery_reports_that_it_committed(spark, make_source, output):
+    first, second = (make_source(**SHOP, new_orders=feed([order(key)])) for key in (1, 2))
+
+    def deliver(source):
+        report = posting.post_orders_all_or_nothing(spark, source, output=output)
+        return report.where("table_name = 'shop_orders'").first()[1:]
 
-    tables, outcomes = post_transactions(odd_source)
-    assert_same_rows(rows_of(posting.post_orders(spark, odd_source, output=output, steps=2)), outcomes)
-    assert_posted(spark, output, tables)
+    assert [deliver(first), deliver(second)] == [(0, 0, 1, True), (1, 0, 2, True)]
+    published = files_in(output)
+    assert deliver(first) == (0, 0, 1, True)
+    assert files_in(output) == published
 
 
 def test_a_stale_writer_cannot_replace_a_publication(spark, output):

@@ -5,18 +5,25 @@ from collections import Counter, defaultdict
 from itertools import accumulate
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.rows import product, stock_change
-from tests.support import rows_of, values_of
-from tillwork.operators import stock
-from tillwork.operators.admission import refused_claims
+from tests.support import rows_of, rows_written, values_of
+from tillwork.operators import admission, stock
 from tillwork.operators.slices import in_slices, with_total_before
 from tillwork.shop import MAX_STOCK
 from tillwork.sources.tables import read_table
 
 pytestmark = pytest.mark.usefixtures("as_if_large")
 
-CLAIM = "batch_id long, resource string, value string, amount long, capacity long"
+CLAIM = "batch_id long, resource string, key string, amount long, capacity long"
+
+
+def refused_batches(spark, claims):
+    """In these tests, an amount of 0 stands for a dependency."""
+    rows = spark.createDataFrame(claims, CLAIM).coalesce(2).withColumn("amount", F.nullifzero("amount"))
+    refused = admission.refused_claims(admission.contested_claims(rows), doomed=rows.limit(0))
+    return {row.batch_id for row in refused.collect()}
 
 
 def failing_batches(claims):
@@ -44,9 +51,9 @@ def random_claims(seed):
             yield batch, "stock", str(shelf), rng.randint(1, 9), 150 if shelf == 40 else shelf
 
 
-def chained_claims():
+def chained_claims(batches=range(90)):
     """Each batch wants the key of the one before it, so every outcome hinges on all earlier ones."""
-    return [(batch, "key", str(key), 1, 1) for batch in range(90) for key in (batch, batch + 1)]
+    return [(batch, "key", str(key), 1, 1) for batch in batches for key in (batch, batch + 1)]
 
 
 def claims_of_a_huge_batch():
@@ -60,9 +67,44 @@ def claims_of_a_huge_batch():
     [list(random_claims(1)), list(random_claims(2)), chained_claims(), claims_of_a_huge_batch()],
     ids=["random-1", "random-2", "chain", "huge-batch"],
 )
-def test_admission_equals_taking_the_batches_in_turn(spark, claims):
-    refused = refused_claims(spark.createDataFrame(claims, CLAIM), claims_per_task=70)
-    assert {row.batch_id for row in refused.collect()} == failing_batches(claims)
+def test_admission_equals_taking_the_batches_in_turn(spark, monkeypatch, claims):
+    monkeypatch.setattr(admission, "CLAIMS_PER_TASK", 70)
+    assert refused_batches(spark, claims) == failing_batches(claims)
+
+
+def test_stretches_carry_stock_and_dependencies_past_batches_too_large_for_a_task(spark, monkeypatch):
+    monkeypatch.setattr(admission, "CLAIMS_PER_TASK", 150)
+    monkeypatch.setattr(admission, "_SLOW_PASSES", 0)
+    huge = [(batch, "key", f"own {key}", 1, 1) for key in range(160) for batch in (1 - 2**62, 7)]
+    claims = [*random_claims(3), *huge, (1 - 2**62, "stock", "40", 60, 150), (9, "key", "own 5", 0, 1)]
+    assert refused_batches(spark, claims) == failing_batches(claims)
+
+
+def test_the_rows_written_grow_linearly_with_a_chain_and_chains_run_side_by_side(spark, monkeypatch):
+    monkeypatch.setattr(admission, "CLAIMS_PER_TASK", 100)
+    written = rows_written(monkeypatch)
+
+    def play(chains, length):
+        written.clear()
+        starts = range(0, 1000 * chains, 1000)
+        claims = [claim for start in starts for claim in chained_claims(range(start, start + length))]
+        assert refused_batches(spark, claims) == failing_batches(claims)
+        return sum(written) / len(claims), len(written)
+
+    (short_rows, short_tables), (long_rows, long_tables) = play(chains=20, length=100), play(chains=1, length=400)
+    assert long_rows < 1.1 * short_rows
+    assert short_tables < long_tables
+
+
+def test_updates_are_played_one_by_one_only_from_the_first_refusal(spark, make_source, monkeypatch):
+    quantities = [*[-5, 5] * 200, -6, -5, 1]
+    changes = [stock_change(row_id, 1, quantity) for row_id, quantity in enumerate(quantities)]
+    played, play = [], stock._play
+    monkeypatch.setattr(stock, "_play", lambda rows, *others: played.append(rows.count()) or play(rows, *others))
+    source = make_source(shop_products=[product(1, stock_qty=5)], stock_changes=changes)
+    update = stock.apply_in_order(*(read_table(spark, source, name) for name in ("shop_products", "stock_changes")))
+    assert values_of(rows_of(update.products), "stock_after", "refused") == {(1, 1)}
+    assert max(played) == 3
 
 
 @pytest.mark.parametrize(

@@ -4,21 +4,12 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from tests.odd_tables import odd_tables
-from tests.one_by_one import post_transactions
-from tests.rows import customer, item, message, order, product
-from tests.support import (
-    append_rows,
-    assert_matches_sql,
-    assert_posted,
-    assert_same_rows,
-    rows_of,
-    values_of,
-)
+from tests.rows import item, message, order, product, stock_change
+from tests.support import AS_IF_LARGE, append_rows, assert_matches_sql, keep_running, rows_of, rows_scanned, values_of
 from tillwork.registry import all_jobs, equivalent_sql
-from tillwork.sources import publishing
+from tillwork.sources import publishing, upserts
 from tillwork.sources.publishing import Published
-from tillwork.streaming import running
-from tillwork.streaming.posting import stream_post_orders
+from tillwork.streaming import running, stored_keys
 
 FEEDS = ("listing_files", "new_orders", "new_order_items", "stock_changes")
 STATEMENTS = {name: statement for name, statement in equivalent_sql().items() if name.startswith("stream_")}
@@ -73,42 +64,71 @@ def test_orders_are_routed_to_separate_outputs(spark, odd_source, output):
 
 
 def test_an_upserted_table_is_current_before_and_after_it_is_saved_whole(spark, output, monkeypatch):
-    monkeypatch.setattr(running, "WHOLE_EVERY", 3)
+    monkeypatch.setattr(upserts, "WHOLE_EVERY", 3)
     published, expected = Published.at(spark, output), {}
     for turn, key in enumerate((1, 2, 1, 3, 2)):
         changed = spark.createDataFrame([(key, turn)], "key int, turn int")
-        published = published.publish(running.upserting(changed, published, "table", "key"))
+        published = published.publish(upserts.upserting(changed, published, "table", "key"))
         expected[key] = turn
-        assert sorted(running.upserted(published, "table", "key").collect()) == sorted(expected.items())
-
-
-def test_streamed_posting_ends_like_posting_at_once(spark, make_source, output):
-    tables = odd_tables(seed=3)
-    feeds = {name: sorted(tables.pop(name), key=lambda row: row["sent_at"]) for name in FEEDS[1:3]}
-    source = make_source(**tables, **{name: rows[:-60] for name, rows in feeds.items()})
-    so_far = stream_post_orders(spark, source, output=output, wait_hours=1, drain=False).count()
-    for name, rows in feeds.items():
-        append_rows(source, name, rows[-60:] + rows[:5])
-
-    expected, outcomes = post_transactions(source)
-    assert 0 < so_far < len(outcomes)
-    assert_same_rows(rows_of(stream_post_orders(spark, source, output=output, wait_hours=1)), outcomes)
-    assert_posted(spark, f"{output}/shop", expected)
-
-
-def test_a_transaction_waits_for_the_slower_feed_and_a_straggler_is_set_aside(spark, make_source, output):
-    source = make_source(
-        shop_customers=[customer(1)],
-        shop_products=[product(1)],
-        new_orders=[message(batch, batch, order(batch), seconds=batch * 2 * HOUR) for batch in (1, 2, 3, 4)],
-        new_order_items=[message(batch, batch, item(batch), seconds=batch * 2 * HOUR) for batch in (1, 2)],
-    )
-
-    def posted():
-        transactions = stream_post_orders(spark, source, output=output, wait_hours=1, drain=False)
-        return values_of(rows_of(transactions), "batch_id", "item_rows")
-
-    assert posted() == {(1, 1)}
-    append_rows(source, "new_order_items", [message(3, 1, item(3))])
-    assert posted() == {(1, 1)}
-    assert values_of(rows_of(Published.at(spark, f"{output}/inbox").read("late")), "item_id") == {(3,)}
+        assert sorted(upserts.upserted(published, "table", "key").collect()) == sorted(expected.items())
+
+
+def test_a_stream_that_keeps_running_takes_in_new_files(spark, make_source, output):
+    source = make_source(shop_products=[product(1, stock_qty=10)], stock_changes=[stock_change(1, 1, -4)])
+    with keep_running(spark, all_jobs()["stream_stock_levels"], source, output=output) as wait_until:
+        wait_until(lambda: Published.at(spark, output).numbers)
+        append_rows(source, "stock_changes", [stock_change(1, 1, -4), stock_change(2, 1, -7)])
+        wait_until(lambda: 1 in Published.at(spark, output).numbers)
+    levels = upserts.upserted(Published.at(spark, output), "levels", "product_id")
+    assert values_of(rows_of(levels), "change_count", "stock_level", "is_short") == {(2, -1, True)}
+
+
+def test_streamed_listings_with_too_many_fields_are_quarantined(spark, make_source, output):
+    overlong = "2" + "," * 13 + "surplus"
+    source = make_source(listing_files=[{"file_id": 1, "file_name": "a.csv", "content": f"id\n1,Cap\n{overlong}\n"}])
+    assert values_of(rows_of(all_jobs()["stream_clean_listings"](spark, source, output=output)), "title") == {("Cap",)}
+    assert values_of(rows_of(Published.at(spark, f"{output}/listings").read("quarantine")), "record") == {(overlong,)}
+
+
+def test_later_micro_batches_scan_only_the_stored_keys_near_their_own(spark, monkeypatch):
+    monkeypatch.setattr(stored_keys, "KEYS_PER_FOLDER", 1000)
+    keys = stored_keys.StoredKeys(spark.range(-5000, 15_000), "id")
+    sent = spark.createDataFrame([(-5000,), (14_999,), (2**63 - 1,), (None,)], "id long")
+    first, second = keys.near(sent), keys.near(sent)
+    assert first.join(sent, "id").count() == second.join(sent, "id").count() == 2
+    assert rows_scanned(second) == 2000
+    assert keys.near(spark.range(15_000, 99_000)).isEmpty()
+
+
+def test_validation_is_the_same_against_the_sorted_keys(spark, make_source, monkeypatch):
+    monkeypatch.setattr(stored_keys, "KEYS_PER_FOLDER", 10)
+    monkeypatch.setattr(running, "BYTES_PER_CORE", 1)
+    tables, name = odd_tables(seed=4), "stream_validate_orders"
+    source = make_source(**tables | {"new_orders": tables["new_orders"][:5]})
+    append_rows(source, "new_orders", tables["new_orders"][5:])
+    assert_matches_sql(all_jobs()[name](spark, source), source, STATEMENTS[name])
+
+
+def test_the_items_of_a_hot_order_are_spread_over_the_tasks(spark, make_source, output):
+    session = spark.newSession()
+    many_partitions = {"spark.sql.shuffle.partitions": "16", "spark.sql.files.minPartitionNum": "64"}
+    for setting, value in (AS_IF_LARGE | many_partitions).items():
+        session.conf.set(setting, value)
+    items = [message(number, 1, item(number)) for number in range(3200)]
+    source = make_source(new_orders=[message(1, 1, order(1))], new_order_items=items)
+    pairs = all_jobs()["stream_match_order_items"](session, source, output=output)
+    per_task = [row["count"] for row in pairs.groupBy("_metadata.file_path").count().collect()]
+    assert sum(per_task) == 3200 and len(per_task) >= 8
+
+
+def test_matching_reads_back_only_the_messages_sent_near_the_new_ones(spark, make_source, output, monkeypatch):
+    source, job = make_source(new_orders=[message(1, 1, order(1))]), all_jobs()["stream_match_order_items"]
+    job(spark, source, output=output)
+    append_rows(source, "new_orders", [message(2, 1, order(1), seconds=9 * HOUR)])
+    job(spark, source, output=output)
+
+    reads, read = [], Published.read
+    monkeypatch.setattr(Published, "read", lambda self, *asked: reads.append(asked) or read(self, *asked))
+    append_rows(source, "new_order_items", [message(1, 1, item(1), seconds=600)])
+    assert values_of(rows_of(job(spark, source, output=output)), "order_row_id", "item_row_id") == {(1, 1)}
+    assert [asked for asked in reads if asked[0] == "messages"] == [("messages", [0])]

@@ -1,124 +1,228 @@
 """Decide which all-or-nothing batches succeed, with the result of running them one by one in ``batch_id`` order.
 
-A batch is described by its *claims*. A claim takes an ``amount`` of one thing, named by ``resource`` and ``value``,
-that has a limited ``capacity``: one of a key, or a product's stock. A claim of amount 0 takes nothing but depends on
-the thing having been taken, by its own batch or an earlier one, as an item depends on its order. A batch succeeds if
+A batch is described by its rows' *claims*. A claim takes an ``amount`` of one thing, named by ``resource`` and ``key``,
+that has a limited ``capacity``: one of a key, or a product's stock. A claim without an amount takes nothing but depends
+on the thing having been taken, by its own batch or an earlier one, as an item depends on its order. A batch succeeds if
 all its claims do, and a batch that fails takes nothing.
 
 Most things are not contested, and their claims drop out at once. The rest are settled in parallel passes. A batch
 fails if a claim exceeds what is left, and succeeds if its claims fit even should every undecided batch before it
-succeed. Long chains of batches that each hinge on the one before are sequential by nature; when they stall the
-passes, a bounded stretch of the earliest claims is played through in one task.
+succeed. Chains of batches that each hinge on the one before stall these passes. What is then left falls into groups
+that share nothing, which are played through side by side. A large group is stored once in stretches of batches, and
+only the amounts taken are carried from one stretch to the next that needs them, so the work stays linear.
 """
 
 import logging
 from collections import Counter
 from collections.abc import Iterator
+from functools import partial
 from itertools import groupby
 from operator import itemgetter
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillwork.functions.missing import or_zero
-from tillwork.operators.frames import map_in_sequence, union_all
+from tillwork.operators.components import connected_components
+from tillwork.operators.frames import map_in_sequence
 from tillwork.operators.joins import lookup, measured
 from tillwork.operators.slices import with_total_before
-from tillwork.sources.scratch import materialize
+from tillwork.sources.files import exists
+from tillwork.sources.scratch import materialize, materialize_only, release, scratch_path, scratch_step
 
 log = logging.getLogger(__name__)
 
-# The most claims that one task plays through.
+# One task plays through this many claims of a group at a time, or twice as many at most.
 CLAIMS_PER_TASK = 200_000
 
-_THING = ["resource", "value"]
-_CLAIM = ["batch_id", *_THING, "amount", "capacity"]
+# A pass is slow if it leaves more than this share undecided. Passes go on until so many have been slow.
+_SLOW_SHARE = 0.75
+_SLOW_PASSES = 3
+
+_THING = ["resource", "key"]
+_DEMAND = ["batch_id", *_THING, "amount", "capacity"]
 
 
 def claims_on(
-    rows: DataFrame, resource: str, value: Column, *, amount: Column | int = 1, capacity: Column | int = 1
+    rows: DataFrame,
+    resource: str,
+    column: str,
+    key: Column | None = None,
+    *,
+    amount: Column | int | None = 1,
+    capacity: Column | int = 1,
 ) -> DataFrame:
-    """One claim per row, by the row's batch. Claims that are decided together need values of one type."""
+    """A claim for each row that has a value in the column. Claims that are decided together need keys of one type."""
     numbers = (F.lit(number).cast("long") for number in (amount, capacity))
-    return rows.select("batch_id", F.lit(resource), value, *numbers).toDF(*_CLAIM)
+    demand = ["batch_id", F.lit(resource), column if key is None else key, *numbers]
+    claims = rows.where(F.isnotnull(column)).select("row_id", F.col(column).cast("string"), *demand)
+    return claims.toDF("row_id", "value", *_DEMAND)
+
+
+def contested_claims(claims: DataFrame) -> DataFrame:
+    """The claims on things that are overbooked or depended on, stored. No other claim can be refused."""
+    # An absurd amount counts only as far as the capacity, so that no sum overflows.
+    demand = F.sum(F.greatest(F.least(or_zero("amount"), F.col("capacity") + 1), F.lit(0)))
+    totals = claims.groupBy(_THING).agg(((demand > F.min("capacity")) | F.some(F.isnull("amount"))).alias("contested"))
+    return materialize(lookup(claims, measured(totals.where("contested").select(_THING)), _THING, "semi"))
+
+
+def refused_claims(contested: DataFrame, doomed: DataFrame) -> DataFrame:
+    """Every claim that cannot be met at its batch's turn, given the ``contested_claims``.
+
+    A batch succeeds unless it has such a claim or its ``batch_id`` is in ``doomed``. Doomed batches, whose amounts may
+    be anything, take nothing but are judged like the others. ``lost_to_earlier`` marks the claims that would have been
+    met had no earlier batch succeeded.
+    """
+    total = F.sum(F.col("amount").cast("decimal(20,0)")).alias("amount")
+    demands = contested.groupBy("batch_id", *_THING, "capacity").agg(total)
+    doomed = doomed.select("batch_id").distinct()
+    hopeful = lookup(demands, doomed, "batch_id", "anti", keys_like=contested)
+    hopeful = hopeful.withColumn("amount", or_zero(F.col("amount").try_cast("long"))).select(_DEMAND)
+    fits_one_task = contested.count() <= CLAIMS_PER_TASK
+    if fits_one_task:
+        failing = _play_through(hopeful.withColumns({"group": F.lit(0), "carried": F.lit(False)}))
+    else:
+        failing = materialize_only(contested.sparkSession, partial(_failing_batches, hopeful))
+    failed = materialize(doomed.union(failing).withColumn("failed", F.lit(True)))
+
+    judged = lookup(demands, failed, "batch_id", "left", keys_like=contested)
+    judged = judged.withColumn("taken", F.when(F.isnull("failed"), F.col("amount").try_cast("long")))
+    if fits_one_task:
+        earlier = Window.partitionBy(_THING).orderBy("batch_id").rowsBetween(Window.unboundedPreceding, -1)
+        judged = judged.withColumn("total_before", or_zero(F.sum("taken").over(earlier)))
+    else:
+        judged = with_total_before(judged, _THING, "batch_id", "taken")
+    amount, capacity, before = F.col("amount"), F.col("capacity"), F.col("total_before")
+    refused = judged.where(F.coalesce(before + amount > capacity, before == 0)).select(
+        "batch_id", *_THING, (amount <= capacity).eqNullSafe(True).alias("lost_to_earlier")
+    )
+    claim = ["batch_id", *_THING]
+    return contested.join(refused, claim) if fits_one_task else lookup(contested, materialize(refused), claim)
 
 
-def refused_claims(claims: DataFrame, *, claims_per_task: int = CLAIMS_PER_TASK) -> DataFrame:
-    """For each batch that fails, one or more claims on which it fails. All other batches succeed."""
-    undecided = materialize(_contested(materialize(claims)))
-    remaining, stalled = undecided.count(), False
-    refused = []
-    while remaining > claims_per_task:
+def _failing_batches(demands: DataFrame) -> DataFrame:
+    """The ids of the batches that fail, from one claim per batch and thing. Here a dependency has amount 0."""
+    spark, undecided = demands.sparkSession, materialize(demands)
+    failures = scratch_path(spark, "failures")
+    remaining, slow_passes = undecided.count(), 0
+    while remaining > CLAIMS_PER_TASK and slow_passes < _SLOW_PASSES:
         log.info("%d claims are undecided", remaining)
-        verdicts = _play_through(_earliest(undecided, claims_per_task)) if stalled else _parallel_pass(undecided)
-        refused.append(verdicts.where("refused").select(_CLAIM))
-        undecided = materialize(_still_undecided(undecided, verdicts))
+        earlier, undecided = undecided, materialize_only(spark, partial(_parallel_pass, undecided, failures))
+        release(earlier)
         before, remaining = remaining, undecided.count()
-        # A parallel pass has stalled if it did less than one task could. It still gets every other turn, because it
-        # always decides the first batch, even one too large to play through.
-        stalled = not stalled and before - remaining < claims_per_task
-    refused.append(_play_through(undecided).where("refused").select(_CLAIM) if remaining else undecided)
-    return union_all(refused)
+        slow_passes += remaining > _SLOW_SHARE * before
+    if remaining > CLAIMS_PER_TASK:
+        _play_stretches(_in_stretches(undecided), failures)
+    else:
+        _record(_play_through(undecided.withColumns({"group": F.lit(0), "carried": F.lit(False)})), failures)
+    return spark.read.schema("batch_id long").parquet(failures)
 
 
-def _contested(claims: DataFrame) -> DataFrame:
-    """One claim per batch on each thing that is overbooked or depended on."""
-    totals = claims.groupBy(_THING).agg(
-        ((F.sum("amount") > F.min("capacity")) | (F.min("amount") == 0)).alias("contested")
-    )
-    contested = lookup(claims, measured(totals.where("contested").select(_THING)), _THING, "semi")
-    return contested.groupBy("batch_id", *_THING, "capacity").agg(F.sum("amount").alias("amount")).select(_CLAIM)
+def _record(failing: DataFrame, failures: str) -> None:
+    failing.select("batch_id").write.mode("append").parquet(failures)
+
 
+def _parallel_pass(claims: DataFrame, failures: str) -> DataFrame:
+    """Decide the batches whose outcome is sure however the others turn out, and record those that fail.
 
-def _parallel_pass(claims: DataFrame) -> DataFrame:
-    """Mark each claim that is sure to be ``refused`` or ``granted``, however the undecided batches turn out."""
+    Returns the claims of the others, less the capacity now taken and the dependencies now met.
+    """
     amount, capacity, ahead = F.col("amount"), F.col("capacity"), F.col("total_before")
     hopeful = claims.withColumn("hoped", F.when(amount <= capacity, amount))
-    verdicts = with_total_before(hopeful, _THING, "batch_id", "hoped").select(
-        *_CLAIM,
-        F.when(amount == 0, ahead == 0).otherwise(amount > capacity).alias("refused"),
-        ((amount > 0) & (ahead + amount <= capacity)).alias("granted"),
+    outcomes = (
+        with_total_before(hopeful, _THING, "batch_id", "hoped")
+        .groupBy("batch_id")
+        .agg(
+            F.every((amount > 0) & (ahead + amount <= capacity)).alias("succeeds"),
+            F.some(F.when(amount == 0, ahead == 0).otherwise(amount > capacity)).alias("fails"),
+        )
     )
-    return materialize(verdicts)
-
-
-def _earliest(claims: DataFrame, limit: int) -> DataFrame:
-    """The claims of as many of the first batches as fit within the limit."""
-    first_beyond = claims.select("batch_id").orderBy("batch_id").limit(limit + 1).agg(F.max("batch_id")).first()[0]
-    return claims.where(F.col("batch_id") < first_beyond)
-
-
-def _play_through(claims: DataFrame) -> DataFrame:
-    """Mark every claim as ``refused`` or ``granted`` by taking the batches in turn."""
-
-    def walk(rows: Iterator[tuple]) -> Iterator[tuple]:
-        taken = Counter()
-        for _, batch in groupby(rows, key=itemgetter(0)):
-            wanted, succeeds = {}, True
-            for claim in batch:
-                _, resource, value, amount, capacity = claim
-                held = taken[resource, value]
-                granted = held + amount <= capacity if amount else held > 0
-                wanted[resource, value] = amount
-                succeeds &= granted
-                yield *claim, not granted, granted
-            if succeeds:
-                taken.update(wanted)
-
-    in_turn = claims.coalesce(1).sortWithinPartitions("batch_id")
-    return materialize(map_in_sequence(in_turn, walk, f"{claims.schema.toDDL()}, refused boolean, granted boolean"))
-
-
-def _still_undecided(claims: DataFrame, verdicts: DataFrame) -> DataFrame:
-    """The claims of undecided batches, less the capacity now taken and the dependencies now met."""
-    outcomes = verdicts.groupBy("batch_id").agg(F.every("granted").alias("succeeds"), F.some("refused").alias("fails"))
-    decided = materialize(outcomes.where(F.col("succeeds") | F.col("fails")))
+    decided = materialize(outcomes.where("succeeds OR fails"))
+    _record(decided.where("fails"), failures)
     taken = (
         lookup(claims, decided.where("succeeds"), "batch_id", "semi")
-        .where(F.col("amount") > 0)
+        .where(amount > 0)
         .groupBy(_THING)
-        .agg(F.sum("amount").alias("taken"), F.min("batch_id").alias("taken_by"))
+        .agg(F.sum(amount).alias("taken"), F.min("batch_id").alias("taken_by"))
     )
     undecided = lookup(lookup(claims, decided, "batch_id", "anti"), taken, _THING, "left", keys_like=claims)
-    met = (F.col("amount") == 0) & (F.col("taken_by") < F.col("batch_id")).eqNullSafe(True)
-    return undecided.where(~met).withColumn("capacity", F.col("capacity") - or_zero("taken")).select(_CLAIM)
+    met = (amount == 0) & (F.col("taken_by") < F.col("batch_id")).eqNullSafe(True)
+    return undecided.where(~met).withColumn("capacity", capacity - or_zero("taken")).select(_DEMAND)
+
+
+def _in_stretches(claims: DataFrame) -> DataFrame:
+    """Add each claim's ``group``, its ``stretch`` in that group, and the ``next_stretch`` that claims its thing.
+
+    A batch that is too large for a task gets a stretch to itself, with an odd number.
+    """
+    firsts = materialize(claims.groupBy(_THING).agg(F.min("batch_id").alias("a")))
+    groups = connected_components(lookup(claims, firsts, _THING).selectExpr("a", "batch_id b").distinct())
+    sizes = claims.groupBy("batch_id").count().join(groups.toDF("batch_id", "group"), "batch_id")
+    sizes = materialize(sizes.withColumn("room", F.least("count", F.lit(CLAIMS_PER_TASK))))
+    stretch = F.expr(f"2 * (total_before div {CLAIMS_PER_TASK}) + int(count > {CLAIMS_PER_TASK}) AS stretch")
+    places = with_total_before(sizes, ["group"], "batch_id", "room").select("batch_id", "group", stretch)
+    placed = materialize(lookup(claims, materialize(places), "batch_id"))
+    following = F.lead("stretch").over(Window.partitionBy(_THING).orderBy("stretch"))
+    visits = placed.select(*_THING, "stretch").distinct().withColumn("next_stretch", following)
+    return lookup(placed, materialize(visits.dropna()), [*_THING, "stretch"], "left")
+
+
+def _play_stretches(claims: DataFrame, failures: str) -> None:
+    """Decide the stretches in turn, those of all groups at once, and record the batches that fail.
+
+    What has been taken of a thing is added to the next stretch that claims it, as a row marked ``carried``.
+    """
+    spark, folder = claims.sparkSession, scratch_path(claims.sparkSession, "stretches")
+    claims = claims.withColumn("carried", F.lit(False))
+    claims.hint("rebalance", "stretch").write.partitionBy("stretch").parquet(folder)
+    last = spark.read.parquet(folder).agg(F.max("stretch")).first()[0]
+    for number in range(last + 1):
+        if not exists(spark, path := f"{folder}/stretch={number}"):
+            continue
+        log.info("Playing stretch %d of %d", number, last)
+        with scratch_step(spark):
+            stretch = spark.read.schema(claims.drop("stretch").schema).parquet(path)
+            failing = materialize(_judge_lone_batches(stretch) if number % 2 else _play_through(stretch))
+            _record(failing, failures)
+            taken = (
+                lookup(stretch, failing.withColumn("failed", F.lit(True)), "batch_id", "left")
+                .groupBy("group", *_THING)
+                .agg(
+                    F.max("next_stretch").alias("stretch"),
+                    F.expr("sum(amount) FILTER (WHERE failed IS NULL) AS amount"),
+                    *(F.min(name).alias(name) for name in ("batch_id", "capacity")),
+                )
+            )
+            carried = taken.where("stretch IS NOT NULL AND amount > 0").withColumn("carried", F.lit(True))
+            carried.write.mode("append").partitionBy("stretch").parquet(folder)
+
+
+def _judge_lone_batches(claims: DataFrame) -> DataFrame:
+    """The batches that fail, where no two share a thing."""
+    own = ~F.col("carried")
+    total, is_dependency = F.sum("amount"), F.some(own & (F.col("amount") == 0))
+    refused = F.when(is_dependency, total == 0).otherwise(total > F.min("capacity")).alias("refused")
+    things = claims.groupBy(_THING).agg(F.max(F.when(own, F.col("batch_id"))).alias("batch_id"), refused)
+    return things.where("refused").select("batch_id").distinct()
+
+
+def _play_through(claims: DataFrame) -> DataFrame:
+    """The batches that fail when each group's are taken in turn."""
+
+    def walk(rows: Iterator[tuple]) -> Iterator[tuple]:
+        for _, group in groupby(rows, key=itemgetter(0)):
+            taken = Counter()
+            for (carried, batch_id), batch in groupby(group, key=itemgetter(1, 2)):
+                wanted, succeeds = {}, True
+                for *_, resource, key, amount, capacity in batch:
+                    held = taken[resource, key]
+                    succeeds &= held + amount <= capacity if amount else held > 0
+                    wanted[resource, key] = amount
+                if carried or succeeds:
+                    taken.update(wanted)
+                else:
+                    yield (batch_id,)
+
+    in_turn = claims.repartition("group").sortWithinPartitions("group", F.desc("carried"), "batch_id")
+    return map_in_sequence(in_turn.select("group", "carried", *_DEMAND), walk, "batch_id long")

@@ -6,16 +6,18 @@ feed, each once.
 
 from collections.abc import Collection, Mapping
 from datetime import date
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillwork.operators import integrity
-from tillwork.operators.admission import claims_on, refused_claims
+from tillwork.operators.admission import claims_on, contested_claims, refused_claims
 from tillwork.operators.frames import union_all
 from tillwork.operators.joins import lookup
-from tillwork.schema import Field, Table
+from tillwork.schema import Table
+from tillwork.session import concurrently
 from tillwork.sources.scratch import materialize
 
 
@@ -36,17 +38,22 @@ def key_claims(rows: DataFrame, table: Table) -> list[DataFrame]:
     """Each row's claim to be the only holder of its key, and of each of its unique values."""
     fields = table.unique_fields
     common_type = fields[0].stored_type if len(fields) == 1 else "string"
-    return [claims_on(rows, field.name, integrity.comparable(field).cast(common_type)) for field in fields]
+    return [claims_on(rows, field.name, field.name, integrity.comparable(field).cast(common_type)) for field in fields]
 
 
-def lost_keys(refused: DataFrame, table: Table) -> list[DataFrame]:
-    """The refused ``key_claims`` of a table, as violations."""
+def judge_batches(faults: DataFrame, claims: DataFrame, table_name: Column, kind: Column) -> DataFrame:
+    """Every violation of every batch, where each is judged at its turn. A batch succeeds exactly if it has none.
 
-    def lost(field: Field) -> DataFrame:
-        claims = refused.where((F.col("resource") == field.name) & (F.col("amount") > 0))
-        return integrity.as_violations(claims, table, integrity.uniqueness_kind(table, field), field.name)
-
-    return [lost(field) for field in table.unique_fields]
+    ``faults`` are the violations that do not depend on other batches. A refused claim breaks the rule that the two
+    columns name, on the column that is its ``resource``. ``lost_to_earlier`` marks the violations that are due only to
+    earlier batches having succeeded.
+    """
+    steps = [partial(materialize, faults), partial(contested_claims, claims)]
+    faults, contested = concurrently(faults.sparkSession, steps)
+    rule = {"table_name": table_name, "kind": kind, "column_name": F.col("resource")}
+    conflicts = refused_claims(contested, faults).withColumns(rule).select(*faults.columns, "lost_to_earlier")
+    # A key that is stored and also repeats within its batch is found on both sides.
+    return materialize(faults.withColumn("lost_to_earlier", F.lit(False)).union(conflicts).distinct())
 
 
 def accepted_rows(rows: DataFrame, table: Table, violations: DataFrame, run_date: date) -> DataFrame:
@@ -58,13 +65,14 @@ def accepted_rows(rows: DataFrame, table: Table, violations: DataFrame, run_date
 def insert_batches(messages: DataFrame, table: Table, stored: Mapping[Table, DataFrame], run_date: date) -> Change:
     """Insert each batch whole or not at all, as if one by one in ``batch_id`` order.
 
-    A rejected batch leaves no trace, so its keys stay free for a later one. In the resulting table, ``batch_id`` is
+    A rejected batch leaves no trace, so its keys stay free for a later one. Its violations are all the rules it breaks
+    against the stored rows, the earlier accepted batches and its own rows. In the resulting table, ``batch_id`` is
     null for the rows that were stored before.
     """
     rows = materialize(integrity.with_defaults(messages, table))
-    faults = materialize(integrity.violations_against(rows, table, stored))
-    refused = refused_claims(union_all(key_claims(in_batches(rows, faults, faulty=False), table)))
-    violations = union_all([faults, *lost_keys(refused, table)])
+    faults, claims = integrity.violations_against(rows, table, stored), union_all(key_claims(rows, table))
+    kind = F.when(F.col("resource") == table.key, integrity.PRIMARY_KEY).otherwise(integrity.UNIQUE)
+    violations = judge_batches(faults, claims, F.lit(table.name), kind).drop("lost_to_earlier")
     result = stored[table].unionByName(accepted_rows(rows, table, violations, run_date), allowMissingColumns=True)
     return Change(result, in_batches(rows, violations, faulty=True), violations)
 

@@ -1,6 +1,7 @@
 """Order transactions: add orders and their items and lower the stock, as one unit or not at all.
 
-``orders`` and ``items`` are messages of their feeds, each once. ``stored`` holds all four shop tables.
+``orders`` and ``items`` are messages of their feeds, each once. ``stored`` holds the products, and at least the keys
+of the other three shop tables.
 """
 
 from collections.abc import Mapping
@@ -11,11 +12,10 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillwork.functions.missing import or_zero
 from tillwork.operators import integrity
-from tillwork.operators.admission import claims_on, refused_claims
-from tillwork.operators.changes import accepted_rows, in_batches, key_claims, lost_keys
-from tillwork.operators.frames import count_by, union_all
+from tillwork.operators.admission import claims_on
+from tillwork.operators.changes import accepted_rows, in_batches, judge_batches, key_claims
+from tillwork.operators.frames import union_all
 from tillwork.operators.joins import lookup, measured
 from tillwork.schema import Table
 from tillwork.session import concurrently
@@ -24,19 +24,28 @@ from tillwork.sources.scratch import materialize
 
 
 class Posting(NamedTuple):
-    """The orders and items to add, the products with their lowered stock, and what was rolled back and why.
+    """The orders and items to add, the products sold with their lowered stock, and what was rolled back and why.
 
-    ``transactions`` tells for each ``batch_id`` whether it ``committed``, and its ``order_rows`` and ``item_rows``.
+    ``transactions`` has the columns of ``sent_transactions``, and tells for each whether it ``committed``.
     """
 
     added_orders: DataFrame
     added_items: DataFrame
-    products: DataFrame
+    sold_products: DataFrame
     transactions: DataFrame
     rolled_back_orders: DataFrame
     rolled_back_items: DataFrame
     violations: DataFrame
 
+    def applied_to(self, stored: Mapping[Table, DataFrame]) -> dict[Table, DataFrame]:
+        """The whole orders, items and products after this posting. Added rows carry their ``batch_id``."""
+        unsold = stored[PRODUCTS].join(self.added_items.select("product_id").distinct(), "product_id", "anti")
+        return {
+            ORDERS: stored[ORDERS].unionByName(self.added_orders, allowMissingColumns=True),
+            ITEMS: stored[ITEMS].unionByName(self.added_items, allowMissingColumns=True),
+            PRODUCTS: unsold.unionByName(self.sold_products),
+        }
+
 
 def post_in_turn(orders: DataFrame, items: DataFrame, stored: Mapping[Table, DataFrame], run_date: date) -> Posting:
     """Post each ``batch_id`` as a transaction, as if one by one in ascending order.
@@ -45,24 +54,38 @@ def post_in_turn(orders: DataFrame, items: DataFrame, stored: Mapping[Table, Dat
     earlier committed one, and it sees the stock that those left. One that fails leaves its keys and stock to others.
     """
     orders, items = _prepared(orders, items)
-    # Whether an item's order exists can hinge on other transactions, so that rule is left to the claims.
-    item_faults = integrity.violations_against(items, ITEMS, {table: stored[table] for table in (ITEMS, PRODUCTS)})
-    faults = materialize(integrity.violations_against(orders, ORDERS, stored).unionByName(item_faults))
-    sound_orders, sound_items = (in_batches(rows, faults, faulty=False) for rows in (orders, items))
-    refused = refused_claims(_claims(sound_orders, sound_items, stored))
-    violations = union_all(
-        [
-            faults,
-            *lost_keys(refused, ORDERS),
-            *lost_keys(refused, ITEMS),
-            integrity.as_violations(refused.where(F.col("amount") == 0), ITEMS, integrity.FOREIGN_KEY, "order_id"),
-            _oversold(refused.where(F.col("resource") == "stock_qty")),
-        ]
-    )
-    violations = materialize(violations)
+    violations = _judge(orders, items, stored).drop("lost_to_earlier")
     return _posting(orders, items, stored, run_date, violations, failed=violations)
 
 
+def violations_in_turn(orders: DataFrame, items: DataFrame, stored: Mapping[Table, DataFrame]) -> DataFrame:
+    """Every rule that each transaction of ``post_in_turn`` breaks, as ``judge_batches`` gives them.
+
+    Too little stock is reported for each item that takes the product, with the product's id as the value.
+    """
+    return _judge(*_prepared(orders, items), stored)
+
+
+def sent_transactions(orders: DataFrame, items: DataFrame) -> DataFrame:
+    """Per ``batch_id``, its ``order_rows`` and ``item_rows``, and a ``digest`` by which to know its messages again."""
+
+    def digests(messages: DataFrame, table: Table) -> DataFrame:
+        digest = F.xxhash64(*table.feed_schema.names).alias("digest")
+        is_order = F.lit(table is ORDERS).alias("is_order")
+        return integrity.with_defaults(messages, table).select("batch_id", is_order, digest)
+
+    return (
+        digests(orders, ORDERS)
+        .union(digests(items, ITEMS))
+        .groupBy("batch_id")
+        .agg(
+            F.count_if("is_order").alias("order_rows"),
+            F.count_if(~F.col("is_order")).alias("item_rows"),
+            F.bit_xor("digest").alias("digest"),
+        )
+    )
+
+
 def post_as_one(orders: DataFrame, items: DataFrame, stored: Mapping[Table, DataFrame], run_date: date) -> Posting:
     """Post all messages as a single transaction, whatever their ``batch_id``. Every violation is reported."""
     orders, items = _prepared(orders, items)
@@ -76,7 +99,7 @@ def post_as_one(orders: DataFrame, items: DataFrame, stored: Mapping[Table, Data
             integrity.violations_against(items, ITEMS, {**stored, ORDERS: known_orders}),
             *integrity.repeats(orders, ORDERS),
             *integrity.repeats(items, ITEMS),
-            _oversold(short.select(F.col("product_id").alias("value"))),
+            integrity.as_violations(short.selectExpr("product_id value"), PRODUCTS, integrity.CHECK, "stock_qty"),
         ]
     )
     violations = materialize(violations)
@@ -95,8 +118,8 @@ def _posting(
 ) -> Posting:
     """The result of committing every transaction whose ``batch_id`` is not in ``failed``."""
     added_items = accepted_rows(items, ITEMS, failed, run_date)
-    counts = count_by(F.col("batch_id"), order_rows=orders, item_rows=items, failures=failed)
-    transactions = counts.selectExpr("key AS batch_id", "failures = 0 AS committed", "order_rows", "item_rows")
+    rollbacks = failed.select("batch_id").distinct().withColumn("committed", F.lit(False))
+    transactions = sent_transactions(orders, items).join(rollbacks, "batch_id", "left").fillna({"committed": True})
     return Posting(
         accepted_rows(orders, ORDERS, failed, run_date),
         added_items,
@@ -114,31 +137,36 @@ def _prepared(orders: DataFrame, items: DataFrame) -> list[DataFrame]:
     return concurrently(orders.sparkSession, (partial(materialize, rows) for rows in filled))
 
 
+def _judge(orders: DataFrame, items: DataFrame, stored: Mapping[Table, DataFrame]) -> DataFrame:
+    # Whether an item's order exists can hinge on other transactions, so that rule is left to the claims.
+    item_faults = integrity.violations_against(items, ITEMS, {table: stored[table] for table in (ITEMS, PRODUCTS)})
+    faults = integrity.violations_against(orders, ORDERS, stored).unionByName(item_faults)
+    is_stock, is_reference = F.col("resource") == "stock_qty", F.isnull("amount")
+    is_order_key = (F.col("resource") == ORDERS.key) & ~is_reference
+    table_name = F.when(is_stock, PRODUCTS.name).when(is_order_key, ORDERS.name).otherwise(ITEMS.name)
+    kind = F.when(is_stock, integrity.CHECK).when(is_reference, integrity.FOREIGN_KEY).otherwise(integrity.PRIMARY_KEY)
+    return judge_batches(faults, _claims(orders, items, stored), table_name, kind)
+
+
 def _claims(orders: DataFrame, items: DataFrame, stored: Mapping[Table, DataFrame]) -> DataFrame:
     """What the transactions compete for or depend on: keys, stock, and the orders of other transactions."""
     own_order = ["batch_id", "order_id"]
-    elsewhere = items.select(own_order).distinct().join(orders.select(own_order).distinct(), own_order, "anti")
-    awaited = lookup(measured(elsewhere), stored[ORDERS].select("order_id"), "order_id", "anti")
-    sold = lookup(
-        items.select("batch_id", "product_id", "quantity"),
-        stored[PRODUCTS].select("product_id", "stock_qty"),
-        "product_id",
-    )
+    references = items.select("row_id", *own_order).dropna()
+    elsewhere = lookup(references, orders.select(own_order).distinct(), own_order, "anti")
+    awaited = measured(lookup(measured(elsewhere), stored[ORDERS].select("order_id"), "order_id", "anti"))
+    quantities = items.select("row_id", "batch_id", "product_id", "quantity").dropna()
+    sold = lookup(quantities, stored[PRODUCTS].select("product_id", "stock_qty"), "product_id")
     return union_all(
         [
             *key_claims(orders, ORDERS),
             *key_claims(items, ITEMS),
-            claims_on(awaited, "order_id", F.col("order_id"), amount=0),
-            claims_on(sold, "stock_qty", F.col("product_id"), amount=F.col("quantity"), capacity=F.col("stock_qty")),
+            claims_on(awaited, "order_id", "order_id", amount=None),
+            claims_on(sold, "stock_qty", "product_id", amount=F.col("quantity"), capacity=F.col("stock_qty")),
         ]
     )
 
 
-def _oversold(products: DataFrame) -> DataFrame:
-    return integrity.as_violations(products, PRODUCTS, integrity.CHECK, "stock_qty")
-
-
 def _lower_stock(products: DataFrame, items: DataFrame) -> DataFrame:
     sold = items.groupBy("product_id").agg(F.sum("quantity").alias("units"))
-    lowered = (F.col("stock_qty") - or_zero("units")).cast("int")
-    return products.join(sold, "product_id", "left").withColumn("stock_qty", lowered).drop("units")
+    lowered = (F.col("stock_qty") - F.col("units")).cast("int")
+    return products.join(sold, "product_id").withColumn("stock_qty", lowered).drop("units")

@@ -8,12 +8,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwork.operators import changes, integrity, quarantine
-from tillwork.operators.frames import union_all
+from tillwork.operators.frames import count_by, union_all
+from tillwork.operators.posting import post_in_turn
 from tillwork.plans.shop_reports import REPORT_CATEGORY
 from tillwork.registry import job
 from tillwork.schema import Table
 from tillwork.session import concurrently
 from tillwork.shop import CUSTOMERS, DEFAULT_RUN_DATE, ITEMS, LOAD_ORDER, ORDERS, PRODUCTS, TABLES
+from tillwork.sources.publishing import Published
 from tillwork.sources.scratch import scratch_step
 from tillwork.sources.tables import output_folder, read_messages, read_stored, read_table, save_all
 
@@ -57,6 +59,46 @@ def insert_order_items(spark: SparkSession, source: str, *, output: str | None =
     return _insert_feed(spark, source, ITEMS, output, DEFAULT_RUN_DATE)
 
 
+@job
+def apply_shop_feeds(
+    spark: SparkSession, source: str, *, output: str | None = None, run_date: date = DEFAULT_RUN_DATE
+) -> DataFrame:
+    """Bring the whole shop up to date: insert customers and products, then post the orders, which may use them.
+
+    Returns each ``stage``'s batches, whether they ``committed``, and their ``sent_rows``. A run makes one publication,
+    so readers of the latest never see a row without its parent. It holds the four resulting tables, each feed's
+    rejected rows in ``<feed>_rejected``, and the ``violations`` by stage.
+    """
+    published = Published.at(spark, output_folder(spark, source, output))
+    stored = read_stored(spark, source, *TABLES)
+    parents = {"customers": CUSTOMERS, "products": PRODUCTS}
+
+    def insert(table: Table) -> changes.Change:
+        return changes.insert_batches(read_messages(spark, source, table.feed), table, stored, run_date)
+
+    with scratch_step(spark):
+        inserts = concurrently(spark, (partial(insert, table) for table in parents.values()))
+        rejected, violations, outcomes = {}, {}, {}
+        for (stage, table), change in zip(parents.items(), inserts):
+            stored[table], rejected[table], violations[stage] = change._replace(table=change.table.drop("batch_id"))
+            counts = count_by(F.col("batch_id"), added=change.table.dropna(subset="batch_id"), refused=change.rejected)
+            outcomes[stage] = counts.selectExpr("key batch_id", "refused = 0 committed", "added + refused sent_rows")
+
+        orders, items = (read_messages(spark, source, table.feed) for table in (ORDERS, ITEMS))
+        posting = post_in_turn(orders, items, stored, run_date)
+        stored |= posting.applied_to(stored)
+        rejected |= {ORDERS: posting.rolled_back_orders, ITEMS: posting.rolled_back_items}
+        violations["orders"] = posting.violations
+        sent_rows = (F.col("order_rows") + F.col("item_rows")).alias("sent_rows")
+        outcomes["orders"] = posting.transactions.select("batch_id", "committed", sent_rows)
+
+        tables = {table.name: rows.select(table.columns) for table, rows in stored.items()}
+        tables |= {f"{table.feed}_rejected": rows for table, rows in rejected.items()}
+        for name, stages in (("violations", violations), ("outcomes", outcomes)):
+            tables[name] = union_all(rows.select(F.lit(stage).alias("stage"), "*") for stage, rows in stages.items())
+        return published.publish(tables).latest("outcomes")
+
+
 @job
 def upsert_products(spark: SparkSession, source: str, *, output: str | None = None) -> DataFrame:
     """Merge the product feed into the catalogue: each product's latest valid message updates or inserts it."""

@@ -1,23 +1,28 @@
 """Posting the order feeds to the shop tables.
 
 The output folder holds publications (see ``sources.publishing``); ``posted_tables`` reads the three tables from it.
-The first publication holds the stored orders and items too, and later ones only what they add.
+The first publication holds the stored rows too, and later ones only what they add or change.
 """
 
+from dataclasses import replace
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwork.functions.missing import or_zero
-from tillwork.operators.frames import union_all
-from tillwork.operators.posting import Posting, post_as_one, post_in_turn
+from tillwork.operators import integrity
+from tillwork.operators.frames import aggregate_to_rows, union_all
+from tillwork.operators.posting import Posting, post_as_one, post_in_turn, sent_transactions, violations_in_turn
 from tillwork.registry import job
 from tillwork.schema import Table
 from tillwork.shop import DEFAULT_RUN_DATE, ITEMS, ORDERS, PRODUCTS, TABLES
 from tillwork.sources.publishing import Published
-from tillwork.sources.scratch import scratch_step
+from tillwork.sources.scratch import leaves_only_result, scratch_step
 from tillwork.sources.tables import output_folder, read_messages, read_stored, read_table, save
+from tillwork.sources.upserts import upserted, upserting
+
+OUTCOME_COLUMNS = ("batch_id", "committed", "order_rows", "item_rows")
 
 
 def posted_tables(published: Published) -> dict[Table, DataFrame]:
@@ -25,7 +30,7 @@ def posted_tables(published: Published) -> dict[Table, DataFrame]:
     return {
         ORDERS: published.read(ORDERS.name),
         ITEMS: published.read(ITEMS.name),
-        PRODUCTS: published.latest(PRODUCTS.name),
+        PRODUCTS: upserted(published, PRODUCTS.name, PRODUCTS.key),
     }
 
 
@@ -37,20 +42,38 @@ def current_tables(published: Published, source: str) -> dict[Table, DataFrame]:
 
 def publication(posting: Posting, published: Published, source: str) -> dict[str, DataFrame]:
     """The tables to publish for a posting. Its ``transactions`` are also the record of progress."""
-    added = {ORDERS: posting.added_orders, ITEMS: posting.added_items}
-    if not published.numbers:
-        stored = read_stored(published.spark, source, *added)
-        added = {table: stored[table].unionByName(rows, allowMissingColumns=True) for table, rows in added.items()}
-    return {table.name: rows for table, rows in added.items()} | {
-        PRODUCTS.name: posting.products,
-        "transactions": posting.transactions,
+    if published.numbers:
+        changed = {ORDERS: posting.added_orders, ITEMS: posting.added_items, PRODUCTS: posting.sold_products}
+    else:
+        changed = posting.applied_to(read_stored(published.spark, source, *TABLES))
+    return {
+        ORDERS.name: changed[ORDERS],
+        ITEMS.name: changed[ITEMS],
+        **upserting(changed[PRODUCTS], published, PRODUCTS.name, PRODUCTS.key),
+        "transactions": posting.transactions.withColumn("publication", F.lit(len(published.numbers))),
         "rolled_back_orders": posting.rolled_back_orders,
         "rolled_back_items": posting.rolled_back_items,
         "violations": posting.violations,
     }
 
 
-def is_pending(published: Published) -> Column:
+def _read_feeds(spark: SparkSession, source: str, where: Column | str = "true") -> list[DataFrame]:
+    return [read_messages(spark, source, table.feed).where(where) for table in (ORDERS, ITEMS)]
+
+
+def _require_posted_as_sent(published: Published, source: str, pending: Column) -> None:
+    """Refuse to carry on if the feeds hold anything, up to the last published transaction, that was not posted."""
+    sent = sent_transactions(*_read_feeds(published.spark, source, ~pending))
+    unseen = sent.join(published.read("transactions"), sent.columns, "anti")
+    count, first = unseen.agg(F.count("*"), F.min("batch_id")).first()
+    if count:
+        raise ValueError(
+            f"{count} transactions, from batch {first} on, are new or have changed since their turn passed in "
+            f"{published.folder}. Post the feeds into a new output, or send those rows again under a new batch_id."
+        )
+
+
+def _is_pending(published: Published) -> Column:
     """The condition that a row's transaction comes after all published ones."""
     for number in reversed(published.numbers):
         last = published.read("transactions", [number]).agg(F.max("batch_id")).first()[0]
@@ -66,7 +89,9 @@ def _remaining_steps(published: Published, source: str, steps: int) -> list[Colu
     batch = F.col("batch_id")
     if not published.numbers and steps == 1:
         return [F.lit(True)]
-    pending = is_pending(published)
+    pending = _is_pending(published)
+    if published.numbers:
+        _require_posted_as_sent(published, source, pending)
     batches = union_all(read_table(published.spark, source, table.feed).select(batch) for table in (ORDERS, ITEMS))
     fractions = [step / steps for step in range(1, steps + 1)]
     ends = batches.where(pending).agg(F.percentile_approx(batch, fractions)).first()[0]
@@ -91,15 +116,46 @@ def post_orders(
 
     Each of the ``steps`` publishes orders, items, stock and progress together, with the rolled-back rows and the rules
     they broke. ``stop_after`` ends the run after that many steps. A run into the same output carries on behind the
-    last published transaction, and changes nothing if none is left.
+    last published transaction, and changes nothing if none is left. It stops with an error if the feeds have meanwhile
+    gained an earlier transaction, or rows of one that was posted.
     """
     published = Published.at(spark, output_folder(spark, source, output))
     for in_step in _remaining_steps(published, source, steps)[:stop_after]:
         with scratch_step(spark):
-            orders, items = (read_messages(spark, source, table.feed).where(in_step) for table in (ORDERS, ITEMS))
+            orders, items = _read_feeds(spark, source, in_step)
             posting = post_in_turn(orders, items, current_tables(published, source), run_date)
             published = published.publish(publication(posting, published, source))
-    return published.read("transactions")
+    return published.read("transactions").select(*OUTCOME_COLUMNS)
+
+
+@job
+@leaves_only_result
+def rollback_reasons(spark: SparkSession, source: str) -> DataFrame:
+    """For each rule that an order transaction must keep, how many of those that ``post_orders`` rolls back break it.
+
+    ``sole_reason`` counts the transactions that break no other rule, and ``lost_to_earlier`` those that would keep this
+    one had no earlier transaction taken their keys or stock. Nothing is posted.
+    """
+    rules = [*integrity.declared_rules(ORDERS), *integrity.declared_rules(ITEMS)]
+    rules.append((PRODUCTS.name, integrity.CHECK, "stock_qty"))
+    violations = violations_in_turn(*_read_feeds(spark, source), read_stored(spark, source, *TABLES))
+    place = F.array_position(F.lit(list(map(" ".join, rules))), F.concat_ws(" ", *integrity.RULE_COLUMNS)) - 1
+    # Each transaction becomes two sets of rules, as bits: all that it breaks, and those it would break anyway.
+    transactions = (
+        violations.withColumn("bit", F.call_function("shiftleft", F.lit(1).cast("long"), place.cast("int")))
+        .groupBy("batch_id")
+        .agg(F.bit_or("bit").alias("broken"), F.expr("bit_or(if(lost_to_earlier, 0, bit)) AS anyway"))
+    )
+
+    def line(number: int, rule: tuple[str, str, str]) -> dict:
+        breaks, breaks_anyway = (F.getbit(name, F.lit(number)) == 1 for name in ("broken", "anyway"))
+        return dict(zip(integrity.RULE_COLUMNS, rule)) | {
+            "rolled_back": F.count_if(breaks),
+            "sole_reason": F.count_if(F.col("broken") == 1 << number),
+            "lost_to_earlier": F.count_if(breaks & ~breaks_anyway),
+        }
+
+    return aggregate_to_rows(transactions, (line(number, rule) for number, rule in enumerate(rules)))
 
 
 @job
@@ -125,6 +181,16 @@ def post_orders_resume(
     )
 
 
+def _earlier_commit(published: Published, sent: DataFrame) -> int | None:
+    """The number of the publication that committed exactly these transactions, if there is one."""
+    if not published.numbers:
+        return None
+    whole = [F.count("*").alias("transactions"), F.bit_xor("digest").alias("digest")]
+    deliveries = published.read("transactions").groupBy("publication").agg(*whole, F.every("committed").alias("all"))
+    same = deliveries.where("all").join(sent.agg(*whole), ["transactions", "digest"])
+    return same.agg(F.min("publication")).first()[0]
+
+
 @job
 def post_orders_all_or_nothing(
     spark: SparkSession, source: str, *, output: str | None = None, run_date: date = DEFAULT_RUN_DATE
@@ -133,17 +199,23 @@ def post_orders_all_or_nothing(
 
     The three tables are published only if it commits; the ``violations`` are saved either way. Returns each table's
     size before and after, and its number of bad rows: new rows that break a rule, or products that would be oversold.
+    A delivery that has already committed in this output is not posted again, and reports what it did then.
     """
     published = Published.at(spark, output_folder(spark, source, output))
-    before = current_tables(published, source)
-    with scratch_step(spark):
-        orders, items = (read_messages(spark, source, table.feed) for table in (ORDERS, ITEMS))
-        posting = post_as_one(orders, items, before, run_date)
-        violations = save(posting.violations, published.folder, "violations")
-        committed = violations.isEmpty()
-        if committed:
-            published = published.publish(publication(posting, published, source))
-    after = current_tables(published, source)
+    orders, items = _read_feeds(spark, source)
+    number = _earlier_commit(published, sent_transactions(orders, items))
+    if number is None:
+        number = len(published.numbers)
+        with scratch_step(spark):
+            posting = post_as_one(orders, items, current_tables(published, source), run_date)
+            violations = save(posting.violations, published.folder, "violations")
+            if violations.isEmpty():
+                published = published.publish(publication(posting, published, source))
+    else:
+        violations = published.read("violations", [number])
+    committed = number in published.numbers
+    states = (replace(published, numbers=published.numbers[:end]) for end in (number, number + 1))
+    before, after = (current_tables(state, source) for state in states)
 
     def report(table: Table) -> DataFrame:
         bad_rows = F.count_distinct("value" if table is PRODUCTS else "row_id").alias("bad_rows")

@@ -7,12 +7,13 @@ into a folder.
 
 from __future__ import annotations
 
+from bisect import bisect_left
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillwork.sources.files import create_marker, matching
+from tillwork.sources.files import create_marker, exists
 from tillwork.sources.tables import save_all
 
 MARKER = "_PUBLISHED"
@@ -24,12 +25,16 @@ class Published:
 
     spark: SparkSession
     folder: str
-    numbers: tuple[int, ...]
+    numbers: range
 
     @classmethod
     def at(cls, spark: SparkSession, folder: str) -> Published:
-        markers = matching(spark, f"{folder}/*/{MARKER}")
-        return cls(spark, folder, tuple(sorted(int(marker.split("/")[-2]) for marker in markers)))
+        """Numbers have no gaps, so the last is found by bisection, without listing the folder."""
+        empty, beyond = cls(spark, folder, range(0)), 0
+        while empty._is_complete(beyond):
+            beyond = 2 * beyond + 1
+        count = bisect_left(range(beyond), True, key=lambda number: not empty._is_complete(number))
+        return replace(empty, numbers=range(count))
 
     def read(self, name: str, numbers: Sequence[int] | None = None) -> DataFrame:
         """A table's rows from all publications, or from the given ones."""
@@ -45,11 +50,14 @@ class Published:
     def publish(self, tables: Mapping[str, DataFrame]) -> Published:
         """Save the tables as the next publication."""
         number = len(self.numbers)
-        if matching(self.spark, f"{self._subfolder(number)}/{MARKER}"):
+        if self._is_complete(number):
             raise FileExistsError(f"Another job has published in {self.folder} since this one read it.")
         save_all(self.spark, self._subfolder(number), tables)
         create_marker(self.spark, f"{self._subfolder(number)}/{MARKER}")
-        return replace(self, numbers=(*self.numbers, number))
+        return replace(self, numbers=range(number + 1))
+
+    def _is_complete(self, number: int) -> bool:
+        return exists(self.spark, f"{self._subfolder(number)}/{MARKER}")
 
     def _subfolder(self, number: int) -> str:
         return f"{self.folder}/{number:06d}"

@@ -9,7 +9,7 @@ from tillwork.sources import csv_files
 from tillwork.sources.files import require_apart
 from tillwork.sources.publishing import Published
 from tillwork.sources.tables import output_folder, read_table
-from tillwork.streaming.running import publish_stream, run, stream_table
+from tillwork.streaming.running import ANY_FILE_AGE, publish_stream, run, stream_table
 
 
 @job
@@ -28,7 +28,8 @@ def stream_clean_listing_folder(
         cleaned = with_total_amount(fill_gaps(csv_files.typed_rows(records, LISTING_SCHEMA), discount))
         return {"cleaned": cleaned, "quarantine": csv_files.overlong_records(records)}
 
-    records = csv_files.read_records(spark.readStream, csv_folder, LISTING_SCHEMA.names)
+    reader = spark.readStream.option("maxFileAge", ANY_FILE_AGE)
+    records = csv_files.read_records(reader, csv_folder, LISTING_SCHEMA.names)
     return publish_stream(records, folder, results, every=every).read("cleaned")
 
 

@@ -5,17 +5,25 @@ from pyspark.sql import functions as F
 
 from tillwork.functions.retail import to_revenue
 from tillwork.operators import integrity
+from tillwork.operators.joins import lookup
 from tillwork.plans.shop_reports import status_totals
 from tillwork.registry import job
 from tillwork.shop import ITEMS, ORDERS
 from tillwork.sources.publishing import Published
 from tillwork.sources.scratch import materialize
 from tillwork.sources.tables import output_folder, read_stored, read_table
-from tillwork.streaming.running import publish_stream, stream_messages, upserted, upserting
+from tillwork.sources.upserts import upserted, upserting
+from tillwork.streaming.running import from_feed, publish_stream, stream_feeds, stream_messages
+from tillwork.streaming.stored_keys import StoredKeys
 
 # A time slot is this many times as long as the allowed gap, so that most orders reach into only one.
 _SLOT_REACHES = 12
 
+_MATCHED = {
+    ORDERS.feed: ("batch_id", "order_id", "sent_at", "customer_id"),
+    ITEMS.feed: ("batch_id", "order_id", "sent_at", "product_id", "quantity"),
+}
+
 
 def _verdicts(violations: DataFrame) -> DataFrame:
     """For each order with violations, the first verdict that applies."""
@@ -34,10 +42,11 @@ def stream_validate_orders(
     spark: SparkSession, source: str, *, output: str | None = None, every: float | None = None
 ) -> DataFrame:
     """Judge each incoming order alone against the stored tables, and append it to ``accepted`` or ``rejected``."""
+    stored = {table: StoredKeys(rows, table.key) for table, rows in read_stored(spark, source, ORDERS).items()}
 
     def route(orders: DataFrame, _: Published) -> dict[str, DataFrame]:
-        violations = integrity.violations_against(orders, ORDERS, read_stored(spark, source, ORDERS))
-        verdicts = materialize(_verdicts(violations))
+        nearby = {table: keys.near(orders) for table, keys in stored.items()}
+        verdicts = materialize(_verdicts(integrity.violations_against(orders, ORDERS, nearby)))
         return {
             "accepted": orders.join(verdicts, "row_id", "anti").withColumn("verdict", F.lit("accepted")),
             "rejected": orders.join(verdicts, "row_id"),
@@ -86,43 +95,60 @@ def stream_hourly_order_intake(
     return upserted(published, "hours", "hour_start")
 
 
-@job
-def stream_match_order_items(
-    spark: SparkSession,
-    source: str,
-    *,
-    output: str | None = None,
-    every: float | None = None,
-    within_seconds: int = 600,
-    salts: int = 4,
-) -> DataFrame:
-    """Append to ``pairs`` each incoming item with its order of the same batch, if they were sent close together.
-
-    An item is compared only with orders that reach into its slot of time. The items of one order and slot are spread
-    over ``salts`` tasks, at the price of keeping each order that many times. Neither option can change once the output
-    has a checkpoint.
-    """
-    shared, sent = ("batch_id", "order_id"), F.unix_micros("sent_at")
-    reach = within_seconds * 1_000_000
+def _matches(orders: DataFrame, items: DataFrame, reach: int) -> DataFrame:
+    """The pairs of an order among the first messages and an item among the second. Hot orders are salted."""
+    sent = F.unix_micros("sent_at")
 
     def slot(instant: Column) -> Column:
         return F.floor(instant / (_SLOT_REACHES * max(reach, 1)))
 
     orders = (
-        stream_messages(spark, source, ORDERS.feed, *shared, "sent_at", "customer_id")
+        from_feed(orders, ORDERS.feed, "row_id", *_MATCHED[ORDERS.feed])
         .withColumn("slot", F.explode(F.sequence(slot(sent - reach), slot(sent + reach))))
-        .withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
         .withColumnsRenamed({"row_id": "order_row_id", "sent_at": "order_sent_at"})
     )
     items = (
-        stream_messages(spark, source, ITEMS.feed, *shared, "sent_at", "product_id", "quantity")
-        .withColumns({"slot": slot(sent), "salt": F.pmod(F.hash("row_id"), F.lit(salts))})
+        from_feed(items, ITEMS.feed, "row_id", *_MATCHED[ITEMS.feed])
+        .withColumn("slot", slot(sent))
         .withColumnsRenamed({"row_id": "item_row_id", "sent_at": "item_sent_at"})
     )
-    pairs = (
-        orders.join(items, [*shared, "slot", "salt"])
+    return (
+        lookup(items, orders, ["batch_id", "order_id", "slot"])
         .where(F.abs(F.unix_micros("item_sent_at") - F.unix_micros("order_sent_at")) <= reach)
         .select("order_row_id", "item_row_id", "order_id", "customer_id", "product_id", "quantity")
     )
-    folder = output_folder(spark, source, output)
-    return publish_stream(pairs, folder, lambda batch, _: {"pairs": batch}, every=every).read("pairs")
+
+
+@job
+def stream_match_order_items(
+    spark: SparkSession,
+    source: str,
+    *,
+    output: str | None = None,
+    every: float | None = None,
+    within_seconds: int = 600,
+) -> DataFrame:
+    """Append to ``pairs`` each incoming item with its order of the same batch, if they were sent close together.
+
+    Each micro-batch is saved in ``messages``, and is matched with itself and with the saved ones whose ``periods`` of
+    sending come near its own. An item is compared only with the orders that reach into its slot of time.
+    """
+    reach = within_seconds * 1_000_000
+
+    def match(new: DataFrame, published: Published) -> dict[str, DataFrame]:
+        sent, number = F.unix_micros("sent_at"), F.lit(len(published.numbers)).alias("publication")
+        periods = new.agg(number, F.min(sent).alias("earliest"), F.max(sent).alias("latest"))
+        pairs = _matches(new, new, reach)
+        if published.numbers:
+            _, earliest, latest = periods.first()
+            start, end = F.lit(earliest).cast("long") - reach, F.lit(latest).cast("long") + reach
+            earlier = published.latest("periods")
+            if nearby := earlier.where((F.col("latest") >= start) & (F.col("earliest") <= end)).collect():
+                saved = published.read("messages", [period.publication for period in nearby])
+                saved = saved.where(F.col("sent_at").between(F.timestamp_micros(start), F.timestamp_micros(end)))
+                pairs = pairs.union(_matches(saved, new, reach)).union(_matches(new, saved, reach))
+            periods = earlier.union(periods).coalesce(1)
+        return {"pairs": pairs, "messages": new, "periods": periods}
+
+    messages = stream_feeds(spark, source, _MATCHED, where="order_id IS NOT NULL")
+    return publish_stream(messages, output_folder(spark, source, output), match, every=every).read("pairs")

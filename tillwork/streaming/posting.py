@@ -1,36 +1,38 @@
 """Posting order transactions while their orders and items are still arriving.
 
-A transaction has no end mark, so it counts as complete once both feeds have moved on far enough past its last message.
-Transactions are posted strictly in ``batch_id`` order, so one that is still open holds back those behind it. As long as
-no message is later than the wait, the tables equal those of posting everything at once.
+A transaction has no end mark, so it counts as *closed* once both feeds have moved on far enough past its last message.
+Only closed transactions are published, strictly in ``batch_id`` order, so one that is still open holds back those
+behind it. Everything that has arrived is taken in before anything is posted, so the order of files does not matter.
+As long as no message is later than the wait, the outcomes equal those of posting everything at once.
+
+Each posting carries forward the open messages, the clocks and the keys posted, so it never rereads the history.
 """
 
 from datetime import date
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillwork.operators.posting import post_in_turn
-from tillwork.plans.posting import current_tables, is_pending, publication
+from tillwork.functions.missing import or_zero
+from tillwork.operators.frames import union_all
+from tillwork.operators.posting import Posting, post_in_turn
+from tillwork.plans.posting import OUTCOME_COLUMNS, publication
 from tillwork.registry import job
-from tillwork.shop import DEFAULT_RUN_DATE, ITEMS, ORDERS
+from tillwork.shop import CUSTOMERS, DEFAULT_RUN_DATE, ITEMS, ORDERS, PRODUCTS
 from tillwork.sources.publishing import Published
-from tillwork.sources.scratch import scratch_step
-from tillwork.sources.tables import output_folder
-from tillwork.streaming.running import publish_stream, stream_messages
+from tillwork.sources.scratch import materialize_only, scratch_step
+from tillwork.sources.tables import output_folder, read_table
+from tillwork.sources.upserts import upserted, upserting
+from tillwork.streaming.running import from_feed, publish_stream, stream_feeds
+from tillwork.streaming.stored_keys import StoredKeys
 
 # Messages come up to three days late, and those of one transaction are sent within a few hours.
 WAIT_HOURS = 78
 
-
-def _is_complete(messages: DataFrame, wait_hours: float) -> Column:
-    """The condition that a message's transaction, and every one before it, has been quiet for the whole wait."""
-    sent = F.unix_micros("sent_at")
-    clocks = messages.agg(*(F.max(F.when(F.col("feed") == table.feed, sent)) for table in (ORDERS, ITEMS))).first()
-    if None in clocks:
-        return F.lit(False)
-    recent = messages.where(sent >= min(clocks) - round(wait_hours * 3600 * 1_000_000))
-    return F.col("batch_id") < recent.agg(F.min("batch_id")).first()[0]
+_FEEDS = dict.fromkeys((ORDERS.feed, ITEMS.feed), ())
+# The inbox publications taken in, the last transaction posted, and each feed's latest time in microseconds.
+_PROGRESS = ("taken_in", "last_batch", *_FEEDS)
 
 
 @job
@@ -42,39 +44,111 @@ def stream_post_orders(
     every: float | None = None,
     run_date: date = DEFAULT_RUN_DATE,
     wait_hours: float = WAIT_HOURS,
-    drain: bool = True,
+    close_feeds: bool = False,
 ) -> DataFrame:
-    """Commit or roll back each order transaction once it is complete, and tell which ones committed.
+    """Commit or roll back each order transaction once it is closed, and account for every message received.
+
+    Returns the columns of ``post_orders`` and each transaction's ``state``. A ``final`` one is published in ``shop``,
+    as ``post_orders`` leaves it. A ``provisional`` one is still open: it shows what would happen if nothing more came,
+    and a later run into the same output decides it. ``close_feeds`` declares that nothing more will come.
 
-    ``inbox`` keeps the ``messages``, and apart from them the ``late`` ones whose turn had passed. ``shop`` holds the
-    posted tables as ``post_orders`` leaves them. With ``drain``, the feeds count as closed when the run ends, and the
-    transactions still waiting are posted too; turn it off if a later run is to carry on.
+    A message that comes after its turn is saved in ``late`` and counted in ``late_rows``. A transaction that has only
+    such messages is ``set_aside``.
     """
     folder = output_folder(spark, source, output)
+    poster = _Poster(Published.at(spark, f"{folder}/shop"), source, run_date, wait_hours)
+    take_in = partial(publish_stream, folder=f"{folder}/inbox", results=lambda messages, _: {"messages": messages})
+    take_in(stream_feeds(spark, source, _FEEDS))
+    if every is not None:
+        poster.post(Published.at(spark, f"{folder}/inbox"))
+        take_in(stream_feeds(spark, source, _FEEDS, in_portions=False), every=every, then=poster.post)
+    inbox = Published.at(spark, f"{folder}/inbox")
+    poster.post(inbox, everything=close_feeds)
+    return poster.report(inbox)
 
-    def shop() -> Published:
-        return Published.at(spark, f"{folder}/shop")
 
-    def receive(messages: DataFrame, _: Published) -> dict[str, DataFrame]:
-        in_time = is_pending(shop())
-        return {"messages": messages.where(in_time), "late": messages.where(~in_time)}
+class _Poster:
+    """Moves messages from the inbox into the published shop."""
 
-    def post(inbox: Published, everything: bool = False) -> None:
-        posted = shop()
-        waiting = inbox.read("messages").where(is_pending(posted))
-        due = waiting if everything else waiting.where(_is_complete(waiting, wait_hours))
-        if posted.numbers and due.isEmpty():
+    def __init__(self, shop: Published, source: str, run_date: date, wait_hours: float):
+        self._spark, self._shop, self._source, self._run_date = shop.spark, shop, source, run_date
+        self._wait = round(wait_hours * 3600 * 1_000_000)
+        self._progress = shop.latest("progress").first().asDict() if shop.numbers else dict.fromkeys(_PROGRESS)
+        self._no_messages = shop.spark.createDataFrame([], stream_feeds(shop.spark, source, _FEEDS).schema).limit(0)
+        self._stored_keys = {
+            table: StoredKeys(read_table(shop.spark, source, table.name), table.key)
+            for table in (CUSTOMERS, ORDERS, ITEMS)
+        }
+
+    def post(self, inbox: Published, everything: bool = False) -> None:
+        """Publish the closed transactions, or all, together with the messages that go on waiting."""
+        messages, in_time = self._unposted(inbox), self._is_in_time()
+        clocks = self._clocks(messages)
+        is_closed = F.lit(True) if everything else self._is_closed(messages.where(in_time), clocks)
+        is_due = in_time & is_closed
+        last_batch = F.greatest(F.max(F.when(is_due, F.col("batch_id"))), F.lit(self._progress["last_batch"]))
+        settled, last_batch = messages.agg(F.count_if(is_due | ~in_time), last_batch).first()
+        if self._shop.numbers and not settled:
             return
-        with scratch_step(spark):
-            orders, items = (
-                due.where(F.col("feed") == table.feed).select(table.feed_schema.names) for table in (ORDERS, ITEMS)
-            )
-            posting = post_in_turn(orders, items, current_tables(posted, source), run_date)
-            posted.publish(publication(posting, posted, source))
-
-    orders, items = (
-        stream_messages(spark, source, table.feed).withColumn("feed", F.lit(table.feed)) for table in (ORDERS, ITEMS)
-    )
-    both = orders.unionByName(items, allowMissingColumns=True)
-    post(publish_stream(both, f"{folder}/inbox", receive, every=every, then=post), everything=drain)
-    return shop().read("transactions")
+        progress = {"taken_in": len(inbox.numbers), "last_batch": last_batch, **clocks}
+        with scratch_step(self._spark):
+            posting = self._posting(messages.where(is_due))
+            tables = publication(posting, self._shop, self._source) | {
+                "waiting": messages.where(in_time & ~is_closed).hint("rebalance"),
+                "late": messages.where(~in_time),
+                "progress": self._spark.range(0, 1, 1, 1).select(
+                    *(F.lit(value).cast("long").alias(name) for name, value in progress.items())
+                ),
+            }
+            for table, added in ((ORDERS, posting.added_orders), (ITEMS, posting.added_items)):
+                tables |= upserting(added.select(table.key), self._shop, f"posted_{table.key}s", table.key)
+            self._shop, self._progress = self._shop.publish(tables), progress
+
+    def report(self, inbox: Published) -> DataFrame:
+        """Every transaction with its state. Open ones are tried out without being published."""
+        outcomes = [self._shop.read("transactions").drop("publication").withColumn("state", F.lit("final"))]
+        waiting = self._unposted(inbox)
+        if not waiting.isEmpty():
+            trial = materialize_only(self._spark, lambda: self._posting(waiting).transactions)
+            outcomes.append(trial.withColumn("state", F.lit("provisional")))
+        late = self._shop.read("late").groupBy("batch_id").count()
+        return (
+            union_all(outcomes)
+            .join(late, "batch_id", "full")
+            .fillna({"committed": False, "order_rows": 0, "item_rows": 0, "state": "set_aside"})
+            .select(*OUTCOME_COLUMNS, "state", or_zero("count").alias("late_rows"))
+        )
+
+    def _unposted(self, inbox: Published) -> DataFrame:
+        """The messages that the last posting left waiting, and those that have come since."""
+        waiting = self._shop.latest("waiting") if self._shop.numbers else self._no_messages
+        unread = inbox.numbers[self._progress["taken_in"] :]
+        return waiting.unionByName(inbox.read("messages", unread)) if unread else waiting
+
+    def _is_in_time(self) -> Column:
+        last_batch = self._progress["last_batch"]
+        return F.lit(True) if last_batch is None else F.col("batch_id") > last_batch
+
+    def _clocks(self, messages: DataFrame) -> dict[str, int | None]:
+        """Per feed, the latest time of any message ever received."""
+        latest = dict(messages.groupBy("feed").agg(F.max(F.unix_micros("sent_at"))).collect())
+        return {feed: max({latest.get(feed), self._progress[feed]} - {None}, default=None) for feed in _FEEDS}
+
+    def _is_closed(self, waiting: DataFrame, clocks: dict[str, int | None]) -> Column:
+        """The condition that a message's transaction, and every one before it, has been quiet for the whole wait."""
+        if None in clocks.values():
+            return F.lit(False)
+        recent = waiting.where(F.unix_micros("sent_at") >= min(clocks.values()) - self._wait)
+        first_open = recent.agg(F.min("batch_id")).first()[0]
+        return F.lit(True) if first_open is None else F.col("batch_id") < first_open
+
+    def _posting(self, messages: DataFrame) -> Posting:
+        orders, items = (from_feed(messages, table.feed, *table.feed_schema.names) for table in (ORDERS, ITEMS))
+        users = {CUSTOMERS: [orders], ORDERS: [orders, items], ITEMS: [items]}
+        stored = {table: keys.near(*users[table]) for table, keys in self._stored_keys.items()}
+        stored[PRODUCTS] = read_table(self._spark, self._source, PRODUCTS.name)
+        if self._shop.numbers:
+            stored[PRODUCTS] = upserted(self._shop, PRODUCTS.name, PRODUCTS.key)
+            for table in (ORDERS, ITEMS):
+                stored[table] = stored[table].union(upserted(self._shop, f"posted_{table.key}s", table.key))
+        return post_in_turn(orders, items, stored, self._run_date)

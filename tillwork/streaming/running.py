@@ -4,18 +4,19 @@ No job sets a watermark, because a message and its copies must count once howeve
 takes grows with the feed, so it is kept on disk, in RocksDB.
 """
 
-from collections.abc import Callable, Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from tillwork.session import is_local
 from tillwork.shop import SCHEMAS
-from tillwork.sources.files import matching
+from tillwork.sources.files import exists
 from tillwork.sources.publishing import Published
 from tillwork.sources.scratch import materialize, scratch_path, scratch_step
 from tillwork.sources.tables import CATALOG_PREFIX
@@ -35,29 +36,53 @@ STATE_SETTINGS = {
 # A backlog is worked off in micro-batches of about this much input per core, so a failure loses little.
 BYTES_PER_CORE = 2**27
 
-# An upserted table is saved whole in every so many publications, and as its changed rows in between.
-WHOLE_EVERY = 16
+# By default Spark skips a new file whose time lies a week before the newest one's, as that of a restored file may.
+ANY_FILE_AGE = "36500d"
 
 
-def stream_table(spark: SparkSession, source: str, name: str) -> DataFrame:
-    """A table of the source as a stream of the files that it has and that are added to it."""
-    reader = spark.readStream.option("maxBytesPerTrigger", BYTES_PER_CORE * spark.sparkContext.defaultParallelism)
+def stream_table(spark: SparkSession, source: str, name: str, *, in_portions: bool = True) -> DataFrame:
+    """A table of the source as a stream of the files that it has and that are added to it.
+
+    Unless ``in_portions``, each micro-batch takes all the files that have arrived.
+    """
+    reader = spark.readStream.option("maxFileAge", ANY_FILE_AGE)
+    if in_portions:
+        reader = reader.option("maxBytesPerTrigger", BYTES_PER_CORE * spark.sparkContext.defaultParallelism)
     if source.startswith(CATALOG_PREFIX):
         return reader.table(f"{source.removeprefix(CATALOG_PREFIX)}.{name}")
-    if not matching(spark, f"{source}/{name}.parquet"):
+    if not exists(spark, f"{source}/{name}.parquet"):
         raise FileNotFoundError(f"There is no table {name} in {source}.")
     # Written as a pattern, the path may name a single file as well as a folder.
     return reader.schema(SCHEMAS[name]).parquet(f"{source}/{{{name}.parquet}}")
 
 
-def stream_messages(spark: SparkSession, source: str, feed: str, *columns: str) -> DataFrame:
-    """Each message of a feed once, with all columns or with ``row_id`` and the given ones."""
-    deliveries = stream_table(spark, source, feed)
+def stream_messages(
+    spark: SparkSession, source: str, feed: str, *columns: str, where: Column | str = "true", in_portions: bool = True
+) -> DataFrame:
+    """Each message of a feed once, with all columns or with ``row_id`` and the given ones.
+
+    ``where`` reaches the scan, which a later filter would not, and keeps unwanted messages out of the state.
+    """
+    deliveries = stream_table(spark, source, feed, in_portions=in_portions).where(where)
     if columns:
         deliveries = deliveries.select("row_id", *columns)
     return deliveries.mapInArrow(_thin_out_copies, deliveries.schema).dropDuplicates(["row_id"])
 
 
+def stream_feeds(spark: SparkSession, source: str, columns: Mapping[str, Sequence[str]], **options) -> DataFrame:
+    """The ``stream_messages`` of several feeds as one stream, each row with the name of its ``feed``."""
+    streams = (
+        stream_messages(spark, source, feed, *names, **options).withColumn("feed", F.lit(feed))
+        for feed, names in columns.items()
+    )
+    return reduce(lambda first, second: first.unionByName(second, allowMissingColumns=True), streams)
+
+
+def from_feed(messages: DataFrame, feed: str, *columns: str) -> DataFrame:
+    """One feed's part of the rows that came from ``stream_feeds``."""
+    return messages.where(F.col("feed") == feed).select(*columns)
+
+
 def _thin_out_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Streaming deduplication does nothing before its shuffle, so a flood of one message would swamp one task."""
     for batch in batches:
@@ -123,19 +148,3 @@ def publish_stream(
         return published
     before_any_file = Published.at(spark, scratch_path(spark, "output"))
     return before_any_file.publish(results(spark.createDataFrame([], stream.schema), before_any_file))
-
-
-def upserting(changed: DataFrame, published: Published, name: str, key: str) -> dict[str, DataFrame]:
-    """What to publish so that the changed rows replace those with the same key in ``upserted``."""
-    number = len(published.numbers)
-    if number and number % WHOLE_EVERY == 0:
-        changed = changed.unionByName(upserted(published, name, key).join(changed, key, "anti"))
-    return {name: changed.withColumn("publication", F.lit(number))}
-
-
-def upserted(published: Published, name: str, key: str) -> DataFrame:
-    """The current rows of a table that was published by ``upserting``."""
-    last_whole = published.numbers[-1] // WHOLE_EVERY * WHOLE_EVERY
-    age = F.row_number().over(Window.partitionBy(key).orderBy(F.desc("publication")))
-    versions = published.read(name, published.numbers[last_whole:])
-    return versions.withColumn("age", age).where(F.col("age") == 1).drop("age", "publication")

@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 from tillwork.registry import job
 from tillwork.sources.publishing import Published
 from tillwork.sources.tables import output_folder, read_table
-from tillwork.streaming.running import publish_stream, stream_messages, upserted, upserting
+from tillwork.sources.upserts import upserted, upserting
+from tillwork.streaming.running import publish_stream, stream_messages
 
 
 @job
@@ -15,8 +16,7 @@ def stream_stock_levels(
 ) -> DataFrame:
     """Keep the stock ``levels`` of the products that changed. No change is refused, so a level can run short."""
     totals = (
-        stream_messages(spark, source, "stock_changes")
-        .dropna(subset=["product_id", "qty_change"])
+        stream_messages(spark, source, "stock_changes", where="product_id IS NOT NULL AND qty_change IS NOT NULL")
         .groupBy("product_id")
         .agg(
             F.count("*").alias("change_count"),
