@@ -14,6 +14,9 @@ from tillwork.session import get_session
 def spark(tmp_path_factory):
     settings = {
         "spark.driver.memory": "6g",
+        # The tests make thousands of tiny jobs and files, for which deep compilation and checksum files cost most.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
+        "spark.hadoop.fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
         "spark.sql.shuffle.partitions": "8",
         "spark.ui.showConsoleProgress": "false",
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),

@@ -6,6 +6,7 @@ from itertools import combinations, pairwise
 
 import pytest
 
+from tests.support import rows_written
 from tillwork.operators import baskets
 from tillwork.operators.components import connected_components
 
@@ -43,6 +44,14 @@ def test_giant_baskets_count_without_being_expanded(spark):
     assert list(map(tuple, baskets.frequent_pairs(baskets.baskets_of(lines), 3).collect())) == [(1, 2, 3)]
 
 
+def test_one_large_basket_does_not_make_all_rare_pairs_be_stored(spark, monkeypatch):
+    orders = [range(start, start + 8) for start in range(100, 900, 8)] + [range(20), [1, 2], [1, 2]]
+    gathered = baskets.baskets_of(lines_of(spark, orders), block_size=10)
+    written = rows_written(monkeypatch)
+    assert list(map(tuple, baskets.frequent_pairs(gathered, 3).collect())) == [(1, 2, 3)]
+    assert max(written) <= 20
+
+
 def test_frequent_sets_of_every_size_are_found(spark):
     rng = random.Random(6)
     orders = [rng.choices(range(11), weights=range(1, 12), k=rng.randint(1, 14)) for _ in range(90)]

@@ -6,12 +6,15 @@ from types import SimpleNamespace
 from urllib.parse import urlparse
 
 import pytest
+from pyspark.sql import functions as F
 
-from tests.support import assert_matches_sql, assert_same_rows, load_rows, plan_of, rows_of, values_of
+from tests.rows import customer, order
+from tests.support import assert_matches_sql, assert_same_rows, load_rows, plan_of, rows_of, rows_scanned, values_of
 from tillwork.plans import sales, sales_sql, shop_reports, storage
-from tillwork.shop import CUSTOMERS, ORDERS, PRODUCTS
+from tillwork.registry import all_jobs
+from tillwork.shop import CUSTOMERS, ORDERS, PRODUCTS, STATUSES
 from tillwork.sources import scratch
-from tillwork.sources.clustering import read_clustered
+from tillwork.sources.clustering import read_clustered, write_clustered
 
 
 def test_the_database_loads_once_reports_breaches_and_serves_sql_and_reports(spark, odd_source, output):
@@ -78,6 +81,36 @@ def test_a_lookup_finds_its_rows_and_skips_others(spark, odd_source, clustered,
     assert ("PartitionFilters" in plan) == (column == layout.folders_by)
 
 
+def test_lookups_on_the_sort_columns_skip_most_of_the_data(spark, output):
+    session = spark.newSession()
+    session.conf.set("parquet.page.row.count.limit", "500")
+    status = F.get(F.lit(list(STATUSES)), (F.col("id") % 4).cast("int"))
+    city = F.concat(F.lit("City "), F.col("id") % 40)
+    spread = {CUSTOMERS: ("city", city, "City 7"), ORDERS: ("status", status, "Shipped")}
+    for table, (column, values, wanted) in spread.items():
+        row = customer(1) if table is CUSTOMERS else order(1)
+        same = {field.name: F.lit(row[field.name]).cast(field.stored_type) for field in table.fields}
+        rows = session.range(40_000).withColumns(same | {table.key: F.col("id"), column: values}).drop("id")
+        write_clustered(rows, storage.LAYOUTS[table], output)
+        found = read_clustered(session, storage.LAYOUTS[table], output, **{column: wanted})
+        assert 0 < found.count() <= rows_scanned(found) <= found.count() + 2000
+
+
+def test_only_materialized_tables_are_released(spark, output):
+    spark.range(3).write.parquet(output)
+    given, own = spark.read.parquet(output), scratch.materialize(spark.range(3))
+    files = [Path(urlparse(rows.inputFiles()[0]).path) for rows in (given, own)]
+    scratch.release(given, own)
+    assert [file.exists() for file in files] == [True, False]
+
+
+@pytest.mark.parametrize("name", ["products_bought_together", "frequent_product_sets", "recommend_products"])
+def test_a_job_in_many_steps_leaves_only_its_result(spark, odd_source, name):
+    with scratch.scratch_step(spark):
+        folder = Path(urlparse(all_jobs()[name](spark, odd_source).inputFiles()[0]).path).parent
+        assert list(folder.parent.iterdir()) == [folder]
+
+
 def test_a_step_removes_only_its_own_intermediate_tables(spark):
     def first_file(rows):
         return Path(urlparse(rows.inputFiles()[0]).path)
