@@ -73,6 +73,11 @@ def test_odd_rows_and_clashing_columns_pass_through(spark, as_if_large):
     assert mixing.mix_sources(documents.limit(0)).isEmpty()
 
 
+def test_rows_without_an_id_draw_independently(corpus):
+    nameless = corpus.select(F.lit(None).cast("long").alias("doc_id"), F.col("doc_id").alias("text"), "source")
+    assert mixing.mix_sources(nameless, exponent=1).where("copy = 0").count() == pytest.approx(6321, rel=0.03)
+
+
 def test_no_python_runs_on_the_executors(corpus):
     assert not any(word in plan_of(mixing.mix_sources(corpus)) for word in ("Python", "Pandas", "Arrow"))
 

@@ -31,14 +31,15 @@ def mix_sources(
     draw and the order come from hashes of ``seed`` and ``doc_id``, so neither depends on partitions or retries.
 
     Returns the input's columns with ``copy``, from 0, and the ``shuffle_key`` that the rows are sorted by; these two
-    replace input columns of the same names. A null source is a source of its own. Rows that share a ``doc_id``, or
-    have none, share a draw, and each is repeated. Texts, whether null, empty or long, pass through untouched. An empty
-    table gives an empty result.
+    replace input columns of the same names. A null source is a source of its own. Rows that share a ``doc_id`` share
+    a draw, and each is repeated; a row without one draws by its content. Texts, whether null, empty or long, pass
+    through untouched. An empty table gives an empty result.
     """
     rates = repetition_rates(documents, weights, exponent=exponent, epochs=epochs, size=size)
     rates = materialize(rates.where("rate > 0").select(_source_key(), _poisson_law(F.col("rate")).alias("law")))
     draw = (F.shiftrightunsigned(F.xxhash64(F.lit(seed), "doc_id"), 12) + 0.5) / 2**52
-    counted = lookup(boxed(documents, _source_key(), F.col("doc_id").cast("long")), rates, "source_key").select(
+    identity = F.coalesce(F.col("doc_id").cast("long"), F.xxhash64(F.struct("*").cast("string"))).alias("doc_id")
+    counted = lookup(boxed(documents, _source_key(), identity), rates, "source_key").select(
         "doc_id", "row", F.explode(F.array(_poisson_quantile(F.col("law"), draw))).alias("copies")
     )
     most_copies = rates.agg(F.max("law.highest")).first()[0] or 0
