@@ -27,6 +27,8 @@ HASH_SEED = 42
 TILE_SIZE = 8192
 # The work within one set of tiles is quadratic, so more fingerprints than this are first divided into shelves.
 SHELF_SIZE = 1_000_000
+# Dividing has a price, so it goes on until the mean shelf is this many times smaller.
+_DIVISION_GAIN = 32
 # Further blocks would multiply the shelves that each fingerprint lies on, for little gain.
 _MOST_SHARED_BLOCKS = 4
 # This many fingerprints against a tile fit the processor's cache.
@@ -136,9 +138,10 @@ def _shelf_masks(fingerprints: int, radius: int, shelf_size: int) -> list[int]:
     that makes the mean shelf small enough; with 0, all fingerprints share one shelf. A crowded shelf just has more
     tiles.
     """
-    shared = 0
-    while shared < _MOST_SHARED_BLOCKS and fingerprints > shelf_size * 2 ** (64 // max(1, radius + shared) * shared):
+    shared, mean_shelf = 0, fingerprints
+    while shared < _MOST_SHARED_BLOCKS and mean_shelf > shelf_size / (_DIVISION_GAIN if shared else 1):
         shared += 1
+        mean_shelf = fingerprints / 2 ** (64 * shared / (radius + shared))
     blocks = [sum(1 << bit for bit in range(first, 64, radius + shared)) for first in range(radius + shared)]
     return np.array([sum(chosen) for chosen in combinations(blocks, shared)], np.uint64).view(np.int64).tolist()
 
