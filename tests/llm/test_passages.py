@@ -52,6 +52,13 @@ def test_the_first_chain_is_the_best_and_every_anchor_is_used_once(anchors):
     assert all(a < x and b < y for chain in chains for (a, b), (x, y) in pairwise(chain))
 
 
+def test_a_chain_is_split_at_a_huge_gap_without_aligning_it():
+    shared, gap = list(range(100)), 10**6
+    words, source = ([*shared, *range(first, first + gap), *shared] for first in (gap, 2 * gap))
+    found = chaining.align(words, source, [(40, 40), (gap + 140, gap + 140)], 8)
+    assert [alignment[:2] for alignment in found] == [(0, 100), (gap + 100, gap + 200)]
+
+
 def test_the_sample_keeps_no_exact_repeat_and_loses_only_near_ones(spark, sample_source):
     documents = load_rows(sample_source, "documents")
     found = by_id(queries.documents_without_repeats(spark, sample_source))

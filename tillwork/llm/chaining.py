@@ -67,18 +67,23 @@ def chain(anchors: Sequence[Anchor]) -> Iterator[list[Anchor]]:
 
 
 def align(words: list[int], source: list[int], anchors: Sequence[Anchor], seed_words: int) -> Iterator[Alignment]:
-    """The alignments along a chain. Gaps between anchors are aligned exactly; one that costs too much splits it."""
+    """The alignments along a chain.
+
+    Gaps between anchors are aligned exactly. The chain is split at one that costs too much, or that is wider than the
+    extensions from its two sides, since the cost of aligning it would be quadratic.
+    """
     current = None
     for x, y in anchors:
         end, source_end = x + seed_words, y + seed_words
         if words[x:end] != source[y:source_end]:
             continue
-        if current:
+        if current and max(x - current.end, y - current.source_end) <= 2 * MARGIN:
             edits = edit_distance(words[current.end : end], source[current.source_end : source_end])
             longer = Alignment(current.start, end, current.source_start, source_end, current.edits + edits)
             if not edits or longer.score >= max(0, current.score - MAX_DROP):
                 current = longer
                 continue
+        if current:
             yield _finished(current, words, source)
         back, source_back, edits = _extend(words[max(0, x - MARGIN) : x][::-1], source[max(0, y - MARGIN) : y][::-1])
         current = Alignment(x - back, end, y - source_back, source_end, edits)
