@@ -29,6 +29,13 @@ def test_rolling_hashes_are_equal_exactly_for_equal_runs(symbols, gram):
     assert len(set(zip(runs, hashes))) == len(set(runs)) == len(set(hashes))
 
 
+@given(st.lists(st.integers(0, 2), max_size=120), *[st.integers(1, 9)] * 3)
+def test_blocks_change_nothing(symbols, gram, window, block):
+    symbols = np.array(symbols, np.uint32)
+    whole = winnowing.winnow(winnowing.rolling_hashes(symbols, gram), window)
+    assert np.array_equal(winnowing.winnow_in_blocks(symbols, gram, window, block), whole)
+
+
 def compare(spark, pairs):
     texts = spark.createDataFrame(pairs, "a string, b string").coalesce(1)
     prints = texts.select(fingerprint("a").alias("a"), fingerprint("b").alias("b"))

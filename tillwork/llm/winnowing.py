@@ -25,6 +25,7 @@ _INVERSE = pow(_BASE, -1, 2**64)
 # While minima are sought, a hash's low bits hold its place in the window. That bounds the window.
 _PLACE_BITS = 8
 LONGEST_WINDOW = 2**_PLACE_BITS
+_BLOCK_SYMBOLS = 2**18
 _WHITE_SPACE = [point for point in range(0x3001) if chr(point).isspace()]
 
 
@@ -53,7 +54,7 @@ def fingerprint(text: Column | str, *, gram: int = GRAM, window: int = WINDOW) -
         for lowered in pc.utf8_lower(texts):
             points = np.frombuffer(lowered.as_py().encode("utf-32-le"), np.uint32)
             places = np.flatnonzero(counts[points])
-            kept, at = winnow(rolling_hashes(points[places], min(gram, len(places) or 1)), window)
+            kept, at = winnow_in_blocks(points[places], min(gram, len(places) or 1), window)
             hashes.append(kept)
             positions.append(places[at].astype(np.int32))
         lists = [list_array(hashes, np.int64), list_array(positions, np.int32)]
@@ -80,6 +81,19 @@ def matches(first: Column, second: Column) -> Column:
     )
 
 
+def winnow_in_blocks(
+    symbols: np.ndarray, gram: int, window: int, block: int = _BLOCK_SYMBOLS
+) -> tuple[np.ndarray, np.ndarray]:
+    """``winnow`` the ``rolling_hashes`` of a sequence. A long one goes in overlapping blocks, to bound the memory."""
+    overlap = gram + window - 2
+    if len(symbols) <= block + overlap:
+        return winnow(rolling_hashes(symbols, gram), window)
+    starts = range(0, len(symbols) - overlap, block)
+    parts = [winnow(rolling_hashes(symbols[start : start + block + overlap], gram), window) for start in starts]
+    at, firsts = np.unique(np.concatenate([at + start for start, (_, at) in zip(starts, parts)]), return_index=True)
+    return np.concatenate([kept for kept, _ in parts])[firsts], at
+
+
 def rolling_hashes(symbols: np.ndarray, gram: int) -> np.ndarray:
     """An unsigned 64-bit hash of every run of ``gram`` symbols, at a cost that does not depend on ``gram``.
 
