@@ -14,7 +14,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from tillwork.llm.arrays import list_array
@@ -27,7 +27,8 @@ SHARD_VALUES = 2**20
 BLOCK_VALUES = 2**18
 
 _LEAF_SIZE = 64
-_FIRST_BATCH = 64
+# Batches grow from the first size to the second, which still fits the processor's cache.
+_FIRST_BATCH, _LARGEST_BATCH = 64, 2048
 # Lets vectors equal to the k-th best pass the stopping test despite rounding.
 _ROUNDING = 1e-9
 
@@ -65,16 +66,18 @@ def nearest_neighbours(
 
     shards = max(1, math.ceil(indexed * dimensions / shard_values))
     blocks = math.ceil(max(queries.count() * dimensions / block_values, spark.sparkContext.defaultParallelism / shards))
-    own_part = F.xxhash64("vec_id")
-    shard, block = F.pmod(own_part, F.lit(shards)), F.pmod(own_part, F.lit(blocks))
-    vectors = vectors.withColumn("task", F.explode(F.sequence(shard * blocks, shard * blocks + blocks - 1)))
-    queries = queries.withColumn("task", F.explode(F.sequence(block, F.lit(shards * blocks - 1), F.lit(blocks))))
+    partitions = min(shards * blocks, int(spark.conf.get("spark.sql.shuffle.partitions")))
 
+    def dealt(rows: DataFrame, tasks: Column) -> GroupedData:
+        """Tasks are few and slow, so they go to the partitions in turn instead of by hash or by size."""
+        rows = rows.withColumn("task", F.explode(tasks)).withColumn("turn", (F.col("task") % partitions).cast("int"))
+        return rows.repartitionById(partitions, "turn").groupBy("turn", "task")
+
+    shard, block = (F.pmod(F.xxhash64("vec_id"), F.lit(parts)) for parts in (shards, blocks))
+    held = dealt(vectors, F.sequence(shard * blocks, shard * blocks + blocks - 1))
+    asked = dealt(queries, F.sequence(block, F.lit(shards * blocks - 1), F.lit(blocks)))
     directions = np.random.default_rng(seed).standard_normal((dimensions + 1, projections))
     search = partial(_search_shard, k=k, directions=directions, limit=chi_square_quantile(confidence, projections))
-    # Searching is slow for the size of its input, so the partitions are not left to be merged by size.
-    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    asked, held = (rows.repartition(partitions, "task").groupBy("task") for rows in (queries, vectors))
     found = asked.cogroup(held).applyInArrow(
         lambda block, shard: search(block, shard), "query_id long, vec_id array<long>, score array<double>"
     )
@@ -109,8 +112,10 @@ class KdTree:
         # The last leaf is filled up with NaN, which lies within no distance.
         filled = np.full((self._members.size, points.shape[1]), np.nan)
         filled[: len(order)] = points[order]
-        self._points = filled.reshape(*self._members.shape, -1)
-        self._low, self._high = np.nanmin(self._points, 1), np.nanmax(self._points, 1)
+        leaves = filled.reshape(*self._members.shape, -1)
+        self._low, self._high = np.nanmin(leaves, 1), np.nanmax(leaves, 1)
+        # With its squared length appended, a point's distance takes a single inner product.
+        self._points = np.dstack([leaves, np.square(leaves).sum(2)])
 
     @classmethod
     def _leaves(cls, points: np.ndarray, members: np.ndarray) -> Iterator[np.ndarray]:
@@ -128,18 +133,17 @@ class KdTree:
         Leaves are opened nearest box first. A point is given out once no closed leaf can hold a nearer one.
         """
         bounds = np.square(np.clip(target, self._low, self._high) - target).sum(1)
-        closed, step = bounds.argsort(), 1
+        closed, step, factors = bounds.argsort(), 4, np.append(-2 * target, 1)
         members, distances = np.empty(0, np.int64), np.empty(0)
         while len(closed):
             opened, closed, step = closed[:step], closed[step:], step * 4
-            offsets = self._points[opened] - target
             members = np.append(members, self._members[opened])
-            distances = np.append(distances, np.einsum("ijk,ijk->ij", offsets, offsets))
+            distances = np.append(distances, self._points[opened].reshape(-1, len(factors)) @ factors + target @ target)
             is_ready = distances <= (bounds[closed[0]] if len(closed) else np.inf)
             ready, size = np.flatnonzero(is_ready)[distances[is_ready].argsort()], _FIRST_BATCH
             while len(ready):
                 yield members[ready[:size]], distances[ready[:size]]
-                ready, size = ready[size:], size * 2
+                ready, size = ready[size:], min(2 * size, _LARGEST_BATCH)
             members, distances = members[~is_ready], distances[~is_ready]
 
 
@@ -163,20 +167,23 @@ def _search_shard(queries: pa.Table, shard: pa.Table, k: int, directions: np.nda
     if len(queries):
         norms = np.hypot.reduce(np.abs(vectors), 1)
         longest = norms.max()
+        # Verifying in single precision first spares most vectors the exact product. This bounds its error.
+        rough, tolerance = (vectors / longest).astype(np.float32), len(directions) * 2.0**-22
         tree = KdTree(np.column_stack([vectors / longest, np.sqrt(1 - np.square(norms / longest))]) @ directions)
     for query_id, query in zip(queries["vec_id"].to_numpy(), _matrix(queries, len(directions) - 1)):
         norm = math.hypot(*query)
+        rough_query = (query / norm).astype(np.float32)
         best, scores, worst, reach = ids[:0], np.empty(0), -np.inf, np.inf
         for members, distances in tree.nearest_first(query / norm @ directions[:-1]):
-            members = members[(distances <= reach) & (ids[members] != query_id)]
-            products = np.einsum("ij,j->i", vectors[members], query)
-            if (is_better := products >= worst).any():
-                best, scores = np.append(best, ids[members[is_better]]), np.append(scores, products[is_better])
+            members = members[: distances.searchsorted(reach, "right")]
+            members = members[rough.take(members, 0) @ rough_query >= worst - tolerance]
+            if len(members := members[ids[members] != query_id]):
+                best, scores = np.append(best, ids[members]), np.append(scores, (vectors[members] * query).sum(1))
                 order = np.lexsort((best, -scores))[:k]
                 best, scores = best[order], scores[order]
                 if len(best) == k:
-                    worst = scores[-1]
-                    reach = limit * (2 - 2 * worst / norm / longest + _ROUNDING)
+                    worst = scores[-1] / norm / longest
+                    reach = limit * (2 - 2 * worst + _ROUNDING)
             if distances[-1] > reach:
                 break
         found_ids.append(best)
