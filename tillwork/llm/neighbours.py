@@ -24,7 +24,7 @@ PROJECTIONS = 12
 CONFIDENCE = 0.97
 # A task holds one shard of vectors and one block of queries, each of about this many numbers.
 SHARD_VALUES = 2**20
-BLOCK_VALUES = 2**18
+BLOCK_VALUES = 2**20
 
 _LEAF_SIZE = 64
 # Batches grow from the first size to the second, which still fits the processor's cache.
