@@ -1,5 +1,7 @@
 """Token ids from a ``tokenizers`` vocabulary, with each distinct word encoded only once."""
 
+from itertools import pairwise
+
 import numpy as np
 import pyarrow as pa
 from tokenizers import Tokenizer
@@ -28,6 +30,9 @@ class Encoder:
         self._tokenizer.no_padding()
         self._tokenizer.no_truncation()
         self._known: dict[str, bytes] = {}
+        suffix = getattr(self._tokenizer.model, "end_of_word_suffix", None)
+        vocabulary = self._tokenizer.get_vocab() if suffix else {}
+        self._word_ends = np.array([number for token, number in vocabulary.items() if token.endswith(suffix)], ID_TYPE)
         whole = self._tokenizer.encode(_PROBE, add_special_tokens=False).ids
         self._cuts_words = self._encode(pa.array([_PROBE]), cut_words=True)[0].tolist() == whole
 
@@ -47,17 +52,32 @@ class Encoder:
 
     def _look_up(self, words: list[str]) -> list[bytes]:
         found = list(map(self._known.get, words))
-        missing = [index for index, ids in enumerate(found) if ids is None]
-        for start in range(0, len(missing), _WORDS_PER_CALL):
-            indices = missing[start : start + _WORDS_PER_CALL]
-            new_words = [words[index] for index in indices]
-            encodings = self._tokenizer.encode_batch_fast(new_words, add_special_tokens=False)
-            for index, word, encoding in zip(indices, new_words, encodings):
-                found[index] = np.array(encoding.ids, ID_TYPE).tobytes()
-                if len(self._known) < _REMEMBERED_WORDS and len(word) <= _LONGEST_REMEMBERED_WORD:
-                    self._known[word] = found[index]
+        plain, others = [], []
+        for index in [index for index, ids in enumerate(found) if ids is None]:
+            is_plain = words[index][0] in " \n" and words[index][1:].isalpha()
+            (plain if is_plain else others).append(index)
+        for missing, encode in ((plain, self._encode_together), (others, self._encode_each)):
+            for start in range(0, len(missing), _WORDS_PER_CALL):
+                indices = missing[start : start + _WORDS_PER_CALL]
+                for index, ids in zip(indices, encode([words[index] for index in indices])):
+                    found[index] = ids
+                    if len(self._known) < _REMEMBERED_WORDS and len(words[index]) <= _LONGEST_REMEMBERED_WORD:
+                        self._known[words[index]] = ids
         return found
 
+    def _encode_each(self, texts: list[str]) -> list[bytes]:
+        encodings = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
+        return [np.array(encoding.ids, ID_TYPE).tobytes() for encoding in encodings]
+
+    def _encode_together(self, words: list[str]) -> list[bytes]:
+        """Where the vocabulary marks the ends of words, many plain words can share the cost of one encoding."""
+        if len(self._word_ends):
+            [ids] = self._encode_each(["".join(words)])
+            ends = (np.flatnonzero(np.isin(np.frombuffer(ids, ID_TYPE), self._word_ends)) + 1) * ID_TYPE.itemsize
+            if len(ends) == len(words):
+                return [ids[start:end] for start, end in pairwise([0, *ends.tolist()])]
+        return self._encode_each(words)
+
 
 def _word_cuts(data: np.ndarray) -> np.ndarray:
     """Which places in UTF-8 text lie before white space, or between a lower-case letter and a comma or full stop.
