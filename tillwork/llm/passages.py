@@ -90,22 +90,39 @@ def _find_passages(documents: DataFrame, min_words: int, seed_words: int, window
         words = materialize(words)
         direct = _aligned(anchors, words, seed_words, min_words)
 
-        old_seeds = anchors.groupBy("doc_id").agg(F.collect_list("position").alias("old_seeds"))
-        covered = direct.groupBy("doc_id").agg(F.flatten(F.collect_list(F.array("start", "end"))).alias("covered"))
-        suspects = (
-            old_seeds.where(F.size("old_seeds") >= (min_words - seed_words + 1) // window)
-            .join(covered, "doc_id", "left")
-            .join(words, "doc_id")
-            .select("doc_id", "words", "old_seeds", F.coalesce("covered", F.array()))
-        )
-        dense = partial(_full_length_seeds, min_words=min_words, seed_words=seed_words, window=window)
+        suspects = _unexplained(anchors, direct, words, min_words, seed_words, window)
+        release(anchors, involved, words)
+        dense = partial(_full_length_seeds, min_words=min_words)
         hidden_anchors = _anchors(suspects.mapInArrow(lambda batches: _seed_rows(batches, dense), _SEEDS))
-        hidden = _aligned(hidden_anchors, words, min_words, min_words)
+        hidden = _aligned(hidden_anchors, suspects.drop("starts"), min_words, min_words)
         passages = materialize(direct.union(hidden).distinct())
-    release(anchors, involved, words, direct, hidden_anchors, hidden)
+    release(direct, suspects, hidden_anchors, hidden)
     return passages
 
 
+def _unexplained(
+    anchors: DataFrame, found: DataFrame, words: DataFrame, min_words: int, seed_words: int, window: int
+) -> DataFrame:
+    """The few documents that may hide further passages, with their ``words`` and those runs' ``starts``."""
+    open_runs = partial(_open_runs, min_words=min_words, seed_words=seed_words, window=window)
+
+    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in filter(len, batches):
+            starts = arrays.list_array(list(map(open_runs, *map(_numbers, batch.columns[1:]))), np.int32)
+            rows = batch.select(["doc_id", "words"]).append_column("starts", starts)
+            yield rows.filter(pc.greater(starts.value_lengths(), 0))
+
+    old_seeds = anchors.groupBy("doc_id").agg(F.collect_list("position").alias("old_seeds"))
+    covered = found.groupBy("doc_id").agg(F.flatten(F.collect_list(F.array("start", "end"))).alias("covered"))
+    candidates = (
+        old_seeds.where(F.size("old_seeds") >= (min_words - seed_words + 1) // window)
+        .join(covered, "doc_id", "left")
+        .join(words, "doc_id")
+        .select("doc_id", "words", "old_seeds", F.coalesce("covered", F.array()))
+    )
+    return materialize(candidates.mapInArrow(keep, "doc_id long, words array<int>, starts array<int>"))
+
+
 def _anchors(seeds: DataFrame) -> DataFrame:
     """Each later occurrence of a seed that several documents hold, with the place of its first occurrence."""
     seeds = materialize(seeds)
@@ -171,10 +188,14 @@ def _sparse_seeds(words: np.ndarray, seed_words: int, window: int) -> tuple[np.n
     return seeds[needed], positions[needed]
 
 
-def _full_length_seeds(
+def _full_length_seeds(words: np.ndarray, starts: np.ndarray, min_words: int) -> tuple[np.ndarray, np.ndarray]:
+    return rolling_hashes(words, min_words)[starts].view(np.int64), starts
+
+
+def _open_runs(
     words: np.ndarray, old_seeds: np.ndarray, covered: np.ndarray, min_words: int, seed_words: int, window: int
-) -> tuple[np.ndarray, np.ndarray]:
-    """The runs of ``min_words`` that are not covered yet, though each window within them holds a seed seen before."""
+) -> np.ndarray:
+    """Where runs of ``min_words`` start that are not covered yet, though each window in them has a seed seen before."""
 
     def any_of_next(marks: np.ndarray, count: int) -> np.ndarray:
         before = arrays.offsets_of(marks)
@@ -183,8 +204,7 @@ def _full_length_seeds(
     is_old = np.bincount(old_seeds, minlength=len(words) - seed_words + 1)
     has_new_window = any_of_next(~any_of_next(is_old, window), min_words - seed_words - window + 2)
     is_open = any_of_next(~_within_spans(len(words), covered[::2], covered[1::2]), min_words)
-    positions = np.flatnonzero(is_open & ~has_new_window)
-    return rolling_hashes(words, min_words)[positions].view(np.int64), positions
+    return np.flatnonzero(is_open & ~has_new_window)
 
 
 def _within_spans(length: int, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
