@@ -46,7 +46,7 @@ def test_the_sample_matches_a_comparison_of_all_pairs(spark, sample_source):
 
 def test_odd_texts_match_too(spark, tmp_path, as_if_large):
     long = made_up_text(30_000, 1)
-    texts = [None, "", " \t\n", "A", "a", "É", "é", "a b c d e", "a\x0bb\x0cc\rd  e ", "a b", "a\x1cb", long]
+    texts = [None, "", " \t\n", "A", "a", "É", "é", "a b c d e", "a\x0bb\x0cc\rd  e ", "a\u00a0b", "a\x1cb", long]
     documents = spark.createDataFrame(list(enumerate([*texts, long + " more"], -3)), DOCUMENTS)
     with_clashing_columns(documents).write.parquet(f"{tmp_path}/documents.parquet")
     assert_same_rows(rows_of(queries.simhash_groups(spark, str(tmp_path))), expected_groups(rows_of(documents)))

@@ -56,7 +56,7 @@ def test_long_matches_are_always_located_and_short_ones_never(spark):
 
 def test_likeness_follows_the_shared_part_and_ignores_case_and_spacing(spark):
     one, two, three = (made_up_text(2000, seed) for seed in range(3))
-    pairs = [(one, one.upper().replace(" ", "\n ")), (one + two, one + three), (one, two), (None, " "), ("", "x")]
+    pairs = [(one, one.upper().replace(" ", "\n\u00a0")), (one + two, one + three), (one, two), (None, " "), ("", "x")]
     assert [likeness for likeness, _ in compare(spark, pairs)] == pytest.approx([1, 1 / 3, 0, 1, 0], abs=0.02)
 
 
