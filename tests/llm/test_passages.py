@@ -104,6 +104,13 @@ def test_patchworks_of_shared_parts_keep_no_exact_repeat(spark, as_if_large):
     assert_no_exact_repeat_is_left(rows_of(documents), by_id(passages.remove_repeated_passages(documents)))
 
 
+def test_a_long_run_of_one_word_is_not_listed_once_per_word(spark):
+    texts = ["again " * 20, "again " * 500, "again " * 500]
+    found = by_id(passages.remove_repeated_passages(documents_of(spark, texts)))
+    assert [found[number]["removed_words"] for number in range(3)] == [0, 0, 500]
+    assert len(found[2]["passages"]) <= 20
+
+
 def test_a_passage_in_every_document_gives_one_row_each(spark, as_if_large):
     shared = made_up_text(60, "shared")
     found = passages.repeated_passages(documents_of(spark, [f"{number} {shared} {-number}" for number in range(2000)]))

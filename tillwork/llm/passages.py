@@ -94,7 +94,7 @@ def _find_passages(documents: DataFrame, min_words: int, seed_words: int, window
         release(anchors, involved, words)
         dense = partial(_full_length_seeds, min_words=min_words)
         hidden_anchors = _anchors(suspects.mapInArrow(lambda batches: _seed_rows(batches, dense), _SEEDS))
-        hidden = _aligned(hidden_anchors, suspects.drop("starts"), min_words, min_words)
+        hidden = _aligned(_outermost(hidden_anchors, min_words), suspects.drop("starts"), min_words, min_words)
         passages = materialize(direct.union(hidden).distinct())
     release(direct, suspects, hidden_anchors, hidden)
     return passages
@@ -136,6 +136,13 @@ def _anchors(seeds: DataFrame) -> DataFrame:
     return anchors
 
 
+def _outermost(anchors: DataFrame, seed_words: int) -> DataFrame:
+    """Of the anchors in each stretch of a seed's length, the first and the last, which cover those between them."""
+    anchor = F.struct(*anchors.columns)
+    stretches = anchors.where("doc_id != source_id").groupBy("doc_id", F.floor(F.col("position") / seed_words))
+    return stretches.agg(F.array_distinct(F.array(F.min(anchor), F.max(anchor))).alias("ends")).select(F.inline("ends"))
+
+
 def _aligned(anchors: DataFrame, words: DataFrame, seed_words: int, min_words: int) -> DataFrame:
     """Chain each pair's anchors, fetch the words around each chain from both documents, and align them."""
 
