@@ -17,7 +17,8 @@ from tests.support import load_rows, plan_of, rows_of
 from tillwork.llm import packing, queries
 from tillwork.llm.tokens import Encoder
 
-FRAGMENTS = [*"aZé😀7'.,!\t\n\r\x0b\x1c\x85  ́ΣİЖ", " ", "  ", "word", "'s", "'ll", "<|endoftext|>"]
+FRAGMENTS = [*"aZé😀7'.,!\t\n\r\x0b\x1c\x85\u00a0\u2003\u0301ΣİЖ", " ", "  ", "word", "'s", "'ll", "<|endoftext|>"]
+FRAGMENTS += [" Capital", "\nNext", " plain", " élan", "J\N{COMBINING CARON}", "<|Endoftext|>"]
 
 
 @pytest.fixture(scope="module")

@@ -1,82 +1,119 @@
 """Token ids from a ``tokenizers`` vocabulary, with each distinct word encoded only once."""
 
-from itertools import pairwise
+import os
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import WhitespaceSplit
 
-from tillwork.llm.arrays import binary_array, flat_bytes, is_space
+from tillwork.llm.arrays import binary_array, flat_bytes, is_space, offsets_of
 
 ID_TYPE = np.dtype("<u4")
 
-# The words met first are remembered, which are mostly the frequent ones. That takes about 80 MB at most.
-_REMEMBERED_WORDS = 500_000
-_LONGEST_REMEMBERED_WORD = 32
-_WORDS_PER_CALL = 1024
+# The words met first are remembered, which are mostly the frequent ones, up to this many bytes of them.
+_REMEMBERED_BYTES = 2**23
+_WORDS_PER_TEXT = 128
+_BYTES_PER_CALL = 2**13
 # Made-up text with every kind of place where words are cut.
-_PROBE = "It's 42.5%, Ünïcödé café  words.\nNext line; (a) b,c... d!? e:\t\r\n\n f 1 23 -- the end. "
+_PROBE = "It's 42.5%, Ünïcödé café  words.\nNext line; (a) b,c... d!? e:\t\r\n\n f 1 23 -- the quixotic end. "
 
 
 class Encoder:
     """Gives the ids that the tokenizer gives for whole texts, without its special tokens, padding or truncation.
 
     Most tokenizers never join across white space, or a letter with the punctuation after it. For those, texts are cut
-    there and known words are looked up, which is several times faster. Any other tokenizer gets the texts whole.
+    there and known words are looked up, which is several times faster; and where case is ignored, a word at the start
+    of a sentence is no new word. Each shortcut is taken only if it leaves the ids of a probing text unchanged.
     """
 
     def __init__(self, definition: str):
+        # Spark gives each task one core, so further threads would only compete with other tasks.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_padding()
         self._tokenizer.no_truncation()
-        self._known: dict[str, bytes] = {}
-        suffix = getattr(self._tokenizer.model, "end_of_word_suffix", None)
-        vocabulary = self._tokenizer.get_vocab() if suffix else {}
-        self._word_ends = np.array([number for token, number in vocabulary.items() if token.endswith(suffix)], ID_TYPE)
+        # Words of the letters a to z need no normalising, which takes longer than finding their tokens.
+        self._bare = Tokenizer(self._tokenizer.model)
+        self._bare.pre_tokenizer = WhitespaceSplit()
+        self._ends_word = _word_ends(self._tokenizer)
+        self._known = self._known_ids = pa.array([], pa.large_binary())
         whole = self._tokenizer.encode(_PROBE, add_special_tokens=False).ids
-        self._cuts_words = self._encode(pa.array([_PROBE]), cut_words=True)[0].tolist() == whole
+        for shortcuts in ((True, True), (True, False), (False, False)):
+            self._cuts_words, self._folds_starts = shortcuts
+            if self(pa.array([_PROBE]))[0].tolist() == whole:
+                break
 
     def __call__(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in one array, and each text's offsets in it."""
-        return self._encode(texts, self._cuts_words)
-
-    def _encode(self, texts: pa.Array, cut_words: bool) -> tuple[np.ndarray, np.ndarray]:
+        if not self._cuts_words:
+            return _encode(self._tokenizer, texts)
         data, offsets = flat_bytes(texts)
-        is_cut = _word_cuts(data) if cut_words else np.zeros(len(data) + 1, bool)
+        data = _folded_starts(data) if self._folds_starts else data
+        is_cut = _word_cuts(data)
         is_cut[offsets] = True
         cuts = np.flatnonzero(is_cut)
-        words = binary_array(data, cuts).dictionary_encode()
-        spellings = words.dictionary.cast(pa.large_string()).to_numpy(zero_copy_only=False).tolist()
-        ids, word_offsets = flat_bytes(pa.array(self._look_up(spellings), pa.large_binary()).take(words.indices))
+        ids, word_offsets = flat_bytes(self._look_up(binary_array(data, cuts)))
         return ids.view(ID_TYPE), word_offsets[cuts.searchsorted(offsets)] // ID_TYPE.itemsize
 
-    def _look_up(self, words: list[str]) -> list[bytes]:
-        found = list(map(self._known.get, words))
-        plain, others = [], []
-        for index in [index for index, ids in enumerate(found) if ids is None]:
-            is_plain = words[index][0] in " \n" and words[index][1:].isalpha()
-            (plain if is_plain else others).append(index)
-        for missing, encode in ((plain, self._encode_together), (others, self._encode_each)):
-            for start in range(0, len(missing), _WORDS_PER_CALL):
-                indices = missing[start : start + _WORDS_PER_CALL]
-                for index, ids in zip(indices, encode([words[index] for index in indices])):
-                    found[index] = ids
-                    if len(self._known) < _REMEMBERED_WORDS and len(words[index]) <= _LONGEST_REMEMBERED_WORD:
-                        self._known[words[index]] = ids
-        return found
-
-    def _encode_each(self, texts: list[str]) -> list[bytes]:
-        encodings = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        return [np.array(encoding.ids, ID_TYPE).tobytes() for encoding in encodings]
-
-    def _encode_together(self, words: list[str]) -> list[bytes]:
-        """Where the vocabulary marks the ends of words, many plain words can share the cost of one encoding."""
-        if len(self._word_ends):
-            [ids] = self._encode_each(["".join(words)])
-            ends = (np.flatnonzero(np.isin(np.frombuffer(ids, ID_TYPE), self._word_ends)) + 1) * ID_TYPE.itemsize
-            if len(ends) == len(words):
-                return [ids[start:end] for start, end in pairwise([0, *ends.tolist()])]
-        return self._encode_each(words)
+    def _look_up(self, words: pa.Array) -> pa.Array:
+        """Each word's ids, as bytes."""
+        known = len(self._known)
+        coded = pa.concat_arrays([self._known, words]).dictionary_encode()
+        ids = pa.concat_arrays([self._known_ids, self._encode_words(coded.dictionary[known:].cast(pa.large_string()))])
+        kept = flat_bytes(coded.dictionary)[1].searchsorted(_REMEMBERED_BYTES) - 1
+        self._known, self._known_ids = coded.dictionary[:kept], ids[:kept]
+        return ids.take(coded.indices[known:])
+
+    def _encode_words(self, words: pa.Array) -> pa.Array:
+        letters = pc.if_else(pc.starts_with(words, " "), pc.utf8_slice_codeunits(words, 1), "")
+        kinds = np.asarray(pc.utf8_is_alpha(letters), int) + np.asarray(pc.match_substring_regex(letters, "^[a-z]+$"))
+        parts = [
+            _encode(self._tokenizer, words.filter(kinds == 0)),
+            self._encode_together(self._tokenizer, words.filter(kinds == 1)),
+            self._encode_together(self._bare, words.filter(kinds == 2)),
+        ]
+        by_kind = pa.concat_arrays([binary_array(ids, offsets * ID_TYPE.itemsize) for ids, offsets in parts])
+        return by_kind.take(kinds.argsort(kind="stable").argsort())
+
+    def _encode_together(self, tokenizer: Tokenizer, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """Where the vocabulary marks the ends of words, many words of letters can share the cost of one encoding."""
+        if self._ends_word.any():
+            data, offsets = flat_bytes(words)
+            ids, _ = _encode(tokenizer, binary_array(data, np.append(offsets[:-1:_WORDS_PER_TEXT], len(data))))
+            if len(ends := np.flatnonzero(self._ends_word[ids])) == len(words):
+                return ids, np.append(0, ends + 1)
+        return _encode(self._tokenizer, words)
+
+
+def _encode(tokenizer: Tokenizer, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    calls = np.flatnonzero(np.diff(flat_bytes(texts)[1][:-1] // _BYTES_PER_CALL)) + 1
+    ids = [
+        encoding.ids
+        for some in np.split(texts.cast(pa.large_string()).to_numpy(zero_copy_only=False), calls)
+        for encoding in tokenizer.encode_batch_fast(some.tolist(), add_special_tokens=False)
+    ]
+    return np.fromiter(chain.from_iterable(ids), ID_TYPE), offsets_of(list(map(len, ids)))
+
+
+def _word_ends(tokenizer: Tokenizer) -> np.ndarray:
+    """Which ids end a word. None does if the vocabulary has no such mark, or added tokens could break words up."""
+    suffix = getattr(tokenizer.model, "end_of_word_suffix", None)
+    added = tokenizer.get_added_tokens_decoder().values()
+    if not suffix or any(token.content.strip()[:1].isalpha() for token in added):
+        return np.zeros(0, bool)
+    vocabulary = tokenizer.get_vocab()
+    return np.bincount(list(vocabulary.values()), [token.endswith(suffix) for token in vocabulary]) > 0
+
+
+def _folded_starts(data: np.ndarray) -> np.ndarray:
+    """UTF-8 text with spaces for line feeds and without capitals at the start of lower-case words."""
+    data = np.where(data == ord("\n"), np.uint8(ord(" ")), data)
+    before, first, second = data[:-2], data[1:-1], data[2:]
+    first[(before == ord(" ")) & (first - ord("A") < 26) & (second - ord("a") < 26)] += ord("a") - ord("A")
+    return data
 
 
 def _word_cuts(data: np.ndarray) -> np.ndarray:
