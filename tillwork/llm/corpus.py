@@ -4,6 +4,8 @@ A *document* is a row with an integer ``doc_id`` and a ``text``. Operators selec
 row as one struct, so further columns never clash with their working names.
 """
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,6 +13,10 @@ from tillwork.operators.joins import lookup
 from tillwork.sources.scratch import materialize
 from tillwork.sources.tables import CATALOG_PREFIX
 
+# A filter of ids has this many bits for each, and 32 MB at most.
+_BITS_PER_ID = 16
+_MOST_FILTER_BITS = 2**28
+
 
 def read_corpus(spark: SparkSession, source: str, name: str) -> DataFrame:
     """One table of the source, with whatever columns it has."""
@@ -47,3 +53,24 @@ def one_per_id(rows: DataFrame, key: str, *content: str) -> DataFrame:
     keyed = boxed(rows, key, F.xxhash64(*content).alias("content"))
     chosen = lookup(keyed, repeated, key, "semi").groupBy(key).agg(F.min_by("row", "content").alias("row"))
     return lookup(keyed, repeated, key, "anti").select("row.*").union(chosen.select("row.*"))
+
+
+def may_be_among(ids: DataFrame) -> Column:
+    """A condition that holds for every ``doc_id`` of the given rows and for few others. It is never null.
+
+    This Bloom filter keeps texts out of a join that they cannot match. Its size is bounded, so beyond some tens of
+    millions of ids it lets more and more pass, which costs only speed.
+    """
+    bitmap = np.zeros(min(_MOST_FILTER_BITS, _BITS_PER_ID * ids.count()) // 64 + 1, np.int64)
+    slot = F.pmod(F.xxhash64(F.col("doc_id").cast("long")), F.lit(64 * len(bitmap)))
+    words = ids.select(slot.alias("slot")).groupBy(F.expr("slot div 64"))
+    places, bits = words.agg(F.expr("bit_or(shiftleft(1L, int(slot % 64)))")).toArrow().columns
+    bitmap[places.to_numpy()] = bits.to_numpy()
+    shared = ids.sparkSession.sparkContext.broadcast(bitmap)
+
+    @F.arrow_udf("boolean")
+    def is_set(slots: pa.Array) -> pa.Array:
+        word, bit = np.divmod(slots.to_numpy(), 64)
+        return pa.array((shared.value[word] >> bit & 1).astype(bool))
+
+    return is_set(slot)

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from tillwork.llm import arrays
 from tillwork.llm.chaining import MARGIN, align, chain
-from tillwork.llm.corpus import boxed, one_per_id, texts_of
+from tillwork.llm.corpus import boxed, may_be_among, one_per_id, texts_of
 from tillwork.llm.winnowing import rolling_hashes, winnow
 from tillwork.operators.joins import lookup
 from tillwork.sources.scratch import materialize, prompt_shuffle_cleanup, release
@@ -50,7 +50,9 @@ def remove_repeated_passages(
     passage = F.struct("start", "end", "source_id", "source_start", "source_end", "edits")
     listed = materialize(found.groupBy("doc_id").agg(F.sort_array(F.collect_set(passage)).alias("passages")))
     release(found)
-    joined = lookup(boxed(documents, "doc_id"), listed, "doc_id", "left")
+    rows, may_change = boxed(documents, "doc_id"), may_be_among(listed)
+    joined = lookup(rows.where(may_change), listed, "doc_id", "left", keys_like=listed)
+    joined = joined.unionByName(rows.where(~may_change), allowMissingColumns=True)
     # Only the texts that change are sent to Python.
     changing = F.when(F.col("passages").isNotNull(), F.col("row.text").cast("binary"))
     cut = F.arrow_udf(_cut_texts, "text binary, words long")(changing, "passages.start", "passages.end")
@@ -86,8 +88,8 @@ def _find_passages(documents: DataFrame, min_words: int, seed_words: int, window
         sparse = partial(_sparse_seeds, seed_words=seed_words, window=window)
         anchors = _anchors(texts.mapInArrow(lambda batches: _seed_rows(_hash_words(batches), sparse), _SEEDS))
         involved = materialize(anchors.select(F.explode(F.array("doc_id", "source_id")).alias("doc_id")).distinct())
-        words = lookup(texts, involved, "doc_id", "semi").mapInArrow(_hash_words, "doc_id long, words array<int>")
-        words = materialize(words)
+        needed = lookup(texts.where(may_be_among(involved)), involved, "doc_id", "semi", keys_like=involved)
+        words = materialize(needed.mapInArrow(_hash_words, "doc_id long, words array<int>"))
         direct = _aligned(anchors, words, seed_words, min_words)
 
         suspects = _unexplained(anchors, direct, words, min_words, seed_words, window)
