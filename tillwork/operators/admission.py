@@ -75,13 +75,15 @@ def refused_claims(contested: DataFrame, doomed: DataFrame) -> DataFrame:
     met had no earlier batch succeeded.
     """
     total = F.sum(F.col("amount").cast("decimal(20,0)")).alias("amount")
+    fits_one_task = contested.count() <= CLAIMS_PER_TASK
+    if fits_one_task:
+        contested = contested.coalesce(1)
     demands = contested.groupBy("batch_id", *_THING, "capacity").agg(total)
     doomed = doomed.select("batch_id").distinct()
     hopeful = lookup(demands, doomed, "batch_id", "anti", keys_like=contested)
     hopeful = hopeful.withColumn("amount", or_zero(F.col("amount").try_cast("long"))).select(_DEMAND)
-    fits_one_task = contested.count() <= CLAIMS_PER_TASK
     if fits_one_task:
-        failing = _play_through(hopeful.withColumns({"group": F.lit(0), "carried": F.lit(False)}))
+        failing = _play_as_one_group(hopeful)
     else:
         failing = materialize_only(contested.sparkSession, partial(_failing_batches, hopeful))
     failed = materialize(doomed.union(failing).withColumn("failed", F.lit(True)))
@@ -115,7 +117,7 @@ def _failing_batches(demands: DataFrame) -> DataFrame:
     if remaining > CLAIMS_PER_TASK:
         _play_stretches(_in_stretches(undecided), failures)
     else:
-        _record(_play_through(undecided.withColumns({"group": F.lit(0), "carried": F.lit(False)})), failures)
+        _record(_play_as_one_group(undecided), failures)
     return spark.read.schema("batch_id long").parquet(failures)
 
 
@@ -183,7 +185,8 @@ def _play_stretches(claims: DataFrame, failures: str) -> None:
         log.info("Playing stretch %d of %d", number, last)
         with scratch_step(spark):
             stretch = spark.read.schema(claims.drop("stretch").schema).parquet(path)
-            failing = materialize(_judge_lone_batches(stretch) if number % 2 else _play_through(stretch))
+            failing = _judge_lone_batches(stretch) if number % 2 else _play_through(stretch.repartition("group"))
+            failing = materialize(failing)
             _record(failing, failures)
             taken = (
                 lookup(stretch, failing.withColumn("failed", F.lit(True)), "batch_id", "left")
@@ -207,8 +210,12 @@ def _judge_lone_batches(claims: DataFrame) -> DataFrame:
     return things.where("refused").select("batch_id").distinct()
 
 
+def _play_as_one_group(claims: DataFrame) -> DataFrame:
+    return _play_through(claims.coalesce(1).withColumns({"group": F.lit(0), "carried": F.lit(False)}))
+
+
 def _play_through(claims: DataFrame) -> DataFrame:
-    """The batches that fail when each group's are taken in turn."""
+    """The batches that fail when each group's are taken in turn. No group may span partitions."""
 
     def walk(rows: Iterator[tuple]) -> Iterator[tuple]:
         for _, group in groupby(rows, key=itemgetter(0)):
@@ -224,5 +231,5 @@ def _play_through(claims: DataFrame) -> DataFrame:
                 else:
                     yield (batch_id,)
 
-    in_turn = claims.repartition("group").sortWithinPartitions("group", F.desc("carried"), "batch_id")
+    in_turn = claims.sortWithinPartitions("group", F.desc("carried"), "batch_id")
     return map_in_sequence(in_turn.select("group", "carried", *_DEMAND), walk, "batch_id long")
