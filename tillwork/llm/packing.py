@@ -18,6 +18,8 @@ OPEN_SEQUENCES = 256
 
 # A sequence's id is its partition's number, followed by this many bits that count the partition's sequences.
 _SEQUENCE_BITS = 36
+# Each portion pays for going through the remembered words once, so portions are larger than usual.
+_PORTION_BYTES = 2**22
 _PIECES = "doc_id long, piece int, start long, length long, ids binary, sequence_id long, offset long"
 
 
@@ -90,7 +92,7 @@ def pack_documents(
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode, bins = None, BestFit(capacity, open_sequences)
-        for portion in portions(batches):
+        for portion in portions(batches, max_bytes=_PORTION_BYTES):
             encode = encode or Encoder(definition.value)
             ids, offsets = encode(portion["text"])
             ids, totals = np.insert(ids, offsets[1:], end_id), np.diff(offsets) + 1
