@@ -8,7 +8,7 @@ from hypothesis import given
 from hypothesis import strategies as st
 
 from tests.llm.support import DOCUMENTS, by_id, documents_of, made_up_text, made_up_words, with_clashing_columns
-from tests.support import assert_same_rows, load_rows, rows_of
+from tests.support import assert_same_rows, load_rows, plan_of, rows_of
 from tillwork.llm import chaining, passages, queries
 
 
@@ -126,5 +126,10 @@ def test_odd_rows(spark, as_if_large):
     assert_same_rows(rows_of(passages.remove_repeated_passages(documents).drop("passages")), expected)
 
 
+def test_filtering_the_result_does_not_cut_twice(spark):
+    result = passages.remove_repeated_passages(documents_of(spark, [made_up_text(60, 0)] * 2)).where("text != ''")
+    assert plan_of(result).count(") ArrowEvalPython") == result.count() == 1
+
+
 def test_an_empty_table(spark):
     assert passages.remove_repeated_passages(spark.createDataFrame([], DOCUMENTS)).isEmpty()

@@ -24,10 +24,18 @@ def portions(
 ) -> Iterator[pa.RecordBatch]:
     """All rows, in slices whose ``column`` exceeds ``max_bytes`` by one value at most."""
     for batch in filter(len, batches):
+        _return_free_memory()
         bytes_before = offsets_of(pc.binary_length(batch[column]).fill_null(0).to_numpy())[:-1]
         cuts = np.flatnonzero(np.diff(bytes_before // max_bytes)) + 1
         for start, stop in pairwise([0, *cuts, len(batch)]):
             yield batch.slice(start, stop - start)
+    _return_free_memory()
+
+
+def _return_free_memory() -> None:
+    """Spark reuses Python processes, in which the allocators of Arrow and NumPy would each hold on to their peak."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
 
 
 def offsets_of(lengths: Sequence[int] | np.ndarray) -> np.ndarray:

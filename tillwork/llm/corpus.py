@@ -13,9 +13,9 @@ from tillwork.operators.joins import lookup
 from tillwork.sources.scratch import materialize
 from tillwork.sources.tables import CATALOG_PREFIX
 
-# A filter of ids has this many bits for each, and 32 MB at most.
+# A filter of ids has this many bits for each, and 16 MB at most.
 _BITS_PER_ID = 16
-_MOST_FILTER_BITS = 2**28
+_MOST_FILTER_BITS = 2**27
 
 
 def read_corpus(spark: SparkSession, source: str, name: str) -> DataFrame:
@@ -66,11 +66,6 @@ def may_be_among(ids: DataFrame) -> Column:
     words = ids.select(slot.alias("slot")).groupBy(F.expr("slot div 64"))
     places, bits = words.agg(F.expr("bit_or(shiftleft(1L, int(slot % 64)))")).toArrow().columns
     bitmap[places.to_numpy()] = bits.to_numpy()
-    shared = ids.sparkSession.sparkContext.broadcast(bitmap)
-
-    @F.arrow_udf("boolean")
-    def is_set(slots: pa.Array) -> pa.Array:
-        word, bit = np.divmod(slots.to_numpy(), 64)
-        return pa.array((shared.value[word] >> bit & 1).astype(bool))
-
-    return is_set(slot)
+    # Testing in the JVM spares each task a second Python process beside the one that works on the texts.
+    shared = ids.sparkSession.createDataFrame(pa.table({"bitmap": [bitmap]})).scalar()
+    return F.getbit(F.get(shared, F.shiftright(slot, 6).cast("int")), (slot % 64).cast("int")).eqNullSafe(1)

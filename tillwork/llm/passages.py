@@ -55,7 +55,9 @@ def remove_repeated_passages(
     joined = joined.unionByName(rows.where(~may_change), allowMissingColumns=True)
     # Only the texts that change are sent to Python.
     changing = F.when(F.col("passages").isNotNull(), F.col("row.text").cast("binary"))
-    cut = F.arrow_udf(_cut_texts, "text binary, words long")(changing, "passages.start", "passages.end")
+    # Unless it is marked like this, a later filter on the text makes Spark cut twice, in two Python processes.
+    cut_texts = F.arrow_udf(_cut_texts, "text binary, words long").asNondeterministic()
+    cut = cut_texts(changing, "passages.start", "passages.end")
     columns = {name.lower(): F.col("row")[name].alias(name) for name in documents.columns} | {
         "text": F.coalesce(F.col("cut.text").cast("string"), "row.text").alias("text"),
         "removed_words": F.col("cut.words").alias("removed_words"),
