@@ -102,6 +102,21 @@ def test_foreign_records_are_read_and_damage_is_reported(spark, tmp_path):
         warc.read_warc(spark, str(tmp_path)).collect()
 
 
+def test_stated_digests_may_be_hexadecimal_and_a_repeated_response_multiplies_no_revisit(spark, tmp_path):
+    def record(name, digest, kind="response", payload="hello"):
+        """A made-up record, as another program might write it."""
+        fields = f"WARC-Type: {kind}\r\nWARC-Record-ID: {name}\r\nWARC-Refers-To: a\r\nWARC-Payload-Digest: {digest}"
+        return f"WARC/1.0\r\n{fields}\r\nContent-Length: {len(payload)}\r\n\r\n{payload}\r\n\r\n".encode()
+
+    right = hashlib.sha1(b"hello").hexdigest()
+    records = [record("a", f"sha1:{right}"), record("a", f"SHA-1:{sha1(b'hello')}"), record("b", f"sha1:{'0' * 40}")]
+    records += [record("c", "md5:00"), record("d", f"sha1:{right}", "revisit", "")]
+    (tmp_path / "foreign.warc").write_bytes(b"".join(records))
+    summaries = rows_of(warc.record_summaries(warc.read_warc(spark, str(tmp_path))))
+    found = sorted((row["record_id"], row["payload_bytes"], row["intact"]) for row in summaries)
+    assert found == [("a", 5, True), ("a", 5, True), ("b", 5, False), ("c", 5, None), ("d", 5, True)]
+
+
 def test_a_record_is_never_held_whole():
     size = 50_000_000
     packed = gzip.compress(b"WARC/1.1\r\nContent-Length: %d\r\n\r\n" % size + bytes(size), 1)

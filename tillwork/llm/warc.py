@@ -12,6 +12,7 @@ that all machines share.
 import base64
 import hashlib
 import io
+import re
 import string
 import zlib
 from collections.abc import Iterable, Iterator
@@ -146,8 +147,9 @@ def read_warc(spark: SparkSession, folder: str, *, chunk_bytes: int = CHUNK_BYTE
     """The chunk table of all ``.warc`` and ``.warc.gz`` files in a folder.
 
     Each row also has its record's ``record_type``, ``url``, ``date`` and ``refers_to``. On a last chunk, ``intact``
-    tells whether the payload has the SHA-1 that the record states; it is null for revisits and if none is stated. The
-    payload of an HTTP message is its body as sent. A file that is cut short or is no archive fails the read.
+    tells whether the payload has the SHA-1 that the record states, in base32 or hexadecimal; it is null for revisits
+    and if none is stated. The payload of an HTTP message is its body as sent. A file that is cut short or is no archive
+    fails the read.
     """
     _require_positive(chunk_bytes)
 
@@ -169,13 +171,15 @@ def read_warc(spark: SparkSession, folder: str, *, chunk_bytes: int = CHUNK_BYTE
 def record_summaries(chunks: DataFrame) -> DataFrame:
     """One row per record that ``read_warc`` read, with ``payload_bytes`` and ``payload_digest`` as measured.
 
-    A revisit gets those of the response it refers to, or nulls if that is not among the records.
+    A revisit gets those of the response it refers to, or nulls if that is not among the records. A record that is
+    archived twice is listed twice, but its revisits only once each.
     """
     measured = ["bytes_so_far payload_bytes", "digest_so_far payload_digest", "intact"]
     records = materialize(chunks.where("is_last").selectExpr(*_RECORD_COLUMNS, *measured))
     is_revisit = F.col("record_type").eqNullSafe("revisit")
     stored = records.where(~is_revisit)
-    originals = stored.selectExpr("record_id refers_to", "payload_bytes", "payload_digest", "intact")
+    payload = F.min(F.struct("payload_bytes", "payload_digest", "intact")).alias("payload")
+    originals = stored.groupBy("record_id").agg(payload).selectExpr("record_id refers_to", "payload.*")
     revisits = records.where(is_revisit).select(*_RECORD_COLUMNS)
     return stored.unionByName(lookup(revisits, originals, "refers_to", "left"))
 
@@ -275,13 +279,21 @@ def _read_records(stream: BinaryIO, chunk_bytes: int) -> Iterator[tuple]:
         length = int(fields["content-length"])
         if fields.get("content-type", "").startswith("application/http"):
             length -= _read_fields(stream, min(length, _LONGEST_HEADER))[1]
-        algorithm, _, stated = fields.get("warc-payload-digest", "").upper().partition(":")
-        can_check = algorithm == "SHA1" and fields.get("warc-type") != "revisit"
+        stated = _stated_sha1(fields.get("warc-payload-digest", ""))
+        can_check = stated is not None and fields.get("warc-type") != "revisit"
         described = [fields.get(name) for name in _RECORD_COLUMNS.values()]
         for *chunk, digest, is_last in _chunks(stream, length, chunk_bytes):
             yield *described, *chunk, digest, is_last, digest == stated if is_last and can_check else None
 
 
+def _stated_sha1(field: str) -> str | None:
+    """A digest field's SHA-1 in base32. The standard leaves the spelling and the encoding to the writer."""
+    algorithm, _, value = field.upper().partition(":")
+    if algorithm not in ("SHA1", "SHA-1"):
+        return None
+    return base64.b32encode(bytes.fromhex(value)).decode() if re.fullmatch("[0-9A-F]{40}", value) else value
+
+
 def _read_fields(stream: BinaryIO, limit: int) -> tuple[dict[str, str], int]:
     """The fields up to the next empty line, by lower-case name, and the number of bytes read."""
     fields, name, used = {}, "", 0
