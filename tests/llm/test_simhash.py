@@ -4,6 +4,8 @@ import random
 import re
 import string
 from itertools import combinations
+from pathlib import Path
+from urllib.parse import urlparse
 
 import pytest
 from xxhash import xxh64_intdigest
@@ -11,6 +13,7 @@ from xxhash import xxh64_intdigest
 from tests.llm.support import DOCUMENTS, made_up_text, with_clashing_columns
 from tests.support import assert_same_rows, load_rows, rows_of
 from tillwork.llm import queries, simhash
+from tillwork.sources.scratch import scratch_step
 
 LOWER = str.maketrans(string.ascii_uppercase, string.ascii_lowercase)
 
@@ -84,5 +87,12 @@ def test_one_document_of_each_group_stays(spark, as_if_large):
     assert sorted(groups, key=str) == [(2, 2), (3, 3), (3, 3), (5, 2), (7, 7), (8, 7), (9, 2), (None, None)]
 
 
+def test_only_the_ids_to_drop_stay_in_scratch_space(spark):
+    with scratch_step(spark):
+        kept = simhash.drop_near_duplicates(spark.createDataFrame([(1, "twice"), (2, "twice")], DOCUMENTS))
+        table = Path(urlparse(kept.inputFiles()[0]).path).parent
+        assert list(table.parent.iterdir()) == [table] and kept.collect() == [(1, "twice")]
+
+
 def test_an_empty_table(spark):
     assert simhash.drop_near_duplicates(spark.createDataFrame([], DOCUMENTS)).isEmpty()

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwork.operators.joins import lookup
-from tillwork.sources.scratch import materialize
+from tillwork.sources.scratch import materialize, release
 from tillwork.sources.tables import CATALOG_PREFIX
 
 # A filter of ids has this many bits for each, and 16 MB at most.
@@ -49,6 +49,7 @@ def one_per_id(rows: DataFrame, key: str, *content: str) -> DataFrame:
     counts = rows.where(F.col(key).isNotNull()).groupBy(key).count()
     repeated = materialize(counts.where("count > 1").select(key))
     if repeated.isEmpty():
+        release(repeated)
         return rows
     keyed = boxed(rows, key, F.xxhash64(*content).alias("content"))
     chosen = lookup(keyed, repeated, key, "semi").groupBy(key).agg(F.min_by("row", "content").alias("row"))

@@ -19,7 +19,7 @@ from tillwork.llm.arrays import list_array
 from tillwork.llm.corpus import boxed, one_per_id
 from tillwork.operators.components import connected_components
 from tillwork.operators.joins import lookup
-from tillwork.sources.scratch import materialize
+from tillwork.sources.scratch import materialize, materialize_only
 
 SHINGLE_WORDS = 4
 RADIUS = 4
@@ -55,15 +55,8 @@ def near_duplicate_groups(
     fingerprint = simhash("text", shingle_words).alias("fingerprint")
     prints = materialize(documents.select(F.col("doc_id").cast("long"), fingerprint))
     has_id = F.col("doc_id").isNotNull()
-    distinct = materialize(
-        prints.where(has_id).groupBy("fingerprint").agg(F.min("doc_id").alias("first_id"), F.count("*").alias("rows"))
-    )
-    links = fingerprint_links(distinct, radius=radius, tile_size=tile_size, shelf_size=shelf_size)
-    linked = materialize(connected_components(links).toDF("fingerprint", "component").join(distinct, "fingerprint"))
-    smallest = linked.groupBy("component").agg(F.min("first_id").alias("first_id"))
-    copied = distinct.where("rows > 1").join(linked, "fingerprint", "anti")
-    groups = lookup(linked.drop("first_id"), smallest, "component").drop("component").unionByName(copied)
-    grouped = lookup(prints, materialize(groups.drop("rows")), "fingerprint", "left")
+    first_ids = partial(_first_ids, prints.where(has_id), radius, tile_size, shelf_size)
+    grouped = lookup(prints, materialize_only(documents.sparkSession, first_ids), "fingerprint", "left")
     component_id = F.when(has_id, F.coalesce("first_id", "doc_id"))
     return grouped.select("doc_id", "fingerprint", component_id.alias("component_id"))
 
@@ -76,8 +69,12 @@ def drop_near_duplicates(
     Rows that share an id count as one document. Rows without an id all stay.
     """
     documents = one_per_id(documents, "doc_id", "text")
-    groups = near_duplicate_groups(documents, shingle_words=shingle_words, radius=radius)
-    surplus = materialize(groups.where("doc_id != component_id").select("doc_id"))
+
+    def surplus_ids() -> DataFrame:
+        groups = near_duplicate_groups(documents, shingle_words=shingle_words, radius=radius)
+        return groups.where("doc_id != component_id").select("doc_id")
+
+    surplus = materialize_only(documents.sparkSession, surplus_ids)
     return lookup(boxed(documents, "doc_id"), surplus, "doc_id", "anti").select("row.*")
 
 
@@ -131,6 +128,18 @@ def fingerprint_links(
     return dealt.mapInArrow(partial(_compare_tiles, radius=radius), "a long, b long").distinct()
 
 
+def _first_ids(prints: DataFrame, radius: int, tile_size: int, shelf_size: int) -> DataFrame:
+    """Each ``fingerprint`` that is repeated or linked, with the ``first_id`` of its group."""
+    distinct = materialize(
+        prints.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id"), F.count("*").alias("rows"))
+    )
+    links = fingerprint_links(distinct, radius=radius, tile_size=tile_size, shelf_size=shelf_size)
+    linked = materialize(connected_components(links).toDF("fingerprint", "component").join(distinct, "fingerprint"))
+    smallest = linked.groupBy("component").agg(F.min("first_id").alias("first_id"))
+    copied = distinct.where("rows > 1").join(linked, "fingerprint", "anti")
+    return lookup(linked.drop("first_id"), smallest, "component").drop("component").unionByName(copied).drop("rows")
+
+
 def _shelf_masks(fingerprints: int, radius: int, shelf_size: int) -> list[int]:
     """Bit masks such that any two linked fingerprints agree under at least one. Equal masked values make a shelf.
 
