@@ -3,6 +3,9 @@
 Each stage takes the session, the documents that the stage before it kept, and the source folder. All but the last
 return the columns of the documents. Every stage's result is saved as Parquet and read again by the next, so a lost
 executor repeats part of one stage at most.
+
+Every stage reads texts of any length whole and turns an empty table into an empty one. Further columns, whatever their
+names, pass unchanged through all but the last, which ignores them.
 """
 
 import argparse
@@ -18,18 +21,29 @@ from tillwork.sources.tables import output_folder
 
 
 def remove_toxic_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that a network, trained on the source's labelled documents, finds toxic."""
+    """Drop the documents that a network, trained on the source's labelled documents, finds toxic.
+
+    Each row is judged by its text alone, repeated ones and null ids included. A null text counts as an empty one, and
+    a score that equals the threshold as toxic.
+    """
     model = toxicity.train_toxicity(read_corpus(spark, sf_dir, "documents"), training_labels(spark, sf_dir, "toxic"))
     return toxicity.drop_toxic(docs, model)
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the smallest id of each group of near duplicates. Null and empty texts are one such group."""
+    """Keep the smallest id of each group of near duplicates. Null and empty texts are one such group.
+
+    Rows that share an id count as one document. Rows without an id all stay.
+    """
     return simhash.drop_near_duplicates(docs, shingle_words=simhash.SHINGLE_WORDS, radius=simhash.RADIUS)
 
 
 def remove_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut the passages that an earlier document holds and update ``n_chars``. A text that is cut whole goes."""
+    """Cut the passages that an earlier document holds and update ``n_chars``. A text that is cut whole goes.
+
+    The smallest id keeps a passage. Rows that share an id count as one document. Null and empty texts, and rows without
+    an id, stay as they are.
+    """
     other_columns = F.struct("*").withField("text", F.lit("")).alias("row")
     cut = passages.remove_repeated_passages(docs.select("doc_id", "text", other_columns))
     is_whole = F.col("removed_words") == 0
@@ -39,12 +53,19 @@ def remove_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give each source a share that follows the square root of its size, and shuffle. Copies keep their id."""
+    """Give each source a share that follows the square root of its size, and shuffle. Copies keep their id.
+
+    A null source is a source of its own. Rows that share an id are repeated equally often, and a row without one draws
+    by its content. No value changes, so a null text stays null.
+    """
     return mixing.mix_sources(boxed(docs, "doc_id", "source"), exponent=0.5).select("row.*")
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Tokenise every row and place its pieces, with their token ids, in sequences."""
+    """Tokenise every row and place its pieces, with their token ids, in sequences.
+
+    Repeated rows and null ids are packed like any other. A null or empty text is one piece that holds the end token.
+    """
     return packing.pack_documents(docs, default_tokenizer(), END_ID)
 
 

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 import corpus_pipeline
 from tests.llm.support import with_clashing_columns
-from tests.support import load_rows, rows_of
+from tests.support import assert_same_rows, load_rows, rows_of
 from tillwork.cli import main
 from tillwork.llm.__main__ import JOBS
 
@@ -76,6 +76,34 @@ def test_the_mix_repeats_and_omits_documents_and_all_of_it_is_packed(stages):
     assert sorted(first_pieces, key=str) == sorted((doc_id for doc_id, _ in mixed), key=str)
 
 
+@pytest.fixture(scope="module")
+def odd_documents(spark):
+    """Made-up rows with a null in every column, and further columns that are named like the operators' results."""
+    rows = [(1, None, None, None), (2, "", "a", 0), *[(3, "twice", "a", None)] * 2, (None, "no id", "b", 5)]
+    rows += [(number, numbers(0, 20_000), "b", 7) for number in (4, 5)]
+    documents = spark.createDataFrame(rows, "doc_id long, text string, source string, n_chars long").coalesce(2)
+    results = ("passages", "removed_words", "copy", "shuffle_key", "piece", "ids", "offset")
+    return with_clashing_columns(documents).withColumns(dict.fromkeys(results, F.lit("own")))
+
+
+@pytest.mark.parametrize(
+    ("name", "kept"),
+    [("toxicity", range(7)), ("simhash_near_dedup", [0, 2, 4, 5]), ("substring_dedup", [0, 1, 2, 4, 5])],
+)
+def test_a_filtering_stage_on_odd_rows(spark, sample_source, odd_documents, name, kept):
+    result, given = dict(corpus_pipeline.STAGES)[name](spark, odd_documents, sample_source), rows_of(odd_documents)
+    assert result.dtypes == odd_documents.dtypes
+    assert_same_rows(rows_of(result), [given[number] for number in kept])
+
+
+def test_mixing_and_packing_on_odd_rows(spark, sample_source, odd_documents):
+    mixed, given = rows_of(corpus_pipeline.mix_sources(spark, odd_documents, sample_source)), rows_of(odd_documents)
+    assert mixed and all(row in given for row in mixed) and mixed.count(given[2]) % 2 == 0
+    firsts = rows_of(corpus_pipeline.pack_sequences(spark, odd_documents, sample_source).where("piece = 0"))
+    assert [row["doc_id"] for row in firsts] == [row["doc_id"] for row in given]
+    assert [firsts[number]["length"] for number in (0, 1, 5)] == [1, 1, 4096]
+
+
 def test_empty_tables(spark, sample_source, tmp_path):
     for name in ("documents", "labels"):
         spark.read.parquet(f"{sample_source}/{name}.parquet").limit(0).write.parquet(f"{tmp_path}/{name}.parquet")
