@@ -2,7 +2,7 @@
 
 import random
 from collections import defaultdict
-from itertools import pairwise
+from itertools import combinations, pairwise
 
 from hypothesis import given
 from hypothesis import strategies as st
@@ -86,6 +86,36 @@ def test_edited_passages_are_found_whole(spark):
     assert [passage["edits"] for passage in listed if passage["source_id"] == 0] == [10, 10, 20]
 
 
+def test_edited_passages_are_found_though_their_parts_are_older(spark, as_if_large):
+    texts, expected = [], []
+    for number, (old, new, edits) in enumerate([("x", "y", 1), ("x", "", 1), ("", "y z", 2)]):
+        head, tail = made_up_text(30, f"head {number}"), made_up_text(30, f"tail {number}")
+        texts += [head, tail, f"{head} {old} {tail}", f"{head} {new} {tail}"]
+        expected.append((len(texts) - 1, len(texts) - 2, 0, 60 + len(new.split()), 0, 60 + len(old.split()), edits))
+    assert sorted(passages.repeated_passages(documents_of(spark, texts)).collect()) == expected
+
+
+def test_an_edited_passage_is_found_though_its_source_is_cut_whole(spark):
+    head, tail = made_up_words(60, "head"), made_up_words(60, "tail")
+    texts = map(" ".join, [head, tail, head + tail, [*head[30:], "y", *tail[:30]]])
+    found = by_id(passages.remove_repeated_passages(documents_of(spark, texts)))
+    assert [found[number]["removed_words"] for number in range(4)] == [0, 0, 120, 61]
+
+
+def test_an_edited_passage_is_found_though_every_two_of_its_parts_have_met_before(spark):
+    lines = [made_up_text(13, f"line {number}") for number in range(4)]
+    texts = [*lines, *map(" ".join, combinations(lines, 2)), " x ".join(lines), " y ".join(lines)]
+    found = passages.repeated_passages(documents_of(spark, texts), seed_words=5, window=4)
+    assert found.collect() == [(11, 10, 0, 55, 0, 55, 3)]
+
+
+def test_a_template_of_older_parts_gives_one_row_per_document(spark, as_if_large):
+    head, tail = made_up_text(30, "head"), made_up_text(30, "tail")
+    texts = [head, tail, *(f"{head} {number} {tail}" for number in range(2, 500))]
+    found = passages.repeated_passages(documents_of(spark, texts))
+    assert sorted(found.collect()) == [(number, 2, 0, 61, 0, 61, 1) for number in range(3, 500)]
+
+
 def test_short_repeats_and_repeats_within_a_document_stay(spark):
     short, enough, inner = made_up_text(49, "short"), made_up_text(50, "enough"), made_up_text(80, "inner")
     texts = [f"a {short} b", f"c {short} d", f"e {enough} f", f"g {enough} h {enough}", f"{inner} {inner}"]

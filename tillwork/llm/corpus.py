@@ -56,14 +56,14 @@ def one_per_id(rows: DataFrame, key: str, *content: str) -> DataFrame:
     return lookup(keyed, repeated, key, "anti").select("row.*").union(chosen.select("row.*"))
 
 
-def may_be_among(ids: DataFrame) -> Column:
-    """A condition that holds for every ``doc_id`` of the given rows and for few others. It is never null.
+def may_be_among(ids: DataFrame, key: str = "doc_id") -> Column:
+    """A condition that holds for every ``key`` of the given rows and for few others. It is never null.
 
     This Bloom filter keeps texts out of a join that they cannot match. Its size is bounded, so beyond some tens of
     millions of ids it lets more and more pass, which costs only speed.
     """
     bitmap = np.zeros(min(_MOST_FILTER_BITS, _BITS_PER_ID * ids.count()) // 64 + 1, np.int64)
-    slot = F.pmod(F.xxhash64(F.col("doc_id").cast("long")), F.lit(64 * len(bitmap)))
+    slot = F.pmod(F.xxhash64(F.col(key).cast("long")), F.lit(64 * len(bitmap)))
     words = ids.select(slot.alias("slot")).groupBy(F.expr("slot div 64"))
     places, bits = words.agg(F.expr("bit_or(shiftleft(1L, int(slot % 64)))")).toArrow().columns
     bitmap[places.to_numpy()] = bits.to_numpy()

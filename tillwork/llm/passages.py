@@ -6,6 +6,8 @@
 3. The anchors between a document and one source are chained, and each chain is aligned on the words around it.
 4. A passage whose parts first occur in several places has no single source to align with. So wherever all seeds are
    old but nothing was found, every run of the full length becomes a seed, and steps 2 and 3 are repeated.
+5. An edit breaks such runs. So both steps are also repeated with *bridges*, ordered pairs of nearby old seeds. A bridge
+   leads to the first document that brings its two parts together, whatever is edited between them.
 
 Words end at ASCII white space, and A to Z compare without case. Positions count words from 0.
 """
@@ -31,8 +33,11 @@ SEED_WORDS = 8
 WINDOW = 16
 
 _SEEDS = "doc_id long, position int, seed long"
+_BRIDGES = "doc_id long, position int, partner int, is_open boolean, seed long"
 _CHAINS = "doc_id long, source_id long, positions array<int>, source_positions array<int>"
 _PASSAGE_COLUMNS = ("doc_id", "source_id", "start", "end", "source_start", "source_end", "edits")
+# Bridges are made for this many seeds at a time, since each seed can start dozens.
+_BRIDGED_SEEDS = 2**13
 
 
 def remove_repeated_passages(
@@ -76,8 +81,11 @@ def repeated_passages(
     one document do not count.
 
     Of the documents that share ``min_words`` words exactly, all but at most one have them covered by passages. An
-    edited passage is found through the seeds it keeps, which is certain if ``seed_words + window - 1`` consecutive
-    words are unchanged. Ids and further columns are treated as by ``remove_repeated_passages``.
+    edited passage is found through the seeds it keeps, of which there is one in any ``seed_words + window - 1``
+    consecutive unchanged words. It is aligned with the first holder of each seed, of each ordered pair of seeds within
+    ``min_words``, and of each such pair with the lowest seed between them. Not all documents are compared, so it is
+    missed if it keeps no seed, if none of those holders has it, or if dense edits leave less than ``min_words`` of its
+    alignment. Ids and further columns are treated as by ``remove_repeated_passages``.
     """
     return _find_passages(one_per_id(documents, "doc_id", "text"), min_words, seed_words, window)
 
@@ -95,12 +103,16 @@ def _find_passages(documents: DataFrame, min_words: int, seed_words: int, window
         direct = _aligned(anchors, words, seed_words, min_words)
 
         suspects = _unexplained(anchors, direct, words, min_words, seed_words, window)
-        release(anchors, involved, words)
         dense = partial(_full_length_seeds, min_words=min_words)
         hidden_anchors = _anchors(suspects.mapInArrow(lambda batches: _seed_rows(batches, dense), _SEEDS))
         hidden = _aligned(_outermost(hidden_anchors, min_words), suspects.drop("starts"), min_words, min_words)
-        passages = materialize(direct.union(hidden).distinct())
-    release(direct, suspects, hidden_anchors, hidden)
+        release(involved, suspects, hidden_anchors)
+
+        found = direct.union(hidden)
+        bridges = _bridges(anchors, found, min_words, seed_words)
+        bridged = _aligned(_bridge_ends(bridges), words, seed_words, min_words)
+        passages = materialize(found.union(bridged).distinct())
+    release(anchors, words, direct, hidden, bridges, bridged)
     return passages
 
 
@@ -117,29 +129,59 @@ def _unexplained(
             yield rows.filter(pc.greater(starts.value_lengths(), 0))
 
     old_seeds = anchors.groupBy("doc_id").agg(F.collect_list("position").alias("old_seeds"))
-    covered = found.groupBy("doc_id").agg(F.flatten(F.collect_list(F.array("start", "end"))).alias("covered"))
     candidates = (
         old_seeds.where(F.size("old_seeds") >= (min_words - seed_words + 1) // window)
-        .join(covered, "doc_id", "left")
+        .join(_covered(found), "doc_id", "left")
         .join(words, "doc_id")
         .select("doc_id", "words", "old_seeds", F.coalesce("covered", F.array()))
     )
     return materialize(candidates.mapInArrow(keep, "doc_id long, words array<int>, starts array<int>"))
 
 
+def _covered(found: DataFrame) -> DataFrame:
+    return found.groupBy("doc_id").agg(F.flatten(F.collect_list(F.array("start", "end"))).alias("covered"))
+
+
+def _bridges(anchors: DataFrame, found: DataFrame, min_words: int, seed_words: int) -> DataFrame:
+    """The anchors of bridges, which go from ``position`` to ``partner``. One ``is_open`` unless passages cover it."""
+    old_seed = F.array("position", "source_id", "source_position")
+    old_seeds = anchors.groupBy("doc_id").agg(F.flatten(F.collect_list(old_seed)).alias("old_seeds"))
+    rows = old_seeds.join(_covered(found), "doc_id", "left")
+    bridges = materialize(rows.mapInArrow(partial(_bridge_rows, min_words=min_words, seed_words=seed_words), _BRIDGES))
+    return _anchors_among(bridges, bridges.where("is_open").select("seed").distinct())
+
+
+def _bridge_ends(bridges: DataFrame) -> DataFrame:
+    """An anchor for either end of the open bridges."""
+    ends = F.arrays_zip(
+        F.array("position", "partner").alias("position"),
+        F.array("source_position", "source_partner").alias("source_position"),
+    )
+    return bridges.where("is_open").select("doc_id", "source_id", F.inline(ends)).distinct()
+
+
 def _anchors(seeds: DataFrame) -> DataFrame:
     """Each later occurrence of a seed that several documents hold, with the place of its first occurrence."""
     seeds = materialize(seeds)
-    place = F.struct("doc_id", "position")
+    details = seeds.drop("doc_id", "seed").columns
+    place = F.struct("doc_id", *details)
     firsts = seeds.groupBy("seed").agg(F.min(place).alias("first"), F.max("doc_id").alias("last_id"))
     shared = materialize(firsts.where("first.doc_id < last_id").drop("last_id"))
     later = lookup(seeds, shared, "seed").where(place != F.col("first"))
-    anchors = later.selectExpr("doc_id", "position", "first.doc_id source_id", "first.position source_position")
-    anchors = materialize(anchors)
+    source = ["first.doc_id source_id", *(f"first.{name} source_{name}" for name in details)]
+    anchors = materialize(later.selectExpr("doc_id", *details, *source))
     release(seeds, shared)
     return anchors
 
 
+def _anchors_among(seeds: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The ``_anchors`` of the ``wanted`` seeds only. The stored table of all ``seeds`` is released."""
+    wanted = materialize(wanted)
+    anchors = _anchors(lookup(seeds.where(may_be_among(wanted, "seed")), wanted, "seed", "semi"))
+    release(seeds, wanted)
+    return anchors
+
+
 def _outermost(anchors: DataFrame, seed_words: int) -> DataFrame:
     """Of the anchors in each stretch of a seed's length, the first and the last, which cover those between them."""
     anchor = F.struct(*anchors.columns)
@@ -222,6 +264,61 @@ def _within_spans(length: int, starts: np.ndarray, ends: np.ndarray) -> np.ndarr
     return np.cumsum(np.bincount(starts, minlength=length + 1) - np.bincount(ends, minlength=length + 1))[:-1] > 0
 
 
+def _bridge_rows(batches: Iterator[pa.RecordBatch], min_words: int, seed_words: int) -> Iterator[pa.RecordBatch]:
+    for batch in filter(len, batches):
+        # A place is a position with its row in the upper half, so that documents lie out of each other's reach.
+        old_seeds = batch["old_seeds"].flatten().to_numpy().reshape(-1, 3)
+        places = (pc.list_parent_indices(batch["old_seeds"]).to_numpy()[::3] << 32) + old_seeds[:, 0]
+        order = np.argsort(places)
+        places, (positions, source_ids, source_positions) = places[order], old_seeds[order].T
+        covered = (pc.list_parent_indices(batch["covered"]).to_numpy() << 32) + batch["covered"].flatten().to_numpy()
+        next_open = _next_uncovered(places, covered[::2], covered[1::2])
+        doc_ids, positions = batch["doc_id"].to_numpy()[places >> 32], positions.astype(np.int32)
+        for left, right, seeds in _bridge_seeds(places, source_ids, source_positions, min_words - seed_words):
+            is_open = next_open[left] < places[right] + seed_words
+            columns = [doc_ids[left], positions[left], positions[right], is_open, seeds.view(np.int64)]
+            yield pa.record_batch(columns, ["doc_id", "position", "partner", "is_open", "seed"])
+
+
+def _bridge_seeds(
+    places: np.ndarray, source_ids: np.ndarray, source_positions: np.ndarray, reach: int
+) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """The indices of two old seeds at most ``reach`` apart, and a hash of both that ignores their distance.
+
+    Seeds that first occur together need no bridge, since their first holder has been aligned already. Among frequent
+    lines, any two soon meet in some unrelated text. So if the lowest seed between the two belongs to a third part, the
+    pair gets a second hash that includes it.
+    """
+
+    def paired(first: np.ndarray, second: np.ndarray) -> np.ndarray:
+        return arrays.scramble(arrays.scramble(~first.astype(np.uint64)) + second.astype(np.uint64))
+
+    def are_apart(first: np.ndarray, second: np.ndarray) -> np.ndarray:
+        distance = source_positions[second] - source_positions[first]
+        return (source_ids[first] != source_ids[second]) | (distance <= 0) | (distance > reach)
+
+    seeds = paired(source_ids, source_positions)
+    partners = places.searchsorted(places + reach, "right") - np.arange(len(places)) - 1
+    for start in range(0, len(places), _BRIDGED_SEEDS):
+        item, step = arrays.spread(partners[start : start + _BRIDGED_SEEDS])
+        left, right = start + item, start + item + step + 1
+        pairs, needed = paired(seeds[left], seeds[right]), are_apart(left, right)
+        yield left[needed], right[needed], pairs[needed]
+        # The running minimum carries its step in the low byte, and the high bits restart it at each left seed.
+        lowest = np.minimum.accumulate(((seeds[right] >> 32 << 8).view(np.int64) | step) - (item << 40))
+        middle = left + 1 + np.roll(lowest & 255, 1) * (step > 0)
+        needed = (step > 0) & are_apart(left, middle) & are_apart(middle, right)
+        yield left[needed], right[needed], paired(pairs[needed], seeds[middle[needed]])
+
+
+def _next_uncovered(places: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """For each place, the first one from there on that lies in no span."""
+    starts, ends = np.sort(starts), np.sort(ends)
+    options = np.sort(np.concatenate([places, ends]))
+    uncovered = options[starts.searchsorted(options, "right") == ends.searchsorted(options, "right")]
+    return uncovered[uncovered.searchsorted(places)]
+
+
 def _chain_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in filter(len, batches):
         rows, chains = [], []
