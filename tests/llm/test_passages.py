@@ -86,6 +86,15 @@ def test_edited_passages_are_found_whole(spark):
     assert [passage["edits"] for passage in listed if passage["source_id"] == 0] == [10, 10, 20]
 
 
+def test_short_passages_with_frequent_edits_are_found(spark):
+    texts, expected = [], []
+    for number, step in enumerate([9, 10, 12] * 20):
+        passage, edited = made_up_words(60, f"short {number}"), range(7, 54, step)
+        texts += [" ".join(passage), " ".join("x" if place in edited else word for place, word in enumerate(passage))]
+        expected.append((2 * number + 1, 2 * number, 0, 60, 0, 60, len(edited)))
+    assert sorted(passages.repeated_passages(documents_of(spark, texts)).collect()) == expected
+
+
 def test_edited_passages_are_found_though_their_parts_are_older(spark, as_if_large):
     texts, expected = [], []
     for number, (old, new, edits) in enumerate([("x", "y", 1), ("x", "", 1), ("", "y z", 2)]):
@@ -105,15 +114,18 @@ def test_an_edited_passage_is_found_though_its_source_is_cut_whole(spark):
 def test_an_edited_passage_is_found_though_every_two_of_its_parts_have_met_before(spark):
     lines = [made_up_text(13, f"line {number}") for number in range(4)]
     texts = [*lines, *map(" ".join, combinations(lines, 2)), " x ".join(lines), " y ".join(lines)]
-    found = passages.repeated_passages(documents_of(spark, texts), seed_words=5, window=4)
+    found = passages.repeated_passages(documents_of(spark, texts))
     assert found.collect() == [(11, 10, 0, 55, 0, 55, 3)]
 
 
-def test_a_template_of_older_parts_gives_one_row_per_document(spark, as_if_large):
+def test_a_template_of_older_parts_is_found_everywhere_without_listing_all_pairs(spark, as_if_large):
     head, tail = made_up_text(30, "head"), made_up_text(30, "tail")
     texts = [head, tail, *(f"{head} {number} {tail}" for number in range(2, 500))]
-    found = passages.repeated_passages(documents_of(spark, texts))
-    assert sorted(found.collect()) == [(number, 2, 0, 61, 0, 61, 1) for number in range(3, 500)]
+    found = passages.repeated_passages(documents_of(spark, texts)).collect()
+    assert {(row.doc_id, *row[2:]) for row in found} == {(number, 0, 61, 0, 61, 1) for number in range(3, 500)}
+    assert all(2 <= row.source_id < row.doc_id for row in found)
+    # The word in the slot decides which seeds beside it are kept, so each of those may have its own first holder.
+    assert len({row.source_id for row in found}) <= 1 + 2 * (passages.WINDOW - 1)
 
 
 def test_short_repeats_and_repeats_within_a_document_stay(spark):

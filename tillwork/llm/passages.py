@@ -29,8 +29,9 @@ from tillwork.operators.joins import lookup
 from tillwork.sources.scratch import materialize, prompt_shuffle_cleanup, release
 
 MIN_WORDS = 50
-SEED_WORDS = 8
-WINDOW = 16
+# Any 8 unchanged words in a row hold a seed, and a passage with at most a tenth of its words edited has such a run.
+SEED_WORDS = 5
+WINDOW = 4
 
 _SEEDS = "doc_id long, position int, seed long"
 _BRIDGES = "doc_id long, position int, partner int, is_open boolean, seed long"
@@ -38,6 +39,8 @@ _CHAINS = "doc_id long, source_id long, positions array<int>, source_positions a
 _PASSAGE_COLUMNS = ("doc_id", "source_id", "start", "end", "source_start", "source_end", "edits")
 # Bridges are made for this many seeds at a time, since each seed can start dozens.
 _BRIDGED_SEEDS = 2**13
+# Within an exact run, one anchor in this many words holds a chain together.
+_ANCHOR_SPACING = 16
 
 
 def remove_repeated_passages(
@@ -96,7 +99,9 @@ def _find_passages(documents: DataFrame, min_words: int, seed_words: int, window
     texts = texts_of(documents).where("doc_id IS NOT NULL")
     with prompt_shuffle_cleanup(documents.sparkSession):
         sparse = partial(_sparse_seeds, seed_words=seed_words, window=window)
-        anchors = _anchors(texts.mapInArrow(lambda batches: _seed_rows(_hash_words(batches), sparse), _SEEDS))
+        seeds = materialize(texts.mapInArrow(lambda batches: _seed_rows(_hash_words(batches), sparse), _SEEDS))
+        # Most seeds occur once, which is cheaper to learn without their places.
+        anchors = _anchors_among(seeds, seeds.groupBy("seed").count().where("count > 1").select("seed"))
         involved = materialize(anchors.select(F.explode(F.array("doc_id", "source_id")).alias("doc_id")).distinct())
         needed = lookup(texts.where(may_be_among(involved)), involved, "doc_id", "semi", keys_like=involved)
         words = materialize(needed.mapInArrow(_hash_words, "doc_id long, words array<int>"))
@@ -199,7 +204,7 @@ def _aligned(anchors: DataFrame, words: DataFrame, seed_words: int, min_words: i
 
     pairs = anchors.where("doc_id != source_id").groupBy("doc_id", "source_id")
     pairs = pairs.agg(F.flatten(F.collect_list(F.array("position", "source_position"))).alias("anchors"))
-    chains = materialize(pairs.mapInArrow(_chain_pairs, _CHAINS))
+    chains = materialize(pairs.mapInArrow(partial(_chain_pairs, seed_words=seed_words), _CHAINS))
     sourced = lookup(chains, words.withColumnRenamed("doc_id", "source_id"), "source_id")
     both = lookup(sourced.withColumns(excerpt("source_")).drop("words"), words, "doc_id", keys_like=chains)
     run = partial(_align_chains, seed_words=seed_words, min_words=min_words)
@@ -319,11 +324,23 @@ def _next_uncovered(places: np.ndarray, starts: np.ndarray, ends: np.ndarray) ->
     return uncovered[uncovered.searchsorted(places)]
 
 
-def _chain_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _thinned(anchors: np.ndarray, seed_words: int) -> np.ndarray:
+    """Anchors whose seeds touch in both texts show one exact run, for which its ends and a few between them stand."""
+    if len(anchors) < 3:
+        return anchors
+    anchors = anchors[np.lexsort([anchors[:, 0], anchors[:, 0] - anchors[:, 1]])]
+    steps, source_steps = np.diff(anchors, axis=0).T
+    touches = (steps == source_steps) & (steps <= seed_words)
+    needed = np.ones(len(anchors), bool)
+    needed[1:-1] = ~(touches[1:] & touches[:-1]) | (np.diff(anchors[:-1, 0] // _ANCHOR_SPACING) != 0)
+    return anchors[needed]
+
+
+def _chain_pairs(batches: Iterator[pa.RecordBatch], seed_words: int) -> Iterator[pa.RecordBatch]:
     for batch in filter(len, batches):
         rows, chains = [], []
         for row, anchors in enumerate(_numbers(batch["anchors"])):
-            for members in chain(anchors.reshape(-1, 2).tolist()):
+            for members in chain(_thinned(anchors.reshape(-1, 2), seed_words).tolist()):
                 rows.append(row)
                 chains.append(np.array(members).T)
         ids = [batch["doc_id"].take(rows), batch["source_id"].take(rows)]
