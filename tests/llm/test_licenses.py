@@ -80,6 +80,17 @@ def test_the_sample_matches_a_search_for_its_license_lines(spark, sample_source)
     assert not any(word in plan_of(scan) for word in ("Exchange", "Python"))
 
 
+def test_the_keywords_let_every_grant_through(spark):
+    verbs = ["licensed", "released", "distributed", "published", "available", "provided", "modify it"]
+    grants = [*(f"{verb} under" for verb in verbs), "governed by", "subject to", "License identifier:", "License:"]
+    names = {"the terms of the GNU GPL v3": "GPL-3.0-only", "CC BY-SA 4.0": "CC-BY-SA-4.0"}
+    granted = {f"{grant} {wording}.": name for grant in grants for wording, name in names.items()}
+    documents = documents_of(spark, [*granted, *NOTICES])
+    found = by_id(scan_licenses(documents))
+    assert found == by_id(scan_licenses(documents, keywords=[""]))
+    assert [found[number]["license"] for number in range(len(granted))] == list(granted.values())
+
+
 def test_own_sentences_and_rules(spark):
     documents = documents_of(spark, ["Share it freely. Share the credit.", "Share the credit."])
     sentences = {"free": " it freely ", "credit": " credit "}

@@ -6,7 +6,7 @@ their SPDX identifiers, or the family's name where the notice gives no version.
 """
 
 # Every sentence that a pattern recognises holds one of these, so texts without any are not looked at further.
-KEYWORDS = ("licen", "copyright", "©", "reserved", "permission", "warrant", "liable", "distribut", "domain", "under")
+KEYWORDS = tuple("licen copyright © reserved permission warrant liable distribut domain under governed subject".split())
 
 # A sentence that no pattern recognises is reported as unknown if it has these words.
 LEGAL_WORDING = " (?:licensed|licenses?|copyrighted|warranty) "
