@@ -4,12 +4,13 @@ import random
 from collections import defaultdict
 from itertools import combinations, pairwise
 
+import numpy as np
 from hypothesis import given
 from hypothesis import strategies as st
 
 from tests.llm.support import DOCUMENTS, by_id, documents_of, made_up_text, made_up_words, with_clashing_columns
-from tests.support import assert_same_rows, load_rows, plan_of, rows_of
-from tillwork.llm import chaining, passages, queries
+from tests.support import assert_same_rows, load_rows, plan_of, rows_of, rows_written
+from tillwork.llm import arrays, chaining, passages, queries, winnowing
 
 
 def plain_distance(first, second):
@@ -52,6 +53,26 @@ def test_the_first_chain_is_the_best_and_every_anchor_is_used_once(anchors):
     assert all(a < x and b < y for chain in chains for (a, b), (x, y) in pairwise(chain))
 
 
+@given(st.sets(st.tuples(st.integers(0, 5), *[st.integers(0, 30).map(lambda step: step * 10)] * 2), max_size=40))
+def test_chaining_many_pairs_equals_chaining_each(anchors):
+    anchors = list(anchors)
+    members, offsets = chaining.chain_each(*np.array(anchors, np.int64).reshape(-1, 3).T)
+    expected = [
+        [(pair, *anchor) for anchor in chain]
+        for pair in range(6)
+        for chain in chaining.chain([anchor[1:] for anchor in anchors if anchor[0] == pair])
+    ]
+    assert sorted([anchors[index] for index in members[a:b]] for a, b in pairwise(offsets)) == sorted(expected)
+
+
+@given(st.lists(st.lists(st.integers(0, 3), max_size=20), min_size=1, max_size=6), *[st.integers(1, 6)] * 2)
+def test_winnowing_many_texts_equals_winnowing_each(texts, gram, window):
+    texts, offsets = [np.array(text, np.int32) for text in texts], arrays.offsets_of(list(map(len, texts)))
+    apart = [winnowing.winnow(winnowing.rolling_hashes(text, gram), window) for text in texts]
+    expected = [(seed, start + at) for start, kept in zip(offsets, apart) for seed, at in zip(*kept)]
+    assert list(zip(*winnowing.winnow_each(np.concatenate(texts), offsets, gram, window))) == expected
+
+
 def test_a_chain_is_split_at_a_huge_gap_without_aligning_it():
     shared, gap = list(range(100)), 10**6
     words, source = ([*shared, *range(first, first + gap), *shared] for first in (gap, 2 * gap))
@@ -159,6 +180,28 @@ def test_a_passage_in_every_document_gives_one_row_each(spark, as_if_large):
     assert sorted(found.collect()) == [(number, 0, 1, 61, 1, 61, 0) for number in range(1, 2000)]
 
 
+def test_no_stored_table_has_a_row_for_each_seed_or_bridge(spark, monkeypatch):
+    head, tail = made_up_text(30, "head"), made_up_text(30, "tail")
+    texts = [head, tail, *(f"{made_up_text(500, number)} {head} {number} {tail}" for number in range(2, 40))]
+    written = rows_written(monkeypatch)
+    found = passages.repeated_passages(documents_of(spark, texts)).collect()
+    assert {(row.doc_id, row.start, row.end) for row in found} == {(number, 500, 561) for number in range(3, 40)}
+    assert max(written) <= 10 * len(texts)
+
+
+def test_a_passage_is_followed_far_beyond_its_seeds(spark):
+    passage = made_up_words(220, "shared")
+    edited = ["x" if place % 6 == 5 and not 95 < place < 125 else word for place, word in enumerate(passage[:215])]
+    found = passages.repeated_passages(documents_of(spark, map(" ".join, [passage, edited])), seed_words=8)
+    assert found.collect() == [(1, 0, 0, 215, 0, 215, edited.count("x"))]
+
+
+def test_the_smallest_id_keeps_a_passage_whatever_the_order_of_the_rows(spark):
+    rows = [(doc_id, made_up_text(60, "shared")) for doc_id in (7, 2**62, -(2**62), 3)]
+    found = passages.repeated_passages(spark.createDataFrame(rows, DOCUMENTS).coalesce(1))
+    assert sorted(found.collect()) == [(doc_id, -(2**62), 0, 60, 0, 60, 0) for doc_id in (3, 7, 2**62)]
+
+
 def test_odd_rows(spark, as_if_large):
     shared, long = made_up_text(60, "shared"), made_up_text(200_000, "long")
     rows = [(1, None), (2, ""), (3, f" {shared}\n"), (4, shared), (None, shared), (5, f"{long} {shared}")]

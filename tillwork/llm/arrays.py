@@ -49,6 +49,19 @@ def spread(lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return item, np.arange(len(item)) - offsets_of(lengths)[item]
 
 
+def run_offsets(*keys: np.ndarray) -> np.ndarray:
+    """The offsets of the runs of elements that are equal in all keys."""
+    is_edge = np.ones(len(keys[0]) + 1, bool)
+    is_edge[1:-1] = np.any([key[1:] != key[:-1] for key in keys], axis=0)
+    return np.flatnonzero(is_edge)
+
+
+def distinct(values: np.ndarray) -> np.ndarray:
+    """The distinct values in ascending order. On many integers, sorting beats the hash table of ``np.unique``."""
+    values = np.sort(values)
+    return values[run_offsets(values)[:-1]]
+
+
 def list_array(items: Sequence[np.ndarray], dtype: type) -> pa.ListArray:
     """An Arrow list for each array."""
     flat = np.concatenate([np.empty(0, dtype), *items], dtype=dtype, casting="unsafe")
@@ -69,6 +82,17 @@ def binary_array(data: np.ndarray, offsets: np.ndarray) -> pa.Array:
     return pa.Array.from_buffers(pa.large_binary(), len(offsets) - 1, buffers)
 
 
+def pack(values: np.ndarray, offsets: np.ndarray) -> pa.Array:
+    """Ragged data as one binary value per item, which Spark moves whole instead of element by element."""
+    return binary_array(values.view(np.uint8), offsets * values.itemsize).cast(pa.binary())
+
+
+def unpack(items: pa.Array, dtype: np.dtype) -> tuple[np.ndarray, np.ndarray]:
+    """The reverse of ``pack``."""
+    data, offsets = flat_bytes(items)
+    return data.view(dtype), offsets // dtype.itemsize
+
+
 def is_space(data: np.ndarray) -> np.ndarray:
     """Which bytes are ASCII white space."""
     return (data == 32) | ((data >= 9) & (data <= 13))
@@ -97,12 +121,17 @@ def packed_bytes(data: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> n
 
 def span_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     """An unsigned 64-bit hash of each span of bytes, however long."""
-    lanes = (ends - starts) // 8 + 1
-    span, lane = spread(lanes)
-    at = starts[span] + 8 * lane
-    remaining = ends[span] - at
-    hashes = scramble(packed_bytes(data, at, remaining) + (remaining + 1).astype(np.uint64) * _GOLDEN)
-    return np.add.reduceat(hashes, offsets_of(lanes)[:-1])
+
+    def lane_hashes(at: np.ndarray, remaining: np.ndarray) -> np.ndarray:
+        return scramble(packed_bytes(data, at, remaining) + (remaining + 1).astype(np.uint64) * _GOLDEN)
+
+    # A hash is the sum over lanes of eight bytes, of which most words have only one.
+    lengths = ends - starts
+    hashes, long = lane_hashes(starts, lengths), np.flatnonzero(lengths >= 8)
+    item, lane = spread(lengths[long] // 8)
+    span, skipped = long[item], 8 * (lane + 1)
+    np.add.at(hashes, span, lane_hashes(starts[span] + skipped, lengths[span] - skipped))
+    return hashes
 
 
 class Words(NamedTuple):

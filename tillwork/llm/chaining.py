@@ -4,8 +4,13 @@ An *anchor* ``(x, y)`` says that a seed starts at word ``x`` of a text and at wo
 """
 
 from collections.abc import Iterator, Sequence
+from itertools import pairwise
 from typing import NamedTuple
 
+import numpy as np
+
+from tillwork.llm import arrays
+
 Anchor = tuple[int, int]
 
 # An anchor pays for this many words of gap before it, counted in both texts together.
@@ -32,6 +37,14 @@ class Alignment(NamedTuple):
         return min(self.end - self.start, self.source_end - self.source_start) - EDIT_COST * self.edits
 
 
+class Texts(NamedTuple):
+    """One side of many chains: the ``words`` of each chain's text as ragged data, and where in them each anchor is."""
+
+    words: np.ndarray
+    offsets: np.ndarray
+    places: np.ndarray
+
+
 def chain(anchors: Sequence[Anchor]) -> Iterator[list[Anchor]]:
     """Divide anchors into chains that advance in both texts, the best chain first.
 
@@ -66,29 +79,58 @@ def chain(anchors: Sequence[Anchor]) -> Iterator[list[Anchor]]:
             yield members[::-1]
 
 
+def chain_each(pairs: np.ndarray, x: np.ndarray, y: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """``chain`` the anchors of many numbered pairs of texts. Returns each chain's anchor indices as ragged data."""
+    order = np.lexsort([-y, pairs << 32 | x])
+    x, y, offsets = x[order], y[order], arrays.run_offsets(pairs[order])
+    # Anchors that all advance in both texts and pay for their gaps are one chain as they stand.
+    steps, source_steps = np.diff(x, prepend=0), np.diff(y, prepend=0)
+    follows = (steps > 0) & (source_steps > 0) & (steps + source_steps < ANCHOR_SCORE)
+    follows[offsets[:-1]] = True
+    cuts = offsets.tolist()
+    for pair in arrays.distinct(offsets.searchsorted(np.flatnonzero(~follows), "right")).tolist():
+        start, stop = cuts[pair - 1], cuts[pair]
+        indices = dict(zip(zip(x[start:stop].tolist(), y[start:stop].tolist()), order[start:stop].tolist()))
+        chained = []
+        for members in chain(list(indices)):
+            chained += map(indices.get, members)
+            cuts.append(start + len(chained))
+        order[start:stop] = chained
+    return order, arrays.distinct(np.array(cuts))
+
+
 def align(words: list[int], source: list[int], anchors: Sequence[Anchor], seed_words: int) -> Iterator[Alignment]:
-    """The alignments along a chain.
+    """The alignments along one chain, as ``align_each`` makes them."""
+    places = np.array(anchors, np.int64).reshape(-1, 2).T
+    sides = (Texts(np.array(text), np.array([0, len(text)]), at) for text, at in zip((words, source), places))
+    for _, alignments in align_each(*sides, np.zeros(len(anchors), np.int64), seed_words):
+        yield from alignments
+
 
-    Gaps between anchors are aligned exactly. The chain is split at one that costs too much, or that is wider than the
+def align_each(
+    own: Texts, source: Texts, chains: np.ndarray, seed_words: int, min_words: int = 0, margin: int = MARGIN
+) -> Iterator[tuple[int, list[Alignment] | None]]:
+    """Chains with their alignments of at least ``min_words``. ``chains`` holds each anchor's chain, in ascending order.
+
+    Gaps between anchors are aligned exactly. A chain is split at one that costs too much, or that is wider than the
     extensions from its two sides, since the cost of aligning it would be quadratic.
+
+    The texts may be cut off ``margin`` words beyond their chains. A chain whose alignments depend on further words then
+    comes with None.
     """
-    current = None
-    for x, y in anchors:
-        end, source_end = x + seed_words, y + seed_words
-        if words[x:end] != source[y:source_end]:
-            continue
-        if current and max(x - current.end, y - current.source_end) <= 2 * MARGIN:
-            edits = edit_distance(words[current.end : end], source[current.source_end : source_end])
-            longer = Alignment(current.start, end, current.source_start, source_end, current.edits + edits)
-            if not edits or longer.score >= max(0, current.score - MAX_DROP):
-                current = longer
-                continue
-        if current:
-            yield _finished(current, words, source)
-        back, source_back, edits = _extend(words[max(0, x - MARGIN) : x][::-1], source[max(0, y - MARGIN) : y][::-1])
-        current = Alignment(x - back, end, y - source_back, source_end, edits)
-    if current:
-        yield _finished(current, words, source)
+    chains, x, y, lengths = _exact_runs(own, source, chains, seed_words)
+    back = _extend(own, source, chains, x, y, -1, margin)
+    forth = _extend(own, source, chains, x + lengths, y + lengths, 1, margin)
+    offsets = arrays.run_offsets(chains)
+    firsts, counts = offsets[:-1], np.diff(offsets)
+    longest = np.maximum.reduceat(x + lengths + forth[0], firsts) - np.minimum.reduceat(x - back[0], firsts)
+    is_hopeful = (longest >= min_words) | (np.maximum.reduceat(back[3] | forth[3], firsts) > 0)
+    runs = np.vstack([x - own.offsets[chains], y - source.offsets[chains], lengths, back, forth]).T
+    runs = runs[np.repeat(is_hopeful, counts)]
+    bounds = pairwise(arrays.offsets_of(counts[is_hopeful]).tolist())
+    for number, (start, stop) in zip(chains[firsts[is_hopeful]].tolist(), bounds):
+        texts = (side.words[side.offsets[number] :] for side in (own, source))
+        yield number, _join_runs(*texts, runs[start:stop].tolist(), seed_words, min_words)
 
 
 def edit_distance(first: Sequence[int], second: Sequence[int]) -> int:
@@ -109,30 +151,116 @@ def edit_distance(first: Sequence[int], second: Sequence[int]) -> int:
     return len(second) + rises.bit_count() - falls.bit_count()
 
 
-def _finished(alignment: Alignment, words: list[int], source: list[int]) -> Alignment:
-    start, end, source_start, source_end, edits = alignment
-    more, source_more, new_edits = _extend(words[end : end + MARGIN], source[source_end : source_end + MARGIN])
-    return Alignment(start, end + more, source_start, source_end + source_more, edits + new_edits)
+def _exact_runs(own: Texts, source: Texts, chains: np.ndarray, seed_words: int) -> tuple[np.ndarray, ...]:
+    """The chain, both places and the length of each run of anchors with equal words in and between them."""
 
+    def are_equal(x: np.ndarray, y: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+        return _equal_words(own.words, source.words, x, y, lengths, 1) == lengths
 
-def _extend(first: list[int], second: list[int]) -> tuple[int, int, int]:
-    """The lengths and edits of the best-scoring alignment of two prefixes (Zhang, Schwartz, Wagner and Miller, 2000).
+    is_true = are_equal(own.places, source.places, np.full(len(chains), seed_words))
+    chains, x, y = chains[is_true], own.places[is_true], source.places[is_true]
+    steps = np.diff(x)
+    near = np.flatnonzero((np.diff(chains) == 0) & (steps == np.diff(y)) & (steps <= 2 * MARGIN + seed_words))
+    is_edge = np.ones(len(x) + 1, bool)
+    is_edge[near + 1] = ~are_equal(x[near] + seed_words, y[near] + seed_words, steps[near])
+    is_first, is_last = is_edge[:-1], is_edge[1:]
+    return chains[is_first], x[is_first], y[is_first], x[is_last] + seed_words - x[is_first]
 
-    For each number of edits, only the furthest point on each diagonal is followed.
+
+def _join_runs(
+    words: np.ndarray, source: np.ndarray, runs: list[list[int]], seed_words: int, min_words: int
+) -> list[Alignment] | None:
+    """The alignments of one chain, from its exact runs with the extensions before and after each."""
+    found, current = [], None
+    for x, y, length, back, source_back, back_edits, lacks_words, *forth in runs:
+        if current and (longer := _across_gap(current, words, source, x, y, seed_words)):
+            current = Alignment(current.start, x + length, current.source_start, y + length, longer.edits)
+            found[-1] = current, forth
+        elif lacks_words:
+            return None
+        else:
+            current = Alignment(x - back, x + length, y - source_back, y + length, back_edits)
+            found.append((current, forth))
+    if any(lacks_words for _, (*_, lacks_words) in found):
+        return None
+    return [
+        Alignment(start, end + more, source_start, source_end + source_more, edits + new_edits)
+        for (start, end, source_start, source_end, edits), (more, source_more, new_edits, _) in found
+        if end + more - start >= min_words
+    ]
+
+
+def _across_gap(
+    current: Alignment, words: np.ndarray, source: np.ndarray, x: int, y: int, seed_words: int
+) -> Alignment | None:
+    """The alignment continued to the end of the next anchor, unless the gap is too wide or costs too much."""
+    if max(x - current.end, y - current.source_end) > 2 * MARGIN:
+        return None
+    longer = Alignment(current.start, x + seed_words, current.source_start, y + seed_words, current.edits)
+    affordable = (longer.score - max(0, current.score - MAX_DROP)) // EDIT_COST
+    first, second = words[current.end : longer.end].tolist(), source[current.source_end : longer.source_end].tolist()
+    # Only words that occur on both sides can go unedited, which rules out most gaps without aligning them.
+    if max(len(first), len(second)) - sum(map(set(first).__contains__, second)) > affordable:
+        return None
+    edits = edit_distance(first, second)
+    return longer._replace(edits=current.edits + edits) if edits <= affordable else None
+
+
+def _equal_words(
+    words: np.ndarray, source: np.ndarray, x: np.ndarray, y: np.ndarray, limits: np.ndarray, direction: int
+) -> np.ndarray:
+    """For each pair of places, how many words in a row are equal from there on, up to its limit."""
+    counts = (words.take(x, mode="clip") == source.take(y, mode="clip")).astype(np.int64)
+    going, done = np.flatnonzero((counts > 0) & (limits > 1)), 1
+    while len(going):
+        width = min(4 * done, 16)
+        steps = direction * np.arange(done, done + width)
+        equal = words.take(x[going, None] + steps, mode="clip") == source.take(y[going, None] + steps, mode="clip")
+        counts[going] += np.where(equal.all(axis=1), width, equal.argmin(axis=1))
+        done += width
+        going = going[(counts[going] == done) & (limits[going] > done)]
+    return np.minimum(counts, limits)
+
+
+def _extend(
+    own: Texts, source: Texts, chains: np.ndarray, x: np.ndarray, y: np.ndarray, direction: int, margin: int
+) -> np.ndarray:
+    """The best-scoring alignment onwards from each pair of places (Zhang, Schwartz, Wagner and Miller, 2000).
+
+    For each number of edits, only the furthest point on each diagonal is followed. The four rows of the result are the
+    lengths in both texts, the edits, and whether the search came to where a text may have been cut off.
     """
-    best, best_score = (0, 0, 0), 0
-    furthest, edits = {0: 0}, 0
-    while furthest:
-        following: dict[int, int] = {}
-        for diagonal, x in furthest.items():
-            y = x - diagonal
-            while x < len(first) and y < len(second) and first[x] == second[y]:
-                x, y = x + 1, y + 1
-            score = min(x, y) - EDIT_COST * edits
-            if score > best_score:
-                best, best_score = (x, y, edits), score
-            if score > best_score - MAX_DROP and x < len(first) and y < len(second):
-                for neighbour, reached in ((diagonal - 1, x), (diagonal, x + 1), (diagonal + 1, x + 1)):
-                    following[neighbour] = max(reached, following.get(neighbour, 0))
-        furthest, edits = following, edits + 1
+    edges = chains + (direction > 0)
+    room, source_room = (np.minimum(abs(side.offsets[edges] - at), MARGIN) for side, at in ((own, x), (source, y)))
+    x, y = x - (direction < 0), y - (direction < 0)
+    best, best_scores = np.zeros((4, len(x)), np.int64), np.zeros(len(x), np.int16)
+    # A row for each diagonal and a column for each search that goes on; -1 stands for a diagonal that was given up.
+    going, furthest, edits = np.arange(len(x)), np.zeros((1, len(x)), np.int16), 0
+    while len(going):
+        is_followed = furthest >= 0
+        row, column = np.nonzero(is_followed)
+        item, diagonal, reached = going[column], row - edits, furthest[is_followed].astype(np.int64)
+        limit = np.minimum(room[item], source_room[item] + diagonal)
+        places = x[item] + direction * reached, y[item] + direction * (reached - diagonal)
+        reached += _equal_words(own.words, source.words, *places, limit - reached, direction)
+        stopped = np.flatnonzero(reached == limit)
+        for length, rooms in ((reached[stopped], room), (reached[stopped] - diagonal[stopped], source_room)):
+            best[3, item[stopped[(length == rooms[item[stopped]]) & (margin <= length) & (length < MARGIN)]]] = 1
+
+        scores = np.full(furthest.shape, -MAX_DROP, np.int16)
+        furthest[is_followed], scores[is_followed] = reached, reached - np.maximum(diagonal, 0) - EDIT_COST * edits
+        so_far = np.maximum(np.maximum.accumulate(scores), best_scores[going])
+        better = np.flatnonzero(so_far[-1] > best_scores[going])
+        top = scores[:, better].argmax(axis=0)
+        best[:2, going[better]] = furthest[top, better], furthest[top, better] - (top - edits)
+        best[2, going[better]], best_scores[going] = edits, so_far[-1]
+
+        is_alive = scores > so_far - MAX_DROP
+        is_alive[row[stopped], column[stopped]] = False
+        following = np.full((len(furthest) + 2, len(going)), -1, np.int16)
+        following[:-2], ahead = np.where(is_alive, furthest, -1), np.where(is_alive, furthest + 1, -1)
+        for neighbours in (following[1:-1], following[2:]):
+            np.maximum(neighbours, ahead, out=neighbours)
+        goes_on = is_alive.any(axis=0)
+        going, furthest, edits = going[goes_on], following.compress(goes_on, axis=1), edits + 1
     return best

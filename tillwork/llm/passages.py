@@ -9,10 +9,12 @@
 5. An edit breaks such runs. So both steps are also repeated with *bridges*, ordered pairs of nearby old seeds. A bridge
    leads to the first document that brings its two parts together, whatever is edited between them.
 
+Words, seeds and anchors travel as packed arrays, since a Spark row for each would cost more than the work on it.
+
 Words end at ASCII white space, and A to Z compare without case. Positions count words from 0.
 """
 
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from functools import partial
 
 import numpy as np
@@ -22,9 +24,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillwork.llm import arrays
-from tillwork.llm.chaining import MARGIN, align, chain
+from tillwork.llm.chaining import MARGIN, Texts, align_each, chain_each
 from tillwork.llm.corpus import boxed, may_be_among, one_per_id, texts_of
-from tillwork.llm.winnowing import rolling_hashes, winnow
+from tillwork.llm.occurrences import ANCHOR, Seeds, anchors_of, in_blocks, word_offsets
+from tillwork.llm.winnowing import rolling_hashes, winnow_each
 from tillwork.operators.joins import lookup
 from tillwork.sources.scratch import materialize, prompt_shuffle_cleanup, release
 
@@ -33,12 +36,14 @@ MIN_WORDS = 50
 SEED_WORDS = 5
 WINDOW = 4
 
-_SEEDS = "doc_id long, position int, seed long"
-_BRIDGES = "doc_id long, position int, partner int, is_open boolean, seed long"
-_CHAINS = "doc_id long, source_id long, positions array<int>, source_positions array<int>"
-_PASSAGE_COLUMNS = ("doc_id", "source_id", "start", "end", "source_start", "source_end", "edits")
+_NUMBER = np.dtype("<i4")
+_SPANS = "doc_id long, source_id long, start long, `end` long, source_start long, source_end long"
+_SPAN_COLUMNS = ("doc_id", "source_id", "start", "end", "source_start", "source_end")
+# Most alignments end within this many words of their chain. Only the others are fetched again with the full margin.
+_NEAR_MARGIN = 32
 # Bridges are made for this many seeds at a time, since each seed can start dozens.
 _BRIDGED_SEEDS = 2**13
+_BRIDGED_BLOCK_BYTES = 4 * _BRIDGED_SEEDS * ANCHOR.itemsize
 # Within an exact run, one anchor in this many words holds a chain together.
 _ANCHOR_SPACING = 16
 
@@ -98,26 +103,22 @@ def _find_passages(documents: DataFrame, min_words: int, seed_words: int, window
         raise ValueError(f"min_words must be at least seed_words + window - 1, and at most {MARGIN}.")
     texts = texts_of(documents).where("doc_id IS NOT NULL")
     with prompt_shuffle_cleanup(documents.sparkSession):
+        words = materialize(texts.mapInArrow(_hash_words, "block long, doc_id long, length int, words binary"))
         sparse = partial(_sparse_seeds, seed_words=seed_words, window=window)
-        seeds = materialize(texts.mapInArrow(lambda batches: _seed_rows(_hash_words(batches), sparse), _SEEDS))
-        # Most seeds occur once, which is cheaper to learn without their places.
-        anchors = _anchors_among(seeds, seeds.groupBy("seed").count().where("count > 1").select("seed"))
-        involved = materialize(anchors.select(F.explode(F.array("doc_id", "source_id")).alias("doc_id")).distinct())
-        needed = lookup(texts.where(may_be_among(involved)), involved, "doc_id", "semi", keys_like=involved)
-        words = materialize(needed.mapInArrow(_hash_words, "doc_id long, words array<int>"))
+        anchors = anchors_of(words, sparse, seeds_per_byte=2 / (window + 1) / _NUMBER.itemsize)
         direct = _aligned(anchors, words, seed_words, min_words)
 
         suspects = _unexplained(anchors, direct, words, min_words, seed_words, window)
         dense = partial(_full_length_seeds, min_words=min_words)
-        hidden_anchors = _anchors(suspects.mapInArrow(lambda batches: _seed_rows(batches, dense), _SEEDS))
-        hidden = _aligned(_outermost(hidden_anchors, min_words), suspects.drop("starts"), min_words, min_words)
-        release(involved, suspects, hidden_anchors)
+        hidden_anchors = anchors_of(suspects, dense, seeds_per_byte=1 / _NUMBER.itemsize)
+        hidden = _aligned(hidden_anchors, suspects, min_words, min_words, only_outermost=True)
+        release(suspects, hidden_anchors)
 
         found = direct.union(hidden)
-        bridges = _bridges(anchors, found, min_words, seed_words)
-        bridged = _aligned(_bridge_ends(bridges), words, seed_words, min_words)
+        bridge_ends = _bridge_ends(anchors, found, min_words, seed_words)
+        bridged = _aligned(bridge_ends, words, seed_words, min_words)
         passages = materialize(found.union(bridged).distinct())
-    release(anchors, words, direct, hidden, bridges, bridged)
+    release(anchors, words, direct, hidden, bridge_ends, bridged)
     return passages
 
 
@@ -125,92 +126,54 @@ def _unexplained(
     anchors: DataFrame, found: DataFrame, words: DataFrame, min_words: int, seed_words: int, window: int
 ) -> DataFrame:
     """The few documents that may hide further passages, with their ``words`` and those runs' ``starts``."""
-    open_runs = partial(_open_runs, min_words=min_words, seed_words=seed_words, window=window)
-
-    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in filter(len, batches):
-            starts = arrays.list_array(list(map(open_runs, *map(_numbers, batch.columns[1:]))), np.int32)
-            rows = batch.select(["doc_id", "words"]).append_column("starts", starts)
-            yield rows.filter(pc.greater(starts.value_lengths(), 0))
-
-    old_seeds = anchors.groupBy("doc_id").agg(F.collect_list("position").alias("old_seeds"))
-    candidates = (
-        old_seeds.where(F.size("old_seeds") >= (min_words - seed_words + 1) // window)
-        .join(_covered(found), "doc_id", "left")
-        .join(words, "doc_id")
-        .select("doc_id", "words", "old_seeds", F.coalesce("covered", F.array()))
-    )
-    return materialize(candidates.mapInArrow(keep, "doc_id long, words array<int>, starts array<int>"))
-
-
-def _covered(found: DataFrame) -> DataFrame:
-    return found.groupBy("doc_id").agg(F.flatten(F.collect_list(F.array("start", "end"))).alias("covered"))
-
-
-def _bridges(anchors: DataFrame, found: DataFrame, min_words: int, seed_words: int) -> DataFrame:
-    """The anchors of bridges, which go from ``position`` to ``partner``. One ``is_open`` unless passages cover it."""
-    old_seed = F.array("position", "source_id", "source_position")
-    old_seeds = anchors.groupBy("doc_id").agg(F.flatten(F.collect_list(old_seed)).alias("old_seeds"))
-    rows = old_seeds.join(_covered(found), "doc_id", "left")
-    bridges = materialize(rows.mapInArrow(partial(_bridge_rows, min_words=min_words, seed_words=seed_words), _BRIDGES))
-    return _anchors_among(bridges, bridges.where("is_open").select("seed").distinct())
-
-
-def _bridge_ends(bridges: DataFrame) -> DataFrame:
-    """An anchor for either end of the open bridges."""
-    ends = F.arrays_zip(
-        F.array("position", "partner").alias("position"),
-        F.array("source_position", "source_partner").alias("source_position"),
-    )
-    return bridges.where("is_open").select("doc_id", "source_id", F.inline(ends)).distinct()
-
-
-def _anchors(seeds: DataFrame) -> DataFrame:
-    """Each later occurrence of a seed that several documents hold, with the place of its first occurrence."""
-    seeds = materialize(seeds)
-    details = seeds.drop("doc_id", "seed").columns
-    place = F.struct("doc_id", *details)
-    firsts = seeds.groupBy("seed").agg(F.min(place).alias("first"), F.max("doc_id").alias("last_id"))
-    shared = materialize(firsts.where("first.doc_id < last_id").drop("last_id"))
-    later = lookup(seeds, shared, "seed").where(place != F.col("first"))
-    source = ["first.doc_id source_id", *(f"first.{name} source_{name}" for name in details)]
-    anchors = materialize(later.selectExpr("doc_id", *details, *source))
-    release(seeds, shared)
-    return anchors
-
-
-def _anchors_among(seeds: DataFrame, wanted: DataFrame) -> DataFrame:
-    """The ``_anchors`` of the ``wanted`` seeds only. The stored table of all ``seeds`` is released."""
-    wanted = materialize(wanted)
-    anchors = _anchors(lookup(seeds.where(may_be_among(wanted, "seed")), wanted, "seed", "semi"))
-    release(seeds, wanted)
-    return anchors
-
-
-def _outermost(anchors: DataFrame, seed_words: int) -> DataFrame:
-    """Of the anchors in each stretch of a seed's length, the first and the last, which cover those between them."""
-    anchor = F.struct(*anchors.columns)
-    stretches = anchors.where("doc_id != source_id").groupBy("doc_id", F.floor(F.col("position") / seed_words))
-    return stretches.agg(F.array_distinct(F.array(F.min(anchor), F.max(anchor))).alias("ends")).select(F.inline("ends"))
+    find = partial(_open_runs, min_words=min_words, seed_words=seed_words, window=window)
+    candidates = anchors.where(F.length("anchors") >= (min_words - seed_words + 1) // window * ANCHOR.itemsize)
+    runs = materialize(_with_covered(candidates, found).mapInArrow(find, "doc_id long, starts binary"))
+    suspects = materialize(words.where(may_be_among(runs)).join(runs, "doc_id"))
+    release(runs)
+    return suspects
+
+
+def _with_covered(anchors: DataFrame, found: DataFrame) -> DataFrame:
+    covered = found.groupBy("doc_id").agg(F.flatten(F.collect_list(F.array("start", "end"))).alias("covered"))
+    return anchors.join(covered, "doc_id", "left")
 
 
-def _aligned(anchors: DataFrame, words: DataFrame, seed_words: int, min_words: int) -> DataFrame:
+def _bridge_ends(anchors: DataFrame, found: DataFrame, min_words: int, seed_words: int) -> DataFrame:
+    """An anchor for either end of the bridges that the passages do not cover."""
+    regroup = partial(in_blocks, column="anchors", max_bytes=_BRIDGED_BLOCK_BYTES)
+    schema = "doc_id long, length int, anchors binary, covered array<long>, block long"
+    blocks = materialize(_with_covered(anchors, found).mapInArrow(regroup, schema))
+    ends = anchors_of(blocks, partial(_bridges, min_words=min_words, seed_words=seed_words), seeds_per_byte=1)
+    release(blocks)
+    return ends
+
+
+def _aligned(
+    anchors: DataFrame, words: DataFrame, seed_words: int, min_words: int, *, only_outermost: bool = False
+) -> DataFrame:
     """Chain each pair's anchors, fetch the words around each chain from both documents, and align them."""
 
-    def excerpt(side: str) -> dict[str, Column]:
-        offset = F.greatest(F.get(f"{side}positions", 0) - MARGIN, F.lit(0))
-        length = F.element_at(f"{side}positions", -1) + seed_words + MARGIN - offset
-        return {f"{side}offset": offset, f"{side}excerpt": F.slice("words", offset + 1, length)}
-
-    pairs = anchors.where("doc_id != source_id").groupBy("doc_id", "source_id")
-    pairs = pairs.agg(F.flatten(F.collect_list(F.array("position", "source_position"))).alias("anchors"))
-    chains = materialize(pairs.mapInArrow(partial(_chain_pairs, seed_words=seed_words), _CHAINS))
-    sourced = lookup(chains, words.withColumnRenamed("doc_id", "source_id"), "source_id")
-    both = lookup(sourced.withColumns(excerpt("source_")).drop("words"), words, "doc_id", keys_like=chains)
-    run = partial(_align_chains, seed_words=seed_words, min_words=min_words)
-    schema = ", ".join(f"`{name}` long" for name in _PASSAGE_COLUMNS)
-    passages = materialize(both.withColumns(excerpt("")).drop("words").mapInArrow(run, schema))
-    release(chains)
+    def within(margin: int, chains: DataFrame) -> DataFrame:
+        def excerpt(side: str) -> dict[str, Column]:
+            start, end = F.greatest(F.col(f"{side}start") - margin, F.lit(0)), F.col(f"{side}end") + margin
+            first, length = ((count * _NUMBER.itemsize).cast("int") for count in (start, end - start))
+            return {f"{side}offset": start, f"{side}excerpt": F.substring("words", first + 1, length)}
+
+        involved = chains.select(F.explode(F.array("doc_id", "source_id")).alias("doc_id")).distinct()
+        needed = words.where(may_be_among(involved)).select("doc_id", "words")
+        sourced = lookup(chains, needed.withColumnRenamed("doc_id", "source_id"), "source_id")
+        both = lookup(sourced.withColumns(excerpt("source_")).drop("words"), needed, "doc_id", keys_like=chains)
+        run = partial(_align_chains, seed_words=seed_words, min_words=min_words, margin=margin)
+        return both.withColumns(excerpt("")).drop("words").mapInArrow(run, f"{_SPANS}, edits long, chain binary")
+
+    link = partial(_chain_pairs, seed_words=seed_words, only_outermost=only_outermost)
+    chains = materialize(anchors.mapInArrow(link, f"{_SPANS}, chain binary"))
+    near = materialize(within(_NEAR_MARGIN, chains))
+    settled, unsettled = near.where("chain IS NULL"), near.where("chain IS NOT NULL").drop("edits")
+    passages = settled if unsettled.isEmpty() else settled.union(within(MARGIN, unsettled))
+    passages = materialize(passages.drop("chain"))
+    release(chains, near)
     return passages
 
 
@@ -220,69 +183,82 @@ def _numbers(lists: pa.ListArray) -> list[np.ndarray]:
 
 
 def _hash_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for portion in arrays.portions(batches):
-        data, offsets = arrays.flat_bytes(pc.ascii_lower(portion["text"]))
+    for block in in_blocks(batches, "text", arrays.PORTION_BYTES):
+        data, offsets = arrays.flat_bytes(pc.ascii_lower(block["text"]))
         starts, ends = arrays.word_spans(data, offsets)
-        hashes = arrays.span_hashes(data, starts, ends).astype(np.int32)
-        words = pa.ListArray.from_arrays(starts.searchsorted(offsets), hashes)
-        yield pa.record_batch({"doc_id": portion["doc_id"], "words": words})
+        offsets = starts.searchsorted(offsets)
+        words = arrays.pack(arrays.span_hashes(data, starts, ends).astype(_NUMBER), offsets)
+        columns = [block["block"], block["doc_id"], np.diff(offsets).astype(np.int32), words]
+        yield pa.record_batch(columns, ["block", "doc_id", "length", "words"])
 
 
-def _seed_rows(batches: Iterator[pa.RecordBatch], seeds_of: Callable[..., tuple]) -> Iterator[pa.RecordBatch]:
-    """A row per seed. ``seeds_of`` gives a document's seeds and positions from the lists that follow its id."""
-    for batch in filter(len, batches):
-        seeds, positions = zip(*map(seeds_of, *map(_numbers, batch.columns[1:])))
-        doc_ids = np.repeat(batch["doc_id"].to_numpy(), list(map(len, seeds)))
-        columns = [doc_ids, np.concatenate(positions).astype(np.int32), np.concatenate(seeds)]
-        yield pa.record_batch(columns, ["doc_id", "position", "seed"])
+def _sparse_seeds(block: pa.RecordBatch, seed_words: int, window: int) -> Iterator[Seeds]:
+    yield Seeds(*_winnowed(*arrays.unpack(block["words"], _NUMBER), seed_words, window))
 
 
-def _sparse_seeds(words: np.ndarray, seed_words: int, window: int) -> tuple[np.ndarray, np.ndarray]:
+def _winnowed(words: np.ndarray, offsets: np.ndarray, seed_words: int, window: int) -> tuple[np.ndarray, np.ndarray]:
     """Every window's lowest hash. Where a text repeats itself, two of a run of equal seeds per window are enough."""
-    seeds, positions = winnow(rolling_hashes(words, seed_words), window)
-    continues = (seeds[1:] == seeds[:-1]) & (positions[1:] // window == positions[:-1] // window)
+    seeds, places = winnow_each(words, offsets, seed_words, window)
+    continues = seeds[1:] == seeds[:-1]
+    repeats = np.flatnonzero(continues)
+    origins = offsets[offsets.searchsorted(places[repeats + 1], "right") - 1]
+    continues[repeats] = (places[repeats] - origins) // window == (places[repeats + 1] - origins) // window
     needed = np.ones(len(seeds), bool)
     needed[1:-1] = ~(continues[1:] & continues[:-1])
-    return seeds[needed], positions[needed]
+    return seeds[needed], places[needed]
 
 
-def _full_length_seeds(words: np.ndarray, starts: np.ndarray, min_words: int) -> tuple[np.ndarray, np.ndarray]:
-    return rolling_hashes(words, min_words)[starts].view(np.int64), starts
+def _full_length_seeds(block: pa.RecordBatch, min_words: int) -> Iterator[Seeds]:
+    (words, offsets), (starts, start_offsets) = (arrays.unpack(block[name], _NUMBER) for name in ("words", "starts"))
+    places = starts + np.repeat(offsets[:-1], np.diff(start_offsets))
+    yield Seeds(rolling_hashes(words, min_words)[places].view(np.int64), places)
 
 
-def _open_runs(
-    words: np.ndarray, old_seeds: np.ndarray, covered: np.ndarray, min_words: int, seed_words: int, window: int
-) -> np.ndarray:
-    """Where runs of ``min_words`` start that are not covered yet, though each window in them has a seed seen before."""
+def _spaced_out(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The anchors, their spots, and the spots at which the covered spans start and end in turn.
+
+    A spot is a position with its row in the upper half, so that documents lie out of each other's reach.
+    """
+    anchors, offsets = arrays.unpack(batch["anchors"], ANCHOR)
+    rows = np.arange(len(batch)) << 32
+    covered = np.repeat(rows, batch["covered"].value_lengths().fill_null(0).to_numpy())
+    spots = np.repeat(rows, np.diff(offsets)) + anchors["position"]
+    return anchors, spots, covered + batch["covered"].flatten().to_numpy()
 
-    def any_of_next(marks: np.ndarray, count: int) -> np.ndarray:
-        before = arrays.offsets_of(marks)
-        return before[count:] > before[:-count]
 
-    is_old = np.bincount(old_seeds, minlength=len(words) - seed_words + 1)
-    has_new_window = any_of_next(~any_of_next(is_old, window), min_words - seed_words - window + 2)
-    is_open = any_of_next(~_within_spans(len(words), covered[::2], covered[1::2]), min_words)
-    return np.flatnonzero(is_open & ~has_new_window)
+def _open_runs(
+    batches: Iterator[pa.RecordBatch], min_words: int, seed_words: int, window: int
+) -> Iterator[pa.RecordBatch]:
+    """Where runs of ``min_words`` start that are not covered yet, though each window in them has a seed seen before."""
+    for batch in arrays.portions(batches, "anchors"):
+        anchors, spots, covered = _spaced_out(batch)
+        stretches = arrays.run_offsets(np.cumsum(np.diff(spots, prepend=0) > window))
+        rows, positions = spots[stretches[:-1]] >> 32, anchors["position"]
+        firsts = np.maximum(positions[stretches[:-1]] - window + 1, 0)
+        ends = np.minimum(positions[stretches[1:] - 1] + window - 1 + seed_words, batch["length"].to_numpy()[rows])
+        stretch, step = arrays.spread(np.maximum(ends - firsts - min_words + 1, 0))
+        rows, starts = rows[stretch], firsts[stretch] + step
+        spots = (rows << 32) + starts
+        is_open = _next_uncovered(spots, covered[::2], covered[1::2]) < spots + min_words
+        offsets = arrays.run_offsets(rows[is_open])
+        doc_ids = batch["doc_id"].take(rows[is_open][offsets[:-1]])
+        yield pa.record_batch({"doc_id": doc_ids, "starts": arrays.pack(starts[is_open].astype(_NUMBER), offsets)})
 
 
 def _within_spans(length: int, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     return np.cumsum(np.bincount(starts, minlength=length + 1) - np.bincount(ends, minlength=length + 1))[:-1] > 0
 
 
-def _bridge_rows(batches: Iterator[pa.RecordBatch], min_words: int, seed_words: int) -> Iterator[pa.RecordBatch]:
-    for batch in filter(len, batches):
-        # A place is a position with its row in the upper half, so that documents lie out of each other's reach.
-        old_seeds = batch["old_seeds"].flatten().to_numpy().reshape(-1, 3)
-        places = (pc.list_parent_indices(batch["old_seeds"]).to_numpy()[::3] << 32) + old_seeds[:, 0]
-        order = np.argsort(places)
-        places, (positions, source_ids, source_positions) = places[order], old_seeds[order].T
-        covered = (pc.list_parent_indices(batch["covered"]).to_numpy() << 32) + batch["covered"].flatten().to_numpy()
-        next_open = _next_uncovered(places, covered[::2], covered[1::2])
-        doc_ids, positions = batch["doc_id"].to_numpy()[places >> 32], positions.astype(np.int32)
-        for left, right, seeds in _bridge_seeds(places, source_ids, source_positions, min_words - seed_words):
-            is_open = next_open[left] < places[right] + seed_words
-            columns = [doc_ids[left], positions[left], positions[right], is_open, seeds.view(np.int64)]
-            yield pa.record_batch(columns, ["doc_id", "position", "partner", "is_open", "seed"])
+def _bridges(block: pa.RecordBatch, min_words: int, seed_words: int) -> Iterator[Seeds]:
+    """The bridges between a block's old seeds. One is wanted unless passages cover it."""
+    anchors, spots, covered = _spaced_out(block)
+    next_open = _next_uncovered(spots, covered[::2], covered[1::2]) - spots
+    places = word_offsets(block)[spots >> 32] + anchors["position"]
+    sources = anchors["source_id"].copy(), anchors["source_position"].copy()
+    for left, right, seeds in _bridge_seeds(spots, *sources, min_words - seed_words):
+        starts = places[left]
+        spans = places[right] - starts
+        yield Seeds(seeds.view(np.int64), starts, spans, next_open[left] < spans + seed_words)
 
 
 def _bridge_seeds(
@@ -324,45 +300,68 @@ def _next_uncovered(places: np.ndarray, starts: np.ndarray, ends: np.ndarray) ->
     return uncovered[uncovered.searchsorted(places)]
 
 
-def _thinned(anchors: np.ndarray, seed_words: int) -> np.ndarray:
+def _outermost(rows: np.ndarray, x: np.ndarray, seed_words: int) -> np.ndarray:
+    """Of the anchors in each stretch of a seed's length, the first and the last, which cover those between them."""
+    offsets = arrays.run_offsets(rows, x // seed_words)
+    return arrays.distinct(np.concatenate([offsets[:-1], offsets[1:] - 1]))
+
+
+def _thinned(pairs: np.ndarray, x: np.ndarray, y: np.ndarray, seed_words: int) -> np.ndarray:
     """Anchors whose seeds touch in both texts show one exact run, for which its ends and a few between them stand."""
-    if len(anchors) < 3:
-        return anchors
-    anchors = anchors[np.lexsort([anchors[:, 0], anchors[:, 0] - anchors[:, 1]])]
-    steps, source_steps = np.diff(anchors, axis=0).T
-    touches = (steps == source_steps) & (steps <= seed_words)
-    needed = np.ones(len(anchors), bool)
-    needed[1:-1] = ~(touches[1:] & touches[:-1]) | (np.diff(anchors[:-1, 0] // _ANCHOR_SPACING) != 0)
-    return anchors[needed]
-
-
-def _chain_pairs(batches: Iterator[pa.RecordBatch], seed_words: int) -> Iterator[pa.RecordBatch]:
-    for batch in filter(len, batches):
-        rows, chains = [], []
-        for row, anchors in enumerate(_numbers(batch["anchors"])):
-            for members in chain(_thinned(anchors.reshape(-1, 2), seed_words).tolist()):
-                rows.append(row)
-                chains.append(np.array(members).T)
-        ids = [batch["doc_id"].take(rows), batch["source_id"].take(rows)]
-        positions = [arrays.list_array(side, np.int32) for side in zip(*chains)]
-        yield pa.record_batch([*ids, *positions], ["doc_id", "source_id", "positions", "source_positions"])
-
-
-def _align_chains(batches: Iterator[pa.RecordBatch], seed_words: int, min_words: int) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        values = [batch[name].to_pylist() for name in ("doc_id", "source_id", "offset", "source_offset")]
-        lists = [_numbers(batch[name]) for name in ("positions", "source_positions", "excerpt", "source_excerpt")]
-        found = []
-        for doc_id, source_id, x, y, positions, source_positions, words, source in zip(*values, *lists):
-            anchors = list(zip((positions - x).tolist(), (source_positions - y).tolist()))
-            alignments = align(words.tolist(), source.tolist(), anchors, seed_words)
-            found += [
-                (doc_id, source_id, start + x, end + x, source_start + y, source_end + y, edits)
-                for start, end, source_start, source_end, edits in alignments
-                if end - start >= min_words
-            ]
+    order = np.lexsort([x, (pairs << 32) + x - y])
+    x, steps = x[order], np.diff(x[order])
+    touches = (np.diff(pairs[order]) == 0) & (steps == np.diff(y[order])) & (steps <= seed_words)
+    needed = np.ones(len(order), bool)
+    needed[1:-1] = ~(touches[1:] & touches[:-1]) | (np.diff(x[:-1] // _ANCHOR_SPACING) != 0)
+    return order[needed]
+
+
+def _chain_pairs(batches: Iterator[pa.RecordBatch], seed_words: int, only_outermost: bool) -> Iterator[pa.RecordBatch]:
+    """A row per chain, with the words that it spans in both texts and its anchors' two positions in turn."""
+    for batch in arrays.portions(batches, "anchors"):
+        anchors, offsets = arrays.unpack(batch["anchors"], ANCHOR)
+        doc_ids, rows = batch["doc_id"].to_numpy(), arrays.spread(np.diff(offsets))[0]
+        kept = np.flatnonzero(anchors["source_id"] != doc_ids[rows])
+        if only_outermost:
+            kept = kept[_outermost(rows[kept], anchors["position"][kept], seed_words)]
+        kept = kept[np.lexsort([anchors["source_id"][kept], rows[kept]])]
+        ids = doc_ids[rows[kept]], anchors["source_id"][kept]
+        x, y = (anchors[name][kept].astype(np.int64) for name in ("position", "source_position"))
+        pairs = arrays.spread(np.diff(arrays.run_offsets(*ids)))[0]
+        kept = _thinned(pairs, x, y, seed_words)
+        members, offsets = chain_each(pairs[kept], x[kept], y[kept])
+        kept = kept[members]
+        first, last = kept[offsets[:-1]], kept[offsets[1:] - 1]
+        spans = [x[first], x[last] + seed_words, y[first], y[last] + seed_words]
+        chains = arrays.pack(np.column_stack([x[kept], y[kept]]).astype(_NUMBER).ravel(), 2 * offsets)
+        yield pa.record_batch([*(side[first] for side in ids), *spans, chains], [*_SPAN_COLUMNS, "chain"])
+
+
+def _align_chains(
+    batches: Iterator[pa.RecordBatch], seed_words: int, min_words: int, margin: int
+) -> Iterator[pa.RecordBatch]:
+    """A row with ``edits`` for each passage, and one with its ``chain`` for each chain that needs a wider margin."""
+    for batch in arrays.portions(batches, "excerpt"):
+        positions, offsets = arrays.unpack(batch["chain"], _NUMBER)
+        chains, sides, origins = arrays.spread(np.diff(offsets) // 2)[0], [], []
+        for side, at in (("", positions[::2]), ("source_", positions[1::2])):
+            (words, bounds), origin = arrays.unpack(batch[f"{side}excerpt"], _NUMBER), batch[f"{side}offset"].to_numpy()
+            sides.append(Texts(words, bounds, at + (bounds[:-1] - origin)[chains]))
+            origins += [origin, origin]
+        found, unsettled = [], []
+        for row, alignments in align_each(*sides, chains, seed_words, min_words, margin):
+            if alignments is None:
+                unsettled.append(row)
+            else:
+                found += [(row, *alignment) for alignment in alignments]
+        names = [*_SPAN_COLUMNS, "edits", "chain"]
         if found:
-            yield pa.record_batch(list(zip(*found)), _PASSAGE_COLUMNS)
+            rows, *spans, edits = np.array(found).T
+            ids = [batch["doc_id"].take(rows), batch["source_id"].take(rows)]
+            spans = [span + origin[rows] for span, origin in zip(spans, origins)]
+            yield pa.record_batch([*ids, *spans, edits, pa.nulls(len(rows), pa.binary())], names)
+        if unsettled:
+            yield batch.append_column("edits", pa.nulls(len(batch), pa.int64())).select(names).take(unsettled)
 
 
 def _cut_texts(texts: pa.Array, starts: pa.Array, ends: pa.Array) -> pa.Array:

@@ -107,14 +107,34 @@ def rolling_hashes(symbols: np.ndarray, gram: int) -> np.ndarray:
 
 def winnow(hashes: np.ndarray, window: int) -> tuple[np.ndarray, np.ndarray]:
     """Each window's rightmost lowest hash, once, and its index. Hashes count by their upper 56 bits."""
-    window = min(window, len(hashes))
+    chosen = np.zeros(len(hashes), bool)
+    chosen[_window_minima(hashes, min(window, len(hashes)))] = True
+    return _chosen_hashes(hashes, chosen)
+
+
+def winnow_each(symbols: np.ndarray, offsets: np.ndarray, gram: int, window: int) -> tuple[np.ndarray, np.ndarray]:
+    """``winnow`` the ``rolling_hashes`` of many sequences at once. The indices count through all of them."""
+    hashes, runs = rolling_hashes(symbols, gram), np.diff(offsets) - gram + 1
+    minima, windows = _window_minima(hashes, min(window, len(hashes))), np.maximum(runs - window + 1, 0)
+    stretches = np.column_stack([windows, np.diff(offsets) - windows]).ravel()
+    is_inside = np.repeat(np.tile([True, False], len(runs)), stretches)
+    chosen = np.zeros(len(hashes), bool)
+    chosen[minima[is_inside[: len(minima)]]] = True
+    for short in np.flatnonzero((runs > 0) & (runs < window)):
+        chosen[offsets[short] + winnow(hashes[offsets[short] :][: runs[short]], window)[1]] = True
+    return _chosen_hashes(hashes, chosen)
+
+
+def _window_minima(hashes: np.ndarray, window: int) -> np.ndarray:
     place_mask = LONGEST_WINDOW - 1
     lowest, covered = hashes | place_mask, 1
     while covered < window:
         step = min(covered, window - covered)
         lowest = np.minimum(lowest[:-step], lowest[step:] - step)
         covered += step
-    chosen = np.zeros(len(hashes), bool)
-    chosen[np.arange(len(lowest)) + (~lowest & place_mask).view(np.int64)] = True
+    return np.arange(len(lowest)) + (~lowest & place_mask).view(np.int64)
+
+
+def _chosen_hashes(hashes: np.ndarray, chosen: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     at = np.flatnonzero(chosen)
     return (hashes[at] >> _PLACE_BITS).view(np.int64), at
