@@ -1,11 +1,12 @@
 """What comparing rows cannot show: sort orders, query plans, saved outputs and the command line."""
 
+import re
 from datetime import date
 from decimal import Decimal
 
 import pytest
 
-from tests.rows import customer, order, product
+from tests.rows import customer, item, order, product
 from tests.support import load_rows, plan_of, values_of
 from tillwork import cli
 from tillwork.plans import listing_reports, sales, shop_reports
@@ -108,3 +109,19 @@ def test_the_command_line_passes_options_and_saves_the_result(spark, make_source
 def test_every_job_is_a_documented_command():
     help_text = cli.build_parser().format_help()
     assert all(name in help_text for name in all_jobs())
+
+
+def test_more_order_lines_are_joined_and_counted_by_more_tasks(spark, make_source, as_if_large, monkeypatch):
+    monkeypatch.setattr(sales, "ITEM_BYTES_PER_TASK", 4096, raising=False)
+    for lines in (5_000, 20_000):
+        source = make_source(
+            shop_products=[product(number) for number in range(1000)],
+            shop_orders=[order(number) for number in range(lines // 2)],
+            shop_order_items=[item(number, order_id=number // 2, product_id=number % 1000) for number in range(lines)],
+        )
+        sold = sales.sold_items(spark, source, sales.is_delivered(), of_product=["category"])
+        per_task = sold.selectExpr("spark_partition_id() task").groupBy("task").count().collect()
+        assert max(row["count"] for row in per_task) <= 1000
+        report = sales.category_monthly_sales(spark, source)
+        assert report.collect() == [("Electronics", date(2024, 8, 1), lines // 2, lines, 10 * lines)]
+        assert not re.search(r"hashpartitioning\(category.*order_id", plan_of(report))

@@ -30,12 +30,14 @@ def lookup(
     how: str = "inner",
     *,
     keys_like: DataFrame | None = None,
+    tasks: int | None = None,
 ) -> DataFrame:
     """Join ``rows`` to a ``table`` that has one row, or a few, per key. ``how`` is inner, left, semi or anti.
 
     If Spark can broadcast a side, the other is not shuffled. Otherwise the rows of each hot key are spread over many
     partitions and that key's table rows are copied to each. Hot keys are found in a pass over ``rows``, or over
     ``keys_like``, a frame with a like spread of keys that is cheaper to read. They affect speed, never the result.
+    A join that shuffles runs in at least as many ``tasks`` as given, or else in the session's number of partitions.
     """
     keys = [on] if isinstance(on, str) else list(on)
     if _can_broadcast(table):
@@ -44,16 +46,21 @@ def lookup(
         matched = table if how == "inner" else table.join(rows.select(*keys), keys, "semi")
         return rows.join(matched, keys, how)
 
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    def shuffled_join(left: DataFrame, right: DataFrame, by: list[str]) -> DataFrame:
+        if tasks:
+            left, right = left.repartition(tasks, *by), right.repartition(tasks, *by)
+        return left.join(right, by, how)
+
+    partitions = tasks or int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     hot = _hot_key_hashes(rows if keys_like is None else keys_like, keys, partitions)
     if not hot:
-        return rows.join(table, keys, how)
+        return shuffled_join(rows, table, keys)
     key_hash = _key_hash(rows, keys)
     parts = F.coalesce(*(F.when(key_hash.isin(hashes), count) for count, hashes in hot.items()), F.lit(1))
     # A row's input partition is the same when its task is retried, which a random salt would not be.
     salted = rows.withColumn("_salt", F.spark_partition_id() % parts)
     copied = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), parts - 1)))
-    return salted.join(copied, [*keys, "_salt"], how).drop("_salt")
+    return shuffled_join(salted, copied, [*keys, "_salt"]).drop("_salt")
 
 
 def measured(rows: DataFrame) -> DataFrame:

@@ -4,6 +4,7 @@
 rounded once. The two often differ; ``order_total_mismatches`` shows where.
 """
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -11,10 +12,13 @@ from pyspark.sql import functions as F
 
 from tillwork.functions.missing import or_zero
 from tillwork.functions.retail import is_delivered, is_uncancelled, net_line_value, price_tier, to_cents, to_revenue
-from tillwork.operators.joins import lookup
+from tillwork.operators.joins import estimated_bytes, lookup
 from tillwork.plans.shop_reports import delivered_orders
 from tillwork.registry import job
-from tillwork.sources.tables import read_table
+from tillwork.sources.tables import CATALOG_PREFIX, read_table
+
+# A task joins this much of the stored order lines, which is roughly a million of them.
+ITEM_BYTES_PER_TASK = 8 * 2**20
 
 
 def sold_items(
@@ -30,13 +34,22 @@ def sold_items(
 
     Asking for a product's columns leaves out the lines whose product is not stored.
     """
-    items = read_table(spark, source, "shop_order_items").select("order_id", "product_id", *of_item)
+    stored = read_table(spark, source, "shop_order_items")
+    # Tables in a catalog may be bucketed for these joins, which another number of tasks would undo.
+    tasks = None if source.startswith(CATALOG_PREFIX) else _join_tasks(stored)
+    lines = items = stored.select("order_id", "product_id", *of_item)
+    if of_product:
+        products = read_table(spark, source, "shop_products").select("product_id", *of_product)
+        lines = lookup(items, products, "product_id", tasks=tasks)
+    # The orders come last, so that grouping by order needs no further shuffle.
     orders = read_table(spark, source, "shop_orders").where(orders_where).select("order_id", *of_order)
-    sold = lookup(items, orders, "order_id")
-    if not of_product:
-        return sold
-    products = read_table(spark, source, "shop_products").select("product_id", *of_product)
-    return lookup(sold, products, "product_id", keys_like=items)
+    return lookup(lines, orders, "order_id", keys_like=items, tasks=tasks)
+
+
+def _join_tasks(items: DataFrame) -> int | None:
+    """Enough tasks that what each sorts and groups does not grow with the table. None if one could take it all."""
+    needed = math.ceil(estimated_bytes(items) / ITEM_BYTES_PER_TASK)
+    return max(needed, items.sparkSession.sparkContext.defaultParallelism) if needed > 1 else None
 
 
 def latest_order_date(spark: SparkSession, source: str) -> Column:
