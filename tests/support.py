@@ -159,6 +159,29 @@ def rows_written(monkeypatch):
     return counts
 
 
+def rows_shuffled(monkeypatch):
+    """A list that gets the number of rows of each shuffle behind every Parquet table written from now on."""
+    counts, write = [], DataFrameWriter.parquet
+
+    def visit(node):
+        if node.nodeName() == "Exchange":
+            counts.append(node.metrics().apply("shuffleRecordsWritten").value())
+        if node.nodeName() == "AdaptiveSparkPlan":
+            visit(node.executedPlan())
+        elif node.nodeName().endswith("QueryStage"):
+            visit(node.plan())
+        for child in range(node.children().size()):
+            visit(node.children().apply(child))
+
+    def counting(writer, path, **options):
+        writer._df.collect()
+        visit(writer._df._jdf.queryExecution().executedPlan())
+        write(writer, path, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", counting)
+    return counts
+
+
 def plan_of(frame):
     """The physical plan as text."""
     return frame._sc._jvm.PythonSQLUtils.explainString(frame._jdf.queryExecution(), "formatted")

@@ -8,7 +8,7 @@ import pandas as pd
 import pytest
 
 from tests.rows import item, order, product
-from tests.support import assert_same_rows, load_rows, rows_of, run_sql
+from tests.support import assert_same_rows, load_rows, rows_of, rows_shuffled, run_sql
 from tillwork.operators.recommending import PRIOR_PURCHASES
 from tillwork.plans import predictions
 from tillwork.plans.sales_sql import SOLD_ITEMS
@@ -134,6 +134,23 @@ def test_recommendations_equal_scoring_every_product(spark, any_source):
     assert_same_rows(rows_of(predictions.recommend_products(spark, any_source, count=4)), expected)
 
 
+def test_products_that_cannot_be_recommended_are_not_shuffled(spark, make_source, as_if_large, monkeypatch):
+    # Everyone buys one product in each of eight categories, and three more in the first.
+    baskets = [[*range(who, 160, 20), *((who + step) % 20 for step in (1, 2, 3))] for who in range(20)]
+    sold = [(who, what) for who, basket in enumerate(baskets) for what in basket]
+    source = make_source(
+        shop_products=[product(what, category=f"Kind {what // 20}") for what in range(160)],
+        shop_orders=[order(who, customer_id=who) for who in range(20)],
+        shop_order_items=[item(number, order_id=who, product_id=what) for number, (who, what) in enumerate(sold)],
+    )
+    shuffled = rows_shuffled(monkeypatch)
+    advice = predictions.recommend_products(spark, source).collect()
+    best = [[what for what in range(20) if what not in basket][:10] for basket in baskets]
+    expected = [(who, rank, what) for who in range(20) for rank, what in enumerate(best[who], 1)]
+    assert sorted(row[:3] for row in advice) == expected
+    assert 0 < max(shuffled) <= 4 * len(advice)
+
+
 def test_recommendations_foresee_more_purchases_than_the_bestseller_list(spark, sample_source):
     earlier, later = set(), set()
     for sale in sales_of(sample_source):

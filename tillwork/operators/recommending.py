@@ -5,9 +5,12 @@ share, times the product's share of that category's buyers. Within a category th
 best ``n`` that a customer has not ordered lie among its first ``n`` plus the number they have ordered. The same holds
 for the overall ranking and the categories they never ordered from. Reading each ranking that far gives exactly the
 result of scoring every product for every customer, with work in proportion to the purchases.
+
+The last product read in any one category sets a *bar*: at least ``n`` products that the customer has not ordered reach
+it. Whatever scores lower is dropped where it is read, so little more than the result itself is shuffled.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillwork.operators.joins import lookup
@@ -31,13 +34,17 @@ def recommend(history: DataFrame, products: DataFrame, count: int) -> DataFrame:
     tastes = materialize(
         history.groupBy("customer_id", "ranking").agg(F.count("*").alias("ordered"), F.count_if("bought").alias("own"))
     )
-    customers = tastes.groupBy("customer_id").agg(F.sum("ordered").alias("ordered"), F.sum("own").alias("all_own"))
-    rankings = _rankings(history, products)
+    rankings = _rankings(history, products, _depths(tastes, count))
+    last_place = tastes.withColumn("place", F.col("ordered") + count - 1)
+    last_read = lookup(last_place, rankings, ["ranking", "place"], "left")
+    totals = [F.sum("ordered").alias("ordered"), F.sum("own").alias("all_own")]
+    customers = materialize(last_read.groupBy("customer_id").agg(*totals, F.max(_weight()).alias("bar")))
 
-    familiar = _read_down(tastes, rankings, count).join(history, ["customer_id", "product_id"], "anti")
-    overall = customers.select("customer_id", F.lit(_OVERALL).alias("ranking"), "ordered", F.lit(0).alias("own"))
+    readers = tastes.join(customers.select("customer_id", "bar"), "customer_id")
+    familiar = _read_down(readers, rankings, count, tastes).join(history, ["customer_id", "product_id"], "anti")
+    overall = customers.select("customer_id", F.lit(_OVERALL).alias("ranking"), "ordered", F.lit(0).alias("own"), "bar")
     visited = tastes.select("customer_id", F.col("ranking").alias("home"))
-    unfamiliar = _read_down(overall, rankings, count).join(visited, ["customer_id", "home"], "anti")
+    unfamiliar = _read_down(overall, rankings, count, overall).join(visited, ["customer_id", "home"], "anti")
 
     best_first = Window.partitionBy("customer_id").orderBy(F.desc("weight"), "product_id")
     return (
@@ -50,8 +57,18 @@ def recommend(history: DataFrame, products: DataFrame, count: int) -> DataFrame:
     )
 
 
-def _rankings(history: DataFrame, products: DataFrame) -> DataFrame:
-    """Each available product's ``place`` from 0, both in the ranking of its ``home`` category and overall."""
+def _depths(tastes: DataFrame, count: int) -> DataFrame:
+    """How far anyone reads each ranking."""
+    overall = tastes.groupBy("customer_id").agg(F.sum("ordered").alias("ordered"))
+    readers = tastes.select("ranking", "ordered").union(overall.select(F.lit(_OVERALL), "ordered"))
+    return materialize(readers.groupBy("ranking").agg((F.max("ordered") + count).alias("depth")))
+
+
+def _rankings(history: DataFrame, products: DataFrame, depths: DataFrame) -> DataFrame:
+    """Each available product's ``place`` from 0, both in the ranking of its ``home`` category and overall.
+
+    The places that nobody reads are left out, which mostly leaves few enough to broadcast.
+    """
     buyers = materialize(history.where("bought").groupBy("product_id", "ranking").agg(F.count("*").alias("buyers")))
     categories = buyers.groupBy("ranking").agg(F.sum("buyers").alias("category_buyers"))
     available = buyers.join(products.where("available"), "product_id", "semi")
@@ -65,13 +82,23 @@ def _rankings(history: DataFrame, products: DataFrame) -> DataFrame:
     )
     twice = entries.withColumn("ranking", F.explode(F.array("home", F.lit(_OVERALL))))
     placed = with_total_before(twice, ["ranking"], "standing", "one").withColumnRenamed("total_before", "place")
-    return materialize(placed.withColumn("page", F.floor(F.col("place") / _PAGE_SIZE)).drop("standing", "one"))
+    read = lookup(placed, depths, "ranking", keys_like=twice).where("place < depth")
+    return materialize(read.withColumn("page", F.floor(F.col("place") / _PAGE_SIZE)).drop("standing", "one", "depth"))
 
 
-def _read_down(readers: DataFrame, rankings: DataFrame, count: int) -> DataFrame:
-    """For each reader of a ranking, its first ``count + ordered`` products with their unnormalized score."""
+def _weight() -> Column:
+    """A product's unnormalized score for a reader of its ranking."""
+    return F.col("own") * F.col("category_share") + PRIOR_PURCHASES * F.col("overall_share")
+
+
+def _read_down(readers: DataFrame, rankings: DataFrame, count: int, readers_like: DataFrame) -> DataFrame:
+    """For each reader of a ranking, those of its first ``count + ordered`` products whose ``weight`` reaches the bar.
+
+    ``readers_like`` has the same rankings and depths, and is cheaper to sample.
+    """
     depth = F.col("ordered") + count
-    pages = readers.withColumn("page", F.explode(F.sequence(F.lit(0), F.floor((depth - 1) / _PAGE_SIZE))))
-    weight = F.col("own") * F.col("category_share") + PRIOR_PURCHASES * F.col("overall_share")
-    read = lookup(pages, rankings, ["ranking", "page"]).where(F.col("place") < depth)
-    return read.select("customer_id", "product_id", "home", weight.alias("weight"))
+    page = F.explode(F.sequence(F.lit(0), F.floor((depth - 1) / _PAGE_SIZE)))
+    pages, pages_like = (rows.withColumn("page", page) for rows in (readers, readers_like))
+    read = lookup(pages, rankings, ["ranking", "page"], keys_like=pages_like).where(F.col("place") < depth)
+    good_enough = read.where(F.col("bar").isNull() | (_weight() >= F.col("bar")))
+    return good_enough.select("customer_id", "product_id", "home", _weight().alias("weight"))
