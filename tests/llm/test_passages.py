@@ -189,6 +189,18 @@ def test_no_stored_table_has_a_row_for_each_seed_or_bridge(spark, monkeypatch):
     assert max(written) <= 10 * len(texts)
 
 
+def test_the_rows_that_carry_seeds_grow_in_proportion_to_the_corpus(spark, monkeypatch):
+    session, written, most_rows = spark.newSession(), rows_written(monkeypatch), []
+    session.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", 4)
+    for count in (20, 100):
+        session.conf.set("spark.sql.shuffle.partitions", count // 4)
+        texts = [made_up_text(1000, number) for number in range(count)] * 2
+        found = passages.repeated_passages(documents_of(session, texts))
+        assert sorted(found.collect()) == [(count + number, number, 0, 1000, 0, 1000, 0) for number in range(count)]
+        most_rows.append(max(written))
+    assert most_rows[1] <= 6 * most_rows[0]
+
+
 def test_a_passage_is_followed_far_beyond_its_seeds(spark):
     passage = made_up_words(220, "shared")
     edited = ["x" if place % 6 == 5 and not 95 < place < 125 else word for place, word in enumerate(passage[:215])]

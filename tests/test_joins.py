@@ -30,6 +30,14 @@ def test_a_salted_lookup_equals_a_plain_join(as_if_large, children, parents, how
     assert same_rows(lookup(children, parents, "key", how), children.join(parents, "key", how))
 
 
+@pytest.mark.parametrize("always_salted", [False, True])
+def test_a_lookup_without_hot_keys_is_salted_only_on_request(spark, as_if_large, parents, always_salted):
+    even = spark.range(9000).selectExpr("id key")
+    joined = lookup(even, parents, "key", always_salted=always_salted)
+    assert ("_salt" in plan_of(joined)) == always_salted
+    assert same_rows(joined, even.join(parents, "key"))
+
+
 @pytest.mark.parametrize("how", ["inner", "left", "semi", "anti"])
 def test_a_lookup_of_few_rows_in_a_large_table_equals_a_plain_join(spark, children, how):
     large = spark.range(1, 6_000_000, 2).selectExpr("id key", "id * 2 label")

@@ -4,27 +4,36 @@ Documents lie in *blocks* of bounded size. A block reports only its own first oc
 every document holds weighs as much as the blocks, not as the documents. The reports are packed and shuffled by a hash
 of the seed. For the seeds that several documents hold, the earliest report is shuffled back to the blocks that asked.
 
+Each way, a row travels between every block and every *bucket* of hashes. If both had a fixed size, those rows would
+grow with the square of the corpus. So both their number and their size follow its square root, as memory allows.
+
 A *place* counts words through all documents of a batch, and a *position* counts them within one document.
 """
 
 from collections.abc import Callable, Iterable, Iterator
 from functools import partial
-from itertools import pairwise
+from itertools import groupby, pairwise
+from math import isqrt
 from typing import NamedTuple
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tillwork.llm import arrays
 from tillwork.operators.joins import estimated_bytes
 from tillwork.sources.scratch import materialize, release
 
 ANCHOR = np.dtype([("position", "<i4"), ("source_position", "<i4"), ("source_id", "<i8")])
+LOT_COLUMNS = "lot long, bytes_before long"
 
 _REPORT = np.dtype([("seed", "<i8"), ("position", "<i4"), ("span", "u1"), ("is_shared", "?"), ("doc_id", "<i8")])
-_REPORTS_PER_BUCKET = 2**18
+_SEEDS_PER_ROW = 2**9
+# Blocks and buckets stop growing here so that they fit in memory. That takes 2 billion seeds; more make thinner rows.
+_MOST_SEEDS_PER_GROUP = 2**20
 _LOW_HALF = 2**32 - 1
 
 
@@ -40,10 +49,17 @@ class Seeds(NamedTuple):
 SeedsOf = Callable[[pa.RecordBatch], Iterable[Seeds]]
 
 
-def in_blocks(batches: Iterable[pa.RecordBatch], column: str, max_bytes: int) -> Iterator[pa.RecordBatch]:
-    """Add ``block``, the first ``doc_id`` of each of the ``portions``. The result must be stored to keep it fixed."""
-    for portion in arrays.portions(batches, column, max_bytes):
-        yield portion.append_column("block", pa.repeat(portion["doc_id"][0], len(portion)))
+def in_lots(batches: Iterable[pa.RecordBatch], column: str) -> Iterator[pa.RecordBatch]:
+    """Add ``lot``, the first ``doc_id`` of all batches, and the bytes of ``column`` in the rows before each.
+
+    Once stored, the rows can be cut into blocks of any size without moving them.
+    """
+    lot, total = None, 0
+    for batch in filter(len, batches):
+        lot = batch["doc_id"][0].as_py() if lot is None else lot
+        offsets = total + arrays.offsets_of(pc.binary_length(batch[column]).to_numpy())
+        total, before = offsets[-1], pa.array(offsets[:-1])
+        yield batch.append_column("lot", pa.repeat(lot, len(batch))).append_column("bytes_before", before)
 
 
 def word_offsets(batch: pa.RecordBatch) -> np.ndarray:
@@ -54,13 +70,15 @@ def word_offsets(batch: pa.RecordBatch) -> np.ndarray:
 def anchors_of(documents: DataFrame, seeds_of: SeedsOf, seeds_per_byte: float) -> DataFrame:
     """Each later occurrence of a seed that several documents hold, with the position of its first occurrence.
 
-    ``documents`` is a stored table of ``block``, ``doc_id``, the ``length`` in words and whatever ``seeds_of`` reads.
+    ``documents`` is a table of ``doc_id``, the ``length`` in words and whatever ``seeds_of`` reads, stored ``in_lots``.
     Returns ``doc_id``, ``length`` and the distinct ``anchors``, packed as ``ANCHOR`` by position, of the documents that
-    have any. ``seeds_per_byte`` of the table is a rough figure that sizes the buckets and never affects the result.
+    have any. ``seeds_per_byte`` is a rough figure that sizes blocks and buckets and never affects the result.
     """
     partitions = int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    buckets = partitions + int(estimated_bytes(documents) * seeds_per_byte / _REPORTS_PER_BUCKET)
-    report = partial(_report, seeds_of=seeds_of, buckets=buckets)
+    buckets, block_seeds = _layout(int(estimated_bytes(documents) * seeds_per_byte), partitions)
+    number = F.expr(f"bytes_before div {int(block_seeds / seeds_per_byte)}")
+    documents = documents.withColumn("block", F.xxhash64("lot", number)).drop("lot", "bytes_before")
+    report = partial(_report, seeds_of=seeds_of, buckets=buckets, block_seeds=block_seeds)
     reports = documents.mapInArrow(report, "bucket long, block long, reports binary")
     firsts = materialize(reports.groupBy("bucket").applyInArrow(_answer, "block long, firsts binary"))
     blocks = documents.groupBy("block").cogroup(firsts.groupBy("block"))
@@ -70,6 +88,12 @@ def anchors_of(documents: DataFrame, seeds_of: SeedsOf, seeds_per_byte: float) -
     return anchors
 
 
+def _layout(seeds: int, partitions: int) -> tuple[int, int]:
+    """The number of buckets, and the seeds with which a block fills a row for each of them."""
+    buckets = partitions + max(isqrt(seeds // _SEEDS_PER_ROW), seeds // _MOST_SEEDS_PER_GROUP)
+    return buckets, min(buckets * _SEEDS_PER_ROW, _MOST_SEEDS_PER_GROUP)
+
+
 def _earliest(seeds: np.ndarray, *keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """For each distinct seed the index of its occurrence with the lowest keys, and each occurrence's distinct seed."""
     encoded = pa.array(seeds).dictionary_encode()
@@ -84,18 +108,41 @@ def _earliest(seeds: np.ndarray, *keys: np.ndarray) -> tuple[np.ndarray, np.ndar
     return earliest, codes
 
 
-def _report(batches: Iterator[pa.RecordBatch], seeds_of: SeedsOf, buckets: int) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for start, stop in pairwise(arrays.run_offsets(batch["block"].to_numpy())):
-            block = batch.slice(start, stop - start).sort_by("doc_id")
-            for seeds in seeds_of(block):
-                reports = _first_in_block(block, seeds)
-                bucket = (reports["seed"] % buckets).astype(np.min_scalar_type(buckets))
-                order = np.argsort(bucket, kind="stable")
-                offsets = arrays.run_offsets(bucket[order])
-                keys = [bucket[order[offsets[:-1]]].astype(np.int64), pa.repeat(block["block"][0], len(offsets) - 1)]
-                packed = arrays.pack(reports.take(order), offsets)
-                yield pa.record_batch([*keys, packed], ["bucket", "block", "reports"])
+def _report(
+    batches: Iterator[pa.RecordBatch], seeds_of: SeedsOf, buckets: int, block_seeds: int
+) -> Iterator[pa.RecordBatch]:
+    for block in _blocks(batches):
+        for reports in _gathered((_first_in_block(block, seeds) for seeds in seeds_of(block)), block_seeds):
+            bucket = (reports["seed"] % buckets).astype(np.min_scalar_type(buckets))
+            order = np.argsort(bucket, kind="stable")
+            offsets = arrays.run_offsets(bucket[order])
+            keys = [bucket[order[offsets[:-1]]].astype(np.int64), pa.repeat(block["block"][0], len(offsets) - 1)]
+            packed = arrays.pack(reports.take(order), offsets)
+            yield pa.record_batch([*keys, packed], ["bucket", "block", "reports"])
+
+
+def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The consecutive rows of each block by ascending id, however many batches they came in."""
+    runs = (
+        batch.slice(start, stop - start)
+        for batch in batches
+        for start, stop in pairwise(arrays.run_offsets(batch["block"].to_numpy()))
+    )
+    for _, parts in groupby(runs, lambda run: run["block"][0].as_py()):
+        yield from pa.Table.from_batches(parts).sort_by("doc_id").combine_chunks().to_batches()
+
+
+def _gathered(parts: Iterable[np.ndarray], enough: int) -> Iterator[np.ndarray]:
+    """All reports, in arrays of which each but the last has ``enough``. They are joined as bytes, which is faster."""
+    held, count = [], 0
+    for part in parts:
+        held.append(part.view(np.uint8))
+        count += len(part)
+        if count >= enough:
+            reports, held, count = np.concatenate(held).view(_REPORT), [], 0
+            yield reports
+    if count:
+        yield np.concatenate(held).view(_REPORT)
 
 
 def _first_in_block(block: pa.RecordBatch, seeds: Seeds) -> np.ndarray:
@@ -126,14 +173,14 @@ def _link(documents: pa.Table, answers: pa.Table, seeds_of: SeedsOf) -> pa.Table
     (block,) = documents.combine_chunks().to_batches()
     firsts, _ = arrays.unpack(answers["firsts"].combine_chunks(), _REPORT)
     firsts = firsts.take(_earliest(firsts["seed"].copy())[0])
-    shared = pa.array(firsts["seed"].copy())
+    shared = pd.Index(firsts["seed"].copy())
     # With the ends of the first occurrences numbered, a link fits one integer: its place above the number of its end.
     source_ids, sources = np.unique(firsts["doc_id"], return_inverse=True)
     starts = sources << 32 | firsts["position"]
     ends, numbers = np.unique(np.concatenate([starts, starts + firsts["span"]]), return_inverse=True)
     links = [np.empty(0, np.int64)]
     for seeds in seeds_of(block):
-        first = pc.index_in(seeds.hashes, shared).fill_null(-1).to_numpy()
+        first = shared.get_indexer(seeds.hashes)
         is_linked = (first >= 0) & seeds.are_wanted
         places, first = seeds.places[is_linked], first[is_linked]
         links.append(arrays.distinct(places << 32 | numbers[first]))

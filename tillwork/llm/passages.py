@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from tillwork.llm import arrays
 from tillwork.llm.chaining import MARGIN, Texts, align_each, chain_each
 from tillwork.llm.corpus import boxed, may_be_among, one_per_id, texts_of
-from tillwork.llm.occurrences import ANCHOR, Seeds, anchors_of, in_blocks, word_offsets
+from tillwork.llm.occurrences import ANCHOR, LOT_COLUMNS, Seeds, anchors_of, in_lots, word_offsets
 from tillwork.llm.winnowing import rolling_hashes, winnow_each
 from tillwork.operators.joins import lookup
 from tillwork.sources.scratch import materialize, prompt_shuffle_cleanup, release
@@ -37,13 +37,13 @@ SEED_WORDS = 5
 WINDOW = 4
 
 _NUMBER = np.dtype("<i4")
+_WORDS = "doc_id long, length int, words binary"
 _SPANS = "doc_id long, source_id long, start long, `end` long, source_start long, source_end long"
 _SPAN_COLUMNS = ("doc_id", "source_id", "start", "end", "source_start", "source_end")
 # Most alignments end within this many words of their chain. Only the others are fetched again with the full margin.
 _NEAR_MARGIN = 32
 # Bridges are made for this many seeds at a time, since each seed can start dozens.
 _BRIDGED_SEEDS = 2**13
-_BRIDGED_BLOCK_BYTES = 4 * _BRIDGED_SEEDS * ANCHOR.itemsize
 # Within an exact run, one anchor in this many words holds a chain together.
 _ANCHOR_SPACING = 16
 
@@ -103,7 +103,8 @@ def _find_passages(documents: DataFrame, min_words: int, seed_words: int, window
         raise ValueError(f"min_words must be at least seed_words + window - 1, and at most {MARGIN}.")
     texts = texts_of(documents).where("doc_id IS NOT NULL")
     with prompt_shuffle_cleanup(documents.sparkSession):
-        words = materialize(texts.mapInArrow(_hash_words, "block long, doc_id long, length int, words binary"))
+        hashed = texts.mapInArrow(lambda batches: in_lots(_hash_words(batches), "words"), f"{_WORDS}, {LOT_COLUMNS}")
+        words = materialize(hashed)
         sparse = partial(_sparse_seeds, seed_words=seed_words, window=window)
         anchors = anchors_of(words, sparse, seeds_per_byte=2 / (window + 1) / _NUMBER.itemsize)
         direct = _aligned(anchors, words, seed_words, min_words)
@@ -129,7 +130,9 @@ def _unexplained(
     find = partial(_open_runs, min_words=min_words, seed_words=seed_words, window=window)
     candidates = anchors.where(F.length("anchors") >= (min_words - seed_words + 1) // window * ANCHOR.itemsize)
     runs = materialize(_with_covered(candidates, found).mapInArrow(find, "doc_id long, starts binary"))
-    suspects = materialize(words.where(may_be_among(runs)).join(runs, "doc_id"))
+    joined = words.where(may_be_among(runs)).join(runs, "doc_id").select("doc_id", "length", "words", "starts")
+    schema = f"{_WORDS}, starts binary, {LOT_COLUMNS}"
+    suspects = materialize(joined.mapInArrow(partial(in_lots, column="words"), schema))
     release(runs)
     return suspects
 
@@ -141,11 +144,10 @@ def _with_covered(anchors: DataFrame, found: DataFrame) -> DataFrame:
 
 def _bridge_ends(anchors: DataFrame, found: DataFrame, min_words: int, seed_words: int) -> DataFrame:
     """An anchor for either end of the bridges that the passages do not cover."""
-    regroup = partial(in_blocks, column="anchors", max_bytes=_BRIDGED_BLOCK_BYTES)
-    schema = "doc_id long, length int, anchors binary, covered array<long>, block long"
-    blocks = materialize(_with_covered(anchors, found).mapInArrow(regroup, schema))
-    ends = anchors_of(blocks, partial(_bridges, min_words=min_words, seed_words=seed_words), seeds_per_byte=1)
-    release(blocks)
+    schema = f"doc_id long, length int, anchors binary, covered array<long>, {LOT_COLUMNS}"
+    lots = materialize(_with_covered(anchors, found).mapInArrow(partial(in_lots, column="anchors"), schema))
+    ends = anchors_of(lots, partial(_bridges, min_words=min_words, seed_words=seed_words), seeds_per_byte=1)
+    release(lots)
     return ends
 
 
@@ -162,8 +164,9 @@ def _aligned(
 
         involved = chains.select(F.explode(F.array("doc_id", "source_id")).alias("doc_id")).distinct()
         needed = words.where(may_be_among(involved)).select("doc_id", "words")
-        sourced = lookup(chains, needed.withColumnRenamed("doc_id", "source_id"), "source_id")
-        both = lookup(sourced.withColumns(excerpt("source_")).drop("words"), needed, "doc_id", keys_like=chains)
+        fetch = partial(lookup, keys_like=chains, always_salted=True)
+        sourced = fetch(chains, needed.withColumnRenamed("doc_id", "source_id"), "source_id")
+        both = fetch(sourced.withColumns(excerpt("source_")).drop("words"), needed, "doc_id")
         run = partial(_align_chains, seed_words=seed_words, min_words=min_words, margin=margin)
         return both.withColumns(excerpt("")).drop("words").mapInArrow(run, f"{_SPANS}, edits long, chain binary")
 
@@ -183,13 +186,13 @@ def _numbers(lists: pa.ListArray) -> list[np.ndarray]:
 
 
 def _hash_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for block in in_blocks(batches, "text", arrays.PORTION_BYTES):
-        data, offsets = arrays.flat_bytes(pc.ascii_lower(block["text"]))
+    for batch in arrays.portions(batches):
+        data, offsets = arrays.flat_bytes(pc.ascii_lower(batch["text"]))
         starts, ends = arrays.word_spans(data, offsets)
         offsets = starts.searchsorted(offsets)
         words = arrays.pack(arrays.span_hashes(data, starts, ends).astype(_NUMBER), offsets)
-        columns = [block["block"], block["doc_id"], np.diff(offsets).astype(np.int32), words]
-        yield pa.record_batch(columns, ["block", "doc_id", "length", "words"])
+        columns = [batch["doc_id"], np.diff(offsets).astype(np.int32), words]
+        yield pa.record_batch(columns, ["doc_id", "length", "words"])
 
 
 def _sparse_seeds(block: pa.RecordBatch, seed_words: int, window: int) -> Iterator[Seeds]:

@@ -31,6 +31,7 @@ def lookup(
     *,
     keys_like: DataFrame | None = None,
     tasks: int | None = None,
+    always_salted: bool = False,
 ) -> DataFrame:
     """Join ``rows`` to a ``table`` that has one row, or a few, per key. ``how`` is inner, left, semi or anti.
 
@@ -38,6 +39,7 @@ def lookup(
     partitions and that key's table rows are copied to each. Hot keys are found in a pass over ``rows``, or over
     ``keys_like``, a frame with a like spread of keys that is cheaper to read. They affect speed, never the result.
     A join that shuffles runs in at least as many ``tasks`` as given, or else in the session's number of partitions.
+    If ``always_salted``, it has the same keys whether or not any is found hot, so its metrics compare between runs.
     """
     keys = [on] if isinstance(on, str) else list(on)
     if _can_broadcast(table):
@@ -53,7 +55,7 @@ def lookup(
 
     partitions = tasks or int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     hot = _hot_key_hashes(rows if keys_like is None else keys_like, keys, partitions)
-    if not hot:
+    if not hot and not always_salted:
         return shuffled_join(rows, table, keys)
     key_hash = _key_hash(rows, keys)
     parts = F.coalesce(*(F.when(key_hash.isin(hashes), count) for count, hashes in hot.items()), F.lit(1))
